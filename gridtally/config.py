@@ -50,6 +50,9 @@ class Period:
 DEFAULT_POLICY = Policy()
 REPORTING_PERIOD = Period("2024-01", "2025-12")
 
+# A month's books close as this day of the next month begins.
+CLOSING_DAY = 6
+
 # Models learn from what came before these, and are scored on the rest.
 TRAINING_CUTOFF = datetime(2025, 7, 1)
 FORECAST_PERIOD = Period("2025-10", "2025-12")

@@ -15,3 +15,13 @@ def as_column(value: ColumnOrName) -> Column:
 def named(**expressions: Column) -> list[Column]:
     """Alias each expression by its keyword, for ``select`` and ``agg``."""
     return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def evaluated_once(**expressions: Column) -> Column:
+    """Select costly expressions under their keywords, so that each is computed once per row.
+
+    Catalyst pushes a filter below a projection by pasting in the projected expression at every
+    use. It does not push a filter below the generator that made the column, so the values pass
+    through a generator of one row.
+    """
+    return F.inline(F.array(F.struct(*named(**expressions))))

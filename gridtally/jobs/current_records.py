@@ -8,61 +8,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions import named
 from gridtally.operators.joins import lookup, union_all
 from gridtally.operators.validation import validate_events, validate_reports
 from gridtally.operators.versions import as_submissions, latest, merge_submissions
 from gridtally.schemas import SUBMISSIONS, VALIDATED_EVENTS, VALIDATED_REPORTS, columns
-from gridtally.session import cached
 from gridtally.sources.stored_table import Batch, StoredTable, by_month
+from gridtally.sources.workspace import materialize
 
 _EVENT_ID, _REPORT_ID = "scada_event_id", "oms_report_id"
+_REPORT_VERSION = (_REPORT_ID, "received_at")
+
+
+def _stored_versions(stored: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
+    """The few stored rows whose ids a batch delivers again. They may lie in any month."""
+    return materialize(lookup(stored, deliveries.select(key).distinct(), key, "left_semi"), "resent")
 
 
 class CurrentEvents:
     """The latest version of each telemetry event, with when and how often it was delivered."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        bookkeeping = columns("first_received_at timestamp_ntz, deliveries bigint")
-        self._table = StoredTable(
-            spark,
-            location,
-            {**VALIDATED_EVENTS.columns, **bookkeeping},
-            by_month(),
-            moving_key=_EVENT_ID,
+        declared = VALIDATED_EVENTS.columns | columns(
+            "first_received_at timestamp_ntz, deliveries bigint"
         )
+        self._table = StoredTable(spark, location, declared, by_month())
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def merge(self, deliveries: DataFrame, batch: Batch) -> None:
         """Validate and merge raw events. The batch's name keeps a replay from counting twice."""
-        changes = validate_events(deliveries).selectExpr(
+        if self._table.has_applied(batch):
+            return
+        known = _stored_versions(self.read(), deliveries, _EVENT_ID)
+        arrived = validate_events(deliveries).selectExpr(
             "*", "received_at AS first_received_at", "1L AS deliveries"
         )
-        self._table.merge(changes, self._combine, batch)
-
-    @staticmethod
-    def _combine(versions: DataFrame) -> DataFrame:
-        return latest(
-            versions,
+        current = latest(
+            known.unionByName(arrived),
             [_EVENT_ID],
             first_received_at=F.min("first_received_at"),
             deliveries=F.sum("deliveries"),
         )
+        self._table.swap(known, current, [_EVENT_ID], batch)
 
 
 class CurrentReports:
     """The latest version of each outage report, and a history with each superseded version once."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        bookkeeping = columns("versions bigint, first_validation_flag string")
-        self._current = StoredTable(
-            spark,
-            f"{location}/current",
-            {**VALIDATED_REPORTS.columns, **bookkeeping},
-            by_month(),
-            moving_key=_REPORT_ID,
-        )
+        declared = VALIDATED_REPORTS.columns | columns("versions bigint, first_validation_flag string")
+        self._current = StoredTable(spark, f"{location}/current", declared, by_month())
         self._history = StoredTable(spark, f"{location}/history", VALIDATED_REPORTS.columns)
 
     def read(self) -> DataFrame:
@@ -79,30 +76,25 @@ class CurrentReports:
         """
         if self._current.has_applied(batch):
             return
-        content = [name for name in VALIDATED_REPORTS.names if name not in (_REPORT_ID, "received_at")]
         stored = union_all([self.read(), self.history().withColumn("archived", F.lit(True))])
-        known = lookup(stored, deliveries.select(_REPORT_ID).distinct(), _REPORT_ID, "left_semi")
-        versions = latest(
-            union_all([known, validate_reports(deliveries)]),
-            [_REPORT_ID, "received_at"],
-            content,
-            archived=F.bool_or("archived"),
-        )
-        heads = latest(
-            versions,
-            [_REPORT_ID],
-            [*content, "received_at"],
-            versions=F.count("*"),
-            first_validation_flag=F.min_by("validation_flag", "received_at"),
+        known = _stored_versions(stored, deliveries, _REPORT_ID)
+        stamps = union_all(rows.select(*_REPORT_VERSION) for rows in (known, deliveries))
+        corrected = materialize(
+            stamps.groupBy(_REPORT_ID)
+            .agg(*named(versions=F.count_distinct("received_at"), newest=F.max("received_at")))
+            .where("versions > 1"),
+            "corrected",
         )
-        corrected = heads.where("versions > 1").selectExpr(_REPORT_ID, "received_at AS newest")
-        with cached(versions, heads):
-            self._history.append(
-                lookup(versions, corrected, _REPORT_ID, "inner").where(
-                    "received_at < newest AND archived IS NULL"
-                )
-            )
-            self._current.upsert(heads, [_REPORT_ID], batch)
+        rows = union_all([known.drop("versions"), validate_reports(deliveries)])
+
+        older = lookup(rows, corrected, _REPORT_ID, "inner").where("received_at < newest")
+        superseded = latest(older, _REPORT_VERSION, archived=F.bool_or("archived"))
+        self._history.append(superseded.where("archived IS NULL"))
+
+        first_flag = F.min_by("validation_flag", "received_at")
+        current = latest(rows, [_REPORT_ID], first_validation_flag=first_flag)
+        counted = lookup(current, corrected, _REPORT_ID).fillna({"versions": 1})
+        self._current.swap(known.where("archived IS NULL"), counted, [_REPORT_ID], batch)
 
 
 class CurrentSubmissions:

@@ -1,99 +1,114 @@
 """Inferring the cause of a trip from its telemetry.
 
 A naive Bayes model over binned readings suits this well: each cause has its own voltage signature
-and time of day, a missing reading is just one more bin, and training is a single pass of counts.
+and time of day, a missing reading is just one more bin, and training is one pass of counting.
 """
 
 from __future__ import annotations
 
-import math
+import json
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.config import TRAINING_CUTOFF
-from gridtally.functions import named
+from gridtally.functions import evaluated_once, named
 from gridtally.functions.clock import instant
 from gridtally.functions.labels import determined_cause
 from gridtally.operators.versions import current_events
 from gridtally.sources.workspace import materialize
 
-BREAKER_STATES = ["OPEN", "CLOSED", "NO SIGNAL"]
 MIN_CLASS_PERCENT = 1
 
-_TELEMETRY = ("event_start", "breaker_status", "voltage_before_kv", "voltage_after_kv")
-
-# Where each reading is cut into bins. The voltage bins suit an 11 kV network.
-_BIN_EDGES = {
-    "voltage_after": [step / 2 for step in range(1, 23)],
-    "voltage_before": [step / 10 for step in range(104, 115)],
-    "hour": range(1, 24),
-    "quarter": range(2, 5),
-    "breaker": range(1, len(BREAKER_STATES) + 1),
+# Each reading's bin, counted from 1, and its number of bins. The voltages suit an 11 kV network.
+_READINGS = {
+    "voltage_after": ("width_bucket(voltage_after_kv, 0, 11, 22) + 1", 24),
+    "voltage_before": ("width_bucket(voltage_before_kv, 10.4, 11.4, 10) + 1", 12),
+    "hour": ("hour(event_start) + 1", 24),
+    "quarter": ("quarter(event_start)", 4),
+    "breaker": ("array_position(array('OPEN', 'CLOSED', 'NO SIGNAL'), breaker_status)", 3),
 }
 
+# Added to every count, so that a bin never seen with a cause does not rule the cause out.
+_SMOOTHING = 0.5
+
 
-def _readings() -> dict[str, Column]:
-    readings = {
-        "voltage_after": F.col("voltage_after_kv"),
-        "voltage_before": F.col("voltage_before_kv"),
-        "hour": F.hour("event_start"),
-        "quarter": F.quarter("event_start"),
-        "breaker": F.array_position(F.lit(BREAKER_STATES), F.col("breaker_status")),
-    }
-    return {name: F.nvl(value.cast("double"), F.lit(math.nan)) for name, value in readings.items()}
-
-
-def _classifier() -> Pipeline:
-    names = list(_BIN_EDGES)
-    bins, flags = [f"{name}_bin" for name in names], [f"{name}_flags" for name in names]
-    splits = [[-math.inf, *edges, math.inf] for edges in _BIN_EDGES.values()]
-    return Pipeline(
-        stages=[
-            Bucketizer(inputCols=names, outputCols=bins, splitsArray=splits, handleInvalid="keep"),
-            OneHotEncoder(inputCols=bins, outputCols=flags, dropLast=False, handleInvalid="keep"),
-            VectorAssembler(inputCols=flags, outputCol="features"),
-            NaiveBayes(smoothing=0.5),
-        ]
+def _binned(trips: DataFrame) -> DataFrame:
+    """Add each reading's bin; a missing or unknown reading is bin 0."""
+    return trips.withColumns(
+        {name: F.expr(f"int(nvl({bin_of}, 0))") for name, (bin_of, _) in _READINGS.items()}
     )
 
 
+def _constant(values: np.ndarray) -> Column:
+    """A vector or matrix as a single array literal."""
+    kind = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), kind)
+
+
 def common_causes(trips: DataFrame) -> list[str]:
     """The causes that at least one percent of the trips have; there cannot be over a hundred."""
     enough = F.col("count") * 100 >= trips.count() * MIN_CLASS_PERCENT
     return sorted(row.cause for row in trips.groupBy("cause").count().dropna().where(enough).collect())
 
 
+@dataclass(frozen=True)
+class CauseModel:
+    """The causes, their log priors, and for each reading the log likelihoods by bin and cause."""
+
+    causes: list[str]
+    log_priors: np.ndarray
+    log_likelihoods: dict[str, np.ndarray]
+
+    @classmethod
+    def fit(cls, trips: DataFrame) -> CauseModel:
+        causes = common_causes(trips)
+        tallies = (
+            _binned(trips.where(F.col("cause").isin(causes)))
+            .unpivot("cause", list(_READINGS), "reading", "bin")
+            .groupBy("reading", "bin", "cause")
+            .count()
+        )
+        counts = {
+            name: np.full((bins + 1, len(causes)), _SMOOTHING) for name, (_, bins) in _READINGS.items()
+        }
+        for reading, position, cause, count in tallies.collect():
+            counts[reading][position, causes.index(cause)] += count
+        likelihoods = {name: np.log(table / table.sum(axis=0)) for name, table in counts.items()}
+        return cls(causes, np.log(counts["breaker"].sum(axis=0)), likelihoods)
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Add ``predicted_cause`` and its probability, ``confidence``; null without any causes."""
+        scores = _constant(self.log_priors)
+        for name, table in self.log_likelihoods.items():
+            scores = F.zip_with(scores, F.get(_constant(table), name), lambda x, y: x + y)
+        best = F.array_max("scores")
+        odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+        winner = F.array_position("scores", best).cast("int") - 1
+        return (
+            _binned(trips)
+            .select(*trips.columns, evaluated_once(scores=scores))
+            .select(
+                *trips.columns,
+                *named(
+                    predicted_cause=F.get(F.lit(self.causes).cast("array<string>"), winner),
+                    confidence=F.try_divide(F.lit(1.0), odds),
+                ),
+            )
+        )
+
+
 def classify_causes(events: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Train on the current events that start before the cutoff, and label all later ones.
-
-    If no earlier event has a common cause there is nothing to learn, and predictions are null.
-    """
-    trips = materialize(
-        current_events(events.withColumn("cause", determined_cause("cause")), "cause", *_TELEMETRY),
-        "cause-trips",
-    ).withColumns(_readings())
-    is_earlier = F.col("event_start") < instant(cutoff)
-    earlier, later = trips.where(is_earlier), trips.where(~is_earlier)
-
-    causes = common_causes(earlier)
-    is_common = F.col("cause").isin(causes)
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if causes:
-        label = F.array_position(F.lit(causes), F.col("cause")) - 1
-        later = _classifier().fit(earlier.where(is_common).withColumn("label", label)).transform(later)
-        predicted = F.get(F.lit(causes), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return later.select(
-        "scada_event_id",
-        *named(
-            actual_cause=F.when(is_common, F.col("cause")),
-            predicted_cause=predicted,
-            confidence=confidence,
-        ),
+    """Train on the current events that start before the cutoff, and label all later ones."""
+    telemetry = ("event_start", "breaker_status", "voltage_before_kv", "voltage_after_kv")
+    labelled = events.withColumn("cause", determined_cause("cause"))
+    trips = materialize(current_events(labelled, "cause", *telemetry), "cause-trips")
+    earlier = F.col("event_start") < instant(cutoff)
+    model = CauseModel.fit(trips.where(earlier))
+    actual = F.when(F.col("cause").isin(model.causes), F.col("cause"))
+    return model.predict(trips.where(~earlier)).select(
+        "scada_event_id", actual.alias("actual_cause"), "predicted_cause", "confidence"
     )

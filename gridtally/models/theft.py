@@ -14,6 +14,7 @@ from gridtally.functions.clock import is_month, month_index, month_start
 from gridtally.functions.labels import category
 from gridtally.functions.numeric import clamp, percent
 from gridtally.operators.joins import lookup
+from gridtally.operators.losses import UNEXPLAINED_MWH
 from gridtally.operators.ordering import with_position
 from gridtally.operators.validation import VALID, validate_submissions
 from gridtally.sources.workspace import materialize
@@ -40,15 +41,14 @@ def theft_signals(submissions: DataFrame, customers: DataFrame, feeders: DataFra
 
     energy, meter = F.col("energy_flag") == VALID, F.col("meter_flag") == VALID
     billing = F.col("billing_flag").isin(VALID, "collected_above_billed")
-    missing = "energy_injected_mwh - energy_billed_mwh - estimated_technical_loss_mwh"
-    monthly_loss = F.when(energy, percent(F.expr(missing), "energy_injected_mwh"))
+    monthly_loss = F.when(energy, percent(F.expr(UNEXPLAINED_MWH), "energy_injected_mwh"))
     commercial = (
         validate_submissions(submissions.where(is_month("month")))
         .groupBy("feeder_id")
         .agg(
             *named(
                 months_observed=F.count_if(energy),
-                unexplained_loss_pct=share(missing, "energy_injected_mwh", energy),
+                unexplained_loss_pct=share(UNEXPLAINED_MWH, "energy_injected_mwh", energy),
                 loss_trend_pct_per_year=F.regr_slope(
                     monthly_loss, month_index(month_start("month")) / 12
                 ),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.config import REPORTING_PERIOD, Period
+from gridtally.config import CLOSING_DAY, REPORTING_PERIOD, Period
 from gridtally.functions import named
-from gridtally.functions.clock import seconds_between
+from gridtally.functions.clock import date_of, midnight, month_start, seconds_between
 from gridtally.functions.labels import first_match
 from gridtally.operators.joins import lookup, tagged_union
 from gridtally.operators.preparation import feeder_months
@@ -122,3 +122,36 @@ def submission_coverage(
         .select("feeder_id", "month", "company_name", *counts)
         .withColumn("status", first_match(gaps, "complete"))
     )
+
+
+def submission_timeliness(
+    feeders: DataFrame, closing_day: int = CLOSING_DAY, **feeds: DataFrame
+) -> DataFrame:
+    """For each monthly feed, company and month, how many feeders met the close and stood after it.
+
+    A feeder is on time if its first delivery came before the close, and resubmitted if a further
+    one came at or after it. ``days_to_complete`` counts from the month's last day to the day on
+    which the last feeder was first delivered.
+    """
+    month_end = F.last_day(month_start("month"))
+    close = midnight(F.date_add(month_end, closing_day))
+    first, last = F.col("first_received"), F.col("last_received")
+    arrivals = {feed: rows.select(*FEEDER_MONTH, "received_at") for feed, rows in feeds.items()}
+    deliveries = (
+        tagged_union(arrivals, "feed")
+        .where(is_month("month"))
+        .groupBy("feed", *FEEDER_MONTH)
+        .agg(*named(first_received=F.min("received_at"), last_received=F.max("received_at")))
+    )
+    return (
+        lookup(deliveries, feeders.select("feeder_id", "company_name"), "feeder_id", "inner")
+        .groupBy("feed", "company_name", "month")
+        .agg(
+            *named(
+                feeders_delivered=F.count("*"),
+                feeders_on_time=F.count_if(first < close),
+                feeders_resubmitted=F.count_if((last > first) & (last >= close)),
+                days_to_complete=F.max(F.date_diff(date_of(first), month_end)).cast("bigint"),
+            )
+        )
+    )

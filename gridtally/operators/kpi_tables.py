@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import wraps
 from threading import Lock
 
@@ -12,6 +12,7 @@ from gridtally import schemas
 from gridtally.config import DEFAULT_POLICY, REPORTING_PERIOD, Period, Policy
 from gridtally.operators import benchmark, facts, kpis, rollups, validation, versions
 from gridtally.schemas import Table
+from gridtally.session import concurrently
 from gridtally.sources.feeds import Feeds
 
 
@@ -75,7 +76,7 @@ class KpiTables:
 
     @_built_once
     def validity(self) -> DataFrame:
-        return validation.source_validity(self.events, self.reports)
+        return validation.source_validity(*self._together("events", "reports"))
 
     @_built_once
     def outage_fact(self) -> DataFrame:
@@ -92,11 +93,11 @@ class KpiTables:
     def indicators(self) -> DataFrame:
         """The mart's rows without validity, score and flag; these need no telemetry."""
         base = facts.customer_base(self.feeds.feeders) if self._unsplit else None
-        return kpis.monthly_indicators(self.outage_fact, self.commercial_fact, base)
+        return kpis.monthly_indicators(*self._together("outage_fact", "commercial_fact"), base)
 
     @_built_once
     def mart(self) -> DataFrame:
-        rows = kpis.kpi_mart(self.indicators, self.validity, self._policy)
+        rows = kpis.kpi_mart(*self._together("indicators", "validity"), self._policy)
         return self._store(rows, schemas.KPI_MART)
 
     @_built_once
@@ -113,6 +114,10 @@ class KpiTables:
         rows = rollups.feeder_mart(self.reports, self.submissions, self.feeds.feeders, self._period)
         return self._store(rows, schemas.FEEDER_MART)
 
+    def _together(self, *names: str) -> Iterable[DataFrame]:
+        """Build tables that do not depend on each other at the same time."""
+        return concurrently(self.feeds.spark, lambda name: getattr(self, name), names).values()
+
 
 _DERIVED = {
     schemas.COMPANIES: "companies",

@@ -5,31 +5,35 @@ All of these take current submissions, so a feeder's window holds one row per ca
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.config import DEFAULT_POLICY
 from gridtally.functions import named
 from gridtally.functions.clock import is_month, month_index, month_start
-from gridtally.functions.indicators import total_loss
-from gridtally.functions.numeric import percent
+from gridtally.functions.indicators import collection_efficiency, total_loss
+from gridtally.functions.numeric import finite, percent
+from gridtally.operators.joins import lookup
+from gridtally.schemas import COMPANY_MONTH, ENERGY_MEASURES, REVENUE_MEASURES
+
+UNEXPLAINED_MWH = "energy_injected_mwh - energy_billed_mwh - estimated_technical_loss_mwh"
 
 # Cuts whose scores are this close are tied, whatever the order of summation.
 _SCORE_TOLERANCE = 1e-9
 _MONEY_DECIMALS = 6
 
 
-def _feeder_history():
+def _feeder_history() -> WindowSpec:
     return Window.partitionBy("feeder_id").orderBy("month")
 
 
-def _whole_history():
+def _whole_history() -> WindowSpec:
     return _feeder_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def non_technical_losses(energy: DataFrame) -> DataFrame:
     """``non_technical_loss_pct`` of each feeder-month that has all three figures and some supply."""
-    unexplained = F.expr("energy_injected_mwh - energy_billed_mwh - estimated_technical_loss_mwh")
+    unexplained = F.expr(UNEXPLAINED_MWH)
     return energy.where(unexplained.isNotNull() & (F.col("energy_injected_mwh") > 0)).select(
         "feeder_id",
         "month",
@@ -112,3 +116,29 @@ def collection_arrears(billing: DataFrame) -> DataFrame:
         money(billed_so_far - collected.over(_feeder_history())).alias("balance_egp_m"),
         money(F.greatest(F.least(unsettled, billed), F.lit(0.0))).alias("still_open_egp_m"),
     )
+
+
+def revenue_leakage(submissions: DataFrame, feeders: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each company loses in a month to unbilled energy and to unpaid bills, in millions.
+
+    Non-technical loss is priced at the company's tariff. ``atc_loss_pct`` is the aggregate technical
+    and commercial loss: the share of injected energy for which no money came in. Only feeder-months
+    with all their energy and revenue figures count, so that the ratios compare like with like.
+    """
+    measures = [*ENERGY_MEASURES, *REVENUE_MEASURES]
+    owners = feeders.select("feeder_id", "company_name")
+    totals = (
+        lookup(submissions.dropna(subset=measures), owners, "feeder_id", "inner")
+        .groupBy(*COMPANY_MONTH)
+        .agg(F.count("*").alias("feeder_count"), *(F.sum(name).alias(name) for name in measures))
+    )
+    paid_for = (100 - total_loss()) * collection_efficiency() / 100
+    return lookup(totals, rates, "company_name").select(
+        *COMPANY_MONTH,
+        "feeder_count",
+        *named(
+            unbilled_egp_m=F.expr(UNEXPLAINED_MWH) * finite("tariff_egp_kwh") / 1000,
+            uncollected_egp_m=F.expr("revenue_billed_egp_m - revenue_collected_egp_m"),
+            atc_loss_pct=100 - paid_for,
+        ),
+    )

@@ -39,9 +39,8 @@ def reconcile(reports: DataFrame, events: DataFrame) -> DataFrame:
         "event_date": date_of("event_start"),
         "event_min": _if_valid("duration_min"),
     }
-    trips = current_events(events.withColumns(recorded), *recorded).withColumn(
-        "link", F.col("scada_event_id")
-    )
+    identified = events.where("scada_event_id IS NOT NULL").withColumns(recorded)
+    trips = current_events(identified, *recorded).withColumn("link", F.col("scada_event_id"))
     disagreements = {
         "unlinked": F.isnull("link"),
         "unknown_event": F.isnull("scada_event_id"),
@@ -69,15 +68,10 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
     Ties go to the earlier start, then to the smaller id.
     """
     point = [*_FEEDER_DAY, "minutes"]
-    unlinked = (
-        valid_only(
-            current_reports(
-                _with_link(reports), "link", *_FEEDER_DAY, "reported_duration_min", "validation_flag"
-            )
-        )
-        .where("link IS NULL")
-        .selectExpr("oms_report_id", *_FEEDER_DAY, "reported_duration_min AS minutes")
+    current = current_reports(
+        _with_link(reports).withColumn("minutes", _if_valid("reported_duration_min")), "link", *point
     )
+    unlinked = materialize(current.where("link IS NULL AND minutes IS NOT NULL"), "unlinked")
     trips = valid_only(
         current_events(events, "feeder_id", "event_start", "duration_min", "validation_flag")
     ).select(
@@ -86,8 +80,9 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
         F.col("duration_min").alias("minutes"),
         F.struct("event_start", "scada_event_id", "duration_min").alias("trip"),
     )
+    on_asked_days = lookup(trips, unlinked.select(*_FEEDER_DAY).distinct(), _FEEDER_DAY, "left_semi")
     points = (
-        union_all([trips, unlinked.select(*point)])
+        union_all([on_asked_days, unlinked.select(*point)])
         .where("feeder_id IS NOT NULL")
         .groupBy(F.xxhash64(*_FEEDER_DAY).alias("day_hash"), *point)
         .agg(*named(trip=F.min("trip"), trips=F.count("trip"), asked=F.bool_or(F.isnull("trip"))))

@@ -79,6 +79,17 @@ def major_event_days(reports: DataFrame, feeders: DataFrame) -> DataFrame:
     )
 
 
+def without_major_events(days: DataFrame) -> DataFrame:
+    """Yearly SAIDI from :func:`major_event_days`, in full and as it is on ordinary days only."""
+    return days.groupBy("company_name", F.year("outage_date").cast("bigint").alias("year")).agg(
+        *named(
+            major_event_days=F.count_if("is_major"),
+            saidi_all_days=F.sum("daily_saidi"),
+            saidi_ordinary_days=F.expr("sum(if(is_major, 0, daily_saidi))"),
+        )
+    )
+
+
 def worst_feeders(reports: DataFrame, feeders: DataFrame, top: int = 10) -> DataFrame:
     """Each company's feeders with the most lost customer minutes per year, and their share.
 

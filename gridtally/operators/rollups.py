@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from gridtally.config import REPORTING_PERIOD, Period
 from gridtally.functions import indicators, named
+from gridtally.functions.clock import is_month, month_index, month_start
 from gridtally.functions.labels import first_match
 from gridtally.functions.numeric import total
 from gridtally.operators.joins import union_all
 from gridtally.operators.preparation import feeder_months
 from gridtally.operators.validation import valid_only
 from gridtally.operators.versions import current_reports
-from gridtally.schemas import FEEDER_MART, FEEDER_MONTH, SUBMISSIONS
+from gridtally.schemas import COMPANY_REGION, FACT_GRAIN, FEEDER_MART, FEEDER_MONTH, SUBMISSIONS
 from gridtally.sources.binding import conform
 
 
@@ -107,3 +108,25 @@ def yearly_kpis(outages: DataFrame, commercial: DataFrame, base: DataFrame) -> D
             change("total_loss_pct").alias("loss_change"),
         )
     )
+
+
+def running_kpis(monthly: DataFrame) -> DataFrame:
+    """SAIDI, SAIFI and total loss from each January on, and over each month's last twelve months.
+
+    ``monthly`` is the unsplit mart. Losses are weighted by energy, and a missing month adds nothing.
+    """
+    number = month_index(month_start("month"))
+    spans = {
+        "year_to_date": Window.partitionBy(*COMPANY_REGION, F.substring("month", 1, 4)),
+        "last_12_months": Window.partitionBy(*COMPANY_REGION),
+    }
+    figures = {}
+    for label, span in spans.items():
+        months = span.orderBy(number).rangeBetween(-11, 0)
+        injected, billed = (F.sum(f"energy_{e}_mwh").over(months) for e in ("injected", "billed"))
+        figures |= {
+            f"saidi_{label}": F.zeroifnull(F.sum("saidi_hours_per_customer").over(months)),
+            f"saifi_{label}": F.zeroifnull(F.sum("saifi_interruptions_per_customer").over(months)),
+            f"loss_pct_{label}": indicators.total_loss(injected, billed),
+        }
+    return monthly.where(is_month("month")).select(*FACT_GRAIN, *named(**figures))

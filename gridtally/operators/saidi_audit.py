@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.config import CLOSING_DAY
 from gridtally.functions import named
 from gridtally.functions.clock import date_of, month_index, month_key
 from gridtally.functions.indicators import customer_minutes, saidi
@@ -21,9 +22,6 @@ from gridtally.operators.validation import IS_VALID, valid_only
 from gridtally.operators.versions import current_reports, latest
 from gridtally.schemas import COMPANY_MONTH, COMPANY_REGION, FACT_GRAIN
 
-# A month's books close as this day of the next month begins.
-CLOSING_DAY = 6
-
 # What a report says about an outage, apart from who reported it and how.
 _OUTAGE = (
     *OWNED_FEEDER,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.config import DEFAULT_POLICY, Policy
-from gridtally.functions import named
+from gridtally.functions import evaluated_once, named
 from gridtally.functions.labels import first_match
 from gridtally.functions.numeric import percent, total
 from gridtally.functions.parsing import (
@@ -92,15 +92,13 @@ def _validate(
 ) -> DataFrame:
     """Replace text columns by their parsed values, then flag each row by its first broken rule.
 
-    The values pass through a one-row generator. Otherwise a later filter on the flag would be
-    pushed below the parsing, and would repeat it once for every rule. The month is cut from the
-    text, which is cheaper than formatting the parsed date.
+    The month is cut from the text, which is cheaper than formatting the parsed date.
     """
     names = raw.columns
     typed = raw.select(
         *(name for name in names if name not in parsed),
         claimed_month(dated_by).alias("month"),
-        F.inline(F.array(F.struct(*named(**parsed)))),
+        evaluated_once(**parsed),
     )
     return typed.select(
         *names,

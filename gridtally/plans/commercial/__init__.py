@@ -31,3 +31,10 @@ def collection_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feeder's running unpaid balance, and which months' bills are still open."""
     feeds = Feeds.from_parquet(spark, data_dir)
     return losses.collection_arrears(current_submissions(billing=feeds.billing))
+
+
+def revenue_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that each company loses in a month to unbilled energy and unpaid bills."""
+    feeds = Feeds.from_parquet(spark, data_dir)
+    submissions = current_submissions(energy=feeds.energy, billing=feeds.billing)
+    return losses.revenue_leakage(submissions, feeds.feeders, feeds.rates)

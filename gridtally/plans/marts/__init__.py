@@ -30,6 +30,11 @@ def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(kpi_tables(spark, data_dir).companies, schemas.COMPANIES)
 
 
+def customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and feeders of each company and region: what its indices are divided by."""
+    return facts.customer_base(kpi_tables(spark, data_dir).feeds.feeders)
+
+
 def fact_monthly_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid outage reports totalled per company and month, with the customer base."""
     return published(kpi_tables(spark, data_dir).outage_fact, schemas.OUTAGE_FACT)
@@ -62,6 +67,11 @@ def yearly_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.yearly_kpis(tables.outage_fact, tables.commercial_fact, base)
 
 
+def running_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's SAIDI, SAIFI and loss for the calendar year so far and the last twelve months."""
+    return rollups.running_kpis(kpi_tables(spark, data_dir, unsplit=True).indicators)
+
+
 def feeder_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly KPIs of every feeder, from current reports and submissions."""
     return published(kpi_tables(spark, data_dir).feeder_mart, schemas.FEEDER_MART)

@@ -27,6 +27,11 @@ def major_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.major_event_days(tables.reports, tables.feeds.feeders)
 
 
+def saidi_without_major_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's yearly SAIDI with and without its major event days."""
+    return reliability.without_major_events(major_event_days(spark, data_dir))
+
+
 def worst_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's ten feeders with the most lost customer minutes in each year."""
     tables = kpi_tables(spark, data_dir)

@@ -47,3 +47,8 @@ def customer_sample_by_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of each feeder's customers, of one percent within fixed limits."""
     feeds = Feeds.from_parquet(spark, data_dir)
     return sampling.customer_sample(feeds.customers, feeds.feeders)
+
+
+def feeder_spot_check(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
+    """A repeatable draw of exactly ``count`` feeders from the whole register, for a field audit."""
+    return sampling.sample_count(Feeds.from_parquet(spark, data_dir).feeders, "feeder_id", count)

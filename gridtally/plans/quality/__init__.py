@@ -63,6 +63,12 @@ def feeder_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.submission_coverage(feeds.feeders, **feeds.monthly)
 
 
+def submission_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each company's monthly submissions came before the close, and stood after it."""
+    feeds = Feeds.from_parquet(spark, data_dir)
+    return consistency.submission_timeliness(feeds.feeders, **feeds.monthly)
+
+
 def chattering_feeders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeders that flood the telemetry feed in each month, from a frequent-items sketch."""
     return sketches.chattering_feeders(Feeds.from_parquet(spark, data_dir).events)

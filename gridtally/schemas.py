@@ -5,10 +5,9 @@ The owning company is ``company`` in delivered data and ``company_name`` everywh
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-Columns = Mapping[str, str]
+Columns = dict[str, str]
 
 REGION_TYPES = ("Urban", "Mixed", "Rural")
 KNOWN_REGION = f"region_type IN {REGION_TYPES}"

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -38,18 +37,12 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Run one Spark action per item at the same time, so that small tables fill idle cores."""
     items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return {item: outcome.result() for item, outcome in zip(items, running)}
 
+    def task() -> Callable[[Item], Result]:
+        """The action under the caller's job group and pool, where PySpark tracks them by thread."""
+        inherit = inheritable_thread_target(spark)
+        return inherit(action) if callable(inherit) else action
 
-@contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Cache frames for the length of a block. Lost blocks are recomputed from lineage."""
-    for frame in frames:
-        frame.persist()
-    try:
-        yield
-    finally:
-        for frame in reversed(frames):
-            frame.unpersist()
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(task(), item) for item in items]
+        return {item: outcome.result() for item, outcome in zip(items, running)}

@@ -20,14 +20,14 @@ from gridtally.sources.filesystem import Folder
 class CommitLog:
     """The numbered commits of one location, as of the moment it was opened.
 
-    ``latest`` is the newest commit's record, or None. Of two writers that start from the same
-    commit, the second to finish fails instead of undoing the first.
+    ``latest`` is the newest commit's record, empty before the first. Of two writers that start
+    from the same commit, the second to finish fails instead of undoing the first.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._folder = Folder(spark, f"{location}/_commits")
         self.version = self._newest_version()
-        self.latest: dict | None = None
+        self.latest: dict = {}
         if self.version:
             self.latest = json.loads(self._folder.read_text(_file_name(self.version)))
 
@@ -67,6 +67,6 @@ def new_release(spark: SparkSession, location: str) -> Iterator[str]:
 def current_release(spark: SparkSession, location: str) -> str:
     """The folder that was last published at a location."""
     record = CommitLog(spark, location).latest
-    if record is None:
+    if not record:
         raise FileNotFoundError(f"nothing has been published at {location}")
     return f"{location}/{record['release']}"

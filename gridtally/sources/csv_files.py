@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.functions.parsing import null_if_missing
 from gridtally.schemas import FEEDERS, MART_TABLES, Table
@@ -14,6 +15,8 @@ from gridtally.sources.binding import conform, normalize_headers, rename_company
 # U+FFFF is reserved by Unicode for such internal use.
 _NO_TEXT = "\uffff"
 
+_FILE_TIME = "convert_timezone('UTC', _metadata.file_modification_time)"
+
 
 @dataclass(frozen=True)
 class CsvDialect:
@@ -43,7 +46,8 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV into a declared table, binding columns by their cleaned-up header names.
 
-    Values that do not parse become null. Part files whose headers disagree fail the read.
+    Values that do not parse become null. Without a ``received_at`` column, rows count as received
+    when their file was written, in UTC. Part files whose headers disagree fail the read.
     """
     text = spark.read.csv(
         path,
@@ -57,6 +61,8 @@ def read_csv(
     if dialect.missing_tokens:
         declared = (name for name in text.columns if name in table.columns)
         text = text.withColumns({name: null_if_missing(name) for name in declared})
+    if "received_at" in table.columns and "received_at" not in text.columns:
+        text = text.withColumn("received_at", F.expr(_FILE_TIME))
     return conform(text, table.columns)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gridtally.functions import ColumnOrName, as_column
 from gridtally.functions.clock import is_month
 from gridtally.schemas import Columns, ddl
-from gridtally.session import cached
 from gridtally.sources.binding import conform
 from gridtally.sources.commits import CommitLog
 from gridtally.sources.filesystem import Folder
@@ -36,13 +35,9 @@ def by_month(month: ColumnOrName = "month") -> Column:
 class StoredTable:
     """A partitioned table in which a change rewrites only the partitions it touches.
 
-    Each commit lists the folders that make up every partition, together with the batches applied
-    so far. Data and progress thus move in one step. An instance sees the table as of its creation,
-    plus its own changes.
-
-    ``partition`` must yield few, non-null values that are safe as folder names. If an update can
-    move a row to another partition, ``moving_key`` names the key, and a scan of that column finds
-    the partitions that hold the earlier rows.
+    Each commit lists the folders that make up the table, together with the batches applied so far,
+    so data and progress move in one step. An instance sees the table as of its creation, plus its
+    own changes. ``partition`` must yield few, non-null values that are safe as folder names.
     """
 
     def __init__(
@@ -52,94 +47,59 @@ class StoredTable:
         columns: Columns,
         partition: Column | None = None,
         order_by: Sequence[str] = (),
-        moving_key: str | None = None,
     ) -> None:
         self._spark = spark
         self._location = location
         self._columns = columns
-        self._partition = F.lit(_WHOLE_TABLE) if partition is None else partition.cast("string")
+        self._partition = partition
         self._order_by = order_by
-        self._moving_key = moving_key
         self._log = CommitLog(spark, location)
 
-    @property
-    def _folders(self) -> dict[str, list[str]]:
-        return self._log.latest["partitions"] if self._log.latest else {}
-
-    @property
-    def _last_folder(self) -> str | None:
-        return self._log.latest["added"] if self._log.latest else None
-
     @property
     def progress(self) -> dict[str, int]:
         """The number of the last batch applied from each source."""
-        return self._log.latest["progress"] if self._log.latest else {}
+        return self._log.latest.get("progress", {})
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return (
-            batch is not None
-            and batch.source in self.progress
-            and batch.number <= self.progress[batch.source]
-        )
+        return batch is not None and batch.number <= self.progress.get(batch.source, -1)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
-        return self._scan(lambda partition, folder: partitions is None or partition in partitions)
+        return self._scan(_within(self._earlier + self._added, partitions))
 
     def last_rows(self) -> DataFrame:
-        """The rows that the latest commit added."""
-        return self._scan(lambda partition, folder: folder == self._last_folder)
-
-    def rows_before_last(self, partitions: Collection[str]) -> DataFrame:
-        """The named partitions without the rows that the latest commit added."""
-        return self._scan(
-            lambda partition, folder: partition in partitions and folder != self._last_folder
-        )
+        """The rows that the latest commit wrote."""
+        return self._scan(self._added)
 
     @property
     def last_partitions(self) -> set[str]:
-        """The partitions to which the latest commit added rows."""
-        return {name for name, folders in self._folders.items() if self._last_folder in folders}
+        """The partitions that the latest commit wrote to."""
+        return set(map(_partition_of, self._added))
+
+    def rows_before_last(self, partitions: Collection[str]) -> DataFrame:
+        """The named partitions without the rows that the latest commit wrote."""
+        return self._scan(_within(self._earlier, partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that rows belong to."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+        if self._partition is None:
+            return {_WHOLE_TABLE}
+        return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, binding their columns by name."""
         self.replace((), rows, batch)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        """Add the distinct rows whose key the table lacks. Nulls in a key equal each other."""
-        if self.has_applied(batch):
-            return
-        rows = conform(rows, self._columns)
-        held = self.read(self._touched_by(rows))
-        same_key = [rows[name].eqNullSafe(held[name]) for name in key]
-        self.append(rows.distinct().join(held, same_key, "left_anti"), batch)
-
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table."""
-        self.replace(self._folders, rows, batch)
+        self.replace(set(map(_partition_of, self._earlier + self._added)), rows, batch)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None
     ) -> None:
-        """Take the named partitions out of the table and add rows, in one commit."""
-        if self.has_applied(batch):
-            return
-        name = self._log.new_folder_name()
-        path = f"{self._location}/{name}"
-        placed = conform(rows, self._columns).withColumn(_PART, self._partition)
-        write_partitioned(placed, path, [_PART], self._order_by)
-
-        folders = {part: held for part, held in self._folders.items() if part not in partitions}
-        for entry in Folder(self._spark, path).names():
-            column, _, partition = entry.partition("=")
-            if column == _PART:
-                folders[partition] = [*folders.get(partition, []), name]
-        progress = self.progress | ({batch.source: batch.number} if batch else {})
-        self._log.commit({"added": name, "partitions": folders, "progress": progress})
+        """Take the named partitions out of the table and add rows."""
+        if not self.has_applied(batch):
+            self._commit(partitions, self._write(rows), batch)
 
     def merge(
         self,
@@ -147,39 +107,70 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Fold changes into the table; ``combine`` reduces stored and new rows to one per key."""
-        if self.has_applied(batch):
-            return
-        changes = conform(changes, self._columns)
-        touched = self._touched_by(changes)
-        self.replace(touched, combine(self.read(touched).unionByName(changes)), batch)
-
-    def upsert(self, changes: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        """Insert rows, one per key, in place of any stored rows with those keys."""
-        if self.has_applied(batch):
-            return
-        changes = conform(changes, self._columns)
-        with cached(changes):
-            touched = self._touched_by(changes)
-            unchanged = self.read(touched).join(changes, list(key), "left_anti")
-            self.replace(touched, unchanged.unionByName(changes), batch)
-
-    def _touched_by(self, changes: DataFrame) -> set[str]:
-        if self._folders.keys() <= {_WHOLE_TABLE}:
-            return set(self._folders)
-        if self._moving_key:
-            changes = self.read().join(changes, self._moving_key, "left_semi").unionByName(changes)
-        return self.partitions_of(changes)
-
-    def _scan(self, wanted: Callable[[str, str], bool]) -> DataFrame:
-        paths = [
-            f"{self._location}/{folder}/{_PART}={partition}"
-            for partition, folders in self._folders.items()
-            for folder in folders
-            if wanted(partition, folder)
-        ]
-        return self._spark.read.schema(ddl(self._columns)).parquet(*paths) if paths else self._empty()
-
-    def _empty(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._columns.items())
-        return self._spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        """Fold changes into their partitions; ``combine`` reduces all rows to one per key."""
+        if not self.has_applied(batch):
+            changes = conform(changes, self._columns)
+            touched = self.partitions_of(changes) if self._log.latest else ()
+            self.replace(touched, combine(self.read(touched).unionByName(changes)), batch)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
+        """Insert rows in place of stored rows with the same key, which must fix the partition."""
+        if not self.has_applied(batch):
+            written = self._write(rows)
+            touched = set(map(_partition_of, written))
+            if _within(self._earlier + self._added, touched):
+                written += self._write(self._without(self._scan(written), key, touched))
+            self._commit(touched, written, batch)
+
+    def swap(
+        self, outdated: DataFrame, rows: DataFrame, key: Sequence[str], batch: Batch | None = None
+    ) -> None:
+        """Remove some stored rows and add others, which may belong to any partition."""
+        if not self.has_applied(batch):
+            touched = self.partitions_of(outdated) if self._log.latest else ()
+            kept = self._without(outdated, key, touched)
+            self.replace(touched, kept.unionByName(conform(rows, self._columns)), batch)
+
+    @property
+    def _earlier(self) -> list[str]:
+        return self._log.latest.get("earlier", [])
+
+    @property
+    def _added(self) -> list[str]:
+        return self._log.latest.get("added", [])
+
+    def _without(self, rows: DataFrame, key: Sequence[str], within: Collection[str]) -> DataFrame:
+        return self.read(within).join(rows, list(key), "left_anti")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._columns.items())
+            return self._spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        reader = self._spark.read.schema(ddl(self._columns))
+        return reader.parquet(*(f"{self._location}/{folder}" for folder in folders))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write rows where no reader looks yet; return the new folder of each partition."""
+        name = self._log.new_folder_name()
+        path = f"{self._location}/{name}"
+        rows = conform(rows, self._columns)
+        if self._partition is None:
+            rows.write.parquet(f"{path}/{_PART}={_WHOLE_TABLE}")
+        else:
+            placed = rows.withColumn(_PART, self._partition)
+            write_partitioned(placed, path, [_PART], self._order_by)
+        entries = Folder(self._spark, path).names()
+        return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{_PART}=")]
+
+    def _commit(self, removed: Collection[str], added: list[str], batch: Batch | None) -> None:
+        kept = [path for path in self._earlier + self._added if _partition_of(path) not in removed]
+        progress = self.progress | ({batch.source: batch.number} if batch else {})
+        self._log.commit({"earlier": kept, "added": added, "progress": progress})
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _within(folders: Iterable[str], partitions: Collection[str] | None) -> list[str]:
+    return [path for path in folders if partitions is None or _partition_of(path) in partitions]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions import named
+from gridtally.functions import evaluated_once, named
 from gridtally.functions.parsing import null_if_missing
 from gridtally.schemas import ENERGY, EVENTS, REPORTS, columns, delivered_name
 from gridtally.sources.binding import BYTE_ORDER_MARK
@@ -113,18 +113,14 @@ def uploaded_records(files: DataFrame, feed: str) -> DataFrame:
         lambda name: F.array_position("header", name).cast("int") - 1,
     )
     values = F.transform("positions", lambda position: null_if_missing(F.get("fields", position)))
+    record_number = (F.col("offset").cast("bigint") + 1).alias("record_number")
+    overlong = F.when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
     return (
         _with_header(files.where(F.col("feed") == feed))
         .withColumns({"positions": positions, "width": F.size("header")})
         .select("*", F.posexplode(_after_header()).alias("offset", "record"))
         .withColumn("fields", _split_fields(F.col("record")))
-        .withColumns(
-            {
-                "record_number": F.col("offset").cast("bigint") + 1,
-                "problem": F.when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS),
-                "bound": values,
-            }
-        )
+        .select("*", record_number, evaluated_once(bound=values, problem=overlong))
         .selectExpr(
             *RECORD_ORIGIN,
             *(f"bound[{index}] AS {name}" for index, name in enumerate(template)),

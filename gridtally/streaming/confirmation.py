@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.clock import month_key
-from gridtally.operators.joins import union_all
+from gridtally.operators.joins import lookup, tagged_union, union_all
 from gridtally.operators.validation import valid_only, validate_events, validate_reports
-from gridtally.schemas import columns
+from gridtally.schemas import EVENTS, REPORTS, columns
 from gridtally.sources.stored_table import Batch, StoredTable
 from gridtally.streaming.job import TableStreamJob
 
 MAX_ARRIVAL_GAP = timedelta(days=7)
 
 # A version of a report or, where the report id is null, of an event.
-_VERSION = columns("oms_report_id string, scada_event_id string, received_at timestamp_ntz")
-_VERSIONS = _VERSION | columns("feeder_id string, minutes double")
+_VERSIONS = columns(
+    """oms_report_id string, scada_event_id string, received_at timestamp_ntz, feeder_id string,
+    minutes double"""
+)
 _PAIRS = columns(
     """oms_report_id string, report_received_at timestamp_ntz, scada_event_id string,
     event_received_at timestamp_ntz, same_feeder boolean, duration_gap_min double"""
@@ -33,6 +35,8 @@ class ReportConfirmation(TableStreamJob):
     stored by month of arrival, and a batch reads only the months within a week of its own rows.
     """
 
+    stream_inputs = (REPORTS, EVENTS)
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self._versions = StoredTable(spark, f"{location}/versions", _VERSIONS, month_key("received_at"))
@@ -49,30 +53,39 @@ class ReportConfirmation(TableStreamJob):
         return union_all([claims, trips]).select(*_VERSIONS).dropna(subset="scada_event_id")
 
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._versions.append_new(rows, list(_VERSION), batch)
-        new = self._versions.last_rows()
+        self._versions.append(rows, batch)
+        arrived = self._versions.last_rows()
 
         received = F.col("received_at")
         reach = F.explode(F.array(received - MAX_ARRIVAL_GAP, received + MAX_ARRIVAL_GAP))
-        months = self._versions.partitions_of(new.select(reach.alias("received_at")))
-        earlier = self._versions.rows_before_last(months)
-        pairs = _pair(new, earlier.union(new)).union(_pair(earlier, new))
-        self._pairs.append(pairs, batch)
+        months = self._versions.partitions_of(arrived.select(reach.alias("received_at")))
+        concerned = arrived.select("scada_event_id").distinct()
+        earlier = lookup(
+            self._versions.rows_before_last(months), concerned, "scada_event_id", "left_semi"
+        )
+        versions = (
+            tagged_union({"earlier": earlier, "arrived": arrived}, "origin")
+            .groupBy(*_VERSIONS)
+            .agg(F.expr("every(origin = 'arrived') AS is_new"))
+        )
+        self._pairs.append(_new_pairs(versions), batch)
 
 
-def _pair(report_side: DataFrame, event_side: DataFrame) -> DataFrame:
-    """The reports of one set of versions with the events of another."""
-    reports = report_side.where("oms_report_id IS NOT NULL").withColumnRenamed(
+def _new_pairs(versions: DataFrame) -> DataFrame:
+    """The pairs among distinct versions in which at least one side has not been seen before."""
+    reports = versions.where("oms_report_id IS NOT NULL").withColumnRenamed(
         "received_at", "report_received_at"
     )
-    events = event_side.where("oms_report_id IS NULL").selectExpr(
+    events = versions.where("oms_report_id IS NULL").selectExpr(
         "scada_event_id",
         "received_at AS event_received_at",
         "feeder_id AS event_feeder",
         "minutes AS event_minutes",
+        "is_new AS event_is_new",
     )
     return (
         reports.join(events, "scada_event_id")
+        .where("is_new OR event_is_new")
         .where(F.expr("abs(report_received_at - event_received_at)") <= MAX_ARRIVAL_GAP)
         .withColumns(
             {

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridtally.operators.joins import tagged_union
 from gridtally.operators.validation import IS_VALID, validate_events
-from gridtally.schemas import REPORTS, VALIDATED_EVENTS, ddl
+from gridtally.schemas import EVENTS, REPORTS, VALIDATED_EVENTS, ddl
 from gridtally.sources.parquet_tables import read_table
 from gridtally.streaming.job import StreamJob
 
@@ -18,6 +18,8 @@ _MESSAGE = {name: kind for name, kind in REPORTS.columns.items() if name != "rec
 class EventRouter(StreamJob):
     """Appends valid events to a table partitioned by month, and the others to a quarantine."""
 
+    stream_inputs = (EVENTS,)
+
     def read(self) -> DataFrame:
         """Both outputs together; ``destination`` names the one that holds a row."""
         outputs = {
@@ -44,6 +46,8 @@ class ReportDeduplicator(StreamJob):
     where a batch costs one lookup per row however long the history is.
     """
 
+    stream_inputs = (REPORTS,)
+
     def read(self) -> DataFrame:
         return self._spark.read.schema(ddl(_MESSAGE)).parquet(f"{self._location}/messages")
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridtally.schemas import Table
 from gridtally.session import is_local
 from gridtally.sources.stored_table import Batch
 
@@ -23,7 +24,14 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A streaming job. Started again on the same location, it resumes where it stopped."""
+    """A streaming job. Started again on the same location, it resumes where it stopped.
+
+    A job is started on the raw feeds in ``stream_inputs``. The tables in ``static_inputs`` are
+    given to its constructor, after the location.
+    """
+
+    stream_inputs: tuple[Table, ...]
+    static_inputs: tuple[Table, ...] = ()
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark

@@ -15,9 +15,11 @@ from gridtally.operators.validation import validate_reports
 from gridtally.schemas import (
     COMPANY_REGION,
     FACT_GRAIN,
+    FEEDERS,
     OUTAGE_FACT,
     OUTAGE_MEASURES,
     RELIABILITY_INDICES,
+    REPORTS,
     columns,
 )
 from gridtally.sources.stored_table import Batch, StoredTable, by_month
@@ -36,6 +38,9 @@ class LiveReliability(TableStreamJob):
     The totals are additive, so each batch is rolled up alone and added to the stored rows.
     """
 
+    stream_inputs = (REPORTS,)
+    static_inputs = (FEEDERS,)
+
     def __init__(self, spark: SparkSession, location: str, feeders: DataFrame) -> None:
         super().__init__(spark, location)
         self._feeders = feeders
@@ -69,6 +74,9 @@ class SaidiAlerts(TableStreamJob):
     forward. So their totals per arrival time are kept, and a batch reassesses its own months.
     """
 
+    stream_inputs = (REPORTS,)
+    static_inputs = (FEEDERS,)
+
     def __init__(
         self,
         spark: SparkSession,

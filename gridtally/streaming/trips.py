@@ -13,7 +13,7 @@ from gridtally.functions.parsing import parse_time
 from gridtally.operators.intervals import merge_intervals
 from gridtally.operators.joins import lookup
 from gridtally.operators.validation import valid_only, validate_events
-from gridtally.schemas import columns
+from gridtally.schemas import EVENTS, FEEDERS, columns
 from gridtally.sources.stored_table import Batch, StoredTable
 from gridtally.streaming.job import TableStreamJob
 
@@ -36,6 +36,7 @@ _ACROSS_MONTHS = "across-months"
 class FeederStatusBoard(TableStreamJob):
     """Every feeder's most recent trip. The state is one row per feeder, and only changes are sent."""
 
+    stream_inputs = (EVENTS,)
     _output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = 8) -> None:
@@ -69,6 +70,9 @@ class TripWindows(TableStreamJob):
     recounts the windows that it touches.
     """
 
+    stream_inputs = (EVENTS,)
+    static_inputs = (FEEDERS,)
+
     def __init__(self, spark: SparkSession, location: str, feeders: DataFrame) -> None:
         super().__init__(spark, location)
         self._owners = feeders.select("feeder_id", "company_name")
@@ -112,6 +116,8 @@ class TripBursts(TableStreamJob):
     thus rewrites only that partition and the months around its own trips.
     """
 
+    stream_inputs = (EVENTS,)
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         month = month_key("start")
@@ -127,14 +133,17 @@ class TripBursts(TableStreamJob):
         return events.select("feeder_id", parse_time("event_start").alias("start")).dropna()
 
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._trips.append_new(rows, list(_TRIPS), batch)
-        new_trips = self._trips.last_rows()
+        self._trips.append(rows.distinct(), batch)
+        arrived = self._trips.last_rows()
+        earlier = self._trips.rows_before_last(self._trips.last_partitions)
+        resent = earlier.join(arrived, list(_TRIPS), "left_semi")
+        new_trips = arrived.join(resent, list(_TRIPS), "left_anti")
 
         start = F.col("start")
-        reach = new_trips.select(F.explode(F.array(start - BURST_GAP, start + BURST_GAP)).alias("start"))
+        reach = arrived.select(F.explode(F.array(start - BURST_GAP, start + BURST_GAP)).alias("start"))
         partitions = self._trips.partitions_of(reach) | {_ACROSS_MONTHS}
         stored = self._runs.read(partitions)
-        tripped = new_trips.select("feeder_id").distinct()
+        tripped = arrived.select("feeder_id").distinct()
         changing = lookup(stored, tripped, "feeder_id", "left_semi").unionByName(
             new_trips.selectExpr("*", "start AS end", "1L AS weight")
         )
