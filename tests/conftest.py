@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable, Iterator
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gridtally.session import start_session
+from gridtally.sources.commits import CommitLog
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +60,21 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Arrange for the n-th commit from now, counted from 1, to fail after its data is written."""
+    commit = CommitLog.commit
+
+    def arm(fatal: int = 1) -> None:
+        attempts = itertools.count(1)
+
+        def commit_or_stop(log: CommitLog, record: dict) -> None:
+            if next(attempts) == fatal:
+                raise InterruptedError("stopped before a commit")
+            commit(log, record)
+
+        monkeypatch.setattr(CommitLog, "commit", commit_or_stop)
+
+    return arm
