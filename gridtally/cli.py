@@ -13,7 +13,7 @@ from gridtally.jobs import etl, mart, serving, staging
 from gridtally.jobs.incremental import IncrementalMart
 from gridtally.plans.catalog import all_queries
 from gridtally.session import start_session
-from gridtally.sources.commits import current_release
+from gridtally.sources.commits import current_release, stale_folders
 from gridtally.sources.csv_files import CsvDialect, write_csv
 from gridtally.sources.feeds import Feeds, parquet_path
 from gridtally.sources.json_records import write_json_records
@@ -101,6 +101,12 @@ def _export(spark: SparkSession, options: Options) -> None:
     print(f"Published {serving.export_reports(kpis, ranking, options.exports)}")
 
 
+def _stale(spark: SparkSession, options: Options) -> None:
+    """List the superseded data at a published location, which is safe to delete."""
+    for path in stale_folders(spark, options.location):
+        print(path)
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query on Parquet feeds."""
     return all_queries()[options.name](spark, options.feeds)
@@ -150,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     add("update", _update, "feeds", "table", extra=[either])
     add("sql", _sql, "mart", "statement").add_argument("parameters", nargs="*")
     add("export", _export, "mart", "exports")
+    add("stale", _stale, "location")
     add("query", _query, "feeds").add_argument("name", choices=all_queries(), metavar="name")
     stream = add("stream", _stream, "feeds", "location")
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -14,15 +14,16 @@ from gridtally.operators.validation import validate_events, validate_reports
 from gridtally.operators.versions import as_submissions, latest, merge_submissions
 from gridtally.schemas import SUBMISSIONS, VALIDATED_EVENTS, VALIDATED_REPORTS, columns
 from gridtally.sources.stored_table import Batch, StoredTable, by_month
-from gridtally.sources.workspace import materialize
+from gridtally.sources.workspace import materialize, scratch_folder
 
 _EVENT_ID, _REPORT_ID = "scada_event_id", "oms_report_id"
 _REPORT_VERSION = (_REPORT_ID, "received_at")
 
 
-def _stored_versions(stored: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
+def _resent(stored: DataFrame, deliveries: DataFrame, key: str, scratch: str) -> DataFrame:
     """The few stored rows whose ids a batch delivers again. They may lie in any month."""
-    return materialize(lookup(stored, deliveries.select(key).distinct(), key, "left_semi"), "resent")
+    resent = lookup(stored, deliveries.select(key).distinct(), key, "left_semi")
+    return materialize(resent, "resent", scratch)
 
 
 class CurrentEvents:
@@ -41,17 +42,18 @@ class CurrentEvents:
         """Validate and merge raw events. The batch's name keeps a replay from counting twice."""
         if self._table.has_applied(batch):
             return
-        known = _stored_versions(self.read(), deliveries, _EVENT_ID)
         arrived = validate_events(deliveries).selectExpr(
             "*", "received_at AS first_received_at", "1L AS deliveries"
         )
-        current = latest(
-            known.unionByName(arrived),
-            [_EVENT_ID],
-            first_received_at=F.min("first_received_at"),
-            deliveries=F.sum("deliveries"),
-        )
-        self._table.swap(known, current, [_EVENT_ID], batch)
+        with scratch_folder(deliveries.sparkSession, "merge") as scratch:
+            known = _resent(self.read(), deliveries, _EVENT_ID, scratch)
+            current = latest(
+                known.unionByName(arrived),
+                [_EVENT_ID],
+                first_received_at=F.min("first_received_at"),
+                deliveries=F.sum("deliveries"),
+            )
+            self._table.swap(known, current, [_EVENT_ID], batch)
 
 
 class CurrentReports:
@@ -77,24 +79,29 @@ class CurrentReports:
         if self._current.has_applied(batch):
             return
         stored = union_all([self.read(), self.history().withColumn("archived", F.lit(True))])
-        known = _stored_versions(stored, deliveries, _REPORT_ID)
-        stamps = union_all(rows.select(*_REPORT_VERSION) for rows in (known, deliveries))
-        corrected = materialize(
-            stamps.groupBy(_REPORT_ID)
-            .agg(*named(versions=F.count_distinct("received_at"), newest=F.max("received_at")))
-            .where("versions > 1"),
-            "corrected",
-        )
-        rows = union_all([known.drop("versions"), validate_reports(deliveries)])
-
-        older = lookup(rows, corrected, _REPORT_ID, "inner").where("received_at < newest")
-        superseded = latest(older, _REPORT_VERSION, archived=F.bool_or("archived"))
-        self._history.append(superseded.where("archived IS NULL"))
-
-        first_flag = F.min_by("validation_flag", "received_at")
-        current = latest(rows, [_REPORT_ID], first_validation_flag=first_flag)
-        counted = lookup(current, corrected, _REPORT_ID).fillna({"versions": 1})
-        self._current.swap(known.where("archived IS NULL"), counted, [_REPORT_ID], batch)
+        with scratch_folder(deliveries.sparkSession, "merge") as scratch:
+            known = _resent(stored, deliveries, _REPORT_ID, scratch)
+            corrected = materialize(_corrected(known, deliveries), "corrected", scratch)
+            rows = union_all([known.drop("versions"), validate_reports(deliveries)])
+
+            older = lookup(rows, corrected, _REPORT_ID, "inner").where("received_at < newest")
+            superseded = latest(older, _REPORT_VERSION, archived=F.bool_or("archived"))
+            self._history.append(superseded.where("archived IS NULL"))
+
+            first_flag = F.min_by("validation_flag", "received_at")
+            current = latest(rows, [_REPORT_ID], first_validation_flag=first_flag)
+            counted = lookup(current, corrected, _REPORT_ID).fillna({"versions": 1})
+            self._current.swap(known.where("archived IS NULL"), counted, [_REPORT_ID], batch)
+
+
+def _corrected(*deliveries: DataFrame) -> DataFrame:
+    """The reports that have several ``versions``, with the arrival of the ``newest``."""
+    return (
+        union_all(rows.select(*_REPORT_VERSION) for rows in deliveries)
+        .groupBy(_REPORT_ID)
+        .agg(*named(versions=F.count_distinct("received_at"), newest=F.max("received_at")))
+        .where("versions > 1")
+    )
 
 
 class CurrentSubmissions:

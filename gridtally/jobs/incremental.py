@@ -16,7 +16,7 @@ from gridtally.operators.kpi_tables import KpiTables
 from gridtally.schemas import COMPANY_MONTH, KPI_MART, Table
 from gridtally.sources.feeds import Feeds
 from gridtally.sources.stored_table import Batch, StoredTable
-from gridtally.sources.workspace import materialize
+from gridtally.sources.workspace import materialize, scratch_folder
 
 _DATED_BY = {schemas.EVENTS: "event_start", schemas.REPORTS: "outage_date"}
 _PROGRESS = "received_before_microsecond"
@@ -53,15 +53,14 @@ class IncrementalMart:
         has_landed = F.col("received_at") < instant(until)
         landed = feeds.narrowed(lambda table, rows: rows.where(has_landed))
         if since is None:
-            rows = self._mart(landed, refreshed=False)
-        else:
-            touched = materialize(_touched_months(landed, since), "touched-months")
-            kept = lookup(self.read(), touched, COMPANY_MONTH, "left_anti")
+            self._table.overwrite(self._mart(landed, refreshed=False), batch)
+            return
+        with scratch_folder(feeds.spark, "increment") as scratch:
+            touched = materialize(_touched_months(landed, since), "touched-months", scratch)
             affected = landed.narrowed(lambda table, rows: _within(touched, table, rows))
-            rows = kept.withColumn("refreshed", F.lit(False)).unionByName(
-                self._mart(affected, refreshed=True)
-            )
-        self._table.overwrite(rows, batch)
+            kept = lookup(self.read(), touched, COMPANY_MONTH, "left_anti")
+            rows = [kept.withColumn("refreshed", F.lit(False)), self._mart(affected, refreshed=True)]
+            self._table.overwrite(union_all(rows), batch)
 
     def _mart(self, feeds: Feeds, refreshed: bool) -> DataFrame:
         return KpiTables(feeds, self._policy).mart.withColumn("refreshed", F.lit(refreshed))

@@ -14,23 +14,23 @@ from gridtally.sources.csv_files import LOSSLESS
 from gridtally.sources.feeds import Feeds
 from gridtally.sources.stored_table import Batch
 from gridtally.sources.uploads import audit_templates
-from gridtally.sources.workspace import work_folder
+from gridtally.sources.workspace import scratch_folder, work_folder
 
 
 def kpi_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feeds as CSV, run the batch from those files, and total each written output."""
-    folder = work_folder(spark, "etl")
-    etl.export_feeds(Feeds.from_parquet(spark, data_dir), f"{folder}/raw", schemas.KPI_INPUTS)
-    release = etl.run_etl(spark, f"{folder}/raw", f"{folder}/processed", LOSSLESS)
+    with scratch_folder(spark, "raw") as raw:
+        etl.export_feeds(Feeds.from_parquet(spark, data_dir), raw, schemas.KPI_INPUTS)
+        release = etl.run_etl(spark, raw, work_folder(spark, "processed"), LOSSLESS)
     return etl.control_totals(spark, release)
 
 
 def mart_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer raw and processed CSV to the mart unrepaired, and report each table's violations."""
-    folder = work_folder(spark, "strict-load")
-    etl.export_feeds(Feeds.from_parquet(spark, data_dir), f"{folder}/raw")
-    processed = etl.run_etl(spark, f"{folder}/raw", f"{folder}/processed", LOSSLESS)
-    return mart.strict_load(spark, f"{folder}/raw", processed, f"{folder}/mart", LOSSLESS)
+    with scratch_folder(spark, "raw") as raw, scratch_folder(spark, "processed") as processed:
+        etl.export_feeds(Feeds.from_parquet(spark, data_dir), raw)
+        release = etl.run_etl(spark, raw, processed, LOSSLESS)
+        return mart.strict_load(spark, raw, release, work_folder(spark, "mart"), LOSSLESS)
 
 
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:

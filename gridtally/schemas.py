@@ -35,6 +35,7 @@ class Table:
 
     ``required`` lists the columns besides the key that may not be null, ``check`` is a SQL
     condition on each row, and ``parent`` is the table whose key this one carries as a foreign key.
+    The last three fields are the layout; see :mod:`gridtally.sources.parquet_tables`.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Table:
     parent: Table | None = None
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -245,6 +247,7 @@ FEEDER_MART = Table(
     key=FEEDER_MONTH,
     partition_by=("month",),
     order_by=("company_name",),
+    rebalance=True,
 )
 
 SUBMISSIONS = Table(

@@ -2,12 +2,13 @@
 
 Data is only ever written to a new folder. It becomes visible when a small, numbered commit file
 that names the folder appears, so a job that stops half-way changes nothing for readers. Nothing
-is overwritten or deleted: superseded folders stay until the site's retention policy takes them.
+is overwritten or deleted; :func:`stale_folders` tells an administrator what can go.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 
 from gridtally.sources.filesystem import Folder
 
+_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{12}")
+
 
 class CommitLog:
     """The numbered commits of one location, as of the moment it was opened.
@@ -61,7 +64,7 @@ def new_release(spark: SparkSession, location: str) -> Iterator[str]:
     log = CommitLog(spark, location)
     name = log.new_folder_name()
     yield f"{location}/{name}"
-    log.commit({"release": name})
+    log.commit({"added": [name]})
 
 
 def current_release(spark: SparkSession, location: str) -> str:
@@ -69,4 +72,20 @@ def current_release(spark: SparkSession, location: str) -> str:
     record = CommitLog(spark, location).latest
     if not record:
         raise FileNotFoundError(f"nothing has been published at {location}")
-    return f"{location}/{record['release']}"
+    return f"{location}/{record['added'][0]}"
+
+
+def stale_folders(spark: SparkSession, location: str) -> list[str]:
+    """The data at a location that later commits superseded or stopped attempts left behind.
+
+    Folders that a running job may still be writing are numbered higher, and are not listed.
+    """
+    log = CommitLog(spark, location)
+    live = {*log.latest.get("earlier", []), *log.latest.get("added", [])}
+    stale = []
+    for name in Folder(spark, location).names():
+        numbered = _FOLDER_NAME.fullmatch(name)
+        if numbered and int(numbered[1]) <= log.version and name not in live:
+            parts = {f"{name}/{part}" for part in Folder(spark, f"{location}/{name}").names()}
+            stale += parts - live if parts & live else [name]
+    return sorted(f"{location}/{name}" for name in stale)

@@ -19,14 +19,6 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def create_scratch(self, label: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        scratch = self._child(name)
-        self._files.mkdirs(scratch)
-        self._files.deleteOnExit(scratch)
-        return f"{self.path}/{name}"
-
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
@@ -53,3 +45,16 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+class OwnFolder(Folder):
+    """A uniquely named folder that this application creates, and removes at the latest on exit."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -12,14 +12,20 @@ from gridtally.sources.commits import current_release, new_release
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    order_by: Sequence[str] = (),
+    rebalance: bool = False,
 ) -> None:
     """Write one folder per partition, with each file sorted so that readers skip row groups.
 
-    Rebalancing gives small partitions one file each and spreads large ones over many tasks.
+    A feed lands in time order, so a task that reads it meets few months and needs no shuffle.
+    After a shuffle by key, every task holds a sliver of every partition. ``rebalance`` then gathers
+    small partitions into one file each, and still spreads large ones over many tasks.
     """
     (
-        rows.hint("rebalance", *partition_by)
+        (rows.hint("rebalance", *partition_by) if rebalance else rows)
         .sortWithinPartitions(*partition_by, *order_by)
         .write.partitionBy(*partition_by)
         .parquet(path)
@@ -30,7 +36,7 @@ def write_table(rows: DataFrame, table: Table, path: str) -> DataFrame:
     """Write rows to a new folder in the table's schema and layout; return what was written."""
     rows = conform(rows, table.columns)
     if table.partition_by:
-        write_partitioned(rows, path, table.partition_by, table.order_by)
+        write_partitioned(rows, path, table.partition_by, table.order_by, table.rebalance)
     else:
         (rows.orderBy(*table.order_by) if table.order_by else rows).write.parquet(path)
     return read_table(rows.sparkSession, table, path)

@@ -87,8 +87,9 @@ class StoredTable:
         return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, binding their columns by name."""
-        self.replace((), rows, batch)
+        """Add rows without a shuffle, binding their columns by name."""
+        if not self.has_applied(batch):
+            self._commit((), self._write(rows, rebalance=False), batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table."""
@@ -149,7 +150,7 @@ class StoredTable:
         reader = self._spark.read.schema(ddl(self._columns))
         return reader.parquet(*(f"{self._location}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows where no reader looks yet; return the new folder of each partition."""
         name = self._log.new_folder_name()
         path = f"{self._location}/{name}"
@@ -158,7 +159,7 @@ class StoredTable:
             rows.write.parquet(f"{path}/{_PART}={_WHOLE_TABLE}")
         else:
             placed = rows.withColumn(_PART, self._partition)
-            write_partitioned(placed, path, [_PART], self._order_by)
+            write_partitioned(placed, path, [_PART], self._order_by, rebalance)
         entries = Folder(self._spark, path).names()
         return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{_PART}=")]
 

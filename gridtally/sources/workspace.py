@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.session import is_local
-from gridtally.sources.filesystem import Folder
+from gridtally.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,16 +28,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_scratch(f"gridtally-{label}")
+    return OwnFolder(spark, shared_folder(spark), f"gridtally-{label}").path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a Parquet table on shared storage, and read them from there.
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new, empty folder on shared storage, which lasts as long as the block."""
+    folder = OwnFolder(spark, shared_folder(spark), f"gridtally-{label}")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Compute rows once into a Parquet table, by default in a new work folder, and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike with an RDD checkpoint,
     later readers still prune columns, push filters down and know the true size.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    path = f"{folder or work_folder(spark, name)}/{name}"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -133,8 +133,8 @@ class TripBursts(TableStreamJob):
         return events.select("feeder_id", parse_time("event_start").alias("start")).dropna()
 
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._trips.append(rows.distinct(), batch)
-        arrived = self._trips.last_rows()
+        self._trips.append(rows, batch)
+        arrived = self._trips.last_rows().distinct()
         earlier = self._trips.rows_before_last(self._trips.last_partitions)
         resent = earlier.join(arrived, list(_TRIPS), "left_semi")
         new_trips = arrived.join(resent, list(_TRIPS), "left_anti")

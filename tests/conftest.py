@@ -63,17 +63,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
-    """Arrange for the n-th commit from now, counted from 1, to fail after its data is written."""
+def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Arrange for a job to stop just before, or just after, its n-th commit from now."""
     commit = CommitLog.commit
 
-    def arm(fatal: int = 1) -> None:
+    def arm(fatal: int = 1, after: bool = False) -> None:
         attempts = itertools.count(1)
 
         def commit_or_stop(log: CommitLog, record: dict) -> None:
-            if next(attempts) == fatal:
-                raise InterruptedError("stopped before a commit")
-            commit(log, record)
+            stops = next(attempts) == fatal
+            if after or not stops:
+                commit(log, record)
+            if stops:
+                raise InterruptedError("stopped at a commit")
 
         monkeypatch.setattr(CommitLog, "commit", commit_or_stop)
 

@@ -37,9 +37,9 @@ def test_events_move_between_months_and_count_each_delivery_once(spark, location
     assert_same_table(stored.toArrow(), expected(statement("scada_events_upsert")))
 
 
-def test_reports_keep_each_superseded_version_once(spark, location, expected, stop_before_commit):
+def test_reports_keep_each_superseded_version_once(spark, location, expected, stop_at_commit):
     first, stopped, third = shuffled_batches(spark, schemas.REPORTS).values()
-    stop_before_commit(4)
+    stop_at_commit(4)
     for rows in (first, stopped, third, stopped, first):
         with contextlib.suppress(InterruptedError):
             CurrentReports(spark, location).merge(rows)

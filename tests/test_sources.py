@@ -16,7 +16,7 @@ from gridtally import schemas
 from gridtally.operators.validation import validate_events
 from gridtally.sources import csv_files, json_records, parquet_tables, workspace
 from gridtally.sources.arrivals import arrival_batches
-from gridtally.sources.commits import CommitLog, current_release, new_release
+from gridtally.sources.commits import CommitLog, current_release, new_release, stale_folders
 from gridtally.sources.stored_table import Batch, StoredTable, by_month
 from tests.comparison import assert_same_rows
 from tests.records import at, event, frame, frame_of, rows_of
@@ -97,6 +97,15 @@ def test_a_release_that_fails_leaves_the_earlier_one_current(spark, location):
     assert current_release(spark, location) == first
 
 
+def test_only_superseded_releases_are_stale(spark, location):
+    releases = []
+    for _ in range(3):
+        with new_release(spark, location) as release:
+            Path(release).mkdir()
+            assert stale_folders(spark, location) == releases[:-1]
+            releases.append(release)
+
+
 def test_the_log_finds_its_newest_commit_and_refuses_a_second_writer(spark, location):
     stale = CommitLog(spark, location)
     for number in range(1, 12):
@@ -127,6 +136,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, location):
     table.upsert(frame_of(spark, READINGS, changes), ["month", "meter"])
     assert_same_rows(rows_of(table.read()), stored[:2] + changes)
     assert table.read({"2025-01"}).inputFiles() == january_files
+    assert [Path(path).name for path in stale_folders(spark, location)] == ["_SUCCESS", "part=2025-02"]
 
 
 def test_a_failed_write_changes_neither_rows_nor_progress(spark, location):
@@ -151,6 +161,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert workspace.work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_folder_takes_only_itself_away(spark):
+    neighbour = workspace.work_folder(spark, "x")
+    with workspace.scratch_folder(spark, "x") as scratch:
+        assert workspace.materialize(spark.range(3), "rows", scratch).count() == 3
+    assert Path(neighbour).exists() and not Path(scratch).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

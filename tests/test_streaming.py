@@ -52,7 +52,7 @@ def whole_feeds(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_restarted_job_ends_with_the_batch_result(spark, tmp_path, whole_feeds, stop_before_commit, name):
+def test_a_restarted_job_ends_with_the_batch_result(spark, tmp_path, whole_feeds, stop_at_commit, name):
     kind = JOBS[name]
 
     def deliver(third: int) -> None:
@@ -68,10 +68,11 @@ def test_a_restarted_job_ends_with_the_batch_result(spark, tmp_path, whole_feeds
     deliver(0)
     deliver(1)
     if issubclass(kind, TableStreamJob):
-        # Either way it is the second batch's last commit, with any earlier one already made.
-        stop_before_commit(2 if kind in (LiveReliability, FeederStatusBoard) else 4)
-        with pytest.raises(StreamingQueryException, match="stopped before a commit"):
-            run_new_instance()
+        # First between a table's commit and Spark's own, then with data written but not committed.
+        for fatal, after in ((1, True), (2, False)):
+            stop_at_commit(fatal, after)
+            with pytest.raises(StreamingQueryException, match="stopped at a commit"):
+                run_new_instance()
     else:
         run_new_instance()
     deliver(2)
