@@ -6,7 +6,7 @@ time zone, which moves times that fall into a daylight saving gap. Nothing here
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,6 +57,11 @@ def add_minutes(moment: ColumnOrName, minutes: Column | int) -> Column:
     return as_column(moment) + F.make_dt_interval(mins=F.lit(minutes).cast("int"))
 
 
+def both_sides(name: str, distance: timedelta) -> Column:
+    """Two rows for a time column: the moments that lie ``distance`` before and after it."""
+    return F.explode(F.array(F.col(name) - distance, F.col(name) + distance)).alias(name)
+
+
 def floor_to_minutes(moment: ColumnOrName, step: int) -> Column:
     """The start of the slot that holds a time, with each day cut into slots of ``step`` minutes."""
     minute_of_day = F.hour(moment) * 60 + F.minute(moment)

@@ -60,7 +60,9 @@ class CurrentReports:
     """The latest version of each outage report, and a history with each superseded version once."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        declared = VALIDATED_REPORTS.columns | columns("versions bigint, first_validation_flag string")
+        declared = VALIDATED_REPORTS.columns | columns(
+            "versions bigint, first_validation_flag string"
+        )
         self._current = StoredTable(spark, f"{location}/current", declared, by_month())
         self._history = StoredTable(spark, f"{location}/history", VALIDATED_REPORTS.columns)
 

@@ -59,7 +59,9 @@ class IncrementalMart:
             touched = materialize(_touched_months(landed, since), "touched-months", scratch)
             affected = landed.narrowed(lambda table, rows: _within(touched, table, rows))
             kept = lookup(self.read(), touched, COMPANY_MONTH, "left_anti")
-            rows = [kept.withColumn("refreshed", F.lit(False)), self._mart(affected, refreshed=True)]
+            rows = [
+                kept.withColumn("refreshed", F.lit(False)), self._mart(affected, refreshed=True)
+            ]
             self._table.overwrite(union_all(rows), batch)
 
     def _mart(self, feeds: Feeds, refreshed: bool) -> DataFrame:

@@ -31,7 +31,7 @@ def register_ranking_view(ranking: DataFrame) -> None:
 
 
 def run_sql(spark: SparkSession, statement: str, parameters: Sequence[object] = ()) -> DataFrame:
-    """Run SQL over the registered tables and views. Each ``?`` is bound as a value, never as SQL."""
+    """Run SQL over the registered tables and views. Each ``?`` is bound as a plain value."""
     return spark.sql(statement, args=list(parameters))
 
 
@@ -55,7 +55,9 @@ def export_reports(mart: DataFrame, ranking: DataFrame, location: str) -> str:
     }
     spark = mart.sparkSession
     with new_release(spark, location) as release:
-        concurrently(spark, lambda name: write_json_records(exports[name], f"{release}/{name}"), exports)
+        concurrently(
+            spark, lambda name: write_json_records(exports[name], f"{release}/{name}"), exports
+        )
     return release
 
 

@@ -35,7 +35,9 @@ def _append_new_files(table: StoredTable, records: DataFrame) -> None:
 class _UploadTarget:
     """A table that takes uploads, beside a quarantine for the records that it cannot take."""
 
-    def __init__(self, spark: SparkSession, location: str, declared: dict[str, str], **layout) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, declared: dict[str, str], **layout
+    ) -> None:
         self._table = StoredTable(spark, f"{location}/records", declared, **layout)
         self._quarantine = StoredTable(spark, f"{location}/quarantine", _REJECTED)
 

@@ -80,5 +80,7 @@ def forecast_energy(energy: DataFrame, period: Period = FORECAST_PERIOD) -> Data
     return (
         feeder_months(levels, period)
         .join(observed.where(F.col("month") >= period.first), list(FEEDER_MONTH), "left")
-        .select("feeder_id", "month", "actual_mwh", "last_known_mwh", forecast.alias("forecast_mwh"))
+        .select(
+            "feeder_id", "month", "actual_mwh", "last_known_mwh", forecast.alias("forecast_mwh")
+        )
     )

@@ -52,7 +52,9 @@ def _constant(values: np.ndarray) -> Column:
 def common_causes(trips: DataFrame) -> list[str]:
     """The causes that at least one percent of the trips have; there cannot be over a hundred."""
     enough = F.col("count") * 100 >= trips.count() * MIN_CLASS_PERCENT
-    return sorted(row.cause for row in trips.groupBy("cause").count().dropna().where(enough).collect())
+    return sorted(
+        row.cause for row in trips.groupBy("cause").count().dropna().where(enough).collect()
+    )
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ class CauseModel:
             .count()
         )
         counts = {
-            name: np.full((bins + 1, len(causes)), _SMOOTHING) for name, (_, bins) in _READINGS.items()
+            name: np.full((bins + 1, len(causes)), _SMOOTHING)
+            for name, (_, bins) in _READINGS.items()
         }
         for reading, position, cause, count in tallies.collect():
             counts[reading][position, causes.index(cause)] += count

@@ -73,11 +73,15 @@ class DurationModel:
         level = cells.selectExpr("sum(weight * unexplained) / sum(weight)").first()[0]
         level = math.log(_FALLBACK_MINUTES) if level is None else level
 
-        shrunk_mean = F.expr(f"sum(weight * unexplained) / (sum(weight) + {_PRIOR_TRIPS}) AS effect")
+        shrunk_mean = F.expr(
+            f"sum(weight * unexplained) / (sum(weight) + {_PRIOR_TRIPS}) AS effect"
+        )
         cells = cells.withColumn("unexplained", F.col("unexplained") - level)
         effects = {}
         for factor in FACTORS:
-            effects[factor] = materialize(cells.groupBy(factor).agg(shrunk_mean), "duration-effects")
+            effects[factor] = materialize(
+                cells.groupBy(factor).agg(shrunk_mean), "duration-effects"
+            )
             cells = (
                 lookup(cells, effects[factor], factor)
                 .withColumn("unexplained", F.expr("unexplained - nvl(effect, 0)"))
@@ -105,4 +109,6 @@ def predict_durations(
     trips = materialize(describe_trips(events, feeders), "duration-trips")
     earlier = F.col("event_start") < instant(cutoff)
     model = DurationModel.fit(trips.where(earlier))
-    return model.predict(trips.where(~earlier)).select("scada_event_id", "actual_min", "predicted_min")
+    return model.predict(trips.where(~earlier)).select(
+        "scada_event_id", "actual_min", "predicted_min"
+    )

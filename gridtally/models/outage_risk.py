@@ -23,7 +23,9 @@ def _features() -> Column:
     Each mean of the past is weighted by how many months it rests on, so that a short history says
     little and an empty one nothing.
     """
-    past = Window.partitionBy("feeder_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    past = Window.partitionBy("feeder_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     months_known = F.count("*").over(past)
     credibility = months_known / (months_known + 3)
     record = [

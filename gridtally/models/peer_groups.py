@@ -52,10 +52,11 @@ def peer_groups(feeders: DataFrame, groups: int = 6, seed: int = 7) -> DataFrame
     centres, found = _fill_groups(points, [c.tolist() for c in model.clusterCenters()], groups)
     by_first_feeder = sorted(group.first_feeder for group in found)
     numbers = F.lit([by_first_feeder.index(group.first_feeder) + 1 for group in found])
+    to_means = _squared_distances([group.mean for group in found])
     return points.withColumn("group", _nearest(centres)).select(
         "feeder_id",
         F.get(numbers, "group").cast("bigint").alias("peer_group"),
-        F.sqrt(F.get(_squared_distances([group.mean for group in found]), "group")).alias("distance"),
+        F.sqrt(F.get(to_means, "group")).alias("distance"),
     )
 
 
@@ -72,7 +73,9 @@ def _nearest(centres: Sequence[Point]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _fill_groups(points: DataFrame, centres: list[Point], wanted: int) -> tuple[list[Point], list[Row]]:
+def _fill_groups(
+    points: DataFrame, centres: list[Point], wanted: int
+) -> tuple[list[Point], list[Row]]:
     """Centres that all have members, and a summary of each one's group.
 
     k-means can leave a centre without members. It is dropped, and the point farthest from its own

@@ -33,7 +33,8 @@ def fit_least_squares(training: DataFrame, target: str, features: tuple[str, ...
     correlations = system[:, :-1] / np.outer(scale, scale)
     slopes = np.linalg.lstsq(correlations, system[:, -1] / scale, rcond=1e-12)[0] / scale
     terms = (
-        (F.col(feature) - mean) * float(slope) for feature, mean, slope in zip(features, means, slopes)
+        (F.col(feature) - mean) * float(slope)
+        for feature, mean, slope in zip(features, means, slopes)
     )
     return sum(terms, F.lit(means[-1]))
 
@@ -56,6 +57,8 @@ def fill_loss_factors(feeders: DataFrame) -> DataFrame:
         *named(
             predicted_factor=predicted,
             filled_factor=F.coalesce(measured, predicted),
-            source=first_match({"survey": measured.isNotNull(), "model": predicted.isNotNull()}, "none"),
+            source=first_match(
+                {"survey": measured.isNotNull(), "model": predicted.isNotNull()}, "none"
+            ),
         ),
     )

@@ -34,7 +34,7 @@ _MAX_DEVIATIONS = 4
 
 
 def theft_signals(submissions: DataFrame, customers: DataFrame, feeders: DataFrame) -> DataFrame:
-    """Each registered feeder's warning signs. Faulty submissions are no evidence, and are skipped."""
+    """Each registered feeder's warning signs. A faulty submission is no evidence."""
 
     def share(part: str, whole: str, usable: Column) -> Column:
         return percent(F.sum(F.when(usable, F.expr(part))), F.sum(F.when(usable, F.col(whole))))
@@ -53,7 +53,9 @@ def theft_signals(submissions: DataFrame, customers: DataFrame, feeders: DataFra
                     monthly_loss, month_index(month_start("month")) / 12
                 ),
                 uncollected_revenue_pct=share(
-                    "revenue_billed_egp_m - revenue_collected_egp_m", "revenue_billed_egp_m", billing
+                    "revenue_billed_egp_m - revenue_collected_egp_m",
+                    "revenue_billed_egp_m",
+                    billing,
                 ),
                 estimated_reads_pct=share("estimated_reads", "expected_meter_reads", meter),
                 manual_corrections_pct=share("manual_corrections", "expected_meter_reads", meter),
@@ -97,7 +99,7 @@ def suspicion_scores(signals: DataFrame) -> DataFrame:
         .withColumn("evidence", F.array(*(evidence(*sign) for sign in SIGNAL_WEIGHTS.items())))
         .selectExpr(
             *signals.columns,
-            "round(aggregate(evidence.points, 0D, (sum, points) -> sum + points), 9) AS suspicion_score",
+            "round(aggregate(evidence.points, 0D, (a, b) -> a + b), 9) AS suspicion_score",
             "array_max(filter(evidence, sign -> sign.points > 0)).signal AS main_signal",
         )
         .withColumn("highest_first", -F.col("suspicion_score"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.config import CLOSING_DAY, REPORTING_PERIOD, Period
 from gridtally.functions import named
-from gridtally.functions.clock import date_of, midnight, month_start, seconds_between
+from gridtally.functions.clock import date_of, is_month, midnight, month_start, seconds_between
 from gridtally.functions.labels import first_match
 from gridtally.operators.joins import lookup, tagged_union
 from gridtally.operators.preparation import feeder_months

@@ -83,7 +83,9 @@ def commercial_fact(
     feeds = {"energy": energy, "billing": billing, "meter": meter}
     key = ("month", *OWNED_FEEDER)
     stacked = union_all(
-        rows.select(*key, *finite_measures(SUBMITTED_MEASURES[feed]), F.lit(1).alias(f"{feed}_rows"))
+        rows.select(
+            *key, *finite_measures(SUBMITTED_MEASURES[feed]), F.lit(1).alias(f"{feed}_rows")
+        )
         for feed, rows in feeds.items()
     )
     per_feeder = (

@@ -21,7 +21,9 @@ _PRICES = [(1.0, 0.0), (0.0, 1.0), *((2.0**power, 1.0) for power in range(-8, 9)
 _NOISE = 1e-12
 
 
-def radial_efficiency(units: DataFrame, peers: str, first_input: str, second_input: str) -> DataFrame:
+def radial_efficiency(
+    units: DataFrame, peers: str, first_input: str, second_input: str
+) -> DataFrame:
     """Add ``efficiency``: the least share of both inputs on which a mix of peers would get by.
 
     Both inputs must be positive.

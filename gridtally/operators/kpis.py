@@ -1,4 +1,4 @@
-"""The monthly company mart. Its inputs have a row per company and month, whatever the feeds' size."""
+"""The monthly company mart. Its inputs are already down to one row per company and month."""
 
 from __future__ import annotations
 

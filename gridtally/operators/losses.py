@@ -32,7 +32,7 @@ def _whole_history() -> WindowSpec:
 
 
 def non_technical_losses(energy: DataFrame) -> DataFrame:
-    """``non_technical_loss_pct`` of each feeder-month that has all three figures and some supply."""
+    """``non_technical_loss_pct`` of each feeder-month with all three figures and some supply."""
     unexplained = F.expr(UNEXPLAINED_MWH)
     return energy.where(unexplained.isNotNull() & (F.col("energy_injected_mwh") > 0)).select(
         "feeder_id",
@@ -47,7 +47,9 @@ def high_loss_streaks(
     """Runs of consecutive months in which a feeder's total loss stayed above the limit."""
     streak = month_index(month_start("month")) - F.row_number().over(_feeder_history())
     return (
-        energy.where(is_month("month") & (F.col("energy_injected_mwh") > 0) & (total_loss() > limit))
+        energy.where(
+            is_month("month") & (F.col("energy_injected_mwh") > 0) & (total_loss() > limit)
+        )
         .withColumn("streak", streak)
         .groupBy("feeder_id", "streak")
         .agg(
@@ -121,9 +123,9 @@ def collection_arrears(billing: DataFrame) -> DataFrame:
 def revenue_leakage(submissions: DataFrame, feeders: DataFrame, rates: DataFrame) -> DataFrame:
     """What each company loses in a month to unbilled energy and to unpaid bills, in millions.
 
-    Non-technical loss is priced at the company's tariff. ``atc_loss_pct`` is the aggregate technical
-    and commercial loss: the share of injected energy for which no money came in. Only feeder-months
-    with all their energy and revenue figures count, so that the ratios compare like with like.
+    Non-technical loss is priced at the company's tariff. ``atc_loss_pct`` is the aggregate
+    technical and commercial loss: the share of injected energy for which no money came in. Only
+    feeder-months with all their energy and revenue figures count, so that like meets like.
     """
     measures = [*ENERGY_MEASURES, *REVENUE_MEASURES]
     owners = feeders.select("feeder_id", "company_name")

@@ -38,7 +38,8 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
 def with_group_position(placed: DataFrame, group: str, name: str) -> DataFrame:
     """Restart ``position`` at 1 in each group. The group must have led the order."""
     firsts = placed.groupBy(group).agg(F.min("position").alias("_first"))
-    return lookup(placed, firsts, group).withColumn(name, F.expr("position - _first + 1")).drop("_first")
+    within_group = F.expr("position - _first + 1")
+    return lookup(placed, firsts, group).withColumn(name, within_group).drop("_first")
 
 
 def with_average_rank(

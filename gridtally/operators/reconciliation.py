@@ -69,7 +69,9 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
     """
     point = [*_FEEDER_DAY, "minutes"]
     current = current_reports(
-        _with_link(reports).withColumn("minutes", _if_valid("reported_duration_min")), "link", *point
+        _with_link(reports).withColumn("minutes", _if_valid("reported_duration_min")),
+        "link",
+        *point,
     )
     unlinked = materialize(current.where("link IS NULL AND minutes IS NOT NULL"), "unlinked")
     trips = valid_only(
@@ -80,7 +82,9 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
         F.col("duration_min").alias("minutes"),
         F.struct("event_start", "scada_event_id", "duration_min").alias("trip"),
     )
-    on_asked_days = lookup(trips, unlinked.select(*_FEEDER_DAY).distinct(), _FEEDER_DAY, "left_semi")
+    on_asked_days = lookup(
+        trips, unlinked.select(*_FEEDER_DAY).distinct(), _FEEDER_DAY, "left_semi"
+    )
     points = (
         union_all([on_asked_days, unlinked.select(*point)])
         .where("feeder_id IS NOT NULL")
@@ -120,7 +124,7 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def incident_groups(reports: DataFrame) -> DataFrame:
-    """Group current valid reports that share an event link or a feeder-day, by chains of any length.
+    """Group current valid reports along chains of shared event links and shared feeder-days.
 
     The graph is shrunk before it is searched. All reports of one feeder-day are a single node, and
     a link adds one edge for each further node that it reaches, not one per pair of reports. Most
@@ -145,14 +149,11 @@ def incident_groups(reports: DataFrame) -> DataFrame:
     )
     roots = connected_components(lookup(linked, hubs, "link", "inner").select("node", "hub"))
     members = lookup(placed, roots, "node").withColumn("root", F.coalesce("root", "node"))
-    incidents = (
-        members.groupBy(F.xxhash64("root"), "root")
-        .agg(
-            *named(
-                incident_id=F.min("oms_report_id"),
-                incident_reports=F.count("*"),
-                incident_feeders=F.count_distinct("feeder_id"),
-            )
+    incidents = members.groupBy(F.xxhash64("root"), "root").agg(
+        *named(
+            incident_id=F.min("oms_report_id"),
+            incident_reports=F.count("*"),
+            incident_feeders=F.count_distinct("feeder_id"),
         )
     )
     return lookup(members, incidents, "root", "inner").select(

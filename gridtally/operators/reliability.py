@@ -154,7 +154,7 @@ def reliability_by_customer_type(
             "feeder_id",
             "company_name",
             F.expr("connected_customers / all_listed AS weight"),
-            saidi(F.zeroifnull("customer_minutes_interrupted"), "connected_customers").alias("hours"),
+            F.zeroifnull(saidi(customers="connected_customers")).alias("hours"),
         )
     )
     return (
@@ -163,6 +163,8 @@ def reliability_by_customer_type(
         .agg(
             F.expr("sum(listed) AS listed_customers"),
             F.expr("sum(listed * weight) AS estimated_customers"),
-            F.expr("sum(listed * weight * hours) / sum(listed * weight) AS saidi_hours_per_customer"),
+            F.expr(
+                "sum(listed * weight * hours) / sum(listed * weight) AS saidi_hours_per_customer"
+            ),
         )
     )

@@ -74,7 +74,7 @@ def _by_scope(rows: DataFrame, within: list[str], sums: list[str]) -> DataFrame:
 
 
 def yearly_kpis(outages: DataFrame, commercial: DataFrame, base: DataFrame) -> DataFrame:
-    """Yearly KPIs from summed totals, and so weighted by size, with the change on the year before."""
+    """Yearly KPIs from summed totals, so weighted by size, with the change on the year before."""
     sums = [
         "customer_minutes_interrupted",
         "interrupted_customers",
@@ -113,7 +113,7 @@ def yearly_kpis(outages: DataFrame, commercial: DataFrame, base: DataFrame) -> D
 def running_kpis(monthly: DataFrame) -> DataFrame:
     """SAIDI, SAIFI and total loss from each January on, and over each month's last twelve months.
 
-    ``monthly`` is the unsplit mart. Losses are weighted by energy, and a missing month adds nothing.
+    ``monthly`` is the unsplit mart. Losses are weighted by energy; a missing month adds nothing.
     """
     number = month_index(month_start("month"))
     spans = {

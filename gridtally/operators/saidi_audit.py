@@ -78,14 +78,18 @@ def double_counting(reports: DataFrame, feeders: DataFrame) -> DataFrame:
     )
 
 
-def restatement(reports: DataFrame, feeders: DataFrame, closing_day: int = CLOSING_DAY) -> DataFrame:
+def restatement(
+    reports: DataFrame, feeders: DataFrame, closing_day: int = CLOSING_DAY
+) -> DataFrame:
     """Each company's monthly SAIDI as it stood when the month closed, and as it stands now.
 
     Deliveries are first reduced to the last one between two closes, so the window over a report's
     history holds one row per month, however often the report was sent.
     """
     first_close = month_index(F.date_sub(date_of("received_at"), closing_day - 1))
-    history = Window.partitionBy(F.xxhash64("oms_report_id"), "oms_report_id").orderBy("first_close")
+    history = Window.partitionBy(F.xxhash64("oms_report_id"), "oms_report_id").orderBy(
+        "first_close"
+    )
     versions = latest(
         reports.withColumn("first_close", first_close), ["oms_report_id", "first_close"], _OUTAGE
     ).withColumn("superseded_by_close", F.lead("first_close").over(history))

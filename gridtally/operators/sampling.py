@@ -24,7 +24,9 @@ def lot(key: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(1 << 53)
 
 
-def sample_fraction(rows: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_fraction(
+    rows: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The rows of about ``fraction`` of the ids."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
@@ -49,7 +51,9 @@ def sample_quota(customers: str = "connected_customers") -> Column:
     return clamp(F.expr(f"{customers} DIV 100"), *QUOTA_RANGE)
 
 
-def customer_sample(customers: DataFrame, feeders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def customer_sample(
+    customers: DataFrame, feeders: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Draw each registered feeder's quota of customers, or all of them if it lists fewer.
 
     The filter on the largest possible quota lets Spark keep only that many customers per feeder in

@@ -79,6 +79,8 @@ def chattering_feeders(raw_events: DataFrame, share: float = 0.015) -> DataFrame
             F.expr(f"approx_top_k(feeder_id, {most_possible}, {tracked})").alias("frequent"),
         )
         .where("month_events > 0")
-        .select("month", F.inline("frequent").alias("feeder_id", "estimated_events"), "month_events")
+        .select(
+            "month", F.inline("frequent").alias("feeder_id", "estimated_events"), "month_events"
+        )
         .where(F.col("estimated_events") >= F.col("month_events") * share)
     )

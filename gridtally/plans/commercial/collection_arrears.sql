@@ -8,10 +8,10 @@ WITH bills AS (
 )
 SELECT
     feeder_id, month,
-    round(sum(billed - paid) OVER (feeder ORDER BY month), 6) AS balance_egp_m,
+    round(sum(billed - paid) OVER so_far, 6) AS balance_egp_m,
     round(
-        greatest(least(sum(billed) OVER (feeder ORDER BY month) - sum(paid) OVER feeder, billed), 0),
+        greatest(least(sum(billed) OVER so_far - sum(paid) OVER feeder, billed), 0),
         6
     ) AS still_open_egp_m
 FROM bills
-WINDOW feeder AS (PARTITION BY feeder_id)
+WINDOW feeder AS (PARTITION BY feeder_id), so_far AS (feeder ORDER BY month)

@@ -16,7 +16,8 @@ WITH RECURSIVE clipping AS (
         END
     FROM (
         FROM clipping
-        QUALIFY direction IS NULL AND (pass = 0 OR count(direction) OVER (PARTITION BY company_name) > 0)
+        QUALIFY direction IS NULL
+            AND (pass = 0 OR count(direction) OVER (PARTITION BY company_name) > 0)
     )
     WINDOW company AS (PARTITION BY company_name)
 )

@@ -5,8 +5,9 @@ WITH checked AS (
         *,
         CASE
             WHEN company IS NULL OR feeder_id IS NULL THEN 'missing_required'
-            WHEN feeder_id NOT IN (SELECT feeder_id FROM screened_feeders WHERE outcome = 'accepted')
-                THEN 'unknown_feeder'
+            WHEN feeder_id NOT IN (
+                SELECT feeder_id FROM screened_feeders WHERE outcome = 'accepted'
+            ) THEN 'unknown_feeder'
         END AS fault
     FROM feeder_records
 )

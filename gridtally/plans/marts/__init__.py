@@ -68,7 +68,7 @@ def yearly_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's SAIDI, SAIFI and loss for the calendar year so far and the last twelve months."""
+    """Each month's SAIDI, SAIFI and loss for the year so far and for the last twelve months."""
     return rollups.running_kpis(kpi_tables(spark, data_dir, unsplit=True).indicators)
 
 

@@ -4,7 +4,7 @@ SELECT
     m.feeder_id, month, company_name,
     count(*) FILTER (episode_start >= first_moment) AS episodes_started,
     coalesce(
-        sum(date_diff('second', greatest(episode_start, first_moment), least(episode_end, next_month)))
+        sum(epoch(least(episode_end, next_month) - greatest(episode_start, first_moment)))
             FILTER (episode_start IS NOT NULL),
         0
     )::BIGINT AS outage_seconds,

@@ -2,7 +2,8 @@
 WITH causes AS (
     SELECT
         r.company_name,
-        coalesce(nullif(lower(trim(split_part(e.cause, ':', 1), ' ')), ''), 'unattributed') AS label,
+        coalesce(nullif(lower(trim(split_part(e.cause, ':', 1), ' ')), ''), 'unattributed')
+            AS label,
         count(*) AS reports,
         sum(r.customer_minutes) AS customer_minutes
     FROM counted_reports AS r

@@ -4,7 +4,7 @@ WITH estimates AS (
         *,
         if(isfinite(energy_billed_mwh), energy_billed_mwh, NULL) * 1000 * tariff_egp_kwh / 1000000
             AS billed,
-        CASE WHEN collection_rate IS NOT NULL THEN least(greatest(collection_rate, 0.65e0), 0.99e0) END
+        if(collection_rate IS NULL, NULL, least(greatest(collection_rate, 0.65e0), 0.99e0))
             AS paid_share
     FROM energy_balance
     LEFT JOIN finite_rates USING (company)

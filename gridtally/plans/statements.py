@@ -31,6 +31,6 @@ def _needed_by(name: str) -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement over the delivered tables, which must exist under their names."""
+    """One self-contained statement over the delivered tables, which it calls by their names."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in (*_needed_by(name), name))
     return f"WITH {steps}\nSELECT * FROM {name}"

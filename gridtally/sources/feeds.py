@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,10 @@ def _table(table: Table, description: str) -> property:
 
 
 class Feeds:
-    """The raw tables in their declared schemas. Each is opened when it is first used."""
+    """The raw tables in their declared schemas. Each is opened when it is first used.
+
+    ``open_table`` may read from anywhere, such as a catalog; Parquet and CSV folders are built in.
+    """
 
     feeders = _table(schemas.FEEDERS, "The asset register, one row per feeder.")
     customers = _table(schemas.CUSTOMERS, "A sample of each feeder's customers.")
@@ -54,11 +57,6 @@ class Feeds:
         """The three monthly feeds by name."""
         return {"energy": self.energy, "billing": self.billing, "meter": self.meter}
 
-    @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[Table, DataFrame]) -> Feeds:
-        """Feeds that are DataFrames already, such as catalog tables."""
-        return cls(spark, lambda table: rename_company(frames[table]))
-
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Feeds:
         """Feeds in a folder that holds one ``<table>.parquet`` for each."""

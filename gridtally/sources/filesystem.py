@@ -20,7 +20,9 @@ class Folder:
         self._files.mkdirs(self._root)
 
     def names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+        """The folder's entries, without the markers and checksums that Spark ignores too."""
+        entries = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return [name for name in entries if not name.startswith(("_", "."))]
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))

@@ -160,8 +160,7 @@ class StoredTable:
         else:
             placed = rows.withColumn(_PART, self._partition)
             write_partitioned(placed, path, [_PART], self._order_by, rebalance)
-        entries = Folder(self._spark, path).names()
-        return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{_PART}=")]
+        return [f"{name}/{entry}" for entry in Folder(self._spark, path).names()]
 
     def _commit(self, removed: Collection[str], added: list[str], batch: Batch | None) -> None:
         kept = [path for path in self._earlier + self._added if _partition_of(path) not in removed]

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.clock import month_key
+from gridtally.functions.clock import both_sides, month_key
 from gridtally.operators.joins import lookup, tagged_union, union_all
 from gridtally.operators.validation import valid_only, validate_events, validate_reports
 from gridtally.schemas import EVENTS, REPORTS, columns
@@ -39,7 +39,9 @@ class ReportConfirmation(TableStreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._versions = StoredTable(spark, f"{location}/versions", _VERSIONS, month_key("received_at"))
+        self._versions = StoredTable(
+            spark, f"{location}/versions", _VERSIONS, month_key("received_at")
+        )
         self._pairs = StoredTable(spark, f"{location}/pairs", _PAIRS)
 
     def read(self) -> DataFrame:
@@ -56,9 +58,8 @@ class ReportConfirmation(TableStreamJob):
         self._versions.append(rows, batch)
         arrived = self._versions.last_rows()
 
-        received = F.col("received_at")
-        reach = F.explode(F.array(received - MAX_ARRIVAL_GAP, received + MAX_ARRIVAL_GAP))
-        months = self._versions.partitions_of(arrived.select(reach.alias("received_at")))
+        reach = arrived.select(both_sides("received_at", MAX_ARRIVAL_GAP))
+        months = self._versions.partitions_of(reach)
         concerned = arrived.select("scada_event_id").distinct()
         earlier = lookup(
             self._versions.rows_before_last(months), concerned, "scada_event_id", "left_semi"

@@ -50,7 +50,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _streaming_defaults(self._spark):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self._location}/progress/{name}")
+                writer.trigger(**trigger).start(
+                    checkpointLocation=f"{self._location}/progress/{name}"
+                )
                 for name, writer in self._writers(*streams).items()
             ]
 
@@ -93,7 +95,7 @@ class TableStreamJob(StreamJob):
 
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, only while queries copy them at their start."""
+    """Fill in settings that the session leaves open, just while starting queries copy them."""
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

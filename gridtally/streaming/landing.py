@@ -16,7 +16,7 @@ from gridtally.sources.workspace import work_folder
 def read_landing(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the Parquet files that land anywhere below a folder, in the table's declared schema."""
+    """Stream the Parquet files that land anywhere below a folder, in the declared schema."""
     return rename_company(
         spark.readStream.schema(ddl(table.delivered_columns))
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)

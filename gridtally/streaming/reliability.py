@@ -28,7 +28,8 @@ from gridtally.streaming.job import TableStreamJob
 _GROUP = dict.fromkeys(FACT_GRAIN, "string")
 _ARRIVALS = _GROUP | columns("received_at timestamp_ntz, reports bigint, minutes double")
 _ALERTS = _GROUP | columns(
-    "breached_at timestamp_ntz, saidi_at_breach double, reports_at_breach bigint, saidi_final double"
+    """breached_at timestamp_ntz, saidi_at_breach double, reports_at_breach bigint,
+    saidi_final double"""
 )
 
 
@@ -44,7 +45,9 @@ class LiveReliability(TableStreamJob):
     def __init__(self, spark: SparkSession, location: str, feeders: DataFrame) -> None:
         super().__init__(spark, location)
         self._feeders = feeders
-        self._kpis = StoredTable(spark, f"{location}/kpis", {**OUTAGE_FACT.columns, **RELIABILITY_INDICES})
+        self._kpis = StoredTable(
+            spark, f"{location}/kpis", {**OUTAGE_FACT.columns, **RELIABILITY_INDICES}
+        )
 
     def read(self) -> DataFrame:
         return self._kpis.read()

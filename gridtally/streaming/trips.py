@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import named
-from gridtally.functions.clock import add_minutes, floor_to_minutes, month_key
+from gridtally.functions.clock import add_minutes, both_sides, floor_to_minutes, month_key
 from gridtally.functions.parsing import parse_time
 from gridtally.operators.intervals import merge_intervals
 from gridtally.operators.joins import lookup
@@ -34,7 +34,7 @@ _ACROSS_MONTHS = "across-months"
 
 
 class FeederStatusBoard(TableStreamJob):
-    """Every feeder's most recent trip. The state is one row per feeder, and only changes are sent."""
+    """Every feeder's most recent trip. The state is one row per feeder; only changes are sent."""
 
     stream_inputs = (EVENTS,)
     _output_mode = "update"
@@ -90,7 +90,9 @@ class TripWindows(TableStreamJob):
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
         starts = (add_minutes("slot", -back) for back in range(0, WINDOW_MINUTES, SLIDE_MINUTES))
         registered = lookup(rows, self._owners, "feeder_id", "inner")
-        self._sightings.append(registered.withColumn("window_start", F.explode(F.array(*starts))), batch)
+        self._sightings.append(
+            registered.withColumn("window_start", F.explode(F.array(*starts))), batch
+        )
 
         touched = self._sightings.last_rows().select(*_WINDOW).distinct()
         nearby = self._sightings.read(self._sightings.last_partitions)
@@ -134,13 +136,13 @@ class TripBursts(TableStreamJob):
 
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
         self._trips.append(rows, batch)
-        arrived = self._trips.last_rows().distinct()
+        arrived = self._trips.last_rows()
         earlier = self._trips.rows_before_last(self._trips.last_partitions)
-        resent = earlier.join(arrived, list(_TRIPS), "left_semi")
-        new_trips = arrived.join(resent, list(_TRIPS), "left_anti")
+        distinct = arrived.distinct()
+        resent = earlier.join(distinct, list(_TRIPS), "left_semi")
+        new_trips = distinct.join(resent.distinct(), list(_TRIPS), "left_anti")
 
-        start = F.col("start")
-        reach = arrived.select(F.explode(F.array(start - BURST_GAP, start + BURST_GAP)).alias("start"))
+        reach = arrived.select(both_sides("start", BURST_GAP))
         partitions = self._trips.partitions_of(reach) | {_ACROSS_MONTHS}
         stored = self._runs.read(partitions)
         tripped = arrived.select("feeder_id").distinct()

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from gridtally.session import start_session
 from gridtally.sources.commits import CommitLog
+from tests.hostile_feeds import hostile_feeds
+from tests.records import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,12 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def hostile_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of made-up feeds in which almost every row is odd."""
+    return write_data_folder(tmp_path_factory.mktemp("hostile"), hostile_feeds(seed=1))
+
+
 @pytest.fixture
 def location(tmp_path) -> str:
     return str(tmp_path)

@@ -110,7 +110,9 @@ def hostile_feeds(seed: int) -> Records:
 
     def monthly(build: Callable[..., dict], figures: Callable[[str], list]) -> list[dict]:
         def odd(figure):
-            return mostly(figure, _BAD_FIGURES if isinstance(figure, float) else [None, 0, -2], 0.04)
+            return mostly(
+                figure, _BAD_FIGURES if isinstance(figure, float) else [None, 0, -2], 0.04
+            )
 
         return [
             row
@@ -118,13 +120,17 @@ def hostile_feeds(seed: int) -> Records:
             for month in _MONTHS
             if draw.random() < 0.93
             for row in delivered(
-                lambda: build(month, source["feeder_id"], map(odd, figures(month)), **owned(source)),
+                lambda: build(
+                    month, source["feeder_id"], map(odd, figures(month)), **owned(source)
+                ),
                 mostly(at("2025-06-01"), [at("2025-09-30")], 0.05),
             )
         ]
 
     def energy_figures(month: str) -> list[float]:
-        sold = mostly(draw.uniform(800, 860) - 80 * (month >= "2025-05"), [0.0, 100.0, 1300.0], 0.03)
+        sold = mostly(
+            draw.uniform(800, 860) - 80 * (month >= "2025-05"), [0.0, 100.0, 1300.0], 0.03
+        )
         return [1000.0, sold, draw.choice([60.0, 60.0, 60.0, 170.0])]
 
     return {
@@ -132,13 +138,13 @@ def hostile_feeds(seed: int) -> Records:
         schemas.CUSTOMERS: [
             customer(
                 f"c{number}",
-                mostly(draw.choice(feeders)["feeder_id"], ["ghost"]),
+                mostly(draw.choice(feeders)["feeder_id"], ["ghost", "f0", "f0"], 0.6),
                 company_name=draw.choice(COMPANIES),
                 customer_type=draw.choice(["Shop", " shop ", "Civic", "", None]),
                 meter_type=draw.choice(["Dial", "Networked", None]),
                 active=draw.choice([1, 1, 0, None]),
             )
-            for number in range(120)
+            for number in range(400)
         ],
         schemas.EVENTS: feed(some_event, 500),
         schemas.REPORTS: feed(some_report, 400),

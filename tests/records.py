@@ -57,10 +57,19 @@ def event(
 
 
 def report(
-    report_id="o1", feeder_id="f1", day="2025-01-05", customers="100", minutes="60", link=None, **more
+    report_id="o1",
+    feeder_id="f1",
+    day="2025-01-05",
+    customers="100",
+    minutes="60",
+    link=None,
+    **more,
 ) -> dict:
-    outage = {"outage_date": day, "customers_interrupted": customers, "reported_duration_min": minutes}
-    return _on_feeder(feeder_id, oms_report_id=report_id, linked_scada_event_id=link, **outage) | more
+    outage = {
+        "outage_date": day, "customers_interrupted": customers, "reported_duration_min": minutes
+    }
+    ids = {"oms_report_id": report_id, "linked_scada_event_id": link}
+    return _on_feeder(feeder_id, **ids, **outage) | more
 
 
 def energy(month="2025-01", feeder_id="f1", figures=(100.0, 90.0, 6.0), **more) -> dict:
@@ -115,7 +124,8 @@ def write_data_folder(folder: Path, records: Records) -> str:
     for table in ALL_INPUTS:
         delivered = arrow_table(table.columns, records.get(table, []))
         pq.write_table(
-            delivered.rename_columns(list(table.delivered_columns)), folder / f"{table.name}.parquet"
+            delivered.rename_columns(list(table.delivered_columns)),
+            folder / f"{table.name}.parquet",
         )
     return str(folder)
 

@@ -102,7 +102,9 @@ def test_clipping_unmasks_milder_outliers_and_spares_constant_groups(spark):
             if not far.any():
                 break
             for value in remaining[far].tolist():
-                expected.append((name, value, number, "high" if value > remaining.mean() else "low"))
+                expected.append(
+                    (name, value, number, "high" if value > remaining.mean() else "low")
+                )
             remaining = remaining[~far]
     assert max(row[2] for row in expected) >= 4
 

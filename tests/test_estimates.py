@@ -15,9 +15,9 @@ from tests.comparison import assert_same_rows, open_database
 from tests.records import feeder, frame, report, rows_of
 
 
-@pytest.fixture(scope="module")
-def folder(data_root) -> str:
-    return f"{data_root}/sf0.1"
+@pytest.fixture(scope="module", params=["delivered", "odd"])
+def folder(request, data_root, hostile_folder) -> str:
+    return hostile_folder if request.param == "odd" else f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +65,7 @@ def test_a_feeder_with_an_empty_id_is_counted(spark):
     assert rows_of(estimates, "affected_feeders") == [(1,)] * 3
 
 
-def test_chattering_feeders_are_found_in_the_delivered_feed(spark, folder, database):
+def test_chattering_feeders_are_found_and_quiet_ones_are_not(spark, folder, database):
     counts = database.sql(f"""
         SELECT month, feeder_id, count(*), sum(count(*)) OVER (PARTITION BY month)
         FROM ({statement("scada_events_validated")})
@@ -82,7 +82,7 @@ def test_chattering_feeders_are_found_in_the_delivered_feed(spark, folder, datab
 def test_a_chattering_feeder_stands_out_among_more_ids_than_the_sketch_holds(spark):
     events = spark.range(200_000, numPartitions=8).selectExpr(
         "'2025-01-05' AS event_start",
-        "CASE WHEN id < 4000 THEN 'loud' WHEN id % 101 = 0 THEN 'busy' ELSE string(id) END AS feeder_id",
+        "if(id < 4000, 'loud', if(id % 101 = 0, 'busy', string(id))) AS feeder_id",
     )
     ((_, name, estimate, total),) = rows_of(sketches.chattering_feeders(events))
     assert (name, total) == ("loud", 200_000) and abs(estimate - 4000) <= 0.005 * total
@@ -117,7 +117,7 @@ def test_each_feeder_gives_its_quota_from_all_over_its_list(spark, folder, datab
     ((draws, mean_position),) = database.sql("""
         SELECT count(*), avg((place - 0.5) / listed_customers)
         FROM (
-            SELECT customer_id, row_number() OVER (PARTITION BY feeder_id ORDER BY customer_id) AS place
+            SELECT *, row_number() OVER (PARTITION BY feeder_id ORDER BY customer_id) AS place
             FROM customer_master
         )
         JOIN drawn USING (customer_id) WHERE listed_customers > quota
@@ -138,4 +138,4 @@ def test_samples_follow_the_seed_and_not_the_layout(spark, data_root):
 
 
 def test_a_spot_check_has_its_exact_size(spark, folder):
-    assert len(set(rows_of(preparation.feeder_spot_check(spark, folder, 40), "feeder_id"))) == 40
+    assert len(set(rows_of(preparation.feeder_spot_check(spark, folder, 12), "feeder_id"))) == 12

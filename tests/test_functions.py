@@ -94,7 +94,9 @@ def test_only_exact_tokens_mean_missing(spark):
 
 
 def test_display_rounding_is_numpys(spark):
-    check(spark, "double", numeric.display_round("value", 2), {1.015: 1.01, 2.675: 2.68, 0.125: 0.12})
+    check(
+        spark, "double", numeric.display_round("value", 2), {1.015: 1.01, 2.675: 2.68, 0.125: 0.12}
+    )
     values = (np.arange(-2000, 2000) / 2000).tolist()
     rounded = evaluate(spark, "double", values, numeric.display_round("value", 3))
     assert rounded == np.round(values, 3).tolist()

@@ -33,7 +33,14 @@ EXPECTED_MART = {
     "scada_validity_pct": [100, 100, 100, 100, 50, None],
     "oms_validity_pct": [100, 100, 100, 100, 50, None],
     "data_quality_score_pct": [99.35, 99.85, 97.2, 98.45, 64.25, 22.5],
-    "management_flag": ["OK", "High losses", "Reliability concern", "OK"] + ["Data quality risk"] * 2,
+    "management_flag": [
+        "OK",
+        "High losses",
+        "Reliability concern",
+        "OK",
+        "Data quality risk",
+        "Data quality risk",
+    ],
 }
 
 EXPECTED_RANKING = [
@@ -81,7 +88,9 @@ def test_reports_come_in_their_stated_order(tables):
 def test_reports_narrow_to_one_company(tables):
     assert rows_of(reports.executive_summary(tables.mart, "Beta")) == [("Beta", 2.4, 0.05, 16.25)]
     assert_same_rows(
-        rows_of(reports.kpi_trend(tables.mart, "Gamma").where("month = '2025-02'"), "metric", "value"),
+        rows_of(
+            reports.kpi_trend(tables.mart, "Gamma").where("month = '2025-02'"), "metric", "value"
+        ),
         [("saidi_hours_per_customer", None), ("total_loss_pct", 20.0)],
     )
 
@@ -123,7 +132,9 @@ def test_a_report_gets_the_first_flag_that_applies(spark):
 
 def test_a_repeated_report_counts_and_a_foreign_one_only_towards_validity(spark):
     records = worked_example()
-    records[schemas.REPORTS] += [records[schemas.REPORTS][0], report("o8", "f1", company_name="Gamma")]
+    records[schemas.REPORTS] += [
+        records[schemas.REPORTS][0], report("o8", "f1", company_name="Gamma")
+    ]
     january = KpiTables(feeds_of(spark, records)).mart.where("month = '2025-01'")
     assert_same_rows(
         rows_of(january, "company_name", "saidi_hours_per_customer", "oms_validity_pct"),

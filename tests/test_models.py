@@ -31,7 +31,8 @@ def odd(spark) -> KpiTables:
 
 
 def stated(folder: str, name: str, select: str, where: str) -> list[tuple]:
-    return open_database(folder).sql(f"SELECT {select} FROM ({statement(name)}) WHERE {where}").fetchall()
+    query = f"SELECT {select} FROM ({statement(name)}) WHERE {where}"
+    return open_database(folder).sql(query).fetchall()
 
 
 def test_loss_factors_are_the_least_squares_fit(spark, folder, odd):
@@ -47,7 +48,9 @@ def test_loss_factors_are_the_least_squares_fit(spark, folder, odd):
         np.testing.assert_allclose(table.predicted_factor, fitted, rtol=1e-9)
         filled = table.technical_loss_factor.where(measured, fitted)
         np.testing.assert_allclose(table.filled_factor, filled, rtol=1e-9)
-        assert list(table.source) == list(np.select([measured, usable], ["survey", "model"], "none"))
+        assert list(table.source) == list(
+            np.select([measured, usable], ["survey", "model"], "none")
+        )
 
 
 def test_peer_groups_are_tight_and_do_not_depend_on_the_layout(spark, folder):
@@ -117,7 +120,9 @@ def test_trip_models_ignore_the_answers_and_cope_with_odd_readings(odd):
         for events in (odd.events, hide("cause"))
     ]
     assert_same_rows(*causes)
-    assert all(cause in ("storm", "planned maintenance") and 0 < p <= 1 for _, cause, p in causes[0])
+    assert all(
+        cause in ("storm", "planned maintenance") and 0 < p <= 1 for _, cause, p in causes[0]
+    )
 
 
 def test_risk_separates_breaches_and_matches_their_share(spark, folder):
@@ -125,7 +130,9 @@ def test_risk_separates_breaches_and_matches_their_share(spark, folder):
     outcomes = "feeder_id, month, saidi_hours_per_customer > 1.2 AS breached"
     assert_same_rows(
         rows_of(predicted.drop("risk")),
-        stated(folder, "feeder_monthly_kpis", outcomes, "month >= '2025-07' AND breached IS NOT NULL"),
+        stated(
+            folder, "feeder_monthly_kpis", outcomes, "month >= '2025-07' AND breached IS NOT NULL"
+        ),
     )
     table = predicted.toPandas()
     gaps = table.risk[table.breached].values[:, None] - table.risk[~table.breached].values
@@ -162,7 +169,9 @@ def test_forecasts_halve_the_error_of_the_last_known_figure(spark, folder):
 
 def test_forecasts_ignore_the_months_they_forecast(odd):
     forecasts = [
-        rows_of(energy_forecast.forecast_energy(current_submissions(energy=rows)).drop("actual_mwh"))
+        rows_of(
+            energy_forecast.forecast_energy(current_submissions(energy=rows)).drop("actual_mwh")
+        )
         for rows in (odd.feeds.energy, odd.feeds.energy.where("month < '2025-10'"))
     ]
     assert_same_rows(*forecasts)
@@ -202,12 +211,16 @@ def test_planted_theft_is_inspected_first_and_a_faulty_submission_is_not(spark):
     records = {
         schemas.FEEDERS: [feeder(name) for name in (*names, "silent")],
         schemas.CUSTOMERS: [customer(name, name, meter_type="Dial") for name in names],
-        schemas.ENERGY: [energy(month, name, (100.0, sold(name, month), 5.0)) for month, name in cells],
+        schemas.ENERGY: [
+            energy(month, name, (100.0, sold(name, month), 5.0)) for month, name in cells
+        ],
         schemas.BILLING: [billing(*cell) for cell in cells],
         schemas.METER: [meter(*cell) for cell in cells],
     }
     feeds = feeds_of(spark, records)
-    signals = theft.theft_signals(current_submissions(**feeds.monthly), feeds.customers, feeds.feeders)
+    signals = theft.theft_signals(
+        current_submissions(**feeds.monthly), feeds.customers, feeds.feeders
+    )
     table = theft.suspicion_scores(signals).orderBy("inspection_order").toPandas()
 
     assert list(table.inspection_order) == list(range(1, len(names) + 2))

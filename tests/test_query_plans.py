@@ -21,7 +21,9 @@ from gridtally.sources.uploads import uploaded_records
 
 @pytest.fixture
 def folder(data_root, configure) -> str:
-    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"})
+    configure(
+        {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"}
+    )
     return f"{data_root}/sf0.001"
 
 
@@ -71,7 +73,9 @@ def test_filtering_on_the_flag_does_not_repeat_the_parsing(spark, folder):
 def test_filtering_uploaded_records_does_not_repeat_the_splitting(spark, folder):
     records = uploaded_records(Feeds.from_parquet(spark, folder).uploads, "energy")
     filtered = records.where("problem IS NULL AND month IS NOT NULL AND feeder_id <> ''")
-    assert plan_of(filtered).count("regexp_extract_all") == plan_of(records).count("regexp_extract_all")
+    assert plan_of(filtered).count("regexp_extract_all") == plan_of(records).count(
+        "regexp_extract_all"
+    )
     assert "Exchange" not in plan_of(filtered)
 
 

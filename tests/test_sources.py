@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import math
 from pathlib import Path
@@ -31,7 +32,8 @@ READINGS = "month string, meter string, value bigint"
 def test_csv_keeps_every_value(spark, location):
     voltages = [0.1 + 0.2, 1e-300, 1.2345678901234567e19, None]
     records = [
-        event(text, cause=text, voltage_after_kv=voltages[n % 4]) for n, text in enumerate(AWKWARD_TEXTS)
+        event(text, cause=text, voltage_after_kv=voltages[n % 4])
+        for n, text in enumerate(AWKWARD_TEXTS)
     ]
     written = validate_events(frame(spark, schemas.EVENTS, records))
     path = f"{location}/events.csv"
@@ -74,17 +76,22 @@ def test_json_records_are_strict_json_with_every_key(spark, location):
     assert sorted(map(repr, rows_of(read))) == sorted(repr((*row, 2)) for row in rows)
 
 
-def test_validated_events_are_filed_by_month_and_sorted_by_company(spark, location):
+@pytest.mark.parametrize(("rebalance", "files"), [(False, 2), (True, 1)])
+def test_events_are_filed_by_month_and_sorted_by_company(spark, location, rebalance, files):
     records = [
-        event(f"s{n}", start=f"2025-0{n % 3}-05", company_name=f"company {n * 7 % 10}") for n in range(60)
+        event(f"s{n}", start=f"2025-0{n % 3}-05", company_name=f"company {n * 7 % 10}")
+        for n in range(60)
     ]
-    table = schemas.VALIDATED_EVENTS
-    parquet_tables.publish_table(validate_events(frame(spark, schemas.EVENTS, records)), table, location)
+    table = dataclasses.replace(schemas.VALIDATED_EVENTS, rebalance=rebalance)
+    events = validate_events(frame(spark, schemas.EVENTS, records).repartition(2))
+    parquet_tables.publish_table(events, table, location)
 
-    (january,) = Path(current_release(spark, location), "month=2025-01").glob("*.parquet")
-    companies = pq.ParquetFile(january).read()["company_name"].to_pylist()
-    assert len(companies) == 20 and companies == sorted(companies)
-    assert parquet_tables.published_table(spark, table, location).where("month IS NULL").count() == 20
+    january = Path(current_release(spark, location), "month=2025-01").glob("*.parquet")
+    by_file = [pq.ParquetFile(file).read()["company_name"].to_pylist() for file in january]
+    assert len(by_file) == files and sum(map(len, by_file)) == 20
+    assert all(companies == sorted(companies) for companies in by_file)
+    published = parquet_tables.published_table(spark, table, location)
+    assert published.where("month IS NULL").count() == 20
 
 
 def test_a_release_that_fails_leaves_the_earlier_one_current(spark, location):
@@ -120,10 +127,14 @@ def readings_table(spark, location) -> StoredTable:
 
 
 def test_appends_bind_by_name_and_happen_once(spark, location):
-    rows = frame_of(spark, "value string, extra string, month string", [("7", "x", ""), ("8", "x", None)])
+    rows = frame_of(
+        spark, "value string, extra string, month string", [("7", "x", ""), ("8", "x", None)]
+    )
     for _ in range(2):
         readings_table(spark, location).append(rows, Batch("meters", 0))
-    assert_same_rows(rows_of(readings_table(spark, location).read()), [("", None, 7), (None, None, 8)])
+    assert_same_rows(
+        rows_of(readings_table(spark, location).read()), [("", None, 7), (None, None, 8)]
+    )
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, location):
@@ -136,7 +147,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, location):
     table.upsert(frame_of(spark, READINGS, changes), ["month", "meter"])
     assert_same_rows(rows_of(table.read()), stored[:2] + changes)
     assert table.read({"2025-01"}).inputFiles() == january_files
-    assert [Path(path).name for path in stale_folders(spark, location)] == ["_SUCCESS", "part=2025-02"]
+    assert [Path(path).name for path in stale_folders(spark, location)] == ["part=2025-02"]
 
 
 def test_a_failed_write_changes_neither_rows_nor_progress(spark, location):
@@ -154,7 +165,9 @@ def test_a_failed_write_changes_neither_rows_nor_progress(spark, location):
 def test_arrival_batches_hold_every_row_once(spark):
     days = [at(f"2025-01-{day:02d}") for day in (1, 2, 4, 4, 7, 10)]
     batches = arrival_batches(frame_of(spark, "received_at timestamp_ntz", zip(days)))
-    assert [[row[0].day for row in rows_of(batch)] for batch in batches] == [[1, 2], [4, 4], [7, 10]]
+    assert [[row[0].day for row in rows_of(batch)] for batch in batches] == [
+        [1, 2], [4, 4], [7, 10]
+    ]
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -52,7 +52,9 @@ def whole_feeds(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_restarted_job_ends_with_the_batch_result(spark, tmp_path, whole_feeds, stop_at_commit, name):
+def test_a_restarted_job_ends_with_the_batch_result(
+    spark, tmp_path, whole_feeds, stop_at_commit, name
+):
     kind = JOBS[name]
 
     def deliver(third: int) -> None:
@@ -62,15 +64,17 @@ def test_a_restarted_job_ends_with_the_batch_result(spark, tmp_path, whole_feeds
 
     def run_new_instance():
         static = [frame(spark, table, RECORDS[table]) for table in kind.static_inputs]
-        streams = [read_landing(spark, t, f"{tmp_path}/{t.name}.parquet", 1) for t in kind.stream_inputs]
+        streams = [
+            read_landing(spark, t, f"{tmp_path}/{t.name}.parquet", 1) for t in kind.stream_inputs
+        ]
         return kind(spark, f"{tmp_path}/job", *static).catch_up(*streams)
 
     deliver(0)
     deliver(1)
     if issubclass(kind, TableStreamJob):
-        # First between a table's commit and Spark's own, then with data written but not committed.
-        for fatal, after in ((1, True), (2, False)):
-            stop_at_commit(fatal, after)
+        # In turn between a table's commit and the next, and with data written but not committed.
+        for after in (True, False, True):
+            stop_at_commit(after=after)
             with pytest.raises(StreamingQueryException, match="stopped at a commit"):
                 run_new_instance()
     else:
@@ -94,9 +98,13 @@ def test_a_late_trip_in_an_old_file_joins_two_runs_across_the_year_end(spark, tm
     assert joined == [("f1", at("2024-12-31 23:00"), at("2025-01-01 00:30"), 4)]
 
 
-def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, location, whole_feeds):
+def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
+    spark, location, whole_feeds
+):
     settings = spark.conf.getAll
-    (query,) = ReportDeduplicator(spark, location).start(replay(spark, schemas.REPORTS, whole_feeds))
+    (query,) = ReportDeduplicator(spark, location).start(
+        replay(spark, schemas.REPORTS, whole_feeds)
+    )
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == len(RECORDS[schemas.REPORTS])

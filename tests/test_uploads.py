@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import io
-from collections import Counter
+import re
+from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +15,11 @@ from gridtally import schemas
 from gridtally.functions.parsing import MISSING_TOKENS
 from gridtally.jobs.uploads import EnergyTable, ReportTable, UploadedEvents
 from gridtally.plans import loads
+from gridtally.plans.statements import statement
 from gridtally.schemas import delivered_name
 from gridtally.sources.uploads import TEMPLATES, audit_templates, uploaded_records
-from tests.comparison import assert_same_rows
-from tests.records import ARRIVAL, at, energy, frame, report, rows_of, upload
+from tests.comparison import assert_same_rows, open_database
+from tests.records import ARRIVAL, at, energy, frame, report, rows_of, upload, write_data_folder
 
 AWKWARD_FILES = [
     None,
@@ -35,7 +38,9 @@ ENERGY_HEADER = (
 
 def read_with_python(file: dict) -> tuple[list[str], list[list[str]]]:
     csv.field_size_limit(10**7)
-    text = io.StringIO((file["content"] or "").removeprefix("\ufeff").replace("lone\r", "lone\0"), "\n")
+    text = io.StringIO(
+        (file["content"] or "").removeprefix("\ufeff").replace("lone\r", "lone\0"), "\n"
+    )
     records = [[field.replace("\0", "\r") for field in row] for row in csv.reader(text) if row]
     header = [delivered_name(name.strip().lower()) for name in records[0]] if records else []
     return header, records[1:]
@@ -54,14 +59,19 @@ def bound_records(file: dict) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def delivered_files(data_root) -> list[dict]:
-    return pq.read_table(f"{data_root}/sf0.01/feed_files.parquet").to_pylist()
+def folder(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="module")
+def delivered(folder) -> list[dict]:
+    return pq.read_table(f"{folder}/feed_files.parquet").to_pylist()
 
 
 @pytest.fixture(scope="module")
-def files(delivered_files) -> list[dict]:
+def files(delivered) -> list[dict]:
     awkward = [upload(-n, "scada", content) for n, content in enumerate(AWKWARD_FILES, 1)]
-    return [*delivered_files, *awkward, upload(0, "weather", "wind,company\n3")]
+    return [*delivered, *awkward, upload(0, "weather", "wind,company\n3")]
 
 
 def test_template_audit_agrees_with_python(spark, files):
@@ -86,7 +96,9 @@ def test_template_audit_agrees_with_python(spark, files):
 @pytest.mark.parametrize("feed", TEMPLATES)
 def test_records_agree_with_python(spark, files, feed):
     expected = [
-        (file["file_id"], *row) for file in files if file["feed"] == feed for row in bound_records(file)
+        (file["file_id"], *row)
+        for file in files if file["feed"] == feed
+        for row in bound_records(file)
     ]
     records = uploaded_records(frame(spark, schemas.UPLOADS, files), feed)
     actual = records.selectExpr("file_id", "record_number", *TEMPLATES[feed], "problem IS NOT NULL")
@@ -140,7 +152,9 @@ def test_only_strictly_later_complete_records_restate_energy(spark, location):
         table.ingest(frame(spark, schemas.UPLOADS, offered))
 
     assert_same_rows(
-        rows_of(table.read(), "feeder_id", "company_name", "energy_injected_mwh", "action", "file_id"),
+        rows_of(
+            table.read(), "feeder_id", "company_name", "energy_injected_mwh", "action", "file_id"
+        ),
         [
             ("best", "Beta", 3.0, "updated", 2),
             ("new", "Beta", 1.0, "inserted", 1),
@@ -151,13 +165,61 @@ def test_only_strictly_later_complete_records_restate_energy(spark, location):
     assert_same_rows(problems, [(2, "incomplete_record"), (3, "too_many_fields")])
 
 
-def test_every_delivered_telemetry_record_is_ingested_or_quarantined(spark, data_root, delivered_files):
-    fitting = Counter(
-        (file["file_id"], row[1])
-        for file in delivered_files
-        if file["feed"] == "scada"
-        for row in bound_records(file)
-        if not row[-1]
-    )
-    ingested = loads.csv_scada_ingest(spark, f"{data_root}/sf0.01")
-    assert Counter(rows_of(ingested, "file_id", "scada_event_id")) == fitting
+def fitting_records(files: list[dict], feed: str) -> Iterator[dict]:
+    """The records that are not too long, each with the columns of its file."""
+    for file in files:
+        for number, *values, too_long in bound_records(file) if file["feed"] == feed else ():
+            if not too_long:
+                yield file | dict(zip(TEMPLATES[feed], values), number=number)
+
+
+def number_or_none(text: str | None) -> float | None:
+    is_number = text and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII)
+    return float(text) if is_number else None
+
+
+def test_delivered_telemetry_files_are_typed_like_the_feed(spark, folder, delivered, tmp_path):
+    records = [
+        record | {name: number_or_none(record[name]) for name in record if name.endswith("_kv")}
+        for record in fitting_records(delivered, "scada")
+    ]
+    database = open_database(write_data_folder(tmp_path, {schemas.EVENTS: records}))
+    expected = database.sql(statement("scada_events_validated")).select(*TEMPLATES["scada"])
+
+    ingested = loads.csv_scada_ingest(spark, folder)
+    assert_same_rows(rows_of(ingested.drop("file_id")), expected.fetchall())
+    origins = [(record["file_id"], record["scada_event_id"]) for record in records]
+    assert_same_rows(rows_of(ingested, "file_id", "scada_event_id"), origins)
+
+
+def test_delivered_report_files_add_to_the_feed(spark, folder, delivered, tmp_path):
+    from_feed = pq.read_table(f"{folder}/oms_reports.parquet").to_pylist()
+    records = [record | {"source_system": "feed"} for record in from_feed]
+    for record in fitting_records(delivered, "oms"):
+        complaints = number_or_none(record["complaints_count"])
+        whole = int(complaints) if complaints is not None and complaints.is_integer() else None
+        records.append(
+            record | {"source_system": "file", "planned_flag": None, "complaints_count": whole}
+        )
+    expected = open_database(write_data_folder(tmp_path, {schemas.REPORTS: records})).sql(f"""
+        SELECT
+            month, validation_flag,
+            count(*) FILTER (source_system = 'feed'), count(*) FILTER (source_system = 'file'),
+            coalesce(sum(customers_interrupted), 0), coalesce(sum(complaints_count), 0)
+        FROM ({statement("oms_reports_validated")}) GROUP BY ALL
+    """)
+    assert_same_rows(rows_of(loads.csv_oms_append(spark, folder)), expected.fetchall())
+
+
+def test_delivered_energy_files_restate_the_feed(spark, folder, delivered):
+    stored = open_database(folder).sql(statement("latest_energy")).fetchall()
+    from_feed = {row[:2]: (*row, "kept", None) for row in stored}
+    expected = dict(from_feed)
+    precedence = itemgetter("received_at", "file_id", "number")
+    for record in sorted(fitting_records(delivered, "energy"), key=precedence):
+        key, received = (record["month"], record["feeder_id"]), record["received_at"]
+        figures = [number_or_none(record[name]) for name in schemas.ENERGY_MEASURES]
+        row = (*key, record["company_name"], *figures, received)
+        if None not in row and (key not in from_feed or received > from_feed[key][-3]):
+            expected[key] = (*row, "updated" if key in from_feed else "inserted", record["file_id"])
+    assert_same_rows(rows_of(loads.csv_energy_restatement(spark, folder)), expected.values())

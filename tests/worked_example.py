@@ -40,8 +40,12 @@ def worked_example() -> dict[Table, list[dict]]:
         schemas.REPORTS: [
             report("o1", "f1", "2025-01-05", "300", "60", "s1", planned_flag=0, complaints_count=3),
             report("o2", "f2", "2025-01-18", "200", "30", None, planned_flag=1, complaints_count=1),
-            report("o3", "f2", "2025-02-03", "400", "120", "s2", planned_flag=0, complaints_count=8),
-            report("o4", "f3", "2025-01-10", "200", "1440", "s3", planned_flag=0, complaints_count=5),
+            report(
+                "o3", "f2", "2025-02-03", "400", "120", "s2", planned_flag=0, complaints_count=8
+            ),
+            report(
+                "o4", "f3", "2025-01-10", "200", "1440", "s3", planned_flag=0, complaints_count=5
+            ),
             report("o5", "f3", "2025-02-10", "0", "30", "s4", planned_flag=0, complaints_count=0),
             report("o6", "f4", "2025-01-20", "500", "90", "s5", planned_flag=0, complaints_count=9),
             report("o7", "f4", "2025-01-21", "100", "-5", "s6", planned_flag=0, complaints_count=2),
