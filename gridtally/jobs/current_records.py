@@ -1,6 +1,8 @@
 """Stored tables of current records, kept up to date from feeds with resends and corrections.
 
-How deliveries are cut into batches, and the order of the batches, never change the outcome.
+How deliveries are cut into batches, and the order of the batches, never change the outcome. A
+correction can move a record to another month, so a merge first scans the stored ids alone to find
+the batch's earlier versions, and then reads and rewrites only the months that hold them.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import named
-from gridtally.operators.joins import lookup, union_all
+from gridtally.operators.joins import lookup, matching, not_matching, union_all
 from gridtally.operators.validation import validate_events, validate_reports
 from gridtally.operators.versions import as_submissions, latest, merge_submissions
 from gridtally.schemas import SUBMISSIONS, VALIDATED_EVENTS, VALIDATED_REPORTS, columns
@@ -19,21 +21,15 @@ from gridtally.sources.workspace import materialize, scratch_folder
 _EVENT_ID, _REPORT_ID = "scada_event_id", "oms_report_id"
 _REPORT_VERSION = (_REPORT_ID, "received_at")
 
-
-def _resent(stored: DataFrame, deliveries: DataFrame, key: str, scratch: str) -> DataFrame:
-    """The few stored rows whose ids a batch delivers again. They may lie in any month."""
-    resent = lookup(stored, deliveries.select(key).distinct(), key, "left_semi")
-    return materialize(resent, "resent", scratch)
+_EVENTS = VALIDATED_EVENTS.columns | columns("first_received_at timestamp_ntz, deliveries bigint")
+_REPORTS = VALIDATED_REPORTS.columns | columns("versions bigint, first_validation_flag string")
 
 
 class CurrentEvents:
     """The latest version of each telemetry event, with when and how often it was delivered."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        declared = VALIDATED_EVENTS.columns | columns(
-            "first_received_at timestamp_ntz, deliveries bigint"
-        )
-        self._table = StoredTable(spark, location, declared, by_month())
+        self._table = StoredTable(spark, location, _EVENTS, by_month())
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -45,25 +41,26 @@ class CurrentEvents:
         arrived = validate_events(deliveries).selectExpr(
             "*", "received_at AS first_received_at", "1L AS deliveries"
         )
+        stored_ids = self.read().select(_EVENT_ID, "month")
         with scratch_folder(deliveries.sparkSession, "merge") as scratch:
-            known = _resent(self.read(), deliveries, _EVENT_ID, scratch)
+            resent = materialize(matching(stored_ids, deliveries, _EVENT_ID), "resent", scratch)
+            months = self._table.partitions_of(resent)
+            stored = self._table.read(months)
             current = latest(
-                known.unionByName(arrived),
+                matching(stored, resent, _EVENT_ID).unionByName(arrived),
                 [_EVENT_ID],
                 first_received_at=F.min("first_received_at"),
                 deliveries=F.sum("deliveries"),
             )
-            self._table.swap(known, current, [_EVENT_ID], batch)
+            untouched = not_matching(stored, resent, _EVENT_ID)
+            self._table.replace(months, untouched.unionByName(current), batch)
 
 
 class CurrentReports:
     """The latest version of each outage report, and a history with each superseded version once."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        declared = VALIDATED_REPORTS.columns | columns(
-            "versions bigint, first_validation_flag string"
-        )
-        self._current = StoredTable(spark, f"{location}/current", declared, by_month())
+        self._current = StoredTable(spark, f"{location}/current", _REPORTS, by_month())
         self._history = StoredTable(spark, f"{location}/history", VALIDATED_REPORTS.columns)
 
     def read(self) -> DataFrame:
@@ -80,11 +77,15 @@ class CurrentReports:
         """
         if self._current.has_applied(batch):
             return
-        stored = union_all([self.read(), self.history().withColumn("archived", F.lit(True))])
+        history = self.history().withColumn("archived", F.lit(True))
+        stored_ids = union_all([self.read(), history]).select(*_REPORT_VERSION, "month", "archived")
         with scratch_folder(deliveries.sparkSession, "merge") as scratch:
-            known = _resent(stored, deliveries, _REPORT_ID, scratch)
-            corrected = materialize(_corrected(known, deliveries), "corrected", scratch)
-            rows = union_all([known.drop("versions"), validate_reports(deliveries)])
+            resent = materialize(matching(stored_ids, deliveries, _REPORT_ID), "resent", scratch)
+            corrected = materialize(_corrected(resent, deliveries), "corrected", scratch)
+            months = self._current.partitions_of(resent.where("archived IS NULL"))
+            stored = self._current.read(months)
+            known = matching(union_all([stored.drop("versions"), history]), resent, _REPORT_ID)
+            rows = union_all([known, validate_reports(deliveries)])
 
             older = lookup(rows, corrected, _REPORT_ID, "inner").where("received_at < newest")
             superseded = latest(older, _REPORT_VERSION, archived=F.bool_or("archived"))
@@ -93,7 +94,8 @@ class CurrentReports:
             first_flag = F.min_by("validation_flag", "received_at")
             current = latest(rows, [_REPORT_ID], first_validation_flag=first_flag)
             counted = lookup(current, corrected, _REPORT_ID).fillna({"versions": 1})
-            self._current.swap(known.where("archived IS NULL"), counted, [_REPORT_ID], batch)
+            untouched = not_matching(stored, resent, _REPORT_ID)
+            self._current.replace(months, union_all([untouched, counted]), batch)
 
 
 def _corrected(*deliveries: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -16,7 +15,8 @@ from gridtally.models.technical_loss import BUILD
 
 Point = Sequence[float]
 
-_POINTS_PER_TASK = 500_000
+# The number of tasks follows from the data alone, never from the size of the cluster.
+_MIN_TASKS, _POINTS_PER_TASK = 4, 500_000
 
 
 def peer_groups(feeders: DataFrame, groups: int = 6, seed: int = 7) -> DataFrame:
@@ -42,7 +42,7 @@ def peer_groups(feeders: DataFrame, groups: int = 6, seed: int = 7) -> DataFrame
     builds = (
         described.groupBy(*BUILD)
         .count()
-        .repartition(math.ceil(size / _POINTS_PER_TASK), *BUILD)
+        .repartition(_MIN_TASKS + size // _POINTS_PER_TASK, *BUILD)
         .sortWithinPartitions(*BUILD)
         .withColumn("features", array_to_vector(F.array(*standardised.values())))
     )

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import named
 from gridtally.functions.indicators import customer_minutes
 from gridtally.functions.numeric import total
 from gridtally.operators.joins import lookup, union_all
-from gridtally.operators.validation import valid_only
+from gridtally.operators.validation import IS_VALID, valid_only
 from gridtally.operators.versions import SUBMITTED_MEASURES, finite_measures
 from gridtally.schemas import COMMERCIAL_FACT, COMPANY_REGION, FACT_GRAIN, OUTAGE_FACT
 
 OWNED_FEEDER = ("feeder_id", "company_name")
 
+# An invalid report may hold any number in these, even one that would overflow a sum.
+_REPORTED_COUNTS = ("customers_interrupted", "planned_flag", "complaints_count")
+
 
 def company_dimension(feeders: DataFrame) -> DataFrame:
     """The register's distinct companies and regions, numbered from 1 in name order."""
@@ -65,10 +68,27 @@ def outage_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def report_totals(reports: DataFrame, feeders: DataFrame) -> DataFrame:
+    """All validated reports totalled by month, company, region and flag.
+
+    The region is null where feeder and company do not match the register.
+    """
+    placed = on_registered_feeders(reports, feeders, how="left")
+    measured = placed.withColumns(
+        {name: F.expr(f"if({IS_VALID}, {name}, NULL)") for name in _REPORTED_COUNTS}
+    ).withColumn("customer_minutes", customer_minutes())
+    return outage_totals(measured, [*FACT_GRAIN, "validation_flag"])
+
+
+def outage_fact_from_totals(totals: DataFrame, feeders: DataFrame) -> DataFrame:
+    """The counted part of :func:`report_totals`, with each company's customer base."""
+    with_base = valid_only(totals).join(customer_base(feeders), list(COMPANY_REGION))
+    return with_base.select(*OUTAGE_FACT.names)
+
+
 def outage_fact(reports: DataFrame, feeders: DataFrame) -> DataFrame:
     """Monthly outage totals of validated reports, with each company's customer base."""
-    monthly = outage_totals(counted_reports(reports, feeders), FACT_GRAIN)
-    return monthly.join(customer_base(feeders), list(COMPANY_REGION)).select(*OUTAGE_FACT.names)
+    return outage_fact_from_totals(report_totals(reports, feeders), feeders)
 
 
 def commercial_fact(
@@ -94,7 +114,7 @@ def commercial_fact(
         .where("energy_rows > 0 AND month IS NOT NULL")
     )
 
-    def weighted_total(name: str, own_feed: str | None = None):
+    def weighted_total(name: str, own_feed: str | None = None) -> Column:
         partners = " * ".join(f"nvl({feed}_rows, 1)" for feed in feeds if feed != own_feed)
         return F.expr(f"nvl(sum({name} * ({partners})), 0) AS {name}")
 

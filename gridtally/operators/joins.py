@@ -34,6 +34,25 @@ def lookup(
     )
 
 
+def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs in ``others``, where it may be repeated any number of times."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows that :func:`matching` leaves out."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def shared(totals: DataFrame) -> DataFrame:
+    """Let all uses of an aggregate within one query share a single computation.
+
+    Spark reuses a shuffle only if every use needs the very same rows and columns from it. Passing
+    the rows through a generator keeps each use's own filters and projections above the aggregate.
+    """
+    return totals.selectExpr("inline(array(struct(*)))")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls for the columns that one lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

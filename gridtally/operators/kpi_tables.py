@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from gridtally import schemas
 from gridtally.config import DEFAULT_POLICY, REPORTING_PERIOD, Period, Policy
 from gridtally.operators import benchmark, facts, kpis, rollups, validation, versions
+from gridtally.operators.joins import shared
 from gridtally.schemas import Table
 from gridtally.session import concurrently
 from gridtally.sources.feeds import Feeds
@@ -29,6 +30,10 @@ def _built_once(build: Callable[[KpiTables], DataFrame]) -> property:
     return property(table)
 
 
+def _keep_lazy(rows: DataFrame, table: Table) -> DataFrame:
+    return rows
+
+
 class KpiTables:
     """The tables derived from a set of feeds, as lazy DataFrames that are planned on first use.
 
@@ -46,7 +51,7 @@ class KpiTables:
         policy: Policy = DEFAULT_POLICY,
         period: Period = REPORTING_PERIOD,
         unsplit: bool = False,
-        store: Callable[[DataFrame, Table], DataFrame] = lambda rows, table: rows,
+        store: Callable[[DataFrame, Table], DataFrame] = _keep_lazy,
     ) -> None:
         self.feeds = feeds
         self._policy = policy
@@ -78,9 +83,21 @@ class KpiTables:
     def validity(self) -> DataFrame:
         return validation.source_validity(*self._together("events", "reports"))
 
+    @_built_once
+    def _report_totals(self) -> DataFrame:
+        return shared(facts.report_totals(self.reports, self.feeds.feeders))
+
+    @_built_once
+    def _mart_validity(self) -> DataFrame:
+        """Unless the reports are stored, take their validity from the outage fact's own pass."""
+        if self._store is not _keep_lazy:
+            return self.validity
+        events, totals = self._together("events", "_report_totals")
+        return validation.source_validity(events, totals, reports_per_row="outage_events")
+
     @_built_once
     def outage_fact(self) -> DataFrame:
-        rows = facts.outage_fact(self.reports, self.feeds.feeders)
+        rows = facts.outage_fact_from_totals(self._report_totals, self.feeds.feeders)
         return self._store(rows, schemas.OUTAGE_FACT)
 
     @_built_once
@@ -97,7 +114,7 @@ class KpiTables:
 
     @_built_once
     def mart(self) -> DataFrame:
-        rows = kpis.kpi_mart(*self._together("indicators", "validity"), self._policy)
+        rows = kpis.kpi_mart(*self._together("indicators", "_mart_validity"), self._policy)
         return self._store(rows, schemas.KPI_MART)
 
     @_built_once

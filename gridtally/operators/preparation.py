@@ -10,7 +10,7 @@ from gridtally.functions import named
 from gridtally.functions.clock import add_minutes, date_of, format_time
 from gridtally.functions.labels import serial
 from gridtally.functions.numeric import clamp, display_round, finite
-from gridtally.operators.joins import lookup
+from gridtally.operators.joins import lookup, not_matching
 from gridtally.operators.ordering import with_group_position, with_position
 from gridtally.operators.versions import current_events
 
@@ -106,9 +106,9 @@ def draft_outage_reports(events: DataFrame, reports: DataFrame, feeders: DataFra
         "reported_duration_min",
         "planned_flag",
     )
-    reported = reports.selectExpr("linked_scada_event_id AS scada_event_id").distinct()
+    reported = reports.selectExpr("linked_scada_event_id AS scada_event_id")
     drafts = lookup(
-        lookup(current, reported, "scada_event_id", "left_anti"),
+        not_matching(current, reported, "scada_event_id"),
         feeders.select("feeder_id", "company_name", "connected_customers"),
         "feeder_id",
         "inner",

@@ -9,7 +9,7 @@ from gridtally.functions import named
 from gridtally.functions.clock import date_of
 from gridtally.functions.labels import first_match, null_if_empty
 from gridtally.operators.components import connected_components
-from gridtally.operators.joins import lookup, union_all
+from gridtally.operators.joins import lookup, matching, not_matching, union_all
 from gridtally.operators.validation import IS_VALID, valid_only
 from gridtally.operators.versions import current_events, current_reports
 from gridtally.sources.workspace import materialize
@@ -54,7 +54,7 @@ def reconcile(reports: DataFrame, events: DataFrame) -> DataFrame:
         first_match(disagreements, "matched").alias("status"),
         F.expr("reported_min - event_min AS duration_gap_min"),
     )
-    unreported = lookup(trips, claims.select("link").distinct(), "link", "left_anti").selectExpr(
+    unreported = not_matching(trips, claims, "link").selectExpr(
         "scada_event_id", "'unreported_event' AS status"
     )
     return union_all([reported, unreported])
@@ -82,11 +82,8 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
         F.col("duration_min").alias("minutes"),
         F.struct("event_start", "scada_event_id", "duration_min").alias("trip"),
     )
-    on_asked_days = lookup(
-        trips, unlinked.select(*_FEEDER_DAY).distinct(), _FEEDER_DAY, "left_semi"
-    )
     points = (
-        union_all([on_asked_days, unlinked.select(*point)])
+        union_all([matching(trips, unlinked, *_FEEDER_DAY), unlinked.select(*point)])
         .where("feeder_id IS NOT NULL")
         .groupBy(F.xxhash64(*_FEEDER_DAY).alias("day_hash"), *point)
         .agg(*named(trip=F.min("trip"), trips=F.count("trip"), asked=F.bool_or(F.isnull("trip"))))

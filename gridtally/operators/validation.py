@@ -111,17 +111,20 @@ def valid_only(validated: DataFrame) -> DataFrame:
     return validated.where(IS_VALID)
 
 
-def source_validity(events: DataFrame, reports: DataFrame) -> DataFrame:
+def source_validity(events: DataFrame, reports: DataFrame, reports_per_row: str = "1") -> DataFrame:
     """The share of validated events and reports that are valid, per month and company.
 
-    A null month or company is a group of its own, so undated records lower no month's share.
+    A null month or company is a group of its own, so undated records lower no month's share. If
+    the reports are already counted by flag, ``reports_per_row`` names the count.
     """
-    sources = {"scada": events, "oms": reports}
+    sources = {"scada": (events, "1"), "oms": (reports, reports_per_row)}
     counts = union_all(
         rows.selectExpr(
-            *COMPANY_MONTH, f"1 AS {source}_records", f"int({IS_VALID}) AS valid_{source}_records"
+            *COMPANY_MONTH,
+            f"{size} AS {source}_records",
+            f"if({IS_VALID}, {size}, 0) AS valid_{source}_records",
         )
-        for source, rows in sources.items()
+        for source, (rows, size) in sources.items()
     )
     measures = {}
     for source in sources:

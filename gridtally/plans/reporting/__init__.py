@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally import schemas
 from gridtally.jobs import serving
 from gridtally.operators import reports
 from gridtally.operators.benchmark import company_ranking
+from gridtally.operators.facts import outage_fact
+from gridtally.operators.joins import shared
 from gridtally.operators.kpis import monthly_indicators
 from gridtally.plans import marts
 from gridtally.plans.inputs import kpi_tables
-from gridtally.session import concurrently
 from gridtally.sources.workspace import materialize, work_folder
 
 
@@ -67,12 +67,10 @@ def kpi_lineage(
 ) -> DataFrame:
     """Each SAIDI and loss figure beside its fact totals, optionally for one company or month."""
     tables = kpi_tables(spark, data_dir)
-
-    def fact(table: schemas.Table) -> DataFrame:
-        wanted = reports.narrow(tables[table], company_name=company, month=month)
-        return materialize(wanted, table.name)
-
-    facts = concurrently(spark, fact, (schemas.OUTAGE_FACT, schemas.COMMERCIAL_FACT)).values()
+    facts = [
+        shared(reports.narrow(fact, company_name=company, month=month))
+        for fact in (outage_fact(tables.reports, tables.feeds.feeders), tables.commercial_fact)
+    ]
     return reports.kpi_lineage(monthly_indicators(*facts), *facts)
 
 

@@ -120,18 +120,10 @@ class StoredTable:
             written = self._write(rows)
             touched = set(map(_partition_of, written))
             if _within(self._earlier + self._added, touched):
-                written += self._write(self._without(self._scan(written), key, touched))
+                unchanged = self.read(touched).join(self._scan(written), list(key), "left_anti")
+                written += self._write(unchanged)
             self._commit(touched, written, batch)
 
-    def swap(
-        self, outdated: DataFrame, rows: DataFrame, key: Sequence[str], batch: Batch | None = None
-    ) -> None:
-        """Remove some stored rows and add others, which may belong to any partition."""
-        if not self.has_applied(batch):
-            touched = self.partitions_of(outdated) if self._log.latest else ()
-            kept = self._without(outdated, key, touched)
-            self.replace(touched, kept.unionByName(conform(rows, self._columns)), batch)
-
     @property
     def _earlier(self) -> list[str]:
         return self._log.latest.get("earlier", [])
@@ -140,9 +132,6 @@ class StoredTable:
     def _added(self) -> list[str]:
         return self._log.latest.get("added", [])
 
-    def _without(self, rows: DataFrame, key: Sequence[str], within: Collection[str]) -> DataFrame:
-        return self.read(within).join(rows, list(key), "left_anti")
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._columns.items())

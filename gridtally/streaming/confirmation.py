@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.clock import both_sides, month_key
-from gridtally.operators.joins import lookup, tagged_union, union_all
+from gridtally.operators.joins import matching, tagged_union, union_all
 from gridtally.operators.validation import valid_only, validate_events, validate_reports
 from gridtally.schemas import EVENTS, REPORTS, columns
 from gridtally.sources.stored_table import Batch, StoredTable
@@ -60,10 +60,7 @@ class ReportConfirmation(TableStreamJob):
 
         reach = arrived.select(both_sides("received_at", MAX_ARRIVAL_GAP))
         months = self._versions.partitions_of(reach)
-        concerned = arrived.select("scada_event_id").distinct()
-        earlier = lookup(
-            self._versions.rows_before_last(months), concerned, "scada_event_id", "left_semi"
-        )
+        earlier = matching(self._versions.rows_before_last(months), arrived, "scada_event_id")
         versions = (
             tagged_union({"earlier": earlier, "arrived": arrived}, "origin")
             .groupBy(*_VERSIONS)

@@ -11,7 +11,7 @@ from gridtally.functions import named
 from gridtally.functions.clock import add_minutes, both_sides, floor_to_minutes, month_key
 from gridtally.functions.parsing import parse_time
 from gridtally.operators.intervals import merge_intervals
-from gridtally.operators.joins import lookup
+from gridtally.operators.joins import lookup, matching, not_matching
 from gridtally.operators.validation import valid_only, validate_events
 from gridtally.schemas import EVENTS, FEEDERS, columns
 from gridtally.sources.stored_table import Batch, StoredTable
@@ -94,10 +94,9 @@ class TripWindows(TableStreamJob):
             registered.withColumn("window_start", F.explode(F.array(*starts))), batch
         )
 
-        touched = self._sightings.last_rows().select(*_WINDOW).distinct()
         nearby = self._sightings.read(self._sightings.last_partitions)
         counts = (
-            lookup(nearby, touched, list(_WINDOW), "left_semi")
+            matching(nearby, self._sightings.last_rows(), *_WINDOW)
             .groupBy(*_WINDOW)
             .agg(
                 *named(
@@ -138,18 +137,15 @@ class TripBursts(TableStreamJob):
         self._trips.append(rows, batch)
         arrived = self._trips.last_rows()
         earlier = self._trips.rows_before_last(self._trips.last_partitions)
-        distinct = arrived.distinct()
-        resent = earlier.join(distinct, list(_TRIPS), "left_semi")
-        new_trips = distinct.join(resent.distinct(), list(_TRIPS), "left_anti")
+        new_trips = not_matching(arrived.distinct(), matching(earlier, arrived, *_TRIPS), *_TRIPS)
 
         reach = arrived.select(both_sides("start", BURST_GAP))
         partitions = self._trips.partitions_of(reach) | {_ACROSS_MONTHS}
         stored = self._runs.read(partitions)
-        tripped = arrived.select("feeder_id").distinct()
-        changing = lookup(stored, tripped, "feeder_id", "left_semi").unionByName(
+        changing = matching(stored, arrived, "feeder_id").unionByName(
             new_trips.selectExpr("*", "start AS end", "1L AS weight")
         )
-        runs = lookup(stored, tripped, "feeder_id", "left_anti").unionByName(
+        runs = not_matching(stored, arrived, "feeder_id").unionByName(
             merge_intervals(changing, "feeder_id", BURST_GAP).select(*_RUNS)
         )
         self._runs.replace(partitions, runs, batch)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtally import Feeds, cli
 from gridtally.operators.joins import lookup
 from gridtally.operators.reports import narrow
-from gridtally.plans import marts, outages, preparation
+from gridtally.plans import marts, outages, preparation, reporting
 from gridtally.plans.catalog import all_queries
 from gridtally.plans.inputs import kpi_tables
 from gridtally.sources.uploads import uploaded_records
@@ -65,6 +65,17 @@ def test_the_mart_stays_in_the_jvm_and_skips_unneeded_columns(spark, folder):
     assert not re.search("cause|received_at|scada_event_id|oms_report_id", columns_read)
 
 
+@pytest.mark.parametrize("query", [reporting.league_table, reporting.kpi_lineage])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_feed_is_scanned_once(spark, folder, configure, query, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    result = query(spark, folder)
+    result.collect()
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    for feed in ("oms_reports", "energy_balance", "billing_collection", "meter_quality"):
+        assert executed.count(f"{feed}.parquet") == 1
+
+
 def test_filtering_on_the_flag_does_not_repeat_the_parsing(spark, folder):
     plan = plan_of(kpi_tables(spark, folder).events.where("validation_flag = 'valid'"))
     assert plan.count("RLIKE") == 3
