@@ -3,6 +3,7 @@
 With two inputs no linear program is needed. Best practice is the lower-left convex hull of a peer
 group's points, and a unit's efficiency is where the ray from the origin to its point meets that
 hull. The hull is built from aggregates, as in QuickHull, and each unit then joins one facet.
+The hull of measured points has few corners: their number grows with the logarithm of the points.
 """
 
 from __future__ import annotations

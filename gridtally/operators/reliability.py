@@ -38,7 +38,10 @@ def planned_unplanned_split(reports: DataFrame, feeders: DataFrame) -> DataFrame
 
 
 def cause_pareto(reports: DataFrame, events: DataFrame, feeders: DataFrame) -> DataFrame:
-    """Each company's lost customer minutes by the cause that telemetry recorded, largest first."""
+    """Each company's lost customer minutes by the cause that telemetry recorded, largest first.
+
+    Notes are cut off before the shuffle, and a company's window holds one row per cause label.
+    """
     causes = current_events(events.withColumn("cause", cause_label("cause")), "cause")
     link = "linked_scada_event_id"
     largest_first = Window.partitionBy("company_name").orderBy(F.desc("customer_minutes"), "cause")
@@ -59,7 +62,10 @@ def cause_pareto(reports: DataFrame, events: DataFrame, feeders: DataFrame) -> D
 
 
 def major_event_days(reports: DataFrame, feeders: DataFrame) -> DataFrame:
-    """Each company's daily SAIDI, and whether the day is exceptional on a log-normal scale."""
+    """Each company's daily SAIDI, and whether the day is exceptional on a log-normal scale.
+
+    Reports are summed first, so a company's window holds one row per calendar day.
+    """
     company = Window.partitionBy("company_name")
     logarithm = F.log("daily_saidi")
     threshold = F.when(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.parsing import parse_as
@@ -25,7 +25,7 @@ def conform(rows: DataFrame, declared: Columns) -> DataFrame:
     """Select the declared columns in order. Text is parsed, and absent columns are null."""
     present = dict(rows.dtypes)
 
-    def bind(name: str, kind: str):
+    def bind(name: str, kind: str) -> Column | str:
         if present.get(name) == kind:
             return name
         if present.get(name) == "string":

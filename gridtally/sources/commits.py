@@ -34,6 +34,12 @@ class CommitLog:
         if self.version:
             self.latest = json.loads(self._folder.read_text(_file_name(self.version)))
 
+    @property
+    def folders(self) -> list[str]:
+        """The data in use: what the newest commit kept from ``earlier`` ones, and ``added``."""
+        record = self.latest
+        return record.get("earlier", []) + record.get("added", [])
+
     def new_folder_name(self) -> str:
         """A name for the next commit's data that no stopped attempt can have used."""
         return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -81,7 +87,7 @@ def stale_folders(spark: SparkSession, location: str) -> list[str]:
     Folders that a running job may still be writing are numbered higher, and are not listed.
     """
     log = CommitLog(spark, location)
-    live = {*log.latest.get("earlier", []), *log.latest.get("added", [])}
+    live = set(log.folders)
     stale = []
     for name in Folder(spark, location).names():
         numbered = _FOLDER_NAME.fullmatch(name)

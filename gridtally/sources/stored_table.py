@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,9 @@ from gridtally.sources.parquet_tables import write_partitioned
 _PART = "part"
 _WHOLE_TABLE = "all"
 
+# Every append adds a folder to a partition. Past this many, they are rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 64
+
 
 class Batch(NamedTuple):
     """Names a change, so that a replay is recognised. A source numbers its batches upwards."""
@@ -65,7 +69,7 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
-        return self._scan(_within(self._earlier + self._added, partitions))
+        return self._scan(_within(self._log.folders, partitions))
 
     def last_rows(self) -> DataFrame:
         """The rows that the latest commit wrote."""
@@ -89,11 +93,12 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without a shuffle, binding their columns by name."""
         if not self.has_applied(batch):
+            self._compact()
             self._commit((), self._write(rows, rebalance=False), batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table."""
-        self.replace(set(map(_partition_of, self._earlier + self._added)), rows, batch)
+        self.replace(set(map(_partition_of, self._log.folders)), rows, batch)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None
@@ -119,7 +124,7 @@ class StoredTable:
         if not self.has_applied(batch):
             written = self._write(rows)
             touched = set(map(_partition_of, written))
-            if _within(self._earlier + self._added, touched):
+            if _within(self._log.folders, touched):
                 unchanged = self.read(touched).join(self._scan(written), list(key), "left_anti")
                 written += self._write(unchanged)
             self._commit(touched, written, batch)
@@ -132,6 +137,12 @@ class StoredTable:
     def _added(self) -> list[str]:
         return self._log.latest.get("added", [])
 
+    def _compact(self) -> None:
+        sizes = Counter(map(_partition_of, self._log.folders))
+        crowded = {name for name, size in sizes.items() if size >= MAX_FOLDERS_PER_PARTITION}
+        if crowded and self._partition is not None:
+            self.replace(crowded, self.read(crowded))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._columns.items())
@@ -152,7 +163,7 @@ class StoredTable:
         return [f"{name}/{entry}" for entry in Folder(self._spark, path).names()]
 
     def _commit(self, removed: Collection[str], added: list[str], batch: Batch | None) -> None:
-        kept = [path for path in self._earlier + self._added if _partition_of(path) not in removed]
+        kept = [path for path in self._log.folders if _partition_of(path) not in removed]
         progress = self.progress | ({batch.source: batch.number} if batch else {})
         self._log.commit({"earlier": kept, "added": added, "progress": progress})
 

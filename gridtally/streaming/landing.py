@@ -12,6 +12,9 @@ from gridtally.sources.binding import rename_company
 from gridtally.sources.feeds import parquet_path, read_delivered
 from gridtally.sources.workspace import work_folder
 
+# Small row groups let several tasks share each of a replay's few files.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def read_landing(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000
@@ -38,6 +41,7 @@ def replay(
     if len(stored.inputFiles()) < max(batches, 2):
         folder = f"{work_folder(spark, 'landing')}/{table.name}"
         arrivals = stored.withColumn("arrival", arrival_number(stored, batches))
-        arrivals.write.partitionBy("arrival").parquet(folder)
+        writer = arrivals.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("arrival").parquet(folder)
         stored = read_delivered(spark, table, folder)
     return read_landing(spark, table, folder, max(math.ceil(len(stored.inputFiles()) / batches), 1))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridtally import schemas
 from gridtally.operators.validation import validate_events
-from gridtally.sources import csv_files, json_records, parquet_tables, workspace
+from gridtally.sources import csv_files, json_records, parquet_tables, stored_table, workspace
 from gridtally.sources.arrivals import arrival_batches
 from gridtally.sources.commits import CommitLog, current_release, new_release, stale_folders
 from gridtally.sources.stored_table import Batch, StoredTable, by_month
@@ -137,6 +137,18 @@ def test_appends_bind_by_name_and_happen_once(spark, location):
     )
 
 
+def test_many_small_appends_are_compacted(spark, location, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 3)
+    table = readings_table(spark, location)
+    readings = [("2025-01", "a", number) for number in range(4)]
+    for number, reading in enumerate(readings):
+        table.append(frame_of(spark, READINGS, [reading]), Batch("meters", number))
+
+    assert len(table.read().inputFiles()) == 2 and table.progress == {"meters": 3}
+    assert_same_rows(rows_of(table.rows_before_last({"2025-01"})), readings[:-1])
+    assert rows_of(table.last_rows()) == readings[-1:]
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, location):
     table = readings_table(spark, location)
     stored = [("2025-01", "a", 1), ("2025-02", "a", 2), ("2025-02", "b", 3)]
