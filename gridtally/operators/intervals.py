@@ -11,21 +11,11 @@ from gridtally.functions import named
 from gridtally.functions.clock import date_of, midnight
 
 
-def merge_intervals(
-    intervals: DataFrame,
-    key: str,
-    gap: timedelta = timedelta(0),
-    longest: timedelta | None = None,
-) -> DataFrame:
-    """Merge each key's intervals into runs; two belong together if at most ``gap`` parts them.
-
-    The input has the key, ``start``, ``end`` and ``weight``. So has the result, with weights
-    summed and with ``previous_end``, the end of the key's run before.
+def merge_within_months(intervals: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Like :func:`merge_intervals`, but only among the intervals that start in the same month.
 
     Equal starts are combined first, so a window group holds at most one row per second of a
-    month, however hot the key is. Each month is swept by itself, and a second sweep joins runs
-    across months. If no interval exceeds ``longest``, a run that earlier months cannot reach and
-    that is not its month's last is final, and stays out of the key's common group.
+    month, however hot the key is.
     """
     starts = (
         intervals.groupBy(key, "start")
@@ -37,11 +27,30 @@ def merge_intervals(
             }
         )
     )
+    return _sweep(starts, key, gap)
+
+
+def merge_intervals(
+    intervals: DataFrame,
+    key: str,
+    gap: timedelta = timedelta(0),
+    longest: timedelta | None = None,
+) -> DataFrame:
+    """Merge each key's intervals into runs; two belong together if at most ``gap`` parts them.
+
+    The input has the key, ``start``, ``end`` and ``weight``. So has the result, with weights
+    summed and with ``previous_end``, the end of the key's run before.
+
+    Each month is merged by itself, and a second sweep joins runs across months. If no interval
+    exceeds ``longest``, a run that earlier months cannot reach and that is not its month's last is
+    final, and stays out of the key's common group.
+    """
     final = F.lit(False)
     if longest is not None:
         final = (F.col("previous_end") >= midnight("block") + longest) & ~F.col("ends_block")
-    monthly_runs = _sweep(starts, key, gap).withColumn("block", F.when(final, F.col("block")))
-    return _sweep(monthly_runs, key, gap).select(key, "start", "end", "weight", "previous_end")
+    monthly = merge_within_months(intervals, key, gap)
+    regrouped = monthly.withColumn("block", F.when(final, F.col("block")))
+    return _sweep(regrouped, key, gap).select(key, "start", "end", "weight", "previous_end")
 
 
 def _sweep(intervals: DataFrame, key: str, gap: timedelta) -> DataFrame:

@@ -9,9 +9,9 @@ from gridtally.functions import named
 from gridtally.functions.clock import date_of
 from gridtally.functions.labels import first_match, null_if_empty
 from gridtally.operators.components import connected_components
-from gridtally.operators.joins import lookup, matching, not_matching, union_all
+from gridtally.operators.joins import lookup, matching, shared, union_all
 from gridtally.operators.validation import IS_VALID, valid_only
-from gridtally.operators.versions import current_events, current_reports
+from gridtally.operators.versions import current_events, current_reports, latest
 from gridtally.sources.workspace import materialize
 
 _FEEDER_DAY = ["feeder_id", "outage_date"]
@@ -27,34 +27,42 @@ def _if_valid(name: str) -> Column:
 
 
 def reconcile(reports: DataFrame, events: DataFrame) -> DataFrame:
-    """A ``status`` for each current report, and a row for each event that none of them links to."""
-    claims = current_reports(
-        _with_link(reports).withColumn("reported_min", _if_valid("reported_duration_min")),
-        "link",
-        *_FEEDER_DAY,
-        "reported_min",
-    )
+    """A ``status`` for each current report, and a row for each event that none of them links to.
+
+    A full outer join would say the same, but Spark cannot split its hot keys. Instead the links
+    take part in the grouping that picks each event's version, which shows the unreported ones.
+    """
+    timed = _with_link(reports).withColumn("reported_min", _if_valid("reported_duration_min"))
+    claims = shared(current_reports(timed, "link", *_FEEDER_DAY, "reported_min"))
     recorded = {
         "event_feeder": F.col("feeder_id"),
         "event_date": date_of("event_start"),
         "event_min": _if_valid("duration_min"),
     }
-    identified = events.where("scada_event_id IS NOT NULL").withColumns(recorded)
-    trips = current_events(identified, *recorded).withColumn("link", F.col("scada_event_id"))
+    deliveries = events.withColumns(recorded)
+    mentions = claims.selectExpr("link AS scada_event_id", "true AS is_mention").dropna()
+    trips = shared(
+        latest(
+            union_all([deliveries, mentions]),
+            ["scada_event_id"],
+            list(recorded),
+            is_event=F.bool_or(F.isnull("is_mention")),
+            is_reported=F.bool_or(F.isnotnull("is_mention")),
+        ).where("is_event")
+    ).withColumn("link", F.col("scada_event_id"))
     disagreements = {
         "unlinked": F.isnull("link"),
         "unknown_event": F.isnull("scada_event_id"),
         "feeder_mismatch": F.expr("(feeder_id = event_feeder) IS NOT TRUE"),
         "date_mismatch": F.expr("(outage_date = event_date) IS NOT TRUE"),
     }
-    # A full outer join would say the same in one step, but Spark cannot split its hot keys.
     reported = lookup(claims, trips, "link").select(
         "oms_report_id",
         "scada_event_id",
         first_match(disagreements, "matched").alias("status"),
         F.expr("reported_min - event_min AS duration_gap_min"),
     )
-    unreported = not_matching(trips, claims, "link").selectExpr(
+    unreported = trips.where("NOT is_reported").selectExpr(
         "scada_event_id", "'unreported_event' AS status"
     )
     return union_all([reported, unreported])

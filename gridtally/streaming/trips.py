@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import named
-from gridtally.functions.clock import add_minutes, both_sides, floor_to_minutes, month_key
+from gridtally.functions.clock import add_minutes, date_of, floor_to_minutes, month_index, month_key
 from gridtally.functions.parsing import parse_time
-from gridtally.operators.intervals import merge_intervals
-from gridtally.operators.joins import lookup, matching, not_matching
+from gridtally.operators.intervals import merge_intervals, merge_within_months
+from gridtally.operators.joins import lookup, matching, not_matching, union_all
 from gridtally.operators.validation import valid_only, validate_events
-from gridtally.schemas import EVENTS, FEEDERS, columns
+from gridtally.schemas import EVENTS, FEEDER_MONTH, FEEDERS, columns
 from gridtally.sources.stored_table import Batch, StoredTable
 from gridtally.streaming.job import TableStreamJob
 
@@ -30,7 +30,7 @@ _SIGHTINGS = _WINDOW | columns("scada_event_id string, feeder_id string")
 _WINDOW_COUNTS = _WINDOW | columns("window_end timestamp_ntz, trips bigint, feeders_tripped bigint")
 _TRIPS = columns("feeder_id string, start timestamp_ntz")
 _RUNS = _TRIPS | columns("end timestamp_ntz, weight bigint")
-_ACROSS_MONTHS = "across-months"
+_MONTH_EDGES = "month-edges"
 
 
 class FeederStatusBoard(TableStreamJob):
@@ -109,12 +109,18 @@ class TripWindows(TableStreamJob):
         self._counts.upsert(counts, list(_WINDOW), batch)
 
 
+def _near_month_edge() -> Column:
+    """Whether a run could join, or already spans, trips of another month."""
+    return month_key(F.col("start") - BURST_GAP) != month_key(F.col("end") + BURST_GAP)
+
+
 class TripBursts(TableStreamJob):
     """Bursts of trips on one feeder, each starting at most half an hour after the one before.
 
-    All runs of trips are stored, short ones too, since a late trip may lengthen or join them. A
-    run is filed under its month, or in one small partition if it crosses a month's end. A batch
-    thus rewrites only that partition and the months around its own trips.
+    A late trip may lengthen a burst or join two, so trips are kept by month, and a batch works out
+    the runs of its own feeders and months again. Of these it stores the bursts, and any shorter
+    piece so near a month's edge that it could be part of one. Only those pieces are joined across
+    months, so no batch reads a feeder's whole history.
     """
 
     stream_inputs = (EVENTS,)
@@ -122,30 +128,36 @@ class TripBursts(TableStreamJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         month = month_key("start")
-        filed_under = F.when(month == month_key("end"), month).otherwise(_ACROSS_MONTHS)
+        filed_under = F.when(_near_month_edge(), _MONTH_EDGES).otherwise(month)
         self._trips = StoredTable(spark, f"{location}/trips", _TRIPS, month)
-        self._runs = StoredTable(spark, f"{location}/runs", _RUNS, filed_under)
+        self._pieces = StoredTable(spark, f"{location}/pieces", _RUNS, filed_under)
+        self._bursts = StoredTable(spark, f"{location}/bursts", _RUNS, filed_under)
 
     def read(self) -> DataFrame:
-        bursts = self._runs.read().where(F.col("weight") >= BURST_MIN_TRIPS)
-        return bursts.toDF("feeder_id", "first_start", "last_start", "trips")
+        return self._bursts.read().toDF("feeder_id", "first_start", "last_start", "trips")
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         return events.select("feeder_id", parse_time("event_start").alias("start")).dropna()
 
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
         self._trips.append(rows, batch)
-        arrived = self._trips.last_rows()
-        earlier = self._trips.rows_before_last(self._trips.last_partitions)
-        new_trips = not_matching(arrived.distinct(), matching(earlier, arrived, *_TRIPS), *_TRIPS)
-
-        reach = arrived.select(both_sides("start", BURST_GAP))
-        partitions = self._trips.partitions_of(reach) | {_ACROSS_MONTHS}
-        stored = self._runs.read(partitions)
-        changing = matching(stored, arrived, "feeder_id").unionByName(
-            new_trips.selectExpr("*", "start AS end", "1L AS weight")
-        )
-        runs = not_matching(stored, arrived, "feeder_id").unionByName(
-            merge_intervals(changing, "feeder_id", BURST_GAP).select(*_RUNS)
+        partitions = self._trips.last_partitions | {_MONTH_EDGES}
+        is_burst, at_edge = F.col("weight") >= BURST_MIN_TRIPS, _near_month_edge()
+
+        arrived, trips, stored = (
+            table.withColumn("month", month_index(date_of("start")))
+            for table in (
+                self._trips.last_rows(),
+                self._trips.read(partitions),
+                self._pieces.read(partitions),
+            )
         )
-        self._runs.replace(partitions, runs, batch)
+        distinct = matching(trips, arrived, *FEEDER_MONTH).select(*_TRIPS).distinct()
+        points = distinct.selectExpr("*", "start AS end", "1L AS weight")
+        redone = merge_within_months(points, "feeder_id", BURST_GAP).where(is_burst | at_edge)
+        unchanged = not_matching(stored, arrived, *FEEDER_MONTH)
+        self._pieces.replace(partitions, union_all([unchanged, redone]), batch)
+
+        pieces = self._pieces.read(partitions)
+        joined = merge_intervals(pieces.where(at_edge), "feeder_id", BURST_GAP).where(is_burst)
+        self._bursts.replace(partitions, union_all([pieces.where(~at_edge), joined]), batch)

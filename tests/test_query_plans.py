@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally import Feeds, cli
+from gridtally import Feeds, cli, schemas
 from gridtally.operators.joins import lookup
 from gridtally.operators.reports import narrow
 from gridtally.plans import marts, outages, preparation, reporting
@@ -65,15 +65,16 @@ def test_the_mart_stays_in_the_jvm_and_skips_unneeded_columns(spark, folder):
     assert not re.search("cause|received_at|scada_event_id|oms_report_id", columns_read)
 
 
-@pytest.mark.parametrize("query", [reporting.league_table, reporting.kpi_lineage])
+@pytest.mark.parametrize(
+    "query", [reporting.league_table, reporting.kpi_lineage, outages.scada_oms_reconciliation]
+)
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_each_feed_is_scanned_once(spark, folder, configure, query, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     result = query(spark, folder)
     result.collect()
     executed = plan_of(result).partition("== Initial Plan ==")[0]
-    for feed in ("oms_reports", "energy_balance", "billing_collection", "meter_quality"):
-        assert executed.count(f"{feed}.parquet") == 1
+    assert max(executed.count(f"{feed.name}.parquet") for feed in schemas.FEEDS) == 1
 
 
 def test_filtering_on_the_flag_does_not_repeat_the_parsing(spark, folder):
