@@ -81,19 +81,8 @@ class KpiTables:
 
     @_built_once
     def validity(self) -> DataFrame:
-        return validation.source_validity(*self._together("events", "reports"))
-
-    @_built_once
-    def _report_totals(self) -> DataFrame:
-        return shared(facts.report_totals(self.reports, self.feeds.feeders))
-
-    @_built_once
-    def _mart_validity(self) -> DataFrame:
-        """Unless the reports are stored, take their validity from the outage fact's own pass."""
-        if self._store is not _keep_lazy:
-            return self.validity
-        events, totals = self._together("events", "_report_totals")
-        return validation.source_validity(events, totals, reports_per_row="outage_events")
+        counts = map(validation.flag_counts, self._together("events", "reports"))
+        return validation.source_validity(*counts)
 
     @_built_once
     def outage_fact(self) -> DataFrame:
@@ -131,6 +120,19 @@ class KpiTables:
         rows = rollups.feeder_mart(self.reports, self.submissions, self.feeds.feeders, self._period)
         return self._store(rows, schemas.FEEDER_MART)
 
+    @_built_once
+    def _report_totals(self) -> DataFrame:
+        return shared(facts.report_totals(self.reports, self.feeds.feeders))
+
+    @_built_once
+    def _mart_validity(self) -> DataFrame:
+        """Unless the reports are stored, take their validity from the outage fact's own pass."""
+        if self._store is not _keep_lazy:
+            return self.validity
+        event_counts = validation.flag_counts(self.events)
+        report_counts = self._report_totals.withColumnRenamed("outage_events", "records")
+        return validation.source_validity(event_counts, report_counts)
+
     def _together(self, *names: str) -> Iterable[DataFrame]:
         """Build tables that do not depend on each other at the same time."""
         return concurrently(self.feeds.spark, lambda name: getattr(self, name), names).values()

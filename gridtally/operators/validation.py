@@ -111,20 +111,24 @@ def valid_only(validated: DataFrame) -> DataFrame:
     return validated.where(IS_VALID)
 
 
-def source_validity(events: DataFrame, reports: DataFrame, reports_per_row: str = "1") -> DataFrame:
-    """The share of validated events and reports that are valid, per month and company.
+def flag_counts(validated: DataFrame) -> DataFrame:
+    """The number of ``records`` per month, company and validation flag."""
+    return validated.groupBy(*COMPANY_MONTH, "validation_flag").agg(F.count("*").alias("records"))
 
-    A null month or company is a group of its own, so undated records lower no month's share. If
-    the reports are already counted by flag, ``reports_per_row`` names the count.
+
+def source_validity(event_counts: DataFrame, report_counts: DataFrame) -> DataFrame:
+    """The share of events and reports that are valid, per month and company, from their counts.
+
+    A null month or company is a group of its own, so undated records lower no month's share.
     """
-    sources = {"scada": (events, "1"), "oms": (reports, reports_per_row)}
+    sources = {"scada": event_counts, "oms": report_counts}
     counts = union_all(
         rows.selectExpr(
             *COMPANY_MONTH,
-            f"{size} AS {source}_records",
-            f"if({IS_VALID}, {size}, 0) AS valid_{source}_records",
+            f"records AS {source}_records",
+            f"if({IS_VALID}, records, 0) AS valid_{source}_records",
         )
-        for source, (rows, size) in sources.items()
+        for source, rows in sources.items()
     )
     measures = {}
     for source in sources:
