@@ -34,8 +34,9 @@ class CurrentEvents:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def merge(self, deliveries: DataFrame, batch: Batch) -> None:
+    def merge(self, deliveries: DataFrame, batch_name: str) -> None:
         """Validate and merge raw events. The batch's name keeps a replay from counting twice."""
+        batch = Batch(batch_name)
         if self._table.has_applied(batch):
             return
         arrived = validate_events(deliveries).selectExpr(
@@ -69,14 +70,12 @@ class CurrentReports:
     def history(self) -> DataFrame:
         return self._history.read()
 
-    def merge(self, deliveries: DataFrame, batch: Batch | None = None) -> None:
+    def merge(self, deliveries: DataFrame) -> None:
         """Validate and merge raw reports.
 
-        The reports in the batch are rebuilt from all their versions, stored and new. The history
-        is written first, so no version is lost if the job stops between the two commits.
+        The reports in the batch are rebuilt from all their versions, stored and new, so a replay
+        changes nothing. The history is written first, so a stop between the commits loses nothing.
         """
-        if self._current.has_applied(batch):
-            return
         history = self.history().withColumn("archived", F.lit(True))
         stored_ids = union_all([self.read(), history]).select(*_REPORT_VERSION, "month", "archived")
         with scratch_folder(deliveries.sparkSession, "merge") as scratch:
@@ -95,7 +94,7 @@ class CurrentReports:
             current = latest(rows, [_REPORT_ID], first_validation_flag=first_flag)
             counted = lookup(current, corrected, _REPORT_ID).fillna({"versions": 1})
             untouched = not_matching(stored, resent, _REPORT_ID)
-            self._current.replace(months, union_all([untouched, counted]), batch)
+            self._current.replace(months, union_all([untouched, counted]))
 
 
 def _corrected(*deliveries: DataFrame) -> DataFrame:

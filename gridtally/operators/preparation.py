@@ -26,7 +26,7 @@ _DELIVERY = ("month", "company_name", "feeder_id", "received_at")
 
 def feeder_months(feeders: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Repeat each feeder for every ``month`` of a period."""
-    return feeders.withColumn("month", F.explode(F.split(F.lit(" ".join(period.months)), " ")))
+    return feeders.withColumn("month", F.explode(F.lit(period.months)))
 
 
 def estimate_energy(energy: DataFrame, feeders: DataFrame, rates: DataFrame) -> DataFrame:

@@ -73,14 +73,12 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
 
     Reports are never paired with all their candidates. Both sides are reduced to a feeder-day's
     distinct durations and sorted together, where the nearest event is the next one up or down.
-    Ties go to the earlier start, then to the smaller id.
+    Durations are logged to a fraction of a minute and a valid one is at most a day, so even a
+    flooded feeder-day shrinks to some thousand rows. Ties go to the earlier start, then smaller id.
     """
     point = [*_FEEDER_DAY, "minutes"]
-    current = current_reports(
-        _with_link(reports).withColumn("minutes", _if_valid("reported_duration_min")),
-        "link",
-        *point,
-    )
+    timed = _with_link(reports).withColumn("minutes", _if_valid("reported_duration_min"))
+    current = current_reports(timed, "link", *point)
     unlinked = materialize(current.where("link IS NULL AND minutes IS NOT NULL"), "unlinked")
     trips = valid_only(
         current_events(events, "feeder_id", "event_start", "duration_min", "validation_flag")

@@ -34,8 +34,9 @@ def latest(
 ) -> DataFrame:
     """One row per key, with ``columns`` (all by default) from the last delivery by ``order``.
 
-    Keyword arguments add aggregates over all the key's deliveries. Rows with text are aggregated
-    by sorting, which the key's hash speeds up: ids with a common prefix are slow to compare.
+    A row whose ``order`` is null never wins. Keyword arguments add aggregates over all the key's
+    rows. Rows with text are aggregated by sorting, which the key's hash speeds up: ids with a
+    common prefix are slow to compare.
     """
     if columns is None:
         columns = [name for name in rows.columns if name not in (*key, *aggregates)]

@@ -12,7 +12,6 @@ from gridtally.jobs.incremental import IncrementalMart
 from gridtally.sources.arrivals import arrival_batches
 from gridtally.sources.csv_files import LOSSLESS
 from gridtally.sources.feeds import Feeds
-from gridtally.sources.stored_table import Batch
 from gridtally.sources.uploads import audit_templates
 from gridtally.sources.workspace import scratch_folder, work_folder
 
@@ -60,15 +59,15 @@ def scada_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the telemetry feed, batch by batch, into a table of current events."""
     table = current_records.CurrentEvents(spark, work_folder(spark, "current-events"))
     for number, rows in enumerate(arrival_batches(Feeds.from_parquet(spark, data_dir).events)):
-        table.merge(rows, Batch("backfill", number))
+        table.merge(rows, f"backfill-{number}")
     return table.read()
 
 
 def oms_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the report feed, batch by batch, into a table of current reports and their history."""
     table = current_records.CurrentReports(spark, work_folder(spark, "current-reports"))
-    for number, rows in enumerate(arrival_batches(Feeds.from_parquet(spark, data_dir).reports)):
-        table.merge(rows, Batch("backfill", number))
+    for rows in arrival_batches(Feeds.from_parquet(spark, data_dir).reports):
+        table.merge(rows)
     return table.read()
 
 

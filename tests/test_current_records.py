@@ -10,7 +10,6 @@ import pytest
 from gridtally import schemas
 from gridtally.jobs.current_records import CurrentEvents, CurrentReports, CurrentSubmissions
 from gridtally.plans.statements import statement
-from gridtally.sources.stored_table import Batch
 from tests.comparison import assert_same_table, open_database
 from tests.hostile_feeds import hostile_feeds
 from tests.records import frame, write_data_folder
@@ -26,12 +25,12 @@ def expected(tmp_path_factory):
 
 def shuffled_batches(spark, table, count=3):
     rows = random.Random(0).sample(RECORDS[table], len(RECORDS[table]))
-    return {Batch(f"part {n}"): frame(spark, table, rows[n::count]) for n in range(count)}
+    return {f"part {n}": frame(spark, table, rows[n::count]) for n in range(count)}
 
 
 def test_events_move_between_months_and_count_each_delivery_once(spark, location, expected):
     batches = shuffled_batches(spark, schemas.EVENTS)
-    for batch in [*batches, *batches]:
+    for batch in [*reversed(batches), *batches]:
         CurrentEvents(spark, location).merge(batches[batch], batch)
     stored = CurrentEvents(spark, location).read()
     assert_same_table(stored.toArrow(), expected(statement("scada_events_upsert")))

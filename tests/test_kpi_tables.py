@@ -166,6 +166,13 @@ def test_a_company_without_outages_ranks_first_on_saidi_across_years(spark):
     )
 
 
+def test_absurd_counts_in_invalid_reports_cannot_overflow_a_sum(spark):
+    absurd = report(customers=str(2**63 - 1), minutes="0", complaints_count=2**63 - 1)
+    records = {schemas.FEEDERS: [feeder()], schemas.REPORTS: [report(), absurd, absurd]}
+    fact = KpiTables(feeds_of(spark, records)).outage_fact
+    assert rows_of(fact, "outage_events", "interrupted_customers") == [(1, 100)]
+
+
 def test_repeated_submissions_multiply_without_being_paired(spark):
     copies = 2000
     records = {

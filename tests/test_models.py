@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from gridtally import Feeds, KpiTables, Period, schemas
@@ -70,7 +71,10 @@ def test_peer_groups_are_tight_and_do_not_depend_on_the_layout(spark, folder):
     assert_same_rows(rows_of(peer_groups(feeders.repartition(7))), rows_of(groups))
 
 
-def test_few_distinct_builds_give_one_group_each(spark):
+@pytest.mark.parametrize("collapsed", [False, True])
+def test_few_distinct_builds_give_one_group_each(spark, monkeypatch, collapsed):
+    if collapsed:
+        monkeypatch.setattr(KMeansModel, "clusterCenters", lambda model: [np.zeros(3)] * 6)
     sizes = [30, 10, 10, 20, *[10] * 200, 0]
     records = [
         feeder(f"f{n:03d}", customers=size, line_length_km=0.1, transformer_count=3)
