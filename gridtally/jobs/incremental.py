@@ -58,11 +58,9 @@ class IncrementalMart:
         with scratch_folder(feeds.spark, "increment") as scratch:
             touched = materialize(_touched_months(landed, since), "touched-months", scratch)
             affected = landed.narrowed(lambda table, rows: _within(touched, table, rows))
-            kept = lookup(self.read(), touched, COMPANY_MONTH, "left_anti")
-            rows = [
-                kept.withColumn("refreshed", F.lit(False)), self._mart(affected, refreshed=True)
-            ]
-            self._table.overwrite(union_all(rows), batch)
+            stored = self.read().withColumn("refreshed", F.lit(False))
+            kept = lookup(stored, touched, COMPANY_MONTH, "left_anti")
+            self._table.overwrite(kept.unionByName(self._mart(affected, refreshed=True)), batch)
 
     def _mart(self, feeds: Feeds, refreshed: bool) -> DataFrame:
         return KpiTables(feeds, self._policy).mart.withColumn("refreshed", F.lit(refreshed))

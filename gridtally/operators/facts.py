@@ -22,7 +22,10 @@ _REPORTED_COUNTS = ("customers_interrupted", "planned_flag", "complaints_count")
 
 
 def company_dimension(feeders: DataFrame) -> DataFrame:
-    """The register's distinct companies and regions, numbered from 1 in name order."""
+    """The register's distinct companies and regions, numbered from 1 in name order.
+
+    The window sees one row per company and region, however many feeders there are.
+    """
     company_id = F.row_number().over(Window.orderBy(*COMPANY_REGION)).cast("bigint")
     companies = feeders.select(*COMPANY_REGION).distinct()
     return companies.select(company_id.alias("company_id"), *COMPANY_REGION)

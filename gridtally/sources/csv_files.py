@@ -11,6 +11,9 @@ from gridtally.functions.parsing import null_if_missing
 from gridtally.schemas import FEEDERS, MART_TABLES, Table
 from gridtally.sources.binding import conform, normalize_headers, rename_company
 
+# Exchange files are named like the mart's tables, except for the register's.
+_FILE_NAMES = MART_TABLES | {FEEDERS: "asset_feeder_master"}
+
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 # U+FFFF is reserved by Unicode for such internal use.
 _NO_TEXT = "\uffff"
@@ -37,8 +40,7 @@ LOSSLESS = CsvDialect(missing_tokens=False)
 
 def csv_path(folder: str, table: Table) -> str:
     """Where a table lies in an exchange folder, as a single file or a folder of part files."""
-    stem = "asset_feeder_master" if table is FEEDERS else MART_TABLES.get(table, table.name)
-    return f"{folder}/{stem}.csv"
+    return f"{folder}/{_FILE_NAMES.get(table, table.name)}.csv"
 
 
 def read_csv(

@@ -48,11 +48,10 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on raw feed streams: until they are exhausted, or for good, ``every`` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        progress = f"{self._location}/progress"
         with _streaming_defaults(self._spark):
             return [
-                writer.trigger(**trigger).start(
-                    checkpointLocation=f"{self._location}/progress/{name}"
-                )
+                writer.trigger(**trigger).start(checkpointLocation=f"{progress}/{name}")
                 for name, writer in self._writers(*streams).items()
             ]
 

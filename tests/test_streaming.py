@@ -42,8 +42,9 @@ def land(folder: Path, table, records: list[dict]) -> Path:
     landing.mkdir(exist_ok=True)
     file = landing / f"{len(list(landing.iterdir()))}.parquet"
     delivered = arrow_table(table.columns, records).rename_columns(list(table.delivered_columns))
-    pq.write_table(delivered, file)
-    return file
+    unfinished = landing / ".unfinished"
+    pq.write_table(delivered, unfinished)
+    return unfinished.rename(file)
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +99,20 @@ def test_a_late_trip_in_an_old_file_joins_two_runs_across_the_year_end(spark, tm
     assert joined == [("f1", at("2024-12-31 23:00"), at("2025-01-01 00:30"), 4)]
 
 
+def test_a_running_job_can_be_read_while_files_keep_landing(spark, tmp_path):
+    landing = land(tmp_path, schemas.EVENTS, [event("newer", start="2025-01-06")]).parent
+    board = FeederStatusBoard(spark, f"{tmp_path}/job")
+    (query,) = board.start(read_landing(spark, schemas.EVENTS, str(landing)), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(board.read(), "scada_event_id", "rows_seen") == [("newer", 1)]
+        land(tmp_path, schemas.EVENTS, [event("older", received_at=at("2025-04-01"))])
+        query.processAllAvailable()
+        assert rows_of(board.read(), "scada_event_id", "rows_seen") == [("newer", 2)]
+    finally:
+        query.stop()
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
     spark, location, whole_feeds
 ):
