@@ -44,7 +44,7 @@ class LanguageModelSettings:
     ``cached_words`` short, frequent words; all other counts are joined in, with the same result.
     """
 
-    hidden: int = 24
+    hidden: int = 16
     classes: int = 32
     class_size: int = 32
     rounds: int = 3

@@ -39,7 +39,8 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * values) + 0.5
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-values))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -6,9 +6,9 @@ costs two small softmaxes instead of one over all symbols (Goodman, 2001).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import pairwise
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,6 +18,19 @@ from gridtally.llm.numerics import Adam, bounds_of, named_weights, ranges, sigmo
 END = 0
 
 
+class _Prediction(NamedTuple):
+    """A softmax over the members of class ``group``, or over the classes if that is None.
+
+    ``chances`` has a column for each of the ``inputs``, and ``correct`` indexes the true outcomes.
+    """
+
+    group: int | None
+    rows: slice
+    inputs: np.ndarray
+    chances: np.ndarray
+    correct: tuple[np.ndarray, np.ndarray]
+
+
 class GatedRecurrentNetwork:
     """Symbol ``s`` is member ``s % class_size`` of class ``s // class_size``.
 
@@ -72,10 +85,11 @@ class GatedRecurrentNetwork:
             for start, stop in pairwise(bounds_of(sizes).tolist()):
                 state = _advance(weights, inputs[:, start:stop], state[: stop - start])[0]
                 states[start:stop] = state
+            by_class, layers = self._predictions(weights, states, symbols[positions])
             logs = np.zeros(len(states))
-            for rows, _, chances, targets in self._predictions(weights, states, symbols[positions]):
-                logs[rows] += np.log(np.maximum(chances[targets, np.arange(len(targets))], 1e-37))
-            totals += np.bincount(sequences, logs, len(totals))
+            for _, rows, _, chances, correct in layers:
+                logs[rows] += np.log(np.maximum(chances[correct], 1e-37))
+            totals += np.bincount(sequences[by_class], logs, len(totals))
         return totals
 
     def learn(self, symbols: np.ndarray, optimiser: Adam, lanes: int, steps: int) -> None:
@@ -132,16 +146,21 @@ class GatedRecurrentNetwork:
 
     def _predictions(
         self, weights: SimpleNamespace, states: np.ndarray, symbols: np.ndarray
-    ) -> Iterator[tuple]:
-        """Each softmax in use: its rows, its class (None: that of classes), chances and targets."""
+    ) -> tuple[np.ndarray, list[_Prediction]]:
+        """The order that sorts the states by their symbol's class, and each softmax over them."""
         classes, members = np.divmod(symbols, self._class_size)
-        yield slice(None), None, softmax(weights.class_out @ states.T + weights.class_bias), classes
-        order = np.argsort(classes.astype(np.int16), kind="stable")
-        for group, (first, last) in enumerate(pairwise(bounds_of(np.bincount(classes)))):
-            if first < last:
-                rows = order[first:last]
-                logits = weights.member_out[group] @ states.take(rows, axis=0).T
-                yield rows, group, softmax(logits + weights.member_bias[group]), members[rows]
+        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        states, classes, members = states.take(order, axis=0), classes[order], members[order]
+
+        def predict(group: int | None, rows: slice, targets: np.ndarray) -> _Prediction:
+            out, bias = _output_layer(weights, group)
+            chances = softmax(out @ states[rows].T + bias)
+            correct = (targets[rows], np.arange(chances.shape[1]))
+            return _Prediction(group, rows, states[rows], chances, correct)
+
+        spans = enumerate(pairwise(bounds_of(np.bincount(classes)).tolist()))
+        within = (predict(group, slice(a, b), members) for group, (a, b) in spans if a < b)
+        return order, [predict(None, slice(None), classes), *within]
 
     def _output_slopes(
         self,
@@ -151,19 +170,22 @@ class GatedRecurrentNetwork:
         symbols: np.ndarray,
     ) -> np.ndarray:
         """Fill in the slopes of the output layers; return the slopes of the states."""
-
-        def layer(of: SimpleNamespace, group: int | None) -> tuple[np.ndarray, np.ndarray]:
-            if group is None:
-                return of.class_out, of.class_bias
-            return of.member_out[group], of.member_bias[group]
-
+        order, layers = self._predictions(weights, states, symbols.ravel())
         blames = np.zeros_like(states)
-        for rows, group, errors, targets in self._predictions(weights, states, symbols.ravel()):
-            errors[targets, np.arange(len(targets))] -= 1
-            out, bias = layer(slopes, group)
-            out[:], bias[:, 0] = errors @ states[rows], errors.sum(axis=1)
-            blames[rows] += errors.T @ layer(weights, group)[0]
-        return blames
+        for group, rows, inputs, errors, correct in layers:
+            errors[correct] -= 1
+            out, bias = _output_layer(slopes, group)
+            out[:], bias[:, 0] = errors @ inputs, errors.sum(axis=1)
+            blames[rows] += errors.T @ _output_layer(weights, group)[0]
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return blames.take(places, axis=0)
+
+
+def _output_layer(weights: SimpleNamespace, group: int | None) -> tuple[np.ndarray, np.ndarray]:
+    if group is None:
+        return weights.class_out, weights.class_bias
+    return weights.member_out[group], weights.member_bias[group]
 
 
 def _advance(weights: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> tuple:
