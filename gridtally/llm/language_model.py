@@ -110,9 +110,10 @@ class Lexicon:
         uncached_bounds = np.searchsorted(uncached, words.bounds)
         log_counts = np.bincount(owners_of(words.bounds), self._log_counts[places], len(texts))
         spelled = words.vocabulary.take(words.ids[uncached]).cast(pa.binary())
+        knows_end = self.n_tokens > 0
         return symbols, records(
-            n_known=np.diff(words.bounds - uncached_bounds) + (self.n_tokens > 0),
-            log_counts=log_counts + np.log10(self.masses[END]),
+            n_known=np.diff(words.bounds - uncached_bounds) + knows_end,
+            log_counts=log_counts + knows_end * np.log10(self.masses[END]),
             uncached=lists(spelled, uncached_bounds),
         )
 
@@ -215,7 +216,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # The more texts advance together, the less each step of the longest one costs.
     partial = per_text(partial_scores, _PARTIAL_SCORE, shard_bytes=8 * SHARD_BYTES)
     numbered = docs.withColumns({"_row": F.monotonically_increasing_id(), "_partial": partial})
-    scored = materialize(numbered.drop("text"), "partial-scores")
+    scored = materialize(numbered.drop("text", "_rest"), "partial-scores")
 
     uncached = scored.select("_row", F.explode("_partial.uncached").alias("word"))
     rare_counts = model.counts.where("NOT is_cached").select("word", "count")
@@ -225,13 +226,15 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     rest = lookup(uncached, rare_counts, "word", "inner").groupBy("_row").agg(found.alias("_rest"))
 
-    log_counts = F.expr("_partial.log_counts + coalesce(_rest.log_counts, 0)")
+    n_tokens, n_known = F.col("_partial.n_tokens"), F.expr("_partial.n_known + nvl(_rest.n_known, 0)")
+    log_counts = F.expr("_partial.log_counts + nvl(_rest.log_counts, 0)")
+    log_counts += (n_tokens - n_known) * F.log10(F.lit(_SMOOTHING))
     log_total = float(np.log10(lexicon.n_tokens + _SMOOTHING * (lexicon.n_words + 1)))
     results = {
-        "n_tokens": F.col("_partial.n_tokens"),
-        "n_known": F.expr("_partial.n_known + coalesce(_rest.n_known, 0)"),
+        "n_tokens": n_tokens,
+        "n_known": n_known,
         "train_tokens": F.lit(lexicon.n_tokens).cast("bigint"),
-        "base_score": log_counts - F.col("_partial.n_tokens") * log_total,
+        "base_score": log_counts - n_tokens * log_total,
         "score": log_counts + F.col("_partial.log_symbols"),
     }
     return scored.join(rest, "_row", "left").withColumns(results).drop("_row", "_partial", "_rest")
