@@ -26,12 +26,18 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Key types must be equal.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-        .drop(_KEY_HASH)
-    )
+    key_hash, name = F.xxhash64(*keys), _KEY_HASH
+    while name in rows.columns:
+        name += "_"
+    hashed = rows.withColumn(name, key_hash)
+    return hashed.join(table.withColumn(name, key_hash), [name, *keys], how).drop(name)
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """A left :func:`lookup` on a key that many rows lack. Those are spread evenly over the tasks."""
+    key_hash = F.xxhash64(on)
+    spread = rows.withColumn(_KEY_HASH, F.nvl2(F.col(on), key_hash, F.xxhash64(*rows.columns)))
+    return spread.join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, on], "left").drop(_KEY_HASH)
 
 
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
