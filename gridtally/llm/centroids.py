@@ -7,6 +7,9 @@ import numpy as np
 # Arrays of points by centroids are worked on in blocks of this many cells.
 _BLOCK_CELLS = 1 << 22
 
+# A search starts from the best of at least so many evenly spread centroids.
+_ENTRIES = 96
+
 
 def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """The means of ``count`` clusters of equal size, from repeated two-means splits.
@@ -47,7 +50,7 @@ class CentroidGraph:
     def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids found for each point, and their squared distances."""
         width = min(width, self.size)
-        cells = max(self.size, max(width, self._links.shape[1]) * points.shape[1])
+        cells = max(self.size, max(width, _ENTRIES, self._links.shape[1]) * points.shape[1])
         blocks = np.array_split(points, 1 + len(points) * cells // _BLOCK_CELLS)
         found, distances = zip(*(self._search(block, width) for block in blocks))
         return np.vstack(found), np.vstack(distances)
@@ -59,7 +62,8 @@ class CentroidGraph:
         beams = np.zeros((len(points), width), np.int32)
         distances = np.full(beams.shape, np.inf, np.float32)
         rows = np.arange(len(points))
-        offered = np.tile(np.arange(width) * self.size // width, (len(points), 1))
+        entries = min(max(width, _ENTRIES), self.size)
+        offered = np.tile(np.arange(entries) * self.size // entries, (len(points), 1))
         while len(rows):
             products = (self._centroids[offered] @ points[rows, :, None])[..., 0]
             fresh = np.where(seen[rows[:, None], offered], np.inf, self._squares[offered] - 2 * products)
