@@ -33,6 +33,9 @@ ROLE_NAMES = {
     "assistant": ("a", "agent", "ai", "answer", "assistant", "bot", "model", "response", "support"),
 }
 
+# What an unknown speaker is observed as, by the role that it probably fills.
+_STAND_INS = {"user": "first_voice", "assistant": "second_voice"}
+
 _NAME = r"([^\W\d_][\w.'-]{0,19}(?: \w[\w.'-]{0,19})?)"
 
 # The ways of marking a speaker, each with the name as its only group. A time may come first.
@@ -66,8 +69,8 @@ _SEED_FEATURES = (
         "system": (98, 0, 0, 0.02, 0.02, 0.02),
         "user": (0, 80, 0, 0.02, 0.02, 0.02),
         "assistant": (0, 0, 80, 0.02, 0.02, 0.02),
-        "first_voice": (1, 15, 5, 0.1, 0.1, 0.1),
-        "second_voice": (1, 5, 15, 0.1, 0.1, 0.1),
+        "first_voice": (1, 19.5, 0.5, 0.1, 0.1, 0.1),
+        "second_voice": (1, 0.5, 19.5, 0.1, 0.1, 0.1),
     },
     {
         "after_gap": (60, 50, 50, 20, 20, 20),
@@ -113,8 +116,8 @@ def _speakers(markers: list[tuple[int, str]]) -> dict[tuple[int, str], str]:
     uses = Counter(marker for marker in markers if marker[0] == style)
     named = {roles[name]: (style, name) for _, name in reversed(uses) if name in roles}
     others = [marker for marker, _ in uses.most_common() if marker[1] not in roles]
-    voices = sorted(others[: len({"user", "assistant"} - named.keys())], key=markers.index)
-    named |= zip(("first_voice", "second_voice"), voices)
+    vacant = [voice for role, voice in _STAND_INS.items() if role not in named]
+    named |= zip(vacant, sorted(others[: len(vacant)], key=markers.index))
     return {marker: observation for observation, marker in named.items()}
 
 
