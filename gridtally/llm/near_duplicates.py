@@ -1,12 +1,12 @@
 """Groups of near-duplicate documents, from banded MinHash buckets and star-shaped candidates.
 
 1. Documents with the same shingle set collapse into the one with the smallest id.
-2. In each bucket, one member is the hub and is compared with the others on their full sets, so a
-   bucket of n members costs n - 1 comparisons. Confirmed links are merged into components.
-3. A star misses links between members that are unlike its hub. Buckets whose other members still
-   lie in different components therefore get further hubs, until none is left. Before each such
-   pass, members leave if they share too few shingles with other components to link with any. That
-   settles the crowds that gather in a bucket merely because they quote the same passage.
+2. In each bucket, the most central member is the hub and is compared with the others on their full
+   sets, so n members cost n - 1 comparisons. Confirmed links are merged into components.
+3. A star misses links between members that are unlike its hub. Where those still lie in different
+   components, they are bucketed anew by their rarest shared shingles, which is exact (Xiao et al.,
+   "Efficient Similarity Joins for Near Duplicate Detection", 2008). Crowds that merely quote one
+   passage or vary one template drop out there. The few buckets left get stars until all are settled.
 
 No link between two documents that share a bucket is lost, and no bucket is gathered in one task.
 """
@@ -31,7 +31,7 @@ from gridtally.sources.workspace import materialize
 _SKETCH = "n_shingles long, fingerprint binary, buckets array<long>"
 
 # Hubs per bucket and pass grow by this factor, up to the most that Spark picks before the shuffle.
-_HUB_GROWTH = 32
+_HUB_GROWTH = 128
 _MOST_HUBS = 1000
 
 
@@ -109,13 +109,19 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 
 def _link(docs: DataFrame, originals: DataFrame, rule: Resemblance) -> DataFrame:
-    """The components of the distinct texts, as ``node`` and ``root``."""
+    """The components of the distinct texts, as ``node`` and ``root``.
+
+    A member of a bucket has its ``component``, a ``turn`` at being the hub, and ``shared``, the
+    most shingles that it can have in common with a partner found there.
+    """
     entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    crowded = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    crowded = entries.groupBy("bucket").count().where("count > 1")
     members = materialize(
-        lookup(entries, crowded, "bucket", "left_semi").withColumns(
-            {"component": F.col("doc_id"), "shared": F.col("n_shingles"), "weight": F.lit(1)}
-        ),
+        lookup(entries, crowded, "bucket", "inner")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.collect_list("bucket").alias("buckets"), (-F.sum("count")).alias("turn"))
+        .selectExpr("*", "explode(buckets) AS bucket", "doc_id AS component", "n_shingles AS shared")
+        .drop("buckets"),
         "members",
     )
     sets = materialize(
@@ -128,16 +134,15 @@ def _link(docs: DataFrame, originals: DataFrame, rule: Resemblance) -> DataFrame
     components = members.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
     n_hubs = 1
     while not members.isEmpty():
-        # Small components go first, so a bucket's largest one never has to supply hubs.
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("weight", "doc_id"))
-        hubs = members.withColumn("turn", turn).where(F.col("turn") <= n_hubs)
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn", "doc_id"))
+        hubs = members.withColumn("place", place).where(F.col("place") <= n_hubs)
         links = _confirmed(_spokes(members, hubs, rule), sets, rule)
         components = connected_components(links.union(components))
 
         waiting = lookup(members, hubs.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
         members = _unsettled(_with_component(waiting, components), rule)
-        if not members.isEmpty():
-            members = _unsettled(_with_shared_counts(members, sets, rule), rule)
+        if n_hubs == 1 and not members.isEmpty():
+            members = _unsettled(_by_rarest_shingles(members, sets, rule), rule)
         n_hubs = min(n_hubs * _HUB_GROWTH, _MOST_HUBS)
     return components
 
@@ -163,60 +168,62 @@ def _spokes(members: DataFrame, hubs: DataFrame, rule: Resemblance) -> DataFrame
         lookup(members, centres, "bucket", "inner")
         .where("component <> hub.component")
         .where(_suffices(at_best, F.col("n_shingles"), F.col("hub.n_shingles"), rule))
-        .selectExpr("greatest(doc_id, hub.doc_id) AS node", "least(doc_id, hub.doc_id) AS root")
+        .selectExpr("doc_id", "hub.doc_id AS hub", "component AS node", "hub.component AS root")
         .distinct()
     )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
-    for end in ("node", "root"):
+    """Links between the components of those pairs whose full sets overlap enough."""
+    for end in ("doc_id", "hub"):
         pairs = lookup(pairs, sets.toDF(end, f"{end}_set"), end, "inner")
-    overlap = F.size(F.array_intersect("node_set", "root_set")).cast("bigint")
+    overlap = F.size(F.array_intersect("doc_id_set", "hub_set")).cast("bigint")
     return (
         with_fields(pairs, F.struct(overlap.alias("overlap")))
-        .where(_suffices(F.col("overlap"), F.size("node_set"), F.size("root_set"), rule))
+        .where(_suffices(F.col("overlap"), F.size("doc_id_set"), F.size("hub_set"), rule))
         .select("node", "root")
     )
 
 
 def _unsettled(members: DataFrame, rule: Resemblance) -> DataFrame:
-    """The members of the buckets that could still yield a new link.
+    """The members that could still find a new link in their bucket.
 
-    That takes two components, and a member that shares enough to link with a set of its own size,
-    as the smaller one of any linked pair does.
+    The bucket must hold two components. The smaller set of a linked pair shares enough for a set
+    of its own size, and its partner shares enough for the smallest set that does.
     """
     members = materialize(members, "members")
-    size = F.col("n_shingles")
-    promising = F.bool_or(_suffices(F.col("shared"), size, size, rule))
+    shared, size = F.col("shared"), F.col("n_shingles")
+    smallest = F.min(F.when(_suffices(shared, size, size, rule), size))
     buckets = (
         members.groupBy("bucket")
-        .agg((promising & (F.min("component") < F.max("component"))).alias("is_open"))
-        .where("is_open")
+        .agg(F.when(F.min("component") < F.max("component"), smallest).alias("smallest"))
+        .dropna()
     )
-    return materialize(lookup(members, buckets, "bucket", "left_semi"), "members")
+    hopeful = lookup(members, buckets, "bucket", "inner").where(
+        _suffices(shared, size, F.col("smallest"), rule)
+    )
+    return materialize(hopeful.drop("smallest"), "members")
 
 
-def _with_shared_counts(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """Count the shingles of each member that other components have too; drop the hopeless.
+def _by_rarest_shingles(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """The same documents, in a bucket for each of their rarest shingles that others have too.
 
-    ``weight`` becomes the number of shingles that the member's whole component shares.
+    With shingles in order of rarity, two linked sets have a first one in common, and their whole
+    overlap lies from there on. So a document needs a bucket only while enough shingles follow.
+    Large components come last as hubs, and so rarely have to supply any.
     """
-    owners = members.select("doc_id", "component").distinct()
-    uses = lookup(owners, sets, "doc_id", "inner").select(
-        "doc_id", "component", F.explode("shingles").alias("shingle")
-    )
-    common = (
-        uses.groupBy("shingle")
-        .agg((F.min("component") < F.max("component")).alias("is_common"))
-        .where("is_common")
-    )
-    counts = (
-        lookup(uses, common, "shingle", "left_semi")
-        .groupBy("doc_id", "component")
-        .agg(F.count("*").alias("shared"))
-    )
-    weights = counts.groupBy("component").agg(F.sum("shared").alias("weight"))
-    counts = lookup(counts, weights, "component")
-    return lookup(members.select("bucket", "doc_id", "n_shingles"), counts, "doc_id", "inner").where(
-        _suffices(F.col("shared"), F.col("shared"), F.col("n_shingles"), rule)
+    owners = members.select("doc_id", "component", "n_shingles").distinct()
+    sizes = owners.groupBy("component").agg(F.count("*").alias("turn"))
+    described = lookup(lookup(owners, sizes, "component"), sets, "doc_id", "inner")
+    uses = described.withColumn("bucket", F.explode("shingles")).drop("shingles")
+    is_common = F.min("component") < F.max("component")
+    common = uses.groupBy("bucket").agg(F.when(is_common, F.count("*")).alias("uses")).dropna()
+    return (
+        lookup(uses, common, "bucket", "inner")
+        .groupBy("doc_id", "component", "n_shingles", "turn")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "bucket")), asc=False).alias("order"))
+        .select("*", F.posexplode("order.bucket").alias("commoner", "bucket"))
+        .withColumn("shared", F.col("commoner").cast("bigint") + 1)
+        .where(100 * F.col("shared") >= rule.percent * F.col("n_shingles"))
+        .drop("order", "commoner")
     )
