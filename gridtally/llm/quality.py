@@ -9,7 +9,6 @@ calibrated by a temperature (Guo et al., "On Calibration of Modern Neural Networ
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +49,7 @@ class WordVectors:
 
     def __init__(self, settings: QualitySettings) -> None:
         self.shape = (settings.buckets, settings.dimensions)
-        self.n_features = 2 * settings.dimensions + 4
+        self.n_features = 2 * settings.dimensions + 5
         self._window = settings.window
         random = np.random.default_rng(settings.seed)
         self._entries = random.integers(settings.dimensions, size=(len(_SIGNS), settings.buckets))
@@ -85,14 +84,15 @@ class WordVectors:
         """Per text: the mean and spread of its word vectors, and how many and varied they are."""
         rows, bounds = self._rows(texts)
         features = np.zeros((len(texts), self.n_features), np.float32)
-        for pooled, (first, last) in zip(features, pairwise(bounds)):
-            if first < last:
-                distinct, counts = np.unique(rows[first:last], return_counts=True)
-                vectors, shares = self.vectors[distinct], np.float32(counts / (last - first))
+        for pooled, own in zip(features, np.split(rows, bounds[1:-1])):
+            if len(own):
+                distinct, counts = np.unique(own, return_counts=True)
+                vectors, shares = self.vectors[distinct], np.float32(counts / len(own))
                 mean = shares @ vectors
                 spread = np.sqrt(shares @ np.square(vectors - mean))
-                variety = (last - first, len(counts) / (last - first), shares.max(), shares @ shares)
-                pooled[:] = np.concatenate((mean, spread, np.log(variety)))
+                variety = np.log([len(own), len(counts) / len(own), shares.max(), shares @ shares])
+                stutter = np.count_nonzero(own[1:] == own[:-1]) / len(own)
+                pooled[:] = np.concatenate((mean, spread, variety, [stutter]))
         return features
 
 
@@ -101,7 +101,7 @@ class Network:
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, settings: QualitySettings) -> None:
         inputs, hidden = features.shape[1], settings.hidden
-        self._shapes = {"first": (inputs, hidden), "shift": (hidden,), "last": (hidden,), "bias": ()}
+        self._shapes = dict(first=(inputs, hidden), shift=(hidden,), last=(hidden,), bias=())
         self._weights = named_weights(self._shapes)
         self._centre, self._scale, self.temperature = 0.0, 1.0, 1.0
         if len(labels):
