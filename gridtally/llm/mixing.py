@@ -6,7 +6,7 @@ slot ``ceil((j + 1) / w)``. Giving each slot to the released block with the earl
 every deadline, so after any number of slots each source is less than one block away from its share
 (Baruah et al., "Proportionate Progress", 1996).
 
-The weights are whole quotas of a cycle, after which the order repeats. Only that one cycle is worked
+The weights are whole quotas of a cycle, after which the order repeats. Only that cycle is worked
 out in sequence; every document then finds its slots by arithmetic, in parallel.
 """
 
@@ -145,8 +145,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     long one spans many blocks, and each of several repeated rows is a document.
     """
     spark, size = docs.sparkSession, recipe.block_chars
+    carried = {name: f"_column_{at}" for at, name in enumerate(docs.columns)}
     sized = docs.select(
-        F.struct("*").alias("document"),
+        *(F.struct("*")[name].alias(alias) for name, alias in carried.items()),
         "doc_id",
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
         (F.coalesce(F.length("text"), F.lit(0)).cast("bigint") + 1).alias("_size"),
@@ -194,6 +195,6 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     }
     own = (name for name in docs.columns if name.lower() not in placement)
     return pieces.select(
-        *(F.col("document")[name].alias(name) for name in own),
+        *(F.col(carried[name]).alias(name) for name in own),
         *(F.expr(formula).alias(name) for name, formula in placement.items()),
     ).withColumn("text", F.expr("substring(text, int(start + 1), int(end - start))"))
