@@ -66,7 +66,8 @@ class CentroidGraph:
         offered = np.tile(np.arange(entries) * self.size // entries, (len(points), 1))
         while len(rows):
             products = (self._centroids[offered] @ points[rows, :, None])[..., 0]
-            fresh = np.where(seen[rows[:, None], offered], np.inf, self._squares[offered] - 2 * products)
+            fresh = self._squares[offered] - 2 * products
+            fresh[seen[rows[:, None], offered]] = np.inf
             seen[rows[:, None], offered] = True
             merged = np.hstack((distances[rows], fresh))
             best = np.argsort(merged, axis=1, kind="stable")[:, :width]

@@ -1,4 +1,4 @@
-"""An FM-index (Ferragina and Manzini, 2000) over numbered symbols, searched many phrases at once."""
+"""An FM-index (Ferragina and Manzini, 2000) that looks for many phrases at once."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ class RankedBits:
 
 
 class WaveletTree:
-    """A sequence split by one bit of its symbols per level, with each level's nodes side by side."""
+    """A sequence split by one bit of its symbols per level; a level's nodes lie side by side."""
 
     def __init__(self, sequence: np.ndarray) -> None:
         depth = int(sequence.max()).bit_length()
@@ -77,7 +77,7 @@ class WaveletTree:
 
 
 class FmIndex:
-    """The Burrows-Wheeler transform of a text of positive symbols, with sampled suffix positions."""
+    """The Burrows-Wheeler transform of positive symbols, with sampled suffix positions."""
 
     def __init__(self, text: np.ndarray, sample_every: int = 8) -> None:
         text = np.append(text, 0).astype(np.int32)

@@ -16,8 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.numerics import softmax
-from gridtally.llm.tasks import Batches, as_bytes, lists, per_text, records, sum_over_tasks
-from gridtally.llm.tasks import with_fields
+from gridtally.llm.tasks import (
+    Batches,
+    as_bytes,
+    lists,
+    per_text,
+    records,
+    sum_over_tasks,
+    with_fields,
+)
 from gridtally.llm.text import LOWER_CASE, joined, shards
 from gridtally.operators.joins import lookup
 from gridtally.sources.workspace import materialize
@@ -47,6 +54,8 @@ _LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byt
 # A host's prior leans on the names made of its last three, two and one labels.
 _NAME_LEVELS = (1, 2, 3)
 
+_TEXT_EVIDENCE = "has_letters boolean, likelihoods array<double>"
+
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*[^/?#:.])"
 _DECLARED = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]+)"""
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
@@ -136,7 +145,7 @@ def fit_profiles(examples: DataFrame) -> TrigramProfiles:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Add the visible ``text``, ``host`` and ``declared_lang`` of pages with ``url`` and ``html``."""
+    """Add a page's visible ``text``, ``host`` and ``declared_lang``, from ``url`` and ``html``."""
     return pages.withColumns(
         {
             "text": F.regexp_replace("html", _MARKUP, " "),
@@ -189,14 +198,15 @@ def _host_priors(evidence: DataFrame, profiles: TrigramProfiles, trust: Trust) -
         priors = lookup(priors, groups, f"name_{n}")
     tallies = [*(F.col(f"votes_{n}") for n in _NAME_LEVELS), F.col("share")]
     for wider, narrower in zip(tallies, tallies[1:]):
-        priors = priors.withColumn("inherited", _smoothed(wider, narrower, F.col("inherited"), trust))
+        narrowed = _smoothed(wider, narrower, F.col("inherited"), trust)
+        priors = priors.withColumn("inherited", narrowed)
     return priors.select("host", "votes", "inherited")
 
 
 def identify_languages(
     docs: DataFrame, profiles: TrigramProfiles, trust: Trust = Trust()
 ) -> DataFrame:
-    """Replace ``text`` by ``language``, its posterior ``confidence`` and ``accepted``, in every row.
+    """Replace each row's ``text`` by ``language``, its posterior ``confidence`` and ``accepted``.
 
     ``docs`` also has ``host`` and ``declared_lang``; a null or unknown one is no evidence. A text
     that has no letters, or fits no profile, is ``und`` and is not accepted. Ties go to the first
@@ -218,7 +228,7 @@ def identify_languages(
         _language_code("declared_lang").alias("declared"),
     )
     evidence = materialize(
-        with_fields(clues, per_text(profiles.evidence, "has_letters boolean, likelihoods array<double>"))
+        with_fields(clues, per_text(profiles.evidence, _TEXT_EVIDENCE))
         .withColumn("vote", _normalised(_times(F.col("likelihoods"), declared)))
         .select("document", "host", "has_letters", "vote"),
         "language-evidence",

@@ -3,7 +3,7 @@
 Tokens are the lower-cased words between white space, and then one end token. The network has a
 symbol for each of the most frequent words. Every other word shares a symbol with words that begin
 and end alike, and takes a part of that symbol's probability in proportion to its corpus count plus
-a half; one half is set aside for unseen words. The vocabulary is thus open and grows with the corpus
+a half; one half is set aside for unseen words. So the vocabulary is open, and grows with the corpus
 as a table, while the network stays small.
 """
 
@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 from gridtally.llm.numerics import Adam, owners_of
 from gridtally.llm.recurrent import END, GatedRecurrentNetwork
 from gridtally.llm.tasks import Batches, as_bytes, lists, per_text, records, sum_over_tasks
-from gridtally.llm.text import NON_SPACE, SHARD_BYTES, Words, joined, positions_in, shards
-from gridtally.llm.text import split_words
+from gridtally.llm.text import (
+    NON_SPACE,
+    SHARD_BYTES,
+    Words,
+    joined,
+    positions_in,
+    shards,
+    split_words,
+)
 from gridtally.operators.joins import lookup
 from gridtally.sources.workspace import materialize
 
@@ -226,7 +233,8 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     rest = lookup(uncached, rare_counts, "word", "inner").groupBy("_row").agg(found.alias("_rest"))
 
-    n_tokens, n_known = F.col("_partial.n_tokens"), F.expr("_partial.n_known + nvl(_rest.n_known, 0)")
+    n_tokens = F.col("_partial.n_tokens")
+    n_known = F.expr("_partial.n_known + nvl(_rest.n_known, 0)")
     log_counts = F.expr("_partial.log_counts + nvl(_rest.log_counts, 0)")
     log_counts += (n_tokens - n_known) * F.log10(F.lit(_SMOOTHING))
     log_total = float(np.log10(lexicon.n_tokens + _SMOOTHING * (lexicon.n_words + 1)))

@@ -36,7 +36,7 @@ class IndexSettings:
     """There is a list for every ``list_size`` distinct vectors, up to ``max_lists``.
 
     The centroids are fitted on at most ``sample_size`` vectors; all vectors are indexed. Each is
-    stored in up to ``replicas`` lists, at most ``boundary_ratio`` times as far (squared) as its own.
+    stored in up to ``replicas`` lists, within ``boundary_ratio`` times the least squared distance.
     """
 
     list_size: int = 256
@@ -117,7 +117,8 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     dimensions = commonest["length"] if commonest else 1
     usable = usable.where(F.size("embedding") == dimensions)
-    points = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("point_id")), "points")
+    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("point_id"))
+    points = materialize(distinct, "points")
     members = lookup(usable, points, "embedding", "inner").select("point_id", "vec_id").distinct()
 
     square = "aggregate(embedding, 0D, (total, x) -> total + double(x) * double(x))"
@@ -252,7 +253,8 @@ def _scan_lists(index: VectorIndex, probes: DataFrame, wanted: int) -> DataFrame
         hits = lists(records(cost=np.zeros(0), point_id=nothing), [0])
         return pa.table({"query_id": nothing, "hits": hits})
 
-    blocks = in_blocks(probes, "query", "point").cogroup(in_blocks(index.postings, "point", "query"))
+    postings = in_blocks(index.postings, "point", "query")
+    blocks = in_blocks(probes, "query", "point").cogroup(postings)
     return blocks.applyInArrow(compare, _HITS)
 
 

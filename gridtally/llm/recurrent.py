@@ -72,11 +72,12 @@ class GatedRecurrentNetwork:
         order = np.argsort(-lengths, kind="stable")
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
         step_bounds = bounds_of(running)
-        firsts = np.unique(np.searchsorted(step_bounds, np.arange(0, len(symbols), window), "right"))
+        cuts = np.arange(0, len(symbols), window)
+        firsts = np.unique(np.searchsorted(step_bounds, cuts, "right") - 1)
 
         totals = np.zeros(len(lengths))
         state = np.zeros((len(lengths), self.hidden), self.flat.dtype)
-        for first, last in pairwise([*(firsts - 1), len(running)]):
+        for first, last in pairwise([*firsts, len(running)]):
             sizes = running[first:last]
             sequences = order[ranges(np.zeros_like(sizes), sizes)]
             positions = bounds[sequences] + np.repeat(np.arange(first, last), sizes)

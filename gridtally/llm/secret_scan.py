@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions import named
 from gridtally.llm.randomness import infer_encoding, with_p_value, with_patterned
 from gridtally.llm.spans import replace_spans
 from gridtally.operators.joins import lookup
@@ -21,7 +22,7 @@ from gridtally.sources.workspace import materialize
 
 
 class Detector(NamedTuple):
-    """A secret is a match of ``value`` of at least ``shortest`` characters, right after ``lead``."""
+    """A secret matches ``value``, follows ``lead`` and has at least ``shortest`` characters."""
 
     kind: str
     lead: str
@@ -65,9 +66,9 @@ def _matches(docs: DataFrame) -> DataFrame:
         def describe(matches: Column) -> Column:
             def piece(match: Column, gap: Column) -> Column:
                 value = F.regexp_extract(match, pattern, 1)
-                return F.struct(value.alias("value"), (F.length(gap) + F.length(match)).alias("step"))
+                return F.struct(*named(value=value, step=F.length(gap) + F.length(match)))
 
-            wanted = F.exists(matches, _is_key_like) if detector.kind == RANDOM else F.size(matches) > 0
+            wanted = F.exists(matches, _is_key_like if detector.kind == RANDOM else F.isnotnull)
             pieces = F.zip_with(matches, F.split("text", pattern), piece)
             return F.when(wanted, F.slice(pieces, 1, F.size(matches)))
 
@@ -83,7 +84,8 @@ def _matches(docs: DataFrame) -> DataFrame:
         .distinct()
         .select("_document", "detector", F.posexplode("pieces").alias("position", "piece"))
         .withColumn("end", F.sum("piece.step").over(in_order).cast("int"))
-        .selectExpr("_document", "detector", "piece.value", "end - length(piece.value) AS start", "end")
+        .withColumn("start", F.col("end") - F.length("piece.value"))
+        .select("_document", "detector", "piece.value", "start", "end")
     )
 
 

@@ -1,4 +1,4 @@
-"""Column expressions on spans: structs of ``start`` and ``end``, from 0 and with the end excluded."""
+"""Column expressions on spans: structs of ``start`` and ``end``, from 0 and without the end."""
 
 from __future__ import annotations
 

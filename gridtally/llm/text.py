@@ -59,7 +59,7 @@ def joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 class Words(NamedTuple):
     """The words of several texts, end to end. Text ``i`` has those at ``bounds[i]:bounds[i + 1]``.
 
-    ``ids`` are positions in ``vocabulary``; ``starts`` and ``ends`` count bytes of the joined texts.
+    ``ids`` are positions in ``vocabulary``; ``starts`` and ``ends`` count the joined texts' bytes.
     """
 
     ids: np.ndarray

@@ -20,8 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.numerics import bounds_of
-from gridtally.llm.tasks import Batches, as_bytes, lists, per_text, records, sum_over_tasks
-from gridtally.llm.tasks import with_fields
+from gridtally.llm.tasks import (
+    Batches,
+    as_bytes,
+    lists,
+    per_text,
+    records,
+    sum_over_tasks,
+    with_fields,
+)
 from gridtally.llm.text import shards
 
 ROLES = ("system", "user", "assistant")
@@ -242,7 +249,7 @@ def fit_transcript_model(transcripts: DataFrame, passes: int = 2) -> TranscriptM
 
 
 def render_turns(turns: Column) -> Column:
-    """Turns in the ChatML layout. Control tokens inside a turn are broken up, so they forge none."""
+    """Turns in the ChatML layout. Control tokens inside a turn are broken up, to forge none."""
 
     def render(turn: Column) -> Column:
         content = F.regexp_replace(turn["text"], r"<(?=\|im_(start|end)\|>)", "< ")

@@ -13,8 +13,19 @@ from hypothesis import strategies as st
 from gridtally.llm import queries
 from gridtally.llm.decontamination import ContaminationRule, decontaminate, find_contamination
 from gridtally.llm.fm_index import FmIndex, suffix_array
-from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, numbered, prose, with_extras
-from tests.llm.corpus import words, write_tables
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    document,
+    documents,
+    numbered,
+    prose,
+    with_extras,
+    words,
+    write_tables,
+)
+
+SYMBOLS = st.integers(1, 5)
 
 LONG = words(100, 30, "fr")
 ITEMS = [
@@ -58,10 +69,11 @@ def brute_force(text: str | None) -> tuple:
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(st.lists(SYMBOLS, max_size=200), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_the_index_finds_every_occurrence(text, phrase):
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    in_order = sorted(range(len(ended)), key=lambda at: ended[at:])
+    assert suffix_array(np.array(ended)).tolist() == in_order
 
     index = FmIndex(np.array(text, int))
     known = np.array([symbol if symbol in text else 0 for symbol in phrase])
@@ -97,7 +109,8 @@ def test_contaminated_documents_go_and_stray_passages_are_cut(spark):
     docs = with_extras(documents(spark, numbered(texts)), "contaminated", "document")
     cleaned = decontaminate(docs, spark.createDataFrame(BENCHMARK))
     assert cleaned.columns == docs.columns
-    assert {n: row.text for n, row in by_id(cleaned).items()} == {1: start + end, 2: prose(7), 3: None}
+    left = {doc_id: row.text for doc_id, row in by_id(cleaned).items()}
+    assert left == {1: start + end, 2: prose(7), 3: None}
 
 
 def test_empty_tables_contaminate_nothing(spark):

@@ -7,8 +7,16 @@ import pytest
 
 from gridtally.llm import queries
 from gridtally.llm.language_id import fit_profiles, identify_languages, keep_identified
-from tests.llm.corpus import SYLLABLES, by_id, document, documents, numbered, prose, with_extras
-from tests.llm.corpus import write_tables
+from tests.llm.corpus import (
+    SYLLABLES,
+    by_id,
+    document,
+    documents,
+    numbered,
+    prose,
+    with_extras,
+    write_tables,
+)
 
 # A word that is as common in every language.
 NEUTRAL = "okay"
@@ -31,7 +39,8 @@ def test_unseen_pages_are_identified_by_their_visible_text(spark, tmp_path):
         return f"<html class=a LANG='en-US'>{noise}<p>{prose(1000 + n, 12, LANGUAGES[n % 3])}&nbsp;"
 
     urls = [f"HTTPS://name@Site{n % 7}.example:8080/a.b?c" for n in range(90)]
-    pages = {"page_id": range(92), "url": [*urls, None, ""], "html": [*map(page, range(90)), None, "<"]}
+    markup = [*map(page, range(90)), None, "<"]
+    pages = {"page_id": range(92), "url": [*urls, None, ""], "html": markup}
     rows = queries.corpus_languages(spark, write_tables(tmp_path, TRAINING, pages=pa.table(pages)))
     found = {(row.doc_id, row.page_id): row for row in rows.collect()}
 

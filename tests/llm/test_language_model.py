@@ -14,8 +14,16 @@ from gridtally.llm import queries
 from gridtally.llm.language_model import LanguageModelSettings, fit_language_model, score_likelihood
 from gridtally.llm.numerics import bounds_of
 from gridtally.llm.recurrent import END, GatedRecurrentNetwork
-from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, numbered, prose, with_extras
-from tests.llm.corpus import write_tables
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    document,
+    documents,
+    numbered,
+    prose,
+    with_extras,
+    write_tables,
+)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -97,5 +105,6 @@ def test_counts_beyond_the_cache_are_joined_in_for_odd_rows(spark, cached_words)
 def test_a_model_of_no_documents_knows_no_token(spark):
     model = fit_language_model(documents(spark, []), LanguageModelSettings(rounds=1))
     assert score_likelihood(documents(spark, []), model).collect() == []
-    for doc_id, row in by_id(score_likelihood(documents(spark, numbered(ODD_TEXTS)), model)).items():
+    scored = score_likelihood(documents(spark, numbered(ODD_TEXTS)), model)
+    for doc_id, row in by_id(scored).items():
         assert_counts_are_exact(row, ODD_TEXTS[doc_id], Counter())

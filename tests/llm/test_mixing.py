@@ -62,7 +62,8 @@ def test_the_order_depends_on_neither_partitions_nor_buckets(spark, monkeypatch)
     pieces = mix_sources(documents(spark, ROWS), recipe).collect()
     assert Counter(block_order(pieces)) == {"web": 31, "code": 10}
     monkeypatch.setattr(mixing, "_BUCKET_CHARS", 1)
-    assert set(mix_sources(documents(spark, ROWS[::-1]).repartition(5), recipe).collect()) == set(pieces)
+    scattered = documents(spark, ROWS[::-1]).repartition(5)
+    assert set(mix_sources(scattered, recipe).collect()) == set(pieces)
 
 
 def test_by_default_a_source_weighs_the_root_of_its_size(spark, tmp_path):

@@ -11,8 +11,17 @@ import pytest
 from gridtally.llm import minhash, near_duplicates, queries
 from gridtally.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from gridtally.llm.tasks import lists, records
-from tests.llm.corpus import ODD_TEXTS, as_shard, document, documents, numbered, prose, with_extras
-from tests.llm.corpus import words, write_tables
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    as_shard,
+    document,
+    documents,
+    numbered,
+    prose,
+    with_extras,
+    words,
+    write_tables,
+)
 
 
 def counting(first: int, last: int) -> str:
@@ -28,7 +37,7 @@ def variant(template: int, edits: int, chance: random.Random) -> str:
 
 def brute_force(texts: list[str | None]) -> list[tuple]:
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = [{tuple(w[at : at + 5]) for at in range(max(len(w) - 4, bool(w)))} for w in split]
     roots = list(range(len(texts)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if one and 100 * len(one & other) >= 75 * len(one | other):
@@ -39,16 +48,18 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
 
 @pytest.mark.parametrize("size", [3, 30, 3000])
 def test_bins_agree_as_often_as_the_sets_overlap(size):
-    texts = [counting(n * 10**4, n * 10**4 + 4 + own) for n in range(60) for own in (size, size * 4 // 3)]
+    sizes = (size, size * 4 // 3)
+    texts = [counting(n * 10**4, n * 10**4 + 4 + own) for n in range(60) for own in sizes]
     minima = minhash.signatures(*minhash.shingle_sets(as_shard(texts), 5), n_bins=128, seed=0)
     assert minima.all() and (minima[::2] == minima[1::2]).mean() == pytest.approx(0.75, abs=0.03)
 
 
 def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     chance = random.Random(0)
-    texts = [variant(seed, edits, chance) for seed in range(12) for edits in (0, 0, 1, 2, 3, 3, 4, 6)]
+    texts = [variant(n, edits, chance) for n in range(12) for edits in (0, 0, 1, 2, 3, 3, 4, 6)]
     texts += [counting(start, start + 100) for start in range(0, 200, 10)]
-    texts += [counting(1000, 1034), counting(1000, 1044), counting(2000, 2033), counting(2000, 2044)]
+    # One pair overlaps by exactly three quarters, and one by a shingle less.
+    texts += map(counting, (1000, 1000, 2000, 2000), (1034, 1044, 2033, 2044))
     texts += [prose(50, 100_000), prose(50, 90_000), prose(50, 20_000) + prose(51, 80_000)]
     texts += ["A  B\tc", "a b c", "a b c d", "É", "é", "x x x x x", "x x x x x x x", *ODD_TEXTS]
     chance.shuffle(texts)

@@ -85,7 +85,7 @@ def test_a_flood_of_copies_is_one_posting_and_crowded_lists_are_cut(spark, monke
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(-20, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [2.0, -5.0]), (1, [-1.0, 0.0])]
+    usable = [(-20, [1.0, 0.0]), (3, [2.0, 5.0]), *[(2, [2.0, -5.0])] * 2, (1, [-1.0, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     rows = [*usable, *((20 * n, vector) for n, vector in enumerate(broken)), (None, [9.0, 9.0])]
     vectors = with_extras(spark.createDataFrame(rows, VECTORS), "score", "point_id", "query_id")

@@ -10,8 +10,18 @@ import pytest
 
 from gridtally.llm import quality, queries
 from gridtally.llm.numerics import sigmoid
-from tests.llm.corpus import ODD_TEXTS, as_shard, by_id, document, documents, numbered, prose
-from tests.llm.corpus import with_extras, words, write_tables
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    as_shard,
+    by_id,
+    document,
+    documents,
+    numbered,
+    prose,
+    with_extras,
+    words,
+    write_tables,
+)
 
 SMALL = quality.QualitySettings(buckets=1024, steps=300)
 

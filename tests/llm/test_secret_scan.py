@@ -8,16 +8,29 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from gridtally.llm import queries, randomness, secret_scan
-from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, numbered, prose, with_extras
-from tests.llm.corpus import write_tables
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    document,
+    documents,
+    numbered,
+    prose,
+    with_extras,
+    write_tables,
+)
 
-ASSIGNMENT = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": (ASSIGNMENT, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
+KEYWORD = "(?ai:password|passwd|secret|token|api_?key)"
+PATTERNS = {
+    "assign": (KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "access": ("(AKIA[A-Z0-9]+)", 20),
+    "hex": ("([0-9a-f]+)", 24),
+}
 
 SCRAPS = (
     *("PassWord", "token", "api_key", "apikey", "toKen", "=", "=", ": ", '"', "'", " ", "\n"),
@@ -52,7 +65,8 @@ def base_spans(text: str | None) -> list[str]:
 def test_pattern_spans_are_those_of_python(spark, tmp_path):
     chance = random.Random(0)
     texts = ["".join(chance.choices(chance.sample(SCRAPS, 8), k=60)) for _ in range(900)]
-    texts += ["token=token: abcdefg", prose(1, 100_000) + " é token = 'made-up' " * 3000, *ODD_TEXTS]
+    texts += ["token=token: abcdefg", *ODD_TEXTS]
+    texts += [prose(1, 100_000) + " é token = 'made-up' " * 3000]
     rows = by_id(queries.secret_findings(spark, write_tables(tmp_path, numbered(texts))))
 
     for doc_id, expected in enumerate(map(base_spans, texts)):
@@ -91,9 +105,11 @@ def test_p_values_of_random_strings_are_nearly_uniform(spark):
 def test_each_stratum_gets_the_step_up_cutoff_of_its_distinct_values(spark):
     p_values = {"mostly": [0.03, 0.03, 0.03, 0.5], "rarely": [0.001, 0.03, 0.6, 0.9]}
     rows = [(name, str(n), p) for name in p_values for n, p in enumerate(p_values[name])]
-    tested = spark.createDataFrame(rows + [rows[5]] * 50, "stratum string, value string, p_value double")
+    rows += [rows[5]] * 50
+    tested = spark.createDataFrame(rows, "stratum string, value string, p_value double")
     judged = randomness.with_patterned(tested, ["stratum"], 0.05).where("patterned")
-    assert {(row.stratum, row.p_value) for row in judged.collect()} == {("mostly", 0.03), ("rarely", 0.001)}
+    marked = {(row.stratum, row.p_value) for row in judged.collect()}
+    assert marked == {("mostly", 0.03), ("rarely", 0.001)}
 
 
 def test_redaction_covers_overlapping_spans_once_and_keeps_odd_rows(spark):
@@ -108,7 +124,7 @@ def test_redaction_covers_overlapping_spans_once_and_keeps_odd_rows(spark):
     docs = with_extras(documents(spark, rows), "secrets", "value", "start", "detector")
     redacted = secret_scan.redact_secrets(docs)
     assert redacted.columns == docs.columns
-    assert sorted(str(row.text) for row in redacted.collect()) == sorted([*map(str, texts.values())] * 3)
+    assert Counter(row.text for row in redacted.collect()) == dict.fromkeys(texts.values(), 3)
     assert secret_scan.find_secrets(documents(spark, [])).collect() == []
 
 

@@ -12,8 +12,16 @@ import tokenizers
 
 from gridtally.llm import queries
 from gridtally.llm.token_counts import count_tokens, load_tokenizer, spliced_count
-from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, numbered, prose, with_extras
-from tests.llm.corpus import write_tables
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    document,
+    documents,
+    numbered,
+    prose,
+    with_extras,
+    write_tables,
+)
 
 FILES = (queries.TOKENIZER_FILE, "byte_bpe_50k.json", "word_bpe_49k.json")
 
