@@ -1,16 +1,16 @@
-"""Serving the published mart: SQL views, parameterised lookups and JSON exports."""
+"""Serving the published mart: SQL views, fixed reports and JSON exports."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import reports
-from gridtally.schemas import Columns
+from gridtally.schemas import COMMERCIAL_FACT, KPI_MART, OUTAGE_FACT, RANKING, Columns
 from gridtally.session import concurrently
-from gridtally.sources.commits import current_release, new_release
 from gridtally.sources.json_records import read_json_records, write_json_records
+from gridtally.sources.outputs import new_outputs
 
 MONTHLY_VIEW = "vw_company_monthly_kpis"
 QUALITY_VIEW = "vw_data_quality_summary"
@@ -44,8 +44,35 @@ def company_kpis(spark: SparkSession, company: str, must_exist: bool = False) ->
     return rows
 
 
-def export_reports(mart: DataFrame, ranking: DataFrame, location: str) -> str:
-    """Replace the five JSON exports that dashboards read; return the folder that holds them."""
+def _company_report(mart: DataFrame, company: str, must_exist: bool = True) -> DataFrame:
+    register_kpi_views(mart)
+    return company_kpis(mart.sparkSession, company, must_exist)
+
+
+def _ordered(report: Callable[..., DataFrame], *order: str) -> Callable[..., DataFrame]:
+    return lambda *tables, **parameters: report(*tables, **parameters).orderBy(*order)
+
+
+# The fixed reports, each with the published tables that it takes.
+REPORTS = {
+    "company_list": (reports.companies, [KPI_MART]),
+    "company_kpi_lookup": (_company_report, [KPI_MART]),
+    "league_table": (reports.league_table, [RANKING]),
+    "data_quality_audit": (reports.quality_audit, [KPI_MART]),
+    "management_alerts": (reports.alerts, [KPI_MART]),
+    "worst_reliability": (reports.worst_reliability, [RANKING]),
+    "high_loss_months": (reports.high_loss_months, [KPI_MART]),
+    "kpi_lineage": (
+        _ordered(reports.kpi_lineage, "company_name", "month"),
+        [KPI_MART, OUTAGE_FACT, COMMERCIAL_FACT],
+    ),
+    "executive_summary": (_ordered(reports.executive_summary, "company_name"), [KPI_MART]),
+    "kpi_trend": (_ordered(reports.kpi_trend, "company_name", "month", "metric"), [KPI_MART]),
+}
+
+
+def export_reports(mart: DataFrame, ranking: DataFrame, location: str) -> None:
+    """Replace the five JSON exports that dashboards read, each in a folder of a fixed name."""
     exports = {
         "companies": reports.companies(mart),
         "kpis": reports.monthly_kpis(mart),
@@ -54,13 +81,12 @@ def export_reports(mart: DataFrame, ranking: DataFrame, location: str) -> str:
         "flags": reports.alerts(mart),
     }
     spark = mart.sparkSession
-    with new_release(spark, location) as release:
+    with new_outputs(spark, location) as staged:
         concurrently(
-            spark, lambda name: write_json_records(exports[name], f"{release}/{name}"), exports
+            spark, lambda name: write_json_records(exports[name], f"{staged}/{name}"), exports
         )
-    return release
 
 
 def read_export(spark: SparkSession, location: str, name: str, declared: Columns) -> DataFrame:
     """Read one of the current JSON exports as a client would."""
-    return read_json_records(spark, declared, f"{current_release(spark, location)}/{name}")
+    return read_json_records(spark, declared, f"{location}/{name}")

@@ -183,6 +183,32 @@ RATES = Table(
     key=("company_name",),
 )
 
+TARGET_TERMS = columns(
+    """saidi_target_hours double, loss_target_pct double, saidi_rate_egp_customer_hour double,
+    loss_rate_egp_mwh double"""
+)
+
+TARGETS = Table(
+    "regulatory_targets",
+    columns("company_name string, year string") | TARGET_TERMS | _RECEIVED,
+    key=("company_name", "year"),
+)
+
+# The raw columns that no KPI rests on. A delivery may leave them out.
+DESCRIPTIVE_COLUMNS = (
+    "voltage_level",
+    "feeder_name",
+    "line_length_km",
+    "transformer_count",
+    "technical_loss_factor",
+    "source_system",
+    "cause",
+    "breaker_status",
+    "voltage_before_kv",
+    "voltage_after_kv",
+    "linked_scada_event_id",
+)
+
 VALIDATED_EVENTS = _validated(
     EVENTS, "event_start timestamp_ntz, event_end timestamp_ntz, duration_min double"
 )
@@ -270,6 +296,14 @@ VALIDATED_SUBMISSIONS = Table(
     key=FEEDER_MONTH,
 )
 
+RELEASE_CHANGES = Table(
+    "mart_release_changes",
+    columns(
+        "table_name string, record_id string, month string, change string, changed_columns string"
+    ),
+    key=("table_name", "record_id", "month"),
+)
+
 MONTHLY_FEEDS = (ENERGY, BILLING, METER)
 FEEDS = (EVENTS, REPORTS, *MONTHLY_FEEDS)
 KPI_INPUTS = (FEEDERS, *FEEDS)

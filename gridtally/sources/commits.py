@@ -1,8 +1,8 @@
 """Atomic publishing on plain files.
 
 Data is only ever written to a new folder. It becomes visible when a small, numbered commit file
-that names the folder appears, so a job that stops half-way changes nothing for readers. Nothing
-is overwritten or deleted; :func:`stale_folders` tells an administrator what can go.
+that names the folder appears, so a job that stops half-way changes nothing for readers. What an
+earlier run wrote is never deleted; :func:`stale_folders` tells an administrator what can go.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from gridtally.sources.filesystem import Folder
+from gridtally.sources.filesystem import Folder, NewFolder
 
 _FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{12}")
 
@@ -69,12 +69,15 @@ def new_release(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield an empty folder that replaces the location's current release if the block succeeds."""
     log = CommitLog(spark, location)
     name = log.new_folder_name()
-    yield f"{location}/{name}"
+    with NewFolder(spark, f"{location}/{name}") as release:
+        yield release.path
     log.commit({"added": [name]})
 
 
 def current_release(spark: SparkSession, location: str) -> str:
-    """The folder that was last published at a location."""
+    """The folder that was last published at a location. A release's own folder names itself."""
+    if _FOLDER_NAME.fullmatch(location.rstrip("/").rpartition("/")[2]):
+        return location
     record = CommitLog(spark, location).latest
     if not record:
         raise FileNotFoundError(f"nothing has been published at {location}")

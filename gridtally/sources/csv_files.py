@@ -2,36 +2,58 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.parsing import null_if_missing
-from gridtally.schemas import FEEDERS, MART_TABLES, Table
+from gridtally.schemas import FEEDERS, MART_TABLES, Table, delivered_name
 from gridtally.sources.binding import conform, normalize_headers, rename_company
 
+MISSING_COLUMN, OVERLONG_RECORD = "missing_column", "overlong_record"
+
 # Exchange files are named like the mart's tables, except for the register's.
 _FILE_NAMES = MART_TABLES | {FEEDERS: "asset_feeder_master"}
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 # U+FFFF is reserved by Unicode for such internal use.
-_NO_TEXT = "\uffff"
+_NO_TEXT = "￿"
 
 _FILE_TIME = "convert_timezone('UTC', _metadata.file_modification_time)"
 
+# Holds the text of a record that has more or fewer fields than the header.
+_MISFIT = "_misfit"
+
+# A field that opens with a quote must close it. Possessive quantifiers keep matching linear.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+
+class MalformedFeed(ValueError):
+    """A CSV feed cannot be read without guessing. ``fault`` says why, and ``table`` which one."""
+
+    def __init__(self, table: str, fault: str, detail: str) -> None:
+        super().__init__(f"{table}: {fault}: {detail}")
+        self.table, self.fault = table, fault
+
 
 @dataclass(frozen=True)
 class CsvDialect:
     """How to read a producer's files.
 
     ``missing_tokens`` treats ``NA``, ``NULL`` and the like as null in text columns too.
-    ``line_breaks`` allows them inside quoted fields. Spark then reads each file in one task, so
-    turn it off for very large files that have none.
+    ``line_breaks`` says whether quoted fields hold any, in which case each file is read by one
+    task. By default a parallel pass over the lines finds that out.
     """
 
     missing_tokens: bool = True
-    line_breaks: bool = True
+    line_breaks: bool | None = None
 
 
 SPREADSHEET = CsvDialect()
@@ -44,28 +66,64 @@ def csv_path(folder: str, table: Table) -> str:
 
 
 def read_csv(
-    spark: SparkSession, table: Table, path: str, dialect: CsvDialect = SPREADSHEET
+    spark: SparkSession,
+    table: Table,
+    path: str | Sequence[str],
+    dialect: CsvDialect = SPREADSHEET,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read CSV into a declared table, binding columns by their cleaned-up header names.
 
-    Values that do not parse become null. Without a ``received_at`` column, rows count as received
-    when their file was written, in UTC. Part files whose headers disagree fail the read.
+    An absent column raises :class:`MalformedFeed` unless it is ``optional``. Without
+    ``received_at``, rows count as received when their file was written, in UTC. Values that do not
+    parse, and the missing end of a short record, are null. A record with too many fields, or part
+    files whose headers disagree, fail the job that reads them; see :func:`naming_malformed_feeds`.
     """
-    text = spark.read.csv(
-        path,
-        header=True,
-        escape='"',
-        multiLine=dialect.line_breaks,
-        enforceSchema=False,
-        nullValue=_NO_TEXT,
-    )
+    line_breaks = dialect.line_breaks
+    if line_breaks is None:
+        line = F.col("value")
+        unfinished = spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+        line_breaks = unfinished.count() > 0
+    options = {
+        "header": True,
+        "escape": '"',
+        "multiLine": line_breaks,
+        "enforceSchema": False,
+        "nullValue": _NO_TEXT,
+        "columnNameOfCorruptRecord": _MISFIT,
+        "columnPruning": False,
+    }
+    header = spark.read.options(**options).csv(path).schema
+    width = len(header)
+    text = spark.read.options(**options).schema(header.add(_MISFIT, "string")).csv(path)
     text = rename_company(normalize_headers(text))
-    if dialect.missing_tokens:
-        declared = (name for name in text.columns if name in table.columns)
-        text = text.withColumns({name: null_if_missing(name) for name in declared})
+
+    absent = [name for name in table.columns if name not in (*text.columns, "received_at")]
+    if lacking := [delivered_name(name) for name in absent if name not in optional]:
+        raise MalformedFeed(table.name, MISSING_COLUMN, ", ".join(lacking))
+    clean = null_if_missing if dialect.missing_tokens else F.col
+    fields = [clean(name).alias(name) for name in table.columns if name in text.columns]
     if "received_at" in table.columns and "received_at" not in text.columns:
-        text = text.withColumn("received_at", F.expr(_FILE_TIME))
-    return conform(text, table.columns)
+        fields.append(F.expr(_FILE_TIME).alias("received_at"))
+    return conform(text.select(_unless_overlong(fields, table, width)), table.columns)
+
+
+def _unless_overlong(fields: list[Column], table: Table, width: int) -> Column:
+    """Select the fields, or fail. No filter gets past a generator, so every record is seen."""
+    overlong = F.col(_MISFIT).rlike(rf"\A(?:{_FIELD},){{{width}}}")
+    message = F.concat(F.lit(f"{table.name}: {OVERLONG_RECORD}: "), F.left(_MISFIT, F.lit(200)))
+    return F.inline(F.when(overlong, F.raise_error(message)).otherwise(F.array(F.struct(*fields))))
+
+
+@contextmanager
+def naming_malformed_feeds() -> Iterator[None]:
+    """Turn the failure of a job that met an overlong record into :class:`MalformedFeed`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(rf"(\w+): {OVERLONG_RECORD}: (.*)", str(error)):
+            raise MalformedFeed(found[1], OVERLONG_RECORD, found[2]) from error
+        raise
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally import schemas
+from gridtally.functions.clock import instant
 from gridtally.schemas import Table, ddl
 from gridtally.sources.binding import rename_company
 from gridtally.sources.csv_files import SPREADSHEET, CsvDialect, csv_path, read_csv
+from gridtally.sources.filesystem import Folder
 
 
 def parquet_path(folder: str, table: Table) -> str:
@@ -17,9 +20,20 @@ def parquet_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read_delivered(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """A delivered Parquet table under its own column names. No footer is read to infer them."""
-    return spark.read.schema(ddl(table.delivered_columns)).parquet(path)
+def read_delivered(
+    spark: SparkSession, table: Table, path: str, files: Sequence[str] = ()
+) -> DataFrame:
+    """A delivered Parquet table, or some of its files, under its own column names.
+
+    The table may be partitioned. No footer is read to infer the columns.
+    """
+    reader = spark.read.schema(ddl(table.delivered_columns))
+    if files and not Folder(spark, path).is_file():
+        rows = reader.option("basePath", path).parquet(*files)
+    else:
+        rows = reader.parquet(path)
+    names = list(table.delivered_columns)
+    return rows if rows.columns == names else rows.select(names)
 
 
 def _table(table: Table, description: str) -> property:
@@ -41,6 +55,7 @@ class Feeds:
     meter = _table(schemas.METER, "Monthly meter reading submissions.")
     uploads = _table(schemas.UPLOADS, "CSV files uploaded by hand, one row per file.")
     rates = _table(schemas.RATES, "Planning assumptions, one row per company.")
+    targets = _table(schemas.TARGETS, "Every delivery of the regulator's yearly terms.")
 
     def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]) -> None:
         self.spark = spark
@@ -57,19 +72,19 @@ class Feeds:
         """The three monthly feeds by name."""
         return {"energy": self.energy, "billing": self.billing, "meter": self.meter}
 
-    @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Feeds:
+    @staticmethod
+    def from_parquet(spark: SparkSession, folder: str) -> FeedFolder:
         """Feeds in a folder that holds one ``<table>.parquet`` for each."""
+        return FeedFolder(spark, folder)
 
-        def open_table(table: Table) -> DataFrame:
-            return rename_company(read_delivered(spark, table, parquet_path(folder, table)))
-
-        return cls(spark, open_table)
-
-    @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, dialect: CsvDialect = SPREADSHEET) -> Feeds:
+    @staticmethod
+    def from_csv(spark: SparkSession, folder: str, dialect: CsvDialect = SPREADSHEET) -> FeedFolder:
         """Feeds in a CSV exchange folder."""
-        return cls(spark, lambda table: read_csv(spark, table, csv_path(folder, table), dialect))
+        return FeedFolder(spark, folder, dialect)
+
+    def received_before(self, moment: datetime) -> Feeds:
+        """The feeds as they stood at a moment."""
+        return self.narrowed(lambda table, rows: rows.where(rows["received_at"] < instant(moment)))
 
     def narrowed(self, keep: Callable[[Table, DataFrame], DataFrame]) -> Feeds:
         """The same master data, with only the rows of the five feeds that ``keep`` returns."""
@@ -77,3 +92,28 @@ class Feeds:
             self.spark,
             lambda table: keep(table, self[table]) if table in schemas.FEEDS else self[table],
         )
+
+
+class FeedFolder(Feeds):
+    """Feeds that lie in files: Parquet, or CSV if a dialect is given."""
+
+    def __init__(self, spark: SparkSession, folder: str, dialect: CsvDialect | None = None) -> None:
+        super().__init__(spark, self.read)
+        self._folder = folder
+        self._dialect = dialect
+
+    def files(self, table: Table) -> DataFrame:
+        """The ``path``, ``length`` and time ``modified`` of a table's files. None is opened."""
+        listing = self.spark.read.format("binaryFile").load(self._path(table))
+        return listing.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
+    def read(self, table: Table, files: Sequence[str] = ()) -> DataFrame:
+        """The rows of a table, or only those in the given files."""
+        path = self._path(table)
+        if self._dialect is None:
+            return rename_company(read_delivered(self.spark, table, path, files))
+        optional = schemas.DESCRIPTIVE_COLUMNS
+        return read_csv(self.spark, table, list(files) or path, self._dialect, optional)
+
+    def _path(self, table: Table) -> str:
+        return (parquet_path if self._dialect is None else csv_path)(self._folder, table)

@@ -16,9 +16,32 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._root).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._root).isFile()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def move(self, name: str, destination: Folder) -> None:
+        """Rename an entry into another folder on the same file system; refuse if it is taken."""
+        destination.create()
+        if destination.contains(name):
+            raise FileExistsError(f"{destination.path}/{name} is in the way")
+        if not self._files.rename(self._child(name), destination._child(name)):
+            raise OSError(f"could not move {self.path}/{name} to {destination.path}")
+
     def names(self) -> list[str]:
         """The folder's entries, without the markers and checksums that Spark ignores too."""
         entries = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
@@ -49,14 +72,37 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
-class OwnFolder(Folder):
+class NewFolder(Folder):
+    """A folder that did not exist before this run, and so is the only kind that can be removed.
+
+    As a context manager, it removes itself if the block fails.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(f"{path} is not new")
+
+    def __enter__(self) -> NewFolder:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *details: object) -> None:
+        if failure:
+            self.remove()
+
+    def remove(self, name: str | None = None) -> None:
+        """Remove the whole folder, or one entry and then the folder if that was its last."""
+        if name:
+            self._files.delete(self._child(name), True)
+        if not name or not self.names():
+            self._files.delete(self._root, True)
+            self._files.cancelDeleteOnExit(self._root)
+
+
+class OwnFolder(NewFolder):
     """A uniquely named folder that this application creates, and removes at the latest on exit."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._root)
-
-    def remove(self) -> None:
-        self._files.delete(self._root, True)
-        self._files.cancelDeleteOnExit(self._root)

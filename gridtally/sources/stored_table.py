@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import hashlib
+from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
@@ -14,21 +15,28 @@ from gridtally.functions.clock import is_month
 from gridtally.schemas import Columns, ddl
 from gridtally.sources.binding import conform
 from gridtally.sources.commits import CommitLog
-from gridtally.sources.filesystem import Folder
+from gridtally.sources.filesystem import Folder, NewFolder
 from gridtally.sources.parquet_tables import write_partitioned
 
 _PART = "part"
 _WHOLE_TABLE = "all"
 
-# Every append adds a folder to a partition. Past this many, they are rewritten as one.
+# Every append adds a folder to a partition. So many folders of one generation are rewritten as one
+# of the next, which rewrites a row only a few times however long the table lives.
 MAX_FOLDERS_PER_PARTITION = 64
 
+# Superseded folders stay for so many more commits, for the sake of readers that are under way.
+GRACE_COMMITS = 8
+
 
 class Batch(NamedTuple):
-    """Names a change, so that a replay is recognised. A source numbers its batches upwards."""
+    """Names a change, so that a replay is recognised.
+
+    A source numbers its batches upwards. Without a number, ``source`` names this one change.
+    """
 
     source: str
-    number: int = 0
+    number: int | None = None
 
 
 def by_month(month: ColumnOrName = "month") -> Column:
@@ -41,7 +49,8 @@ class StoredTable:
 
     Each commit lists the folders that make up the table, together with the batches applied so far,
     so data and progress move in one step. An instance sees the table as of its creation, plus its
-    own changes. ``partition`` must yield few, non-null values that are safe as folder names.
+    own changes. It removes superseded folders if it wrote them itself, and never any others.
+    ``partition`` must yield few, non-null values that are safe as folder names.
     """
 
     def __init__(
@@ -58,6 +67,14 @@ class StoredTable:
         self._partition = partition
         self._order_by = order_by
         self._log = CommitLog(spark, location)
+        self._receipts = Folder(spark, f"{location}/_applied")
+        self._own: dict[str, NewFolder] = {}
+        self._superseded: deque[list[str]] = deque()
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._log.version
 
     @property
     def progress(self) -> dict[str, int]:
@@ -65,12 +82,26 @@ class StoredTable:
         return self._log.latest.get("progress", {})
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.progress.get(batch.source, -1)
+        if batch is None:
+            return False
+        if batch.number is not None:
+            return batch.number <= self.progress.get(batch.source, -1)
+        receipt = _receipt(batch)
+        return receipt == self._log.latest.get("receipt") or self._receipts.contains(receipt)
+
+    @property
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self._log.folders))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
         return self._scan(_within(self._log.folders, partitions))
 
+    def size(self, partitions: Collection[str] | None = None) -> int:
+        """The bytes that :meth:`read` would scan."""
+        folders = _within(self._log.folders, partitions)
+        return sum(Folder(self._spark, f"{self._location}/{name}").size() for name in folders)
+
     def last_rows(self) -> DataFrame:
         """The rows that the latest commit wrote."""
         return self._scan(self._added)
@@ -82,7 +113,7 @@ class StoredTable:
 
     def rows_before_last(self, partitions: Collection[str]) -> DataFrame:
         """The named partitions without the rows that the latest commit wrote."""
-        return self._scan(_within(self._earlier, partitions))
+        return self._scan(_within(self._log.latest.get("earlier", []), partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that rows belong to."""
@@ -90,22 +121,23 @@ class StoredTable:
             return {_WHOLE_TABLE}
         return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without a shuffle, binding their columns by name."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, into: str | None = None) -> None:
+        """Add rows by column name without a shuffle, optionally all ``into`` one partition."""
         if not self.has_applied(batch):
             self._compact()
-            self._commit((), self._write(rows, rebalance=False), batch)
+            self._commit((), self._write(rows, into, rebalance=False), batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table."""
-        self.replace(set(map(_partition_of, self._log.folders)), rows, batch)
+        self.replace(self.partitions, rows, batch)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None
     ) -> None:
         """Take the named partitions out of the table and add rows."""
         if not self.has_applied(batch):
-            self._commit(partitions, self._write(rows), batch)
+            self._compact(sparing=partitions)
+            self._commit(_within(self._log.folders, partitions), self._write(rows), batch)
 
     def merge(
         self,
@@ -123,25 +155,29 @@ class StoredTable:
         """Insert rows in place of stored rows with the same key, which must fix the partition."""
         if not self.has_applied(batch):
             written = self._write(rows)
-            touched = set(map(_partition_of, written))
-            if _within(self._log.folders, touched):
-                unchanged = self.read(touched).join(self._scan(written), list(key), "left_anti")
+            touched = _within(self._log.folders, set(map(_partition_of, written)))
+            if touched:
+                unchanged = self._scan(touched).join(self._scan(written), list(key), "left_anti")
                 written += self._write(unchanged)
             self._commit(touched, written, batch)
 
-    @property
-    def _earlier(self) -> list[str]:
-        return self._log.latest.get("earlier", [])
-
     @property
     def _added(self) -> list[str]:
         return self._log.latest.get("added", [])
 
-    def _compact(self) -> None:
-        sizes = Counter(map(_partition_of, self._log.folders))
-        crowded = {name for name, size in sizes.items() if size >= MAX_FOLDERS_PER_PARTITION}
-        if crowded and self._partition is not None:
-            self.replace(crowded, self.read(crowded))
+    @property
+    def _generations(self) -> dict[str, int]:
+        """How often the rows of each compacted folder have been rewritten."""
+        return self._log.latest.get("generations", {})
+
+    def _compact(self, sparing: Collection[str] = ()) -> None:
+        peers = defaultdict(list)
+        for folder in self._log.folders:
+            peers[_partition_of(folder), self._generations.get(folder, 0)].append(folder)
+        for (partition, generation), folders in peers.items():
+            if len(folders) >= MAX_FOLDERS_PER_PARTITION and partition not in sparing:
+                merged = self._write(self._scan(folders).hint("rebalance"), partition)
+                self._commit(folders, merged, generation=generation + 1)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -150,22 +186,57 @@ class StoredTable:
         reader = self._spark.read.schema(ddl(self._columns))
         return reader.parquet(*(f"{self._location}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
+    def _write(self, rows: DataFrame, into: str | None = None, rebalance: bool = True) -> list[str]:
         """Write rows where no reader looks yet; return the new folder of each partition."""
         name = self._log.new_folder_name()
-        path = f"{self._location}/{name}"
         rows = conform(rows, self._columns)
-        if self._partition is None:
-            rows.write.parquet(f"{path}/{_PART}={_WHOLE_TABLE}")
-        else:
-            placed = rows.withColumn(_PART, self._partition)
-            write_partitioned(placed, path, [_PART], self._order_by, rebalance)
-        return [f"{name}/{entry}" for entry in Folder(self._spark, path).names()]
-
-    def _commit(self, removed: Collection[str], added: list[str], batch: Batch | None) -> None:
-        kept = [path for path in self._log.folders if _partition_of(path) not in removed]
-        progress = self.progress | ({batch.source: batch.number} if batch else {})
-        self._log.commit({"earlier": kept, "added": added, "progress": progress})
+        with NewFolder(self._spark, f"{self._location}/{name}") as folder:
+            if into or self._partition is None:
+                rows = rows.sortWithinPartitions(*self._order_by) if self._order_by else rows
+                rows.write.parquet(f"{folder.path}/{_PART}={into or _WHOLE_TABLE}")
+            else:
+                placed = rows.withColumn(_PART, self._partition)
+                write_partitioned(placed, folder.path, [_PART], self._order_by, rebalance)
+        written = [f"{name}/{entry}" for entry in folder.names()]
+        self._own |= dict.fromkeys(written, folder)
+        if not written:
+            folder.remove()
+        return written
+
+    def _commit(
+        self,
+        removed: Collection[str],
+        added: list[str],
+        batch: Batch | None = None,
+        generation: int = 0,
+    ) -> None:
+        """The record names only its own unnumbered batch; that of the one before becomes a file."""
+        earlier_receipt = self._log.latest.get("receipt")
+        if earlier_receipt and not self._receipts.contains(earlier_receipt):
+            self._receipts.write_new_text(earlier_receipt, "")
+
+        removed = set(removed)
+        generations = self._generations | dict.fromkeys(added, generation)
+        record = {
+            "earlier": [path for path in self._log.folders if path not in removed],
+            "added": added,
+            "generations": {at: n for at, n in generations.items() if n and at not in removed},
+            "progress": self.progress,
+        }
+        if batch and batch.number is None:
+            record["receipt"] = _receipt(batch)
+        elif batch:
+            record["progress"] = self.progress | {batch.source: batch.number}
+        self._log.commit(record)
+
+        self._superseded.append([path for path in removed if path in self._own])
+        if len(self._superseded) > GRACE_COMMITS:
+            for path in self._superseded.popleft():
+                self._own.pop(path).remove(path.partition("/")[2])
+
+
+def _receipt(batch: Batch) -> str:
+    return hashlib.sha256(batch.source.encode()).hexdigest()
 
 
 def _partition_of(folder: str) -> str:

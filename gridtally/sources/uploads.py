@@ -115,8 +115,11 @@ def uploaded_records(files: DataFrame, feed: str) -> DataFrame:
     values = F.transform("positions", lambda position: null_if_missing(F.get("fields", position)))
     record_number = (F.col("offset").cast("bigint") + 1).alias("record_number")
     overlong = F.when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
+    # Spark would split files that are held in memory while it plans, which is not safe if several
+    # threads plan at once. A generator leaves the work to the tasks.
+    own_files = files.where(F.col("feed") == feed).selectExpr("inline(array(struct(*)))")
     return (
-        _with_header(files.where(F.col("feed") == feed))
+        _with_header(own_files)
         .withColumns({"positions": positions, "width": F.size("header")})
         .select("*", F.posexplode(_after_header()).alias("offset", "record"))
         .withColumn("fields", _split_fields(F.col("record")))

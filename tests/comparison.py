@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from gridtally import schemas
 
-ALL_INPUTS = (*schemas.RAW_TABLES, schemas.UPLOADS, schemas.RATES)
+ALL_INPUTS = (*schemas.RAW_TABLES, schemas.UPLOADS, schemas.RATES, schemas.TARGETS)
 
 
 def open_database(folder: str) -> duckdb.DuckDBPyConnection:

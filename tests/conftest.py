@@ -14,6 +14,15 @@ from gridtally.sources.commits import CommitLog
 from tests.hostile_feeds import hostile_feeds
 from tests.records import write_data_folder
 
+# On data this small, the optimising compiler costs more time than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+# Tests read task metrics from the event log, and have no use for the plans.
+_BULKY_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,7 +32,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.driver.memory": "6g",
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.rolling.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

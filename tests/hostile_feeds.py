@@ -162,4 +162,14 @@ def hostile_feeds(seed: int) -> Records:
                 (COMPANIES[3], 1.0, math.nan, 0.125),
             ]
         ],
+        schemas.TARGETS: [
+            row
+            for company in [*COMPANIES[1:], "nobody"]
+            for year in ("2024", "2025", "2026")
+            for row in delivered(
+                lambda: {"company_name": company, "year": year}
+                | {name: mostly(20.0, _BAD_FIGURES, 0.1) for name in schemas.TARGET_TERMS},
+                at("2024-01-01"),
+            )
+        ],
     }

@@ -130,5 +130,16 @@ def write_data_folder(folder: Path, records: Records) -> str:
     return str(folder)
 
 
+def land(folder: Path, table: Table, records: list[dict]) -> Path:
+    """Deliver one more file of a feed."""
+    landing = folder / f"{table.name}.parquet"
+    landing.mkdir(exist_ok=True)
+    file = landing / f"{len(list(landing.iterdir()))}.parquet"
+    delivered = arrow_table(table.columns, records).rename_columns(list(table.delivered_columns))
+    unfinished = landing / ".unfinished"
+    pq.write_table(delivered, unfinished)
+    return unfinished.rename(file)
+
+
 def rows_of(result: DataFrame, *names: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*names) if names else result).collect()]

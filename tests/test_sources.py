@@ -18,6 +18,7 @@ from gridtally.operators.validation import validate_events
 from gridtally.sources import csv_files, json_records, parquet_tables, stored_table, workspace
 from gridtally.sources.arrivals import arrival_batches
 from gridtally.sources.commits import CommitLog, current_release, new_release, stale_folders
+from gridtally.sources.folded_table import FoldedTable
 from gridtally.sources.stored_table import Batch, StoredTable, by_month
 from tests.comparison import assert_same_rows
 from tests.records import at, event, frame, frame_of, rows_of
@@ -43,24 +44,54 @@ def test_csv_keeps_every_value(spark, location):
     assert any(",2025-01-05 10:00:00," in part.read_text() for part in Path(path).glob("part-*"))
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("line_breaks", [True, False, None])
 @pytest.mark.parametrize("first_name", [" Company ", '" Company "'])
 def test_csv_columns_bind_by_cleaned_name(spark, tmp_path, line_breaks, first_name):
     header = f"\ufeff{first_name},Note.1,ACTIVE,customer_id"
     path = tmp_path / "customers.csv"
     path.write_bytes(f'{header}\r\n"Al,pha",x,1.0,c1\r\nN/A,x,yes,c2\r\n'.encode())
     dialect = csv_files.CsvDialect(line_breaks=line_breaks)
-    assert rows_of(csv_files.read_csv(spark, schemas.CUSTOMERS, str(path), dialect)) == [
+    absent = ("feeder_id", "customer_type", "meter_type")
+    with pytest.raises(csv_files.MalformedFeed, match=", ".join(absent)):
+        csv_files.read_csv(spark, schemas.CUSTOMERS, str(path), dialect)
+    assert rows_of(csv_files.read_csv(spark, schemas.CUSTOMERS, str(path), dialect, absent)) == [
         ("c1", None, "Al,pha", None, None, 1),
         ("c2", None, None, None, None, None),
     ]
 
 
+def read_customers(spark, path: Path, dialect=csv_files.SPREADSHEET):
+    return csv_files.read_csv(spark, schemas.CUSTOMERS, str(path), dialect, schemas.CUSTOMERS.names)
+
+
 def test_csv_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("customer_id,feeder_id\nc1,f1\n")
     (tmp_path / "b.csv").write_text("feeder_id,customer_id\nf2,c2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        csv_files.read_csv(spark, schemas.CUSTOMERS, str(tmp_path)).collect()
+        read_customers(spark, tmp_path).collect()
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_short_csv_record_is_padded_and_a_long_one_is_refused(spark, tmp_path, line_breaks):
+    path, dialect = tmp_path / "a.csv", csv_files.CsvDialect(line_breaks=line_breaks)
+    sound = 'customer_id,feeder_id,active\n"c,,""1"",",f1\nc2,f2,1\n'
+    path.write_text(sound)
+    rows = read_customers(spark, path, dialect)
+    assert rows_of(rows, "customer_id", "active") == [('c,,"1",', None), ("c2", 1)]
+    for overlong in ("c3,f3,1,", 'c3,"f,3",1,0,0\nc4,f4,1'):
+        path.write_text(sound + overlong)
+        with pytest.raises(csv_files.MalformedFeed), csv_files.naming_malformed_feeds():
+            read_customers(spark, path, dialect).where("customer_id = 'c2'").count()
+
+
+@pytest.mark.parametrize(("last", "splits"), [('"a,""b"""', True), ('5" pipe,"a\nb",6"', False)])
+def test_one_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure, last, splits):
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    path = tmp_path / "a.csv"
+    path.write_text("\n".join(["customer_id,feeder_id,note", *map(str, range(20_000)), last]))
+    rows = read_customers(spark, path)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_001 and (len(sizes) > 4) == splits
 
 
 def test_json_records_are_strict_json_with_every_key(spark, location):
@@ -149,6 +180,34 @@ def test_many_small_appends_are_compacted(spark, location, monkeypatch):
     assert rows_of(table.last_rows()) == readings[-1:]
 
 
+def test_an_unpartitioned_table_stays_small_and_removes_only_its_own_folders(
+    spark, location, monkeypatch
+):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 3)
+    monkeypatch.setattr(stored_table, "GRACE_COMMITS", 1)
+    readings = [("2025-01", "a", number) for number in range(11)]
+    for run in (readings[:1], readings[1:], readings):
+        table = StoredTable(spark, location, schemas.columns(READINGS))
+        for reading in run:
+            table.append(frame_of(spark, READINGS, [reading]), Batch(f"delivery {reading[2]}"))
+
+    assert_same_rows(rows_of(table.read()), readings)
+    log = CommitLog(spark, location)
+    assert len(log.folders) == 3 and not log.latest["progress"]
+    assert [Path(path).name[:7] for path in stale_folders(spark, location)] == ["v000001"]
+
+
+def test_a_folded_table_settles_by_itself(spark, location):
+    def summed(rows):
+        return rows.groupBy("month", "meter").agg(F.sum("value").alias("value"))
+
+    table = FoldedTable(spark, location, schemas.columns(READINGS), ["meter"], summed, by_month())
+    for number in range(17):
+        table.add(frame_of(spark, READINGS, [("2025-01", "ab"[number % 2], 1)]))
+    assert_same_rows(rows_of(table.read()), [("2025-01", "a", 9), ("2025-01", "b", 8)])
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, location):
     table = readings_table(spark, location)
     stored = [("2025-01", "a", 1), ("2025-02", "a", 2), ("2025-02", "b", 3)]
