@@ -1,8 +1,8 @@
 """Stored tables of current records, kept up to date from feeds with resends and corrections.
 
 How deliveries are cut into batches, and the order of the batches, never change the outcome. A
-correction can move a record to another month, so a merge first scans the stored ids alone to find
-the batch's earlier versions, and then reads and rewrites only the months that hold them.
+correction may concern a record of any month, so events and reports are not rewritten in place: a
+merge costs only its batch, and the stored rows are brought up to date when enough has gathered.
 """
 
 from __future__ import annotations
@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import named
-from gridtally.operators.joins import lookup, matching, not_matching, union_all
+from gridtally.operators.joins import lookup
 from gridtally.operators.validation import validate_events, validate_reports
 from gridtally.operators.versions import as_submissions, latest, merge_submissions
 from gridtally.schemas import SUBMISSIONS, VALIDATED_EVENTS, VALIDATED_REPORTS, columns
+from gridtally.sources.folded_table import FoldedTable
 from gridtally.sources.stored_table import Batch, StoredTable, by_month
-from gridtally.sources.workspace import materialize, scratch_folder
 
-_EVENT_ID, _REPORT_ID = "scada_event_id", "oms_report_id"
-_REPORT_VERSION = (_REPORT_ID, "received_at")
+_EVENT_KEY, _REPORT_KEY = VALIDATED_EVENTS.key, VALIDATED_REPORTS.key
+_REPORT_VERSION = (*_REPORT_KEY, "received_at")
 
 _EVENTS = VALIDATED_EVENTS.columns | columns("first_received_at timestamp_ntz, deliveries bigint")
 _REPORTS = VALIDATED_REPORTS.columns | columns("versions bigint, first_validation_flag string")
@@ -29,82 +29,67 @@ class CurrentEvents:
     """The latest version of each telemetry event, with when and how often it was delivered."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = StoredTable(spark, location, _EVENTS, by_month())
+        self._table = FoldedTable(spark, location, _EVENTS, _EVENT_KEY, _fold_events, by_month())
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def merge(self, deliveries: DataFrame, batch_name: str) -> None:
         """Validate and merge raw events. The batch's name keeps a replay from counting twice."""
-        batch = Batch(batch_name)
-        if self._table.has_applied(batch):
-            return
         arrived = validate_events(deliveries).selectExpr(
             "*", "received_at AS first_received_at", "1L AS deliveries"
         )
-        stored_ids = self.read().select(_EVENT_ID, "month")
-        with scratch_folder(deliveries.sparkSession, "merge") as scratch:
-            resent = materialize(matching(stored_ids, deliveries, _EVENT_ID), "resent", scratch)
-            months = self._table.partitions_of(resent)
-            stored = self._table.read(months)
-            current = latest(
-                matching(stored, resent, _EVENT_ID).unionByName(arrived),
-                [_EVENT_ID],
-                first_received_at=F.min("first_received_at"),
-                deliveries=F.sum("deliveries"),
-            )
-            untouched = not_matching(stored, resent, _EVENT_ID)
-            self._table.replace(months, untouched.unionByName(current), batch)
+        self._table.add(arrived, Batch(batch_name))
+
+    def settle(self) -> None:
+        """Rewrite the table now, as after a backfill, with one row per event and filed by month."""
+        self._table.settle()
+
+
+def _fold_events(rows: DataFrame) -> DataFrame:
+    first, deliveries = F.min("first_received_at"), F.sum("deliveries")
+    return latest(rows, _EVENT_KEY, first_received_at=first, deliveries=deliveries)
 
 
 class CurrentReports:
-    """The latest version of each outage report, and a history with each superseded version once."""
+    """The latest version of each outage report, and a history with each superseded version once.
+
+    The two are filed apart and by month, but change in one commit. A version is known by its id
+    and arrival, so a replay changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._current = StoredTable(spark, f"{location}/current", _REPORTS, by_month())
-        self._history = StoredTable(spark, f"{location}/history", VALIDATED_REPORTS.columns)
+        filed_under = F.concat(F.nvl2("versions", F.lit("current-"), F.lit("history-")), by_month())
+        self._table = FoldedTable(
+            spark, location, _REPORTS, _REPORT_KEY, _fold_reports, filed_under
+        )
 
     def read(self) -> DataFrame:
-        return self._current.read()
+        return self._table.read().where("versions IS NOT NULL")
 
     def history(self) -> DataFrame:
-        return self._history.read()
+        return self._table.read().where("versions IS NULL").select(*VALIDATED_REPORTS.names)
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Validate and merge raw reports.
-
-        The reports in the batch are rebuilt from all their versions, stored and new, so a replay
-        changes nothing. The history is written first, so a stop between the commits loses nothing.
-        """
-        history = self.history().withColumn("archived", F.lit(True))
-        stored_ids = union_all([self.read(), history]).select(*_REPORT_VERSION, "month", "archived")
-        with scratch_folder(deliveries.sparkSession, "merge") as scratch:
-            resent = materialize(matching(stored_ids, deliveries, _REPORT_ID), "resent", scratch)
-            corrected = materialize(_corrected(resent, deliveries), "corrected", scratch)
-            months = self._current.partitions_of(resent.where("archived IS NULL"))
-            stored = self._current.read(months)
-            known = matching(union_all([stored.drop("versions"), history]), resent, _REPORT_ID)
-            rows = union_all([known, validate_reports(deliveries)])
-
-            older = lookup(rows, corrected, _REPORT_ID, "inner").where("received_at < newest")
-            superseded = latest(older, _REPORT_VERSION, archived=F.bool_or("archived"))
-            self._history.append(superseded.where("archived IS NULL"))
-
-            first_flag = F.min_by("validation_flag", "received_at")
-            current = latest(rows, [_REPORT_ID], first_validation_flag=first_flag)
-            counted = lookup(current, corrected, _REPORT_ID).fillna({"versions": 1})
-            untouched = not_matching(stored, resent, _REPORT_ID)
-            self._current.replace(months, union_all([untouched, counted]))
-
-
-def _corrected(*deliveries: DataFrame) -> DataFrame:
-    """The reports that have several ``versions``, with the arrival of the ``newest``."""
-    return (
-        union_all(rows.select(*_REPORT_VERSION) for rows in deliveries)
-        .groupBy(_REPORT_ID)
-        .agg(*named(versions=F.count_distinct("received_at"), newest=F.max("received_at")))
-        .where("versions > 1")
+        """Validate and merge raw reports."""
+        self._table.add(validate_reports(deliveries))
+
+    def settle(self) -> None:
+        """Rewrite the current reports and their history now, as after a backfill."""
+        self._table.settle()
+
+
+def _fold_reports(rows: DataFrame) -> DataFrame:
+    """Each version once. Only the newest of a report has ``versions`` and its first flag."""
+    versions = latest(rows.select(*VALIDATED_REPORTS.names), _REPORT_VERSION)
+    summaries = rows.groupBy(*_REPORT_KEY).agg(
+        *named(
+            received_at=F.max("received_at"),
+            versions=F.count_distinct("received_at"),
+            first_validation_flag=F.min_by("validation_flag", "received_at"),
+        )
     )
+    return lookup(versions, summaries, _REPORT_VERSION)
 
 
 class CurrentSubmissions:

@@ -11,7 +11,7 @@ from gridtally.functions import named
 from gridtally.functions.clock import date_of, midnight
 
 
-def merge_within_months(intervals: DataFrame, key: str, gap: timedelta) -> DataFrame:
+def _merge_within_months(intervals: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Like :func:`merge_intervals`, but only among the intervals that start in the same month.
 
     Equal starts are combined first, so a window group holds at most one row per second of a
@@ -43,14 +43,19 @@ def merge_intervals(
 
     Each month is merged by itself, and a second sweep joins runs across months. If no interval
     exceeds ``longest``, a run that earlier months cannot reach and that is not its month's last is
-    final, and stays out of the key's common group.
+    final, and skips the second sweep.
     """
-    final = F.lit(False)
-    if longest is not None:
-        final = (F.col("previous_end") >= midnight("block") + longest) & ~F.col("ends_block")
-    monthly = merge_within_months(intervals, key, gap)
-    regrouped = monthly.withColumn("block", F.when(final, F.col("block")))
-    return _sweep(regrouped, key, gap).select(key, "start", "end", "weight", "previous_end")
+    result = (key, "start", "end", "weight", "previous_end")
+    monthly = _merge_within_months(intervals, key, gap)
+
+    def across_months(runs: DataFrame) -> DataFrame:
+        return _sweep(runs.withColumn("block", F.lit(0)), key, gap).select(*result)
+
+    if longest is None:
+        return across_months(monthly)
+    out_of_reach = (F.col("previous_end") >= midnight("block") + longest).eqNullSafe(True)
+    final = out_of_reach & ~F.col("ends_block")
+    return monthly.where(final).select(*result).union(across_months(monthly.where(~final)))
 
 
 def _sweep(intervals: DataFrame, key: str, gap: timedelta) -> DataFrame:

@@ -52,19 +52,19 @@ def stream_trip_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's trips and tripped feeders in sliding one-hour windows."""
     feeders = Feeds.from_parquet(spark, data_dir).feeders
     job = TripWindows(spark, work_folder(spark, "trip-windows"), feeders)
-    return job.catch_up(replay(spark, EVENTS, data_dir))
+    return job.backfill(replay(spark, EVENTS, data_dir))
 
 
 def stream_trip_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of three or more trips in quick succession on one feeder."""
     job = TripBursts(spark, work_folder(spark, "trip-bursts"))
-    return job.catch_up(replay(spark, EVENTS, data_dir))
+    return job.backfill(replay(spark, EVENTS, data_dir))
 
 
 def stream_feeder_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of every feeder's most recent trip."""
     job = FeederStatusBoard(spark, work_folder(spark, "feeder-status"))
-    return job.catch_up(replay(spark, EVENTS, data_dir))
+    return job.backfill(replay(spark, EVENTS, data_dir))
 
 
 def stream_report_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:

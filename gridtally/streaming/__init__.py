@@ -2,5 +2,6 @@
 
 Rows land up to months late and every one of them counts, so no job sets a watermark. What a job
 must remember lives on disk: in RocksDB state where it is looked up key by key, and in tables
-partitioned by month where a batch needs a stretch of history.
+partitioned by time where a batch needs a stretch of history. Either way, the work of a batch does
+not grow with the history.
 """

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.clock import both_sides, month_key
+from gridtally.functions.clock import date_of
 from gridtally.operators.joins import matching, tagged_union, union_all
 from gridtally.operators.validation import valid_only, validate_events, validate_reports
 from gridtally.schemas import EVENTS, REPORTS, columns
@@ -27,12 +27,17 @@ _PAIRS = columns(
 )
 
 
+def _week(moment: str) -> Column:
+    """Numbers stretches as long as the greatest gap, so partners lie in neighbouring ones."""
+    return F.floor(F.unix_date(date_of(moment)) / MAX_ARRIVAL_GAP.days)
+
+
 class ReportConfirmation(TableStreamJob):
     """Pairs each valid report version with the valid versions of its event received within a week.
 
     Spark's stream-to-stream join would have to choose between a watermark, which loses pairs when
     batches come out of order, and holding both feeds in its state for ever. Here versions are
-    stored by month of arrival, and a batch reads only the months within a week of its own rows.
+    stored by week and day of arrival, and a batch reads only the days within a week of its own.
     """
 
     stream_inputs = (REPORTS, EVENTS)
@@ -40,7 +45,7 @@ class ReportConfirmation(TableStreamJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self._versions = StoredTable(
-            spark, f"{location}/versions", _VERSIONS, month_key("received_at")
+            spark, f"{location}/versions", _VERSIONS | {"day": "date"}, _week("day"), ["day"]
         )
         self._pairs = StoredTable(spark, f"{location}/pairs", _PAIRS)
 
@@ -55,12 +60,15 @@ class ReportConfirmation(TableStreamJob):
         return union_all([claims, trips]).select(*_VERSIONS).dropna(subset="scada_event_id")
 
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._versions.append(rows, batch)
+        self._versions.append(rows.withColumn("day", date_of("received_at")), batch)
         arrived = self._versions.last_rows()
 
-        reach = arrived.select(both_sides("received_at", MAX_ARRIVAL_GAP))
-        months = self._versions.partitions_of(reach)
-        earlier = matching(self._versions.rows_before_last(months), arrived, "scada_event_id")
+        gap = MAX_ARRIVAL_GAP.days
+        around = F.explode(F.sequence(F.date_sub("day", gap), F.date_add("day", gap))).alias("day")
+        near = arrived.select("day").distinct().select(around).distinct()
+        days = dict(near.select("day", _week("day").cast("string")).collect())
+        stored = self._versions.rows_before_last(set(days.values()))
+        earlier = matching(stored.where(F.col("day").isin(list(days))), arrived, "scada_event_id")
         versions = (
             tagged_union({"earlier": earlier, "arrived": arrived}, "origin")
             .groupBy(*_VERSIONS)
@@ -81,8 +89,11 @@ def _new_pairs(versions: DataFrame) -> DataFrame:
         "minutes AS event_minutes",
         "is_new AS event_is_new",
     )
+    week = _week("event_received_at")
+    reachable = events.withColumn("week", F.explode(F.sequence(week - 1, week + 1)))
     return (
-        reports.join(events, "scada_event_id")
+        reports.withColumn("week", _week("report_received_at"))
+        .join(reachable, ["scada_event_id", "week"])
         .where("is_new OR event_is_new")
         .where(F.expr("abs(report_received_at - event_received_at)") <= MAX_ARRIVAL_GAP)
         .withColumns(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridtally.operators.joins import tagged_union
@@ -11,7 +10,7 @@ from gridtally.operators.validation import IS_VALID, validate_events
 from gridtally.schemas import EVENTS, REPORTS, VALIDATED_EVENTS
 from gridtally.sources.parquet_tables import read_table
 from gridtally.sources.stored_table import Batch, StoredTable
-from gridtally.streaming.job import StreamJob, TableStreamJob
+from gridtally.streaming.job import StreamJob, TableStreamJob, first_sightings, restore_state
 
 _DESTINATIONS = {"validated": IS_VALID, "quarantine": f"NOT ({IS_VALID})"}
 _MESSAGE = {name: kind for name, kind in REPORTS.columns.items() if name != "received_at"}
@@ -44,14 +43,10 @@ class EventRouter(StreamJob):
 class ReportDeduplicator(TableStreamJob):
     """Passes each distinct report message on once. A correction differs, and so gets through.
 
-    A resend may come at any time, so the state keeps every message. It lies in RocksDB, where a
-    batch costs one lookup per message however long the history is. An aggregate takes the place
-    of ``dropDuplicates``, which would send a whole flood of copies to one task: a message is new
-    if the first and the last batch that held it are the same one.
+    A resend may come at any time, so the state keeps every message.
     """
 
     stream_inputs = (REPORTS,)
-    _output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
@@ -61,15 +56,8 @@ class ReportDeduplicator(TableStreamJob):
         return self._messages.read()
 
     def _prepare(self, reports: DataFrame) -> DataFrame:
-        return (
-            reports.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*_MESSAGE)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-        )
+        return first_sightings(reports.select(*_MESSAGE))
 
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
-        if self._messages.has_applied(batch):
-            # Spark saves a replayed batch's state only if the batch is computed.
-            rows.write.format("noop").mode("append").save()
+        restore_state(rows, batch, self._messages)
         self._messages.append(rows, batch)

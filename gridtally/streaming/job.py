@@ -7,11 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridtally.schemas import Table
-from gridtally.session import is_local
-from gridtally.sources.stored_table import Batch
+from gridtally.sources.folded_table import FoldedTable
+from gridtally.sources.stored_table import Batch, StoredTable
 
 # State goes to disk rather than to the heap, and each batch uploads only what it changed.
 _STATE_SETTINGS = {
@@ -92,15 +93,53 @@ class TableStreamJob(StreamJob):
         return {"tables": writer.foreachBatch(apply)}
 
 
+class KeyedStreamJob(TableStreamJob):
+    """A job whose state tells what is new in a batch, and which adds only that to its table."""
+
+    def __init__(self, spark: SparkSession, location: str, table: FoldedTable) -> None:
+        super().__init__(spark, location)
+        self._table = table
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def backfill(self, *streams: DataFrame) -> DataFrame:
+        """Catch up on a long history, and then settle the table so that it is quick to read."""
+        self.catch_up(*streams)
+        self._table.settle()
+        return self.read()
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        """What to add to the table for the rows of one micro-batch."""
+        return rows
+
+    def _apply(self, rows: DataFrame, batch: Batch) -> None:
+        restore_state(rows, batch, self._table)
+        self._table.add(self._changes(rows), batch)
+
+
+def restore_state(rows: DataFrame, batch: Batch, table: FoldedTable | StoredTable) -> None:
+    """Compute a replayed batch that the table will skip, or Spark would not save its state."""
+    if table.has_applied(batch):
+        rows.write.format("noop").mode("append").save()
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, at the cost of two state lookups whatever the history.
+
+    Copies first collapse within the input split that read them, so a flood of them never reaches
+    the one task that holds the row's state.
+    """
+    by_split = stream.withColumn("_split", F.spark_partition_id())
+    return by_split.dropDuplicates().drop("_split").dropDuplicates()
+
+
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, just while starting queries copy them."""
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, defaults[name])
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:

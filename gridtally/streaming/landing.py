@@ -2,46 +2,50 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.schemas import Table, ddl
 from gridtally.sources.arrivals import REPLAY_BATCHES, arrival_number
 from gridtally.sources.binding import rename_company
 from gridtally.sources.feeds import parquet_path, read_delivered
+from gridtally.sources.filesystem import Folder
 from gridtally.sources.workspace import work_folder
 
-# Small row groups let several tasks share each of a replay's few files.
+BATCH_BYTES = 64 << 30
+
+# Small row groups let several tasks share each of a replay's files.
 _ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 
 def read_landing(
-    spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000
+    spark: SparkSession, table: Table, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files that land anywhere below a folder, in the declared schema."""
+    """Stream the Parquet files that land in a folder, in the declared schema.
+
+    The folder may be partitioned, just as for a batch read. A batch takes whole files, up to
+    ``batch_bytes`` and at least one.
+    """
     return rename_company(
         spark.readStream.schema(ddl(table.delivered_columns))
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .option("maxBytesPerTrigger", batch_bytes)
         # By default Spark ignores a file whose time stamp is a week older than the newest one.
         .option("maxFileAge", "36500d")
         .parquet(folder)
-    )
+    ).select(*table.names)
 
 
 def replay(
     spark: SparkSession, table: Table, data_folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream a stored feed in about ``batches`` batches, as when backfilling a new job.
+    """Let a stored feed land again, cut by time of arrival, and stream it in several batches.
 
-    A table with enough files is read where it lies. One with too few is first split by arrival.
+    Any feed that a batch can read will do, even a single file. The price is one copy, without a
+    shuffle; a folder can be streamed where it lies with :func:`read_landing`.
     """
-    folder = parquet_path(data_folder, table)
-    stored = read_delivered(spark, table, folder)
-    if len(stored.inputFiles()) < max(batches, 2):
-        folder = f"{work_folder(spark, 'landing')}/{table.name}"
-        arrivals = stored.withColumn("arrival", arrival_number(stored, batches))
-        writer = arrivals.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.partitionBy("arrival").parquet(folder)
-        stored = read_delivered(spark, table, folder)
-    return read_landing(spark, table, folder, max(math.ceil(len(stored.inputFiles()) / batches), 1))
+    stored = read_delivered(spark, table, parquet_path(data_folder, table))
+    folder = f"{work_folder(spark, 'landing')}/{table.name}"
+    arrivals = stored.withColumn("arrival", arrival_number(stored, batches))
+    writer = arrivals.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("arrival").parquet(folder)
+    share = Folder(spark, folder).size() // batches + 1
+    return read_landing(spark, table, folder, min(share, BATCH_BYTES))

@@ -10,7 +10,7 @@ from gridtally.functions import named
 from gridtally.functions.clock import date_of
 from gridtally.functions.indicators import reliability_indices, saidi
 from gridtally.operators.facts import counted_reports, customer_base, outage_fact
-from gridtally.operators.joins import lookup
+from gridtally.operators.joins import lookup, union_all
 from gridtally.operators.validation import validate_reports
 from gridtally.schemas import (
     COMPANY_REGION,
@@ -23,14 +23,23 @@ from gridtally.schemas import (
     columns,
 )
 from gridtally.sources.stored_table import Batch, StoredTable, by_month
+from gridtally.sources.workspace import materialize, scratch_folder
 from gridtally.streaming.job import TableStreamJob
 
 _GROUP = dict.fromkeys(FACT_GRAIN, "string")
-_ARRIVALS = _GROUP | columns("received_at timestamp_ntz, reports bigint, minutes double")
+_DAILY = _GROUP | columns("day date, reports bigint, minutes double")
+_ARRIVALS = _DAILY | columns("received_at timestamp_ntz")
 _ALERTS = _GROUP | columns(
     """breached_at timestamp_ntz, saidi_at_breach double, reports_at_breach bigint,
     saidi_final double"""
 )
+_AROUND_BREACH = (
+    "total_customers",
+    "reports_before",
+    "minutes_before",
+    "minutes_after",
+    "saidi_final",
+)
 
 
 class LiveReliability(TableStreamJob):
@@ -74,7 +83,8 @@ class SaidiAlerts(TableStreamJob):
     """One alert per company, region and month, dated when its running SAIDI passed the limit.
 
     Reports may be read in another order than they were received, which can bring a breach
-    forward. So their totals per arrival time are kept, and a batch reassesses its own months.
+    forward. Daily totals tell the day of each breach. Totals per arrival time are read for that
+    day alone, and only if the batch holds a report received no later than the known breach.
     """
 
     stream_inputs = (REPORTS,)
@@ -90,7 +100,9 @@ class SaidiAlerts(TableStreamJob):
         super().__init__(spark, location)
         self._feeders = feeders
         self._limit = limit
-        self._arrivals = StoredTable(spark, f"{location}/arrivals", _ARRIVALS, by_month())
+        self._base = materialize(customer_base(feeders).where("total_customers > 0"), "base")
+        self._arrivals = StoredTable(spark, f"{location}/arrivals", _ARRIVALS, by_month(), ["day"])
+        self._daily = StoredTable(spark, f"{location}/daily", _DAILY, by_month())
         self._alerts = StoredTable(spark, f"{location}/alerts", _ALERTS)
 
     def read(self) -> DataFrame:
@@ -102,47 +114,61 @@ class SaidiAlerts(TableStreamJob):
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
         self._arrivals.append(
             counted_reports(rows, self._feeders)
-            .groupBy(*FACT_GRAIN, "received_at")
+            .groupBy(*FACT_GRAIN, "received_at", date_of("received_at").alias("day"))
             .agg(*named(reports=F.count("*"), minutes=F.sum("customer_minutes"))),
             batch,
         )
-        arrivals = self._arrivals.read(self._arrivals.last_partitions)
-        breaches = first_breaches(arrivals, customer_base(self._feeders), self._limit)
-        self._alerts.upsert(breaches, FACT_GRAIN, batch)
+        arrived, months = self._arrivals.last_rows(), self._arrivals.last_partitions
+        daily = union_all([self._daily.read(months), arrived]).groupBy(*FACT_GRAIN, "day")
+        self._daily.replace(months, daily.agg(*_totals()), batch)
+        if self._alerts.has_applied(batch):
+            return
+
+        earliest = arrived.groupBy(*FACT_GRAIN).agg(F.min("received_at").alias("earliest"))
+        with scratch_folder(self._spark, "alerts") as scratch:
+            breaches = materialize(
+                _breach_days(self._daily.read(months), self._base, self._limit)
+                .join(earliest, list(FACT_GRAIN))
+                .join(self._alerts.read().drop("saidi_final"), list(FACT_GRAIN), "left"),
+                "breach-days",
+                scratch,
+            )
+            stands = F.expr("(breached_at < earliest) IS TRUE")
+            undated = breaches.where(~stands)
+            days = [row.day for row in undated.select("day").distinct().collect()]
+            arrivals = self._arrivals.read(months).where(F.col("day").isin(days))
+            dated = _breach_moments(arrivals, undated, self._limit)
+            self._alerts.upsert(union_all([breaches.where(stands), dated]), FACT_GRAIN, batch)
 
 
-def first_breaches(arrivals: DataFrame, base: DataFrame, limit: float) -> DataFrame:
-    """When each group's running SAIDI first passed the limit, from totals per arrival time.
+def _totals() -> list[Column]:
+    return named(reports=F.sum("reports"), minutes=F.sum("minutes"))
 
-    Daily totals find the day of the breach, and only that day's arrivals are then put in order.
-    """
-    by_day = arrivals.withColumn("day", date_of("received_at"))
-    totals = named(reports=F.sum("reports"), minutes=F.sum("minutes"))
+
+def _breach_days(daily: DataFrame, base: DataFrame, limit: float) -> DataFrame:
+    """The day on which each group's running SAIDI passed the limit, with the totals around it."""
     group = Window.partitionBy(*FACT_GRAIN)
     days = group.orderBy("day")
     earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
-
-    def breaches(minutes: Column | str) -> Column:
-        return saidi(minutes) > limit
-
-    carried = {
-        "total_customers": F.col("total_customers"),
+    figures = {
         "reports_before": F.zeroifnull(F.sum("reports").over(earlier_days)),
         "minutes_before": F.zeroifnull(F.sum("minutes").over(earlier_days)),
         "minutes_after": F.sum("minutes").over(days),
         "saidi_final": saidi(F.sum("minutes").over(group)),
     }
-    breach_days = (
-        by_day.groupBy(*FACT_GRAIN, "day")
-        .agg(*totals)
-        .join(base.where("total_customers > 0"), list(COMPANY_REGION))
-        .select(*FACT_GRAIN, "day", *named(**carried))
-        .where(breaches("minutes_after") & ~breaches("minutes_before"))
+    return (
+        daily.join(base, list(COMPANY_REGION))
+        .withColumns(figures)
+        .where((saidi("minutes_after") > limit) & (saidi("minutes_before") <= limit))
+        .select(*FACT_GRAIN, "day", *_AROUND_BREACH)
     )
 
+
+def _breach_moments(arrivals: DataFrame, breach_days: DataFrame, limit: float) -> DataFrame:
+    """The alert of each group, from the arrivals on the day of its breach."""
     # The day's last arrival takes the daily figure, so that summing in another order cannot
     # leave a day with a breach but without a moment for it.
-    moments = group.orderBy("received_at")
+    moments = Window.partitionBy(*FACT_GRAIN).orderBy("received_at")
     running_minutes = F.when(
         F.lead("received_at").over(moments).isNull(), F.col("minutes_after")
     ).otherwise(F.col("minutes_before") + F.sum("minutes").over(moments))
@@ -153,9 +179,9 @@ def first_breaches(arrivals: DataFrame, base: DataFrame, limit: float) -> DataFr
         saidi_final=F.col("saidi_final"),
     )
     return (
-        lookup(by_day, breach_days, [*FACT_GRAIN, "day"], "inner")
-        .groupBy(*FACT_GRAIN, "received_at", *carried)
-        .agg(*totals)
+        lookup(arrivals, breach_days, [*FACT_GRAIN, "day"], "inner")
+        .groupBy(*FACT_GRAIN, "received_at", *_AROUND_BREACH)
+        .agg(*_totals())
         .withColumn("alert", F.struct(*alert))
         .where(F.col("alert.saidi_at_breach") > limit)
         .groupBy(*FACT_GRAIN)

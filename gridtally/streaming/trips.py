@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import named
-from gridtally.functions.clock import add_minutes, date_of, floor_to_minutes, month_index, month_key
+from gridtally.functions.clock import add_minutes, floor_to_minutes, month_key
 from gridtally.functions.parsing import parse_time
-from gridtally.operators.intervals import merge_intervals, merge_within_months
-from gridtally.operators.joins import lookup, matching, not_matching, union_all
+from gridtally.operators.intervals import merge_intervals
+from gridtally.operators.joins import lookup
 from gridtally.operators.validation import valid_only, validate_events
-from gridtally.schemas import EVENTS, FEEDER_MONTH, FEEDERS, columns
-from gridtally.sources.stored_table import Batch, StoredTable
-from gridtally.streaming.job import TableStreamJob
+from gridtally.operators.versions import latest
+from gridtally.schemas import EVENTS, FEEDERS, columns
+from gridtally.sources.folded_table import FoldedTable
+from gridtally.streaming.job import KeyedStreamJob, first_sightings
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 30
 BURST_GAP = timedelta(minutes=30)
@@ -26,26 +27,25 @@ _BOARD = columns(
     breaker_status string, validation_flag string, rows_seen bigint"""
 )
 _WINDOW = columns("company_name string, window_start timestamp_ntz")
-_SIGHTINGS = _WINDOW | columns("scada_event_id string, feeder_id string")
 _WINDOW_COUNTS = _WINDOW | columns("window_end timestamp_ntz, trips bigint, feeders_tripped bigint")
-_TRIPS = columns("feeder_id string, start timestamp_ntz")
-_RUNS = _TRIPS | columns("end timestamp_ntz, weight bigint")
-_MONTH_EDGES = "month-edges"
+_RUNS = columns("feeder_id string, start timestamp_ntz, end timestamp_ntz, weight bigint")
 
+# A stream is not replanned for skew, so each feeder's events meet the register in so many parts.
+_REGISTER_SALTS = 8
 
-class FeederStatusBoard(TableStreamJob):
+
+class FeederStatusBoard(KeyedStreamJob):
     """Every feeder's most recent trip. The state is one row per feeder; only changes are sent."""
 
     stream_inputs = (EVENTS,)
     _output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 8) -> None:
-        super().__init__(spark, location)
-        bucket = F.pmod(F.xxhash64("feeder_id"), F.lit(buckets))
-        self._board = StoredTable(spark, f"{location}/board", _BOARD, bucket, ["feeder_id"])
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        def newest(rows: DataFrame) -> DataFrame:
+            return latest(rows, ["feeder_id"], order="rows_seen")
 
-    def read(self) -> DataFrame:
-        return self._board.read()
+        board = FoldedTable(spark, f"{location}/board", _BOARD, ["feeder_id"], newest)
+        super().__init__(spark, location, board)
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         recency = ("event_start", "received_at", "scada_event_id")
@@ -58,106 +58,73 @@ class FeederStatusBoard(TableStreamJob):
             .select("feeder_id", "trip.*", "rows_seen")
         )
 
-    def _apply(self, rows: DataFrame, batch: Batch) -> None:
-        # A replayed batch must run so that Spark saves its state. It writes the same rows again.
-        self._board.upsert(rows, ["feeder_id"])
-
 
-class TripWindows(TableStreamJob):
+class TripWindows(KeyedStreamJob):
     """Exact counts of each company's trips and tripped feeders in sliding windows.
 
-    Distinct counts cannot be added up, so the members of each window are kept, and a batch
-    recounts the windows that it touches.
+    The state knows the trips and feeders that each window has seen. Only those new to a window get
+    through, so a batch's counts can simply be added to the stored ones.
     """
 
     stream_inputs = (EVENTS,)
     static_inputs = (FEEDERS,)
 
     def __init__(self, spark: SparkSession, location: str, feeders: DataFrame) -> None:
-        super().__init__(spark, location)
-        self._owners = feeders.select("feeder_id", "company_name")
         month = month_key("window_start")
-        self._sightings = StoredTable(spark, f"{location}/sightings", _SIGHTINGS, month)
-        self._counts = StoredTable(spark, f"{location}/counts", _WINDOW_COUNTS, month)
-
-    def read(self) -> DataFrame:
-        return self._counts.read()
+        path = f"{location}/counts"
+        counts = FoldedTable(spark, path, _WINDOW_COUNTS, list(_WINDOW), self._changes, month)
+        super().__init__(spark, location, counts)
+        salts = F.explode(F.sequence(F.lit(0), F.lit(_REGISTER_SALTS - 1)))
+        self._owners = feeders.select("feeder_id", "company_name", salts.alias("salt"))
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        slot = floor_to_minutes("event_start", SLIDE_MINUTES).alias("slot")
-        return valid_only(validate_events(events)).select("scada_event_id", "feeder_id", slot)
-
-    def _apply(self, rows: DataFrame, batch: Batch) -> None:
+        trips = valid_only(validate_events(events)).select(
+            "scada_event_id",
+            "feeder_id",
+            floor_to_minutes("event_start", SLIDE_MINUTES).alias("slot"),
+            (F.spark_partition_id() % _REGISTER_SALTS).alias("salt"),
+        )
         starts = (add_minutes("slot", -back) for back in range(0, WINDOW_MINUTES, SLIDE_MINUTES))
-        registered = lookup(rows, self._owners, "feeder_id", "inner")
-        self._sightings.append(
-            registered.withColumn("window_start", F.explode(F.array(*starts))), batch
+        return first_sightings(
+            lookup(trips, self._owners, ["feeder_id", "salt"], "inner")
+            .withColumn("window_start", F.explode(F.array(*starts)))
+            .selectExpr(
+                *_WINDOW,
+                """stack(2, scada_event_id, 1, 0, feeder_id, 0, 1)
+                    AS (member, trips, feeders_tripped)""",
+            )
+            .dropna(subset="member")
         )
 
-        nearby = self._sightings.read(self._sightings.last_partitions)
-        counts = (
-            matching(nearby, self._sightings.last_rows(), *_WINDOW)
-            .groupBy(*_WINDOW)
-            .agg(
-                *named(
-                    trips=F.count_distinct("scada_event_id"),
-                    feeders_tripped=F.count_distinct("feeder_id"),
-                )
-            )
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*_WINDOW)
+            .agg(*named(trips=F.sum("trips"), feeders_tripped=F.sum("feeders_tripped")))
             .withColumn("window_end", add_minutes("window_start", WINDOW_MINUTES))
         )
-        self._counts.upsert(counts, list(_WINDOW), batch)
-
 
-def _near_month_edge() -> Column:
-    """Whether a run could join, or already spans, trips of another month."""
-    return month_key(F.col("start") - BURST_GAP) != month_key(F.col("end") + BURST_GAP)
 
-
-class TripBursts(TableStreamJob):
+class TripBursts(KeyedStreamJob):
     """Bursts of trips on one feeder, each starting at most half an hour after the one before.
 
-    A late trip may lengthen a burst or join two, so trips are kept by month, and a batch works out
-    the runs of its own feeders and months again. Of these it stores the bursts, and any shorter
-    piece so near a month's edge that it could be part of one. Only those pieces are joined across
-    months, so no batch reads a feeder's whole history.
+    Each trip that the state has not seen is added as a run of one, and runs are merged, so a late
+    trip may lengthen a burst or join two. Settled bursts lie apart from the runs still too short.
     """
 
     stream_inputs = (EVENTS,)
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
-        month = month_key("start")
-        filed_under = F.when(_near_month_edge(), _MONTH_EDGES).otherwise(month)
-        self._trips = StoredTable(spark, f"{location}/trips", _TRIPS, month)
-        self._pieces = StoredTable(spark, f"{location}/pieces", _RUNS, filed_under)
-        self._bursts = StoredTable(spark, f"{location}/bursts", _RUNS, filed_under)
+        def merged(runs: DataFrame) -> DataFrame:
+            return merge_intervals(runs, "feeder_id", BURST_GAP)
+
+        kind = F.when(F.col("weight") >= BURST_MIN_TRIPS, "bursts").otherwise("short")
+        runs = FoldedTable(spark, f"{location}/runs", _RUNS, ["feeder_id"], merged, kind)
+        super().__init__(spark, location, runs)
 
     def read(self) -> DataFrame:
-        return self._bursts.read().toDF("feeder_id", "first_start", "last_start", "trips")
+        bursts = super().read().where(F.col("weight") >= BURST_MIN_TRIPS)
+        return bursts.toDF("feeder_id", "first_start", "last_start", "trips")
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return events.select("feeder_id", parse_time("event_start").alias("start")).dropna()
-
-    def _apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._trips.append(rows, batch)
-        partitions = self._trips.last_partitions | {_MONTH_EDGES}
-        is_burst, at_edge = F.col("weight") >= BURST_MIN_TRIPS, _near_month_edge()
-
-        arrived, trips, stored = (
-            table.withColumn("month", month_index(date_of("start")))
-            for table in (
-                self._trips.last_rows(),
-                self._trips.read(partitions),
-                self._pieces.read(partitions),
-            )
-        )
-        distinct = matching(trips, arrived, *FEEDER_MONTH).select(*_TRIPS).distinct()
-        points = distinct.selectExpr("*", "start AS end", "1L AS weight")
-        redone = merge_within_months(points, "feeder_id", BURST_GAP).where(is_burst | at_edge)
-        unchanged = not_matching(stored, arrived, *FEEDER_MONTH)
-        self._pieces.replace(partitions, union_all([unchanged, redone]), batch)
-
-        pieces = self._pieces.read(partitions)
-        joined = merge_intervals(pieces.where(at_edge), "feeder_id", BURST_GAP).where(is_burst)
-        self._bursts.replace(partitions, union_all([pieces.where(~at_edge), joined]), batch)
+        trips = events.select("feeder_id", parse_time("event_start").alias("start")).dropna()
+        return first_sightings(trips).selectExpr("*", "start AS end", "1L AS weight")

@@ -32,14 +32,18 @@ def test_events_move_between_months_and_count_each_delivery_once(spark, location
     batches = shuffled_batches(spark, schemas.EVENTS)
     for batch in [*reversed(batches), *batches]:
         CurrentEvents(spark, location).merge(batches[batch], batch)
+        if batch == "part 2":
+            CurrentEvents(spark, location).settle()
     stored = CurrentEvents(spark, location).read()
     assert_same_table(stored.toArrow(), expected(statement("scada_events_upsert")))
 
 
 def test_reports_keep_each_superseded_version_once(spark, location, expected, stop_at_commit):
     first, stopped, third = shuffled_batches(spark, schemas.REPORTS).values()
-    stop_at_commit(4)
-    for rows in (first, stopped, third, stopped, first):
+    CurrentReports(spark, location).merge(first)
+    CurrentReports(spark, location).settle()
+    stop_at_commit()
+    for rows in (stopped, third, stopped, first):
         with contextlib.suppress(InterruptedError):
             CurrentReports(spark, location).merge(rows)
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 import random
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridtally import cli, schemas
+from gridtally.plans.catalog import all_queries
 from gridtally.plans.statements import statement
 from gridtally.streaming.confirmation import ReportConfirmation
 from gridtally.streaming.intake import EventRouter, ReportDeduplicator
@@ -20,7 +20,7 @@ from gridtally.streaming.reliability import LiveReliability, SaidiAlerts
 from gridtally.streaming.trips import FeederStatusBoard, TripBursts, TripWindows
 from tests.comparison import assert_same_table, open_database
 from tests.hostile_feeds import hostile_feeds
-from tests.records import arrow_table, at, event, frame, rows_of, write_data_folder
+from tests.records import at, event, frame, land, rows_of, write_data_folder
 
 RECORDS = hostile_feeds(seed=3)
 
@@ -36,17 +36,6 @@ JOBS = {
 }
 
 
-def land(folder: Path, table, records: list[dict]) -> Path:
-    """Deliver one more file of a feed."""
-    landing = folder / f"{table.name}.parquet"
-    landing.mkdir(exist_ok=True)
-    file = landing / f"{len(list(landing.iterdir()))}.parquet"
-    delivered = arrow_table(table.columns, records).rename_columns(list(table.delivered_columns))
-    unfinished = landing / ".unfinished"
-    pq.write_table(delivered, unfinished)
-    return unfinished.rename(file)
-
-
 @pytest.fixture(scope="module")
 def whole_feeds(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("feeds"), RECORDS)
@@ -86,6 +75,36 @@ def test_a_restarted_job_ends_with_the_batch_result(
     assert_same_table(run_new_instance().select(*expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize("layout", [2, 12, "company"])
+def test_a_replay_does_not_depend_on_how_the_feed_is_filed(spark, tmp_path, whole_feeds, layout):
+    land(tmp_path, schemas.FEEDERS, RECORDS[schemas.FEEDERS])
+    for table in (schemas.EVENTS, schemas.REPORTS):
+        if layout == "company":
+            delivered = spark.read.parquet(f"{whole_feeds}/{table.name}.parquet")
+            delivered.write.partitionBy(layout).parquet(f"{tmp_path}/{table.name}.parquet")
+        else:
+            for part in range(layout):
+                land(tmp_path, table, RECORDS[table][part::layout])
+
+    def run(name: str):
+        return all_queries()[name](spark.newSession(), str(tmp_path)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        for name, result in zip(JOBS, pool.map(run, JOBS)):
+            expected = open_database(whole_feeds).sql(statement(name))
+            assert_same_table(result, expected.to_arrow_table())
+
+
+def test_a_partitioned_landing_folder_is_streamed_where_it_lies(spark, tmp_path, whole_feeds):
+    land(tmp_path, schemas.FEEDERS, RECORDS[schemas.FEEDERS])
+    delivered = spark.read.parquet(f"{whole_feeds}/oms_reports.parquet")
+    delivered.write.partitionBy("company").parquet(f"{tmp_path}/oms_reports.parquet")
+    output = ["--output", f"{tmp_path}/out"]
+    cli.main(["stream", str(tmp_path), f"{tmp_path}/job", "reliability", *output])
+    expected = open_database(whole_feeds).sql(statement("stream_reliability_kpis"))
+    assert_same_table(spark.read.parquet(f"{tmp_path}/out").toArrow(), expected.to_arrow_table())
+
+
 def test_a_late_trip_in_an_old_file_joins_two_runs_across_the_year_end(spark, tmp_path):
     def bursts_after(*starts: str, file_age_days: int = 0) -> list[tuple]:
         file = land(tmp_path, schemas.EVENTS, [event(start=start) for start in starts])
