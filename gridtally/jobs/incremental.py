@@ -2,93 +2,147 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally import schemas
 from gridtally.config import DEFAULT_POLICY, Policy
 from gridtally.functions.clock import instant
-from gridtally.functions.parsing import claimed_month, parse_month
-from gridtally.operators.joins import lookup, union_all
+from gridtally.functions.parsing import parse_month
+from gridtally.operators.joins import lookup, not_matching, tagged_union, union_all
 from gridtally.operators.kpi_tables import KpiTables
-from gridtally.schemas import COMPANY_MONTH, KPI_MART, Table
-from gridtally.sources.feeds import Feeds
-from gridtally.sources.stored_table import Batch, StoredTable
+from gridtally.schemas import COMPANY_MONTH, FEEDERS, FEEDS, KPI_MART, Table, columns
+from gridtally.session import concurrently
+from gridtally.sources.binding import conform
+from gridtally.sources.feeds import FeedFolder, Feeds
+from gridtally.sources.stored_table import Batch, StoredTable, by_month
 from gridtally.sources.workspace import materialize, scratch_folder
 
 _DATED_BY = {schemas.EVENTS: "event_start", schemas.REPORTS: "outage_date"}
-_PROGRESS = "received_before_microsecond"
-_TICK = timedelta(microseconds=1)
+_INCREMENT = "increment"
+
+_FILE = columns("feed string, path string, length bigint, modified bigint")
+
+# Says that an increment takes the rows of a file that were received from one time up to another.
+_LEDGER = _FILE | columns("since timestamp_ntz, until timestamp_ntz, starts_over boolean")
 
 
 class IncrementalMart:
-    """The stored monthly mart, together with how far the feeds have been applied to it.
+    """The stored monthly mart, with a ledger of the files that have been applied to it.
+
+    A row is new if its file is, whatever its time stamp. An increment is first entered in the
+    ledger, then its rows are filed by month, and last the mart is changed. Each step knows the
+    increment's number, so one that was stopped is finished by the next refresh, exactly once.
 
-    Both change in one commit, so a refresh that stops loses nothing and doubles nothing.
-    ``refreshed`` marks the rows that the last increment replaced. A change to the register
-    affects every month and needs a new mart.
+    ``refreshed`` marks the rows that the last increment replaced. If the register changes, or an
+    applied file is rewritten or taken away, the mart is built again from all files.
     """
 
     def __init__(self, spark: SparkSession, location: str, policy: Policy = DEFAULT_POLICY) -> None:
-        self._table = StoredTable(spark, location, {**KPI_MART.columns, "refreshed": "boolean"})
+        def filed_rows(table: Table) -> StoredTable:
+            ids = (*schemas.EVENTS.key, *schemas.REPORTS.key)
+            unused = {*schemas.DESCRIPTIVE_COLUMNS, *ids, "received_at"}
+            needed = {name: kind for name, kind in table.columns.items() if name not in unused}
+            path = f"{location}/{table.name}"
+            return StoredTable(spark, path, needed | {"month": "string"}, by_month())
+
+        self._ledger = StoredTable(spark, f"{location}/ledger", _LEDGER)
+        self._applied = {table: filed_rows(table) for table in FEEDS}
+        self._mart = StoredTable(
+            spark, f"{location}/mart", KPI_MART.columns | {"refreshed": "boolean"}
+        )
         self._policy = policy
 
-    @property
-    def applied_until(self) -> datetime | None:
-        """Every row received before this time is in the mart; None before the first refresh."""
-        ticks = self._table.progress.get(_PROGRESS)
-        return None if ticks is None else datetime.min + ticks * _TICK
-
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._mart.read()
 
-    def refresh(self, feeds: Feeds, until: datetime | None = None) -> None:
+    def ledger(self) -> DataFrame:
+        """How far the feeds have been applied: each file, and ``until`` which arrival time."""
+        return self._ledger.read().groupBy(*_FILE).agg(F.max("until").alias("until"))
+
+    def refresh(self, feeds: FeedFolder, until: datetime = datetime.max) -> None:
         """Apply the rows received before ``until``; by default, all that have landed."""
-        since, until = self.applied_until, until or _after_last_arrival(feeds)
-        batch = Batch(_PROGRESS, (until - datetime.min) // _TICK)
-        if self._table.has_applied(batch):
-            return
-        has_landed = F.col("received_at") < instant(until)
-        landed = feeds.narrowed(lambda table, rows: rows.where(has_landed))
-        if since is None:
-            self._table.overwrite(self._mart(landed, refreshed=False), batch)
+        self._finish_increment(feeds)
+        self._plan_increment(feeds, until)
+        self._finish_increment(feeds)
+
+    @property
+    def _increment(self) -> Batch:
+        """The increment that was entered last."""
+        return Batch(_INCREMENT, self._ledger.progress.get(_INCREMENT, -1))
+
+    def _plan_increment(self, feeds: FeedFolder, until: datetime) -> None:
+        listings = {table.name: feeds.files(table) for table in schemas.KPI_INPUTS}
+        files, known = tagged_union(listings, "feed"), self.ledger()
+        new_register = not_matching(files, known, *_FILE).where(F.col("feed") == FEEDERS.name)
+        starts_over = not union_all([not_matching(known, files, *_FILE), new_register]).isEmpty()
+
+        covered = (known.limit(0) if starts_over else known).withColumnRenamed("until", "since")
+        entries = files.join(covered, list(_FILE), "left").withColumns(
+            {
+                "since": F.coalesce("since", instant(datetime.min)),
+                "until": instant(until),
+                "starts_over": F.lit(starts_over),
+            }
+        )
+        entries = entries.where("since < until")
+        if not entries.isEmpty():
+            enter = self._ledger.overwrite if starts_over else self._ledger.append
+            enter(entries, Batch(_INCREMENT, self._increment.number + 1))
+
+    def _finish_increment(self, feeds: FeedFolder) -> None:
+        batch = self._increment
+        if self._mart.has_applied(batch):
             return
+        # One row for each new file, as in the listing that Spark itself holds.
+        entries = self._ledger.last_rows().collect()
+        starts_over = entries[0].starts_over
+
+        def file_rows(table: Table) -> None:
+            stored, own = self._applied[table], [e for e in entries if e.feed == table.name]
+            parts = [stored.read(())]
+            for span in {(entry.since, entry.until) for entry in own}:
+                paths = [entry.path for entry in own if (entry.since, entry.until) == span]
+                parts.append(_dated(_received_within(feeds.read(table, paths), *span), table))
+            (stored.overwrite if starts_over else stored.append)(union_all(parts), batch)
+
+        concurrently(feeds.spark, file_rows, FEEDS)
+        if starts_over:
+            everything = {table: stored.read() for table, stored in self._applied.items()}
+            self._mart.overwrite(self._computed(feeds, everything, refreshed=False), batch)
+        else:
+            self._replace_touched_months(feeds, batch)
+
+    def _replace_touched_months(self, feeds: FeedFolder, batch: Batch) -> None:
+        months = set().union(*(stored.last_partitions for stored in self._applied.values()))
+        arrived = union_all(stored.last_rows() for stored in self._applied.values())
         with scratch_folder(feeds.spark, "increment") as scratch:
-            touched = materialize(_touched_months(landed, since), "touched-months", scratch)
-            affected = landed.narrowed(lambda table, rows: _within(touched, table, rows))
-            stored = self.read().withColumn("refreshed", F.lit(False))
-            kept = lookup(stored, touched, COMPANY_MONTH, "left_anti")
-            self._table.overwrite(kept.unionByName(self._mart(affected, refreshed=True)), batch)
-
-    def _mart(self, feeds: Feeds, refreshed: bool) -> DataFrame:
-        return KpiTables(feeds, self._policy).mart.withColumn("refreshed", F.lit(refreshed))
-
-
-def _after_last_arrival(feeds: Feeds) -> datetime:
-    arrivals = union_all(feeds[table].select("received_at") for table in schemas.FEEDS)
-    return (arrivals.agg(F.max("received_at")).first()[0] or datetime.min) + _TICK
-
-
-def _touched_months(feeds: Feeds, since: datetime) -> DataFrame:
-    """The company-months of all rows, valid or not, that were received from ``since`` on."""
-
-    def month(table: Table) -> Column | str:
-        return parse_month(_DATED_BY[table]).alias("month") if table in _DATED_BY else "month"
-
-    is_new = F.col("received_at") >= instant(since)
-    return union_all(
-        feeds[table].where(is_new).select(month(table), "company_name") for table in schemas.FEEDS
-    ).distinct()
-
-
-def _within(touched: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
-    """A feed's rows of the touched company-months, picked before anything is parsed.
-
-    A row whose date only begins like a touched month is let in too. It gets no month from
-    validation and so reaches no row of the mart.
-    """
-    if table in _DATED_BY:
-        rows = rows.withColumn("month", claimed_month(_DATED_BY[table]))
-    return lookup(rows, touched, COMPANY_MONTH, "left_semi").select(*table.names)
+            touched = materialize(arrived.select(*COMPANY_MONTH).distinct(), "touched", scratch)
+            affected = {
+                table: lookup(stored.read(months), touched, COMPANY_MONTH, "left_semi")
+                for table, stored in self._applied.items()
+            }
+            kept = lookup(self.read(), touched, COMPANY_MONTH, "left_anti")
+            recomputed = self._computed(feeds, affected, refreshed=True)
+            self._mart.overwrite(
+                recomputed.unionByName(kept.withColumn("refreshed", F.lit(False))), batch
+            )
+
+    def _computed(self, feeds: Feeds, rows: dict[Table, DataFrame], refreshed: bool) -> DataFrame:
+        inputs = rows | {FEEDERS: feeds.feeders}
+        applied = Feeds(feeds.spark, lambda table: conform(inputs[table], table.columns))
+        return KpiTables(applied, self._policy).mart.withColumn("refreshed", F.lit(refreshed))
+
+
+def _received_within(rows: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """The rows received in a span. Those without a time belong to the span without an end."""
+    received = F.col("received_at")
+    if until == datetime.max:
+        return rows.where((received >= instant(since)) | received.isNull())
+    return rows.where((received >= instant(since)) & (received < instant(until)))
+
+
+def _dated(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.withColumn("month", parse_month(_DATED_BY[table])) if table in _DATED_BY else rows
