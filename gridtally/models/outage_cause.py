@@ -18,15 +18,19 @@ from gridtally.config import TRAINING_CUTOFF
 from gridtally.functions import evaluated_once, named
 from gridtally.functions.clock import instant
 from gridtally.functions.labels import determined_cause
+from gridtally.functions.numeric import finite
 from gridtally.operators.versions import current_events
 from gridtally.sources.workspace import materialize
 
+Readings = dict[str, tuple[str, int]]
+
 MIN_CLASS_PERCENT = 1
 
-# Each reading's bin, counted from 1, and its number of bins. The voltages suit an 11 kV network.
+# Each voltage has so many even bins across its usual range, and one more on either side.
+_VOLTAGE_BINS = {"voltage_after_kv": 22, "voltage_before_kv": 10}
+
+# Each other reading's bin, counted from 1, and its number of bins.
 _READINGS = {
-    "voltage_after": ("width_bucket(voltage_after_kv, 0, 11, 22) + 1", 24),
-    "voltage_before": ("width_bucket(voltage_before_kv, 10.4, 11.4, 10) + 1", 12),
     "hour": ("hour(event_start) + 1", 24),
     "quarter": ("quarter(event_start)", 4),
     "breaker": ("array_position(array('OPEN', 'CLOSED', 'NO SIGNAL'), breaker_status)", 3),
@@ -36,10 +40,29 @@ _READINGS = {
 _SMOOTHING = 0.5
 
 
-def _binned(trips: DataFrame) -> DataFrame:
+def _voltage_readings(trips: DataFrame) -> Readings:
+    """Bins over the middle 99 percent of each voltage, whatever the network's level.
+
+    Values are cut to three digits first, so the exact percentiles need only a small histogram.
+    """
+
+    def usual_range(name: str) -> Column:
+        unit = F.pow(10.0, F.floor(F.log10(F.greatest(F.abs(finite(name)), F.lit(0.01)))) - 2)
+        return F.percentile(F.rint(finite(name) / unit) * unit, [0.005, 0.995])
+
+    readings = {}
+    ranges = trips.agg(*map(usual_range, _VOLTAGE_BINS)).first()
+    for (name, bins), usual in zip(_VOLTAGE_BINS.items(), ranges):
+        low, high = usual or (0.0, 1.0)
+        bin_of = f"width_bucket({name}, {low!r}D, {high!r}D, {bins}) + 1"
+        readings[f"{name}_bin"] = (bin_of, bins + 2)
+    return readings
+
+
+def _binned(trips: DataFrame, readings: Readings) -> DataFrame:
     """Add each reading's bin; a missing or unknown reading is bin 0."""
     return trips.withColumns(
-        {name: F.expr(f"int(nvl({bin_of}, 0))") for name, (bin_of, _) in _READINGS.items()}
+        {name: F.expr(f"int(nvl({bin_of}, 0))") for name, (bin_of, _) in readings.items()}
     )
 
 
@@ -62,26 +85,29 @@ class CauseModel:
     """The causes, their log priors, and for each reading the log likelihoods by bin and cause."""
 
     causes: list[str]
+    readings: Readings
     log_priors: np.ndarray
     log_likelihoods: dict[str, np.ndarray]
 
     @classmethod
     def fit(cls, trips: DataFrame) -> CauseModel:
         causes = common_causes(trips)
+        labelled = trips.where(F.col("cause").isin(causes))
+        readings = _voltage_readings(labelled) | _READINGS
         tallies = (
-            _binned(trips.where(F.col("cause").isin(causes)))
-            .unpivot("cause", list(_READINGS), "reading", "bin")
+            _binned(labelled, readings)
+            .unpivot("cause", list(readings), "reading", "bin")
             .groupBy("reading", "bin", "cause")
             .count()
         )
         counts = {
             name: np.full((bins + 1, len(causes)), _SMOOTHING)
-            for name, (_, bins) in _READINGS.items()
+            for name, (_, bins) in readings.items()
         }
         for reading, position, cause, count in tallies.collect():
             counts[reading][position, causes.index(cause)] += count
         likelihoods = {name: np.log(table / table.sum(axis=0)) for name, table in counts.items()}
-        return cls(causes, np.log(counts["breaker"].sum(axis=0)), likelihoods)
+        return cls(causes, readings, np.log(counts["breaker"].sum(axis=0)), likelihoods)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_cause`` and its probability, ``confidence``; null without any causes."""
@@ -92,7 +118,7 @@ class CauseModel:
         odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
         winner = F.array_position("scores", best).cast("int") - 1
         return (
-            _binned(trips)
+            _binned(trips, self.readings)
             .select(*trips.columns, evaluated_once(scores=scores))
             .select(
                 *trips.columns,

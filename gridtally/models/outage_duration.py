@@ -28,8 +28,6 @@ FACTORS = ("kind", "region_type", "feeder_id")
 
 # An effect is estimated as if this many further trips had shown none.
 _PRIOR_TRIPS = 5
-# One feeder's trips of one kind weigh at most this many, so a chattering relay sets no norm.
-_MAX_WEIGHT = 25
 # The prediction when there is nothing to learn from.
 _FALLBACK_MINUTES = 60.0
 
@@ -60,13 +58,19 @@ class DurationModel:
     effects: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, trips: DataFrame) -> DurationModel:
+    def fit(cls, trips: DataFrame, correlation: float = 0.04) -> DurationModel:
+        """Learn from all trips with a duration.
+
+        One feeder's trips of one kind resemble each other by ``correlation``, so each further one
+        tells a little less, and a chattering relay sets no norm.
+        """
+        size = F.count("*")
         cells = materialize(
             trips.where("actual_min IS NOT NULL")
             .groupBy(*FACTORS)
             .agg(
                 F.avg(F.log("actual_min")).alias("unexplained"),
-                F.least(F.count("*"), F.lit(_MAX_WEIGHT)).alias("weight"),
+                (size / (1 + (size - 1) * correlation)).alias("weight"),
             ),
             "duration-cells",
         )

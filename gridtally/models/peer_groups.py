@@ -15,16 +15,20 @@ from gridtally.models.technical_loss import BUILD
 
 Point = Sequence[float]
 
-# The number of tasks follows from the data alone, never from the size of the cluster.
-_MIN_TASKS, _POINTS_PER_TASK = 4, 500_000
 
-
-def peer_groups(feeders: DataFrame, groups: int = 6, seed: int = 7) -> DataFrame:
+def peer_groups(
+    feeders: DataFrame,
+    groups: int = 6,
+    seed: int = 7,
+    partitions: int = 8,
+    settled_share: float = 0.97,
+) -> DataFrame:
     """Each fully described feeder's ``peer_group`` by k-means, and its distance to the group mean.
 
     Measures are standardised first, and groups are numbered from 1 by their smallest feeder id.
-    The distinct builds are laid out in an order that depends on their values alone, so the seeded
-    start, and with it the result, does not depend on how the register is stored.
+    The distinct builds are laid out in ``partitions`` by their values alone, so the seeded start,
+    and with it the result, does not depend on how the register is stored. The groups are refined
+    until ``settled_share`` of the feeders are no nearer to another group's mean.
     """
     described = feeders.where(
         F.expr("connected_customers > 0 AND transformer_count > 0") & (finite("line_length_km") > 0)
@@ -42,7 +46,7 @@ def peer_groups(feeders: DataFrame, groups: int = 6, seed: int = 7) -> DataFrame
     builds = (
         described.groupBy(*BUILD)
         .count()
-        .repartition(_MIN_TASKS + size // _POINTS_PER_TASK, *BUILD)
+        .repartition(partitions, *BUILD)
         .sortWithinPartitions(*BUILD)
         .withColumn("features", array_to_vector(F.array(*standardised.values())))
     )
@@ -50,6 +54,8 @@ def peer_groups(feeders: DataFrame, groups: int = 6, seed: int = 7) -> DataFrame
 
     points = described.withColumns(standardised)
     centres, found = _fill_groups(points, [c.tolist() for c in model.clusterCenters()], groups)
+    while _settled_share(points, centres, found) < settled_share:
+        centres, found = _fill_groups(points, [group.mean for group in found], groups)
     by_first_feeder = sorted(group.first_feeder for group in found)
     numbers = F.lit([by_first_feeder.index(group.first_feeder) + 1 for group in found])
     to_means = _squared_distances([group.mean for group in found])
@@ -73,6 +79,13 @@ def _nearest(centres: Sequence[Point]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
+def _settled_share(points: DataFrame, centres: Sequence[Point], found: Sequence[Row]) -> float:
+    """The share of points that are as near to their own group's mean as to any other."""
+    to_means = _squared_distances([group.mean for group in found])
+    is_settled = F.get(to_means, _nearest(centres)) <= F.array_min(to_means)
+    return points.agg(F.avg(is_settled.cast("int"))).first()[0]
+
+
 def _fill_groups(
     points: DataFrame, centres: list[Point], wanted: int
 ) -> tuple[list[Point], list[Row]]:

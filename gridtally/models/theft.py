@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import named
 from gridtally.functions.clock import is_month, month_index, month_start
 from gridtally.functions.labels import category
-from gridtally.functions.numeric import clamp, percent
+from gridtally.functions.numeric import percent
 from gridtally.operators.joins import lookup
 from gridtally.operators.losses import UNEXPLAINED_MWH
 from gridtally.operators.ordering import with_position
@@ -29,9 +29,6 @@ SIGNAL_WEIGHTS = {
     "dial_meters_pct": 0.08,
 }
 
-# No single sign counts for more than this many standard deviations.
-_MAX_DEVIATIONS = 4
-
 
 def theft_signals(submissions: DataFrame, customers: DataFrame, feeders: DataFrame) -> DataFrame:
     """Each registered feeder's warning signs. A faulty submission is no evidence."""
@@ -75,11 +72,12 @@ def theft_signals(submissions: DataFrame, customers: DataFrame, feeders: DataFra
     )
 
 
-def suspicion_scores(signals: DataFrame) -> DataFrame:
+def suspicion_scores(signals: DataFrame, knee: float = 3.0) -> DataFrame:
     """Add ``suspicion_score``, the ``main_signal`` behind it and an ``inspection_order`` from 1.
 
     The score is a weighted sum of standard deviations above the company's mean, so 0 is a typical
-    feeder. A missing sign counts as typical.
+    feeder. A missing sign counts as typical. Beyond ``knee`` deviations a sign grows only like a
+    logarithm, so it cannot drown the others, and yet a worse value always scores higher.
     """
     signals = materialize(signals, "theft-signals")
     norms = signals.groupBy("company_name").agg(
@@ -91,7 +89,7 @@ def suspicion_scores(signals: DataFrame) -> DataFrame:
 
     def evidence(name: str, weight: float) -> Column:
         deviations = F.expr(f"nvl(try_divide({name} - {name}_norm.mean, {name}_norm.deviation), 0)")
-        points = clamp(deviations, -_MAX_DEVIATIONS, _MAX_DEVIATIONS) * weight
+        points = F.asinh(deviations / knee) * knee * weight
         return F.struct(*named(points=points, signal=F.lit(name)))
 
     scored = (

@@ -101,12 +101,27 @@ def test_durations_beat_the_training_median(spark, folder):
 
 def test_most_causes_are_right_and_confidence_is_calibrated(spark, folder):
     table = predictions.outage_cause_classifier(spark, folder).toPandas()
+    label = "lower(trim(split_part(cause, ':', 1), ' '))"
+    is_later = "event_start >= '2025-07-01'"
+    later = stated(folder, "scada_events_upsert", f"scada_event_id, {label}", is_later)
+    classes = set(table.predicted_cause)
+    assert_same_rows(
+        zip(table.scada_event_id, table.actual_cause),
+        [(event_id, cause if cause in classes else None) for event_id, cause in later],
+    )
     labelled = table.dropna()
     accuracy = (labelled.actual_cause == labelled.predicted_cause).mean()
     assert accuracy >= 0.7 and abs(labelled.confidence.mean() - accuracy) < 0.05
     assert set(table.predicted_cause) == set(labelled.actual_cause) - {"undetermined"}
 
 
+def test_causes_are_learned_on_a_network_of_another_voltage(spark, folder):
+    events = KpiTables(Feeds.from_parquet(spark, folder)).events
+    tripled = {name: F.col(name) * 3 for name in ("voltage_before_kv", "voltage_after_kv")}
+    table = outage_cause.classify_causes(events.withColumns(tripled)).toPandas().dropna()
+    assert (table.actual_cause == table.predicted_cause).mean() >= 0.78
+
+
 def test_trip_models_ignore_the_answers_and_cope_with_odd_readings(odd):
     def hide(name: str):
         earlier = F.expr("event_start < TIMESTAMP_NTZ '2025-07-01'")
@@ -234,3 +249,19 @@ def test_planted_theft_is_inspected_first_and_a_faulty_submission_is_not(spark):
     }
     assert table.suspicion_score[2:].max() < 0.3
     assert table.set_index("feeder_id").suspicion_score["silent"] == 0
+
+
+def test_the_worse_of_two_extreme_feeders_is_inspected_first(spark):
+    signs = {name: F.lit(0.0) for name in theft.SIGNAL_WEIGHTS}
+    signs["unexplained_loss_pct"] = F.expr("double(if(id < 998, 0, id - 950))")
+    feeders = spark.range(1000).selectExpr("id", "string(id) AS feeder_id", "'A' AS company_name")
+    ordered = theft.suspicion_scores(feeders.withColumns(signs)).orderBy("inspection_order")
+    assert rows_of(ordered.limit(2), "feeder_id") == [("999",), ("998",)]
+
+
+def test_every_registered_feeder_gets_a_place_in_the_inspection_order(spark, folder):
+    table = predictions.theft_suspicion_scores(spark, folder).orderBy("inspection_order").toPandas()
+    register = rows_of(Feeds.from_parquet(spark, folder).feeders, "feeder_id")
+    assert_same_rows(zip(table.feeder_id), register)
+    assert table.suspicion_score.is_monotonic_decreasing
+    assert np.isfinite(table.suspicion_score).all()
