@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.benchmark import feeder_figures
+from gridtally.operators.joins import lookup
 from gridtally.sources.workspace import materialize
 
 # Prices of the two inputs at which the first pass seeks the cheapest point. They only save
@@ -90,7 +91,7 @@ def _against_facets(points: DataFrame, corners: DataFrame, peers: str) -> DataFr
         .selectExpr(peers, "_from", "_to", "_dx", "_dy", "_x * _dy - _y * _dx AS _level")
     )
     return (
-        points.join(facets, peers)
+        lookup(points, facets, peers, "inner")
         .where((slope >= F.col("_from")) & (F.isnull("_to") | (slope < F.col("_to"))))
         .withColumn("efficiency", F.expr("try_divide(_level, _x * _dy - _y * _dx)"))
     )

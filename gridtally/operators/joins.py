@@ -34,10 +34,11 @@ def lookup(
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """A left :func:`lookup` on a key that many rows lack. Those are spread evenly over the tasks."""
+    """A left :func:`lookup` on a key that many rows lack. Those are spread over all tasks."""
     key_hash = F.xxhash64(on)
     spread = rows.withColumn(_KEY_HASH, F.nvl2(F.col(on), key_hash, F.xxhash64(*rows.columns)))
-    return spread.join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, on], "left").drop(_KEY_HASH)
+    hashed = table.withColumn(_KEY_HASH, key_hash)
+    return spread.join(hashed, [_KEY_HASH, on], "left").drop(_KEY_HASH)
 
 
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

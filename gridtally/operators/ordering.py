@@ -1,10 +1,11 @@
-"""Positions and ranks over tables too large for a window without partitions."""
+"""Positions, ranks and running figures over groups too large for one task to sort."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.operators.joins import lookup
@@ -54,3 +55,61 @@ def with_average_rank(
     counted = with_group_position(placed, group, "position") if group else placed
     ranks = counted.groupBy(*tie).agg(F.expr("(min(position) + max(position)) / 2").alias(name))
     return lookup(placed.drop("position"), ranks, tie)
+
+
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+FROM_HERE = (Window.currentRow, Window.unboundedFollowing)
+WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+# How the results of an aggregate over two sets of rows combine. Either may be null.
+_COMBINED = {
+    "sum": lambda one, other: F.coalesce(one + other, one, other),
+    "min": F.least,
+    "max": F.greatest,
+}
+
+
+class Running(NamedTuple):
+    """The ``sum``, ``min`` or ``max`` of a value over one of the three frames above."""
+
+    aggregate: str
+    value: Column | str
+    frame: tuple[int, int]
+
+
+def with_running(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **figures: Running
+) -> DataFrame:
+    """Add window aggregates over ordered groups of any size; ``order`` must leave no ties.
+
+    Rows are range-partitioned into blocks, so a huge group spans many. A figure is taken within the
+    row's block, and combined with that over the group's other blocks, which have one row each.
+    """
+    blocks = materialize(
+        rows.repartitionByRange(*group, *order).withColumns(
+            {"_group": F.struct(*group), "_block": F.spark_partition_id()}
+        ),
+        "ordered",
+    )
+    in_block = Window.partitionBy("_group", "_block").orderBy(*order)
+    of_blocks = Window.partitionBy("_group").orderBy("_block")
+    summaries, carries, results = [], {}, {}
+    for name, (kind, value, (first, last)) in figures.items():
+        aggregate, combine, carry = getattr(F, kind), _COMBINED[kind], f"_beyond_{name}"
+        before = aggregate(carry).over(of_blocks.rowsBetween(Window.unboundedPreceding, -1))
+        after = aggregate(carry).over(of_blocks.rowsBetween(1, Window.unboundedFollowing))
+        summaries.append(aggregate(value).alias(carry))
+        carries[carry] = combine(F.when(F.lit(first < 0), before), F.when(F.lit(last > 0), after))
+        results[name] = combine(aggregate(value).over(_framed(in_block, first, last)), F.col(carry))
+
+    beyond = blocks.groupBy("_group", "_block").agg(*summaries).withColumns(carries)
+    placed = blocks.join(beyond, ["_group", "_block"])
+    stepped = placed.withColumn("_step", F.row_number().over(in_block))
+    return stepped.withColumns(results).select(*rows.columns, *figures)
+
+
+def _framed(window: WindowSpec, first: int, last: int) -> WindowSpec:
+    """Spark sums a shrinking frame anew for every row, so that one is read backwards instead."""
+    if (first, last) == FROM_HERE:
+        return window.orderBy(F.desc("_step")).rowsBetween(*SO_FAR)
+    return window.rowsBetween(first, last)

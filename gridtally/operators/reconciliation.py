@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import named
 from gridtally.functions.clock import date_of
 from gridtally.functions.labels import first_match, null_if_empty
 from gridtally.operators.components import connected_components
-from gridtally.operators.joins import lookup, matching, shared, union_all
+from gridtally.operators.joins import lookup, matching, shared, sparse_lookup, union_all
+from gridtally.operators.ordering import FROM_HERE, SO_FAR, WHOLE_GROUP, Running, with_running
 from gridtally.operators.validation import IS_VALID, valid_only
 from gridtally.operators.versions import current_events, current_reports, latest
 from gridtally.sources.workspace import materialize
@@ -56,7 +57,7 @@ def reconcile(reports: DataFrame, events: DataFrame) -> DataFrame:
         "feeder_mismatch": F.expr("(feeder_id = event_feeder) IS NOT TRUE"),
         "date_mismatch": F.expr("(outage_date = event_date) IS NOT TRUE"),
     }
-    reported = lookup(claims, trips, "link").select(
+    reported = sparse_lookup(claims, trips, "link").select(
         "oms_report_id",
         "scada_event_id",
         first_match(disagreements, "matched").alias("status"),
@@ -73,8 +74,7 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
 
     Reports are never paired with all their candidates. Both sides are reduced to a feeder-day's
     distinct durations and sorted together, where the nearest event is the next one up or down.
-    Durations are logged to a fraction of a minute and a valid one is at most a day, so even a
-    flooded feeder-day shrinks to some thousand rows. Ties go to the earlier start, then smaller id.
+    A flooded feeder-day is sorted by many tasks. Ties go to the earlier start, then the smaller id.
     """
     point = [*_FEEDER_DAY, "minutes"]
     timed = _with_link(reports).withColumn("minutes", _if_valid("reported_duration_min"))
@@ -94,22 +94,19 @@ def match_unlinked_reports(reports: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(F.xxhash64(*_FEEDER_DAY).alias("day_hash"), *point)
         .agg(*named(trip=F.min("trip"), trips=F.count("trip"), asked=F.bool_or(F.isnull("trip"))))
     )
-    day = Window.partitionBy("day_hash", *_FEEDER_DAY)
-
-    def neighbour(order: Column) -> Column:
-        so_far = day.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.last("trip", ignorenulls=True).over(so_far)
+    timed_trip = F.when(F.isnotnull("trip"), F.struct("minutes", "trip"))
 
     def by_distance(side: str) -> str:
-        return f"nvl2({side}, struct(abs(minutes - {side}.duration_min), {side} AS trip), NULL)"
+        return f"nvl2({side}, struct(abs(minutes - {side}.minutes), {side}.trip AS trip), NULL)"
 
     nearest = (
-        points.withColumns(
-            {
-                "shorter": neighbour(F.asc("minutes")),
-                "longer": neighbour(F.desc("minutes")),
-                "candidates": F.sum("trips").over(day),
-            }
+        with_running(
+            points,
+            ["day_hash", *_FEEDER_DAY],
+            ["minutes"],
+            shorter=Running("max", timed_trip, SO_FAR),
+            longer=Running("min", timed_trip, FROM_HERE),
+            candidates=Running("sum", "trips", WHOLE_GROUP),
         )
         .where("asked")
         .selectExpr(
@@ -143,7 +140,7 @@ def incident_groups(reports: DataFrame) -> DataFrame:
         valid_only(current).select("oms_report_id", "feeder_id", "link", node.alias("node")),
         "incident-reports",
     )
-    linked = placed.select("link", "node").dropna()
+    linked = placed.select("link", "node").dropna().distinct()
     hubs = (
         linked.groupBy(F.xxhash64("link"), "link")
         .agg(F.min("node").alias("hub"), F.max("node").alias("farthest"))

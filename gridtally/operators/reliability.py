@@ -13,7 +13,8 @@ from gridtally.functions.indicators import saidi, saifi
 from gridtally.functions.labels import category, cause_label, first_match
 from gridtally.functions.numeric import percent
 from gridtally.operators.facts import counted_reports, customer_base, outage_totals
-from gridtally.operators.joins import lookup
+from gridtally.operators.joins import lookup, sparse_lookup
+from gridtally.operators.ordering import SO_FAR, WHOLE_GROUP, Running, with_running
 from gridtally.operators.versions import current_events
 from gridtally.schemas import COMPANY_REGION, FACT_GRAIN
 
@@ -40,25 +41,26 @@ def planned_unplanned_split(reports: DataFrame, feeders: DataFrame) -> DataFrame
 def cause_pareto(reports: DataFrame, events: DataFrame, feeders: DataFrame) -> DataFrame:
     """Each company's lost customer minutes by the cause that telemetry recorded, largest first.
 
-    Notes are cut off before the shuffle, and a company's window holds one row per cause label.
+    Notes are cut off before the shuffle. Labels are free text, so a company may have any number.
     """
     causes = current_events(events.withColumn("cause", cause_label("cause")), "cause")
-    link = "linked_scada_event_id"
-    largest_first = Window.partitionBy("company_name").orderBy(F.desc("customer_minutes"), "cause")
-    everything = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    minutes = F.sum("customer_minutes")
-    return (
-        lookup(counted_reports(reports, feeders), causes.toDF(link, "cause"), link)
+    claims = counted_reports(reports, feeders).select(
+        "company_name", "customer_minutes", F.col("linked_scada_event_id").alias("link")
+    )
+    totals = (
+        sparse_lookup(claims, causes.toDF("link", "cause"), "link")
         .fillna({"cause": "unattributed"})
         .groupBy("company_name", "cause")
-        .agg(*named(reports=F.count("*"), customer_minutes=minutes))
-        .withColumns(
-            {
-                "position": F.row_number().over(largest_first).cast("bigint"),
-                "cumulative_pct": percent(minutes.over(largest_first), minutes.over(everything)),
-            }
-        )
+        .agg(*named(reports=F.count("*"), customer_minutes=F.sum("customer_minutes")))
     )
+    return with_running(
+        totals,
+        ["company_name"],
+        [F.desc("customer_minutes"), "cause"],
+        position=Running("sum", F.lit(1), SO_FAR),
+        so_far=Running("sum", "customer_minutes", SO_FAR),
+        overall=Running("sum", "customer_minutes", WHOLE_GROUP),
+    ).select(*totals.columns, "position", percent("so_far", "overall").alias("cumulative_pct"))
 
 
 def major_event_days(reports: DataFrame, feeders: DataFrame) -> DataFrame:

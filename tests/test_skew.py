@@ -1,18 +1,28 @@
 """Under a flood of rows for one feeder, link or id, no task is left holding the flood.
 
 Broadcasts are off and the adaptive thresholds are scaled down with the data, so the plans are those
-of a large cluster. A result's partitions show how evenly its last shuffle spread the work.
+of a large cluster. The event log shows how many shuffled rows each task of each stage took.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally import Feeds, KpiTables, schemas
-from gridtally.operators import consistency, episodes, reconciliation, saidi_audit, screening
+from gridtally.operators import (
+    consistency,
+    episodes,
+    reconciliation,
+    reliability,
+    saidi_audit,
+    screening,
+)
 from gridtally.sources.binding import conform
+from tests.task_metrics import measured
 
 ROWS, SPLITS = 60_000, 12
 
@@ -57,11 +67,11 @@ def flooded(spark, configure):
         "100 AS connected_customers",
     )
 
-    def tables(**event_changes: str) -> KpiTables:
+    def tables(**changes: str) -> KpiTables:
         def open_table(table: schemas.Table) -> DataFrame:
             if table is schemas.FEEDERS:
                 return conform(register, table.columns)
-            values = _EVENTS | event_changes if table is schemas.EVENTS else _REPORTS
+            values = (_EVENTS if table is schemas.EVENTS else _REPORTS) | changes
             rows = numbered.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
             return conform(rows, table.columns)
 
@@ -70,41 +80,72 @@ def flooded(spark, configure):
     return tables
 
 
-def assert_whole_and_even(result: DataFrame, rows: int) -> None:
-    # Hashing every column keeps Spark from pruning away a join whose columns nobody reads.
-    by_task = result.select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
-    sizes = [row[1] for row in by_task.groupBy("task").agg(F.count("*"), F.max("row")).collect()]
-    assert sum(sizes) == rows and max(sizes) < rows / 8
-
-
-def test_a_hot_feeder_is_spread_when_joined_to_the_register(flooded):
+@pytest.fixture
+def assert_whole_and_even(spark):
+    def check(rows: int, operator: Callable[..., DataFrame], *inputs) -> DataFrame:
+        with measured(spark) as work:
+            result = operator(*inputs)
+            # Hashing every column keeps Spark from pruning away a join whose columns nobody reads.
+            by_task = result.select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
+            tasks = by_task.groupBy("task").agg(F.count("*"), F.max("row")).collect()
+        sizes = [row[1] for row in tasks]
+        assert sum(sizes) == rows and max(sizes) < rows / 8
+        assert work.largest_fetch < ROWS / 3 / 2, "a task of some stage took half of the flood"
+        return result
+
+    return check
+
+
+def test_a_hot_feeder_is_spread_when_joined_to_the_register(flooded, assert_whole_and_even):
     tables = flooded()
-    assert_whole_and_even(saidi_audit.source_trace(tables.reports, tables.feeds.feeders), ROWS)
+    assert_whole_and_even(ROWS, saidi_audit.source_trace, tables.reports, tables.feeds.feeders)
 
 
-def test_a_hot_feeder_is_spread_when_its_trips_are_merged(flooded):
-    assert_whole_and_even(episodes.outage_episodes(flooded().events), ROWS)
+def test_a_hot_feeder_is_spread_when_its_trips_are_merged(flooded, assert_whole_and_even):
+    assert_whole_and_even(ROWS, episodes.outage_episodes, flooded().events)
 
 
-def test_a_hot_link_is_spread_when_reconciled(flooded):
-    tables = flooded()
-    unreported = ROWS // 3 - 1
-    assert_whole_and_even(
-        reconciliation.reconcile(tables.reports, tables.events), ROWS + unreported
-    )
+@pytest.mark.parametrize(("link", "unreported"), [("md5('0')", ROWS // 3 - 1), ("NULL", ROWS // 3)])
+def test_a_hot_link_is_spread_when_reconciled(flooded, assert_whole_and_even, link, unreported):
+    tables = flooded(linked_scada_event_id=f"if(hot, {link}, md5(string(id)))")
+    inputs = (tables.reports, tables.events)
+    assert_whole_and_even(ROWS + unreported, reconciliation.reconcile, *inputs)
 
 
-def test_a_giant_incident_is_spread(flooded):
-    assert_whole_and_even(reconciliation.incident_groups(flooded().reports), ROWS)
+def test_a_giant_incident_is_spread(flooded, assert_whole_and_even):
+    assert_whole_and_even(ROWS, reconciliation.incident_groups, flooded().reports)
 
 
-def test_one_trip_under_a_flood_of_ids_is_spread(flooded):
+def test_one_trip_under_a_flood_of_ids_is_spread(flooded, assert_whole_and_even):
     tables = flooded(event_start=f"if(hot, '2000-01-01', {_EVENTS['event_start']})")
-    assert_whole_and_even(consistency.duplicate_events(tables.events), ROWS // 3 - 1)
+    assert_whole_and_even(ROWS // 3 - 1, consistency.duplicate_events, tables.events)
 
 
-def test_a_flood_of_deliveries_of_one_id_is_spread_when_staged(flooded):
+def test_a_flood_of_deliveries_of_one_id_is_spread_when_staged(flooded, assert_whole_and_even):
     feeds = flooded(scada_event_id="md5(string(if(hot, 0, id)))").feeds
-    screened = screening.screen_records(feeds.events, schemas.EVENTS, feeds.feeders)
-    assert_whole_and_even(screened, ROWS)
+    inputs = (feeds.events, schemas.EVENTS, feeds.feeders)
+    screened = assert_whole_and_even(ROWS, screening.screen_records, *inputs)
     assert screened.where(screening.IS_ACCEPTED).count() == ROWS - ROWS // 3 + 1
+
+
+def test_a_flood_of_distinct_durations_on_one_feeder_day_is_spread(flooded, assert_whole_and_even):
+    tables = flooded(
+        event_start=f"if(hot, '2024-01-01', {_EVENTS['event_start']})",
+        duration_min="string(5 + id / 1e6)",
+        outage_date=f"if(hot, '2024-01-01', {_REPORTS['outage_date']})",
+        reported_duration_min="string(5 + (id + id % 2 * 2 - 1) / 1e6)",
+        oms_report_id=_EVENTS["scada_event_id"],
+        linked_scada_event_id="''",
+    )
+    inputs = (tables.reports, tables.events)
+    matched = assert_whole_and_even(ROWS, reconciliation.match_unlinked_reports, *inputs)
+    figures = matched.selectExpr("count_if(oms_report_id = scada_event_id)", "max(candidates)")
+    assert figures.first() == (ROWS, ROWS // 3)
+
+
+def test_a_flood_of_distinct_causes_in_one_company_is_spread(flooded, assert_whole_and_even):
+    tables = flooded(cause="string(100001 + id)", linked_scada_event_id=_EVENTS["scada_event_id"])
+    inputs = (tables.reports, tables.feeds.events, tables.feeds.feeders)
+    ranked = assert_whole_and_even(ROWS, reliability.cause_pareto, *inputs)
+    is_right = f"position = cause - 100000 AND abs(cumulative_pct - position * 100 / {ROWS}) < 1e-9"
+    assert ranked.where(is_right).count() == ROWS
