@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gridtally.config import CLOSING_DAY, REPORTING_PERIOD, Period
 from gridtally.functions import named
-from gridtally.functions.clock import date_of, is_month, midnight, month_start, seconds_between
+from gridtally.functions.clock import date_of, midnight, month_start, seconds_between
 from gridtally.functions.labels import first_match
 from gridtally.operators.joins import lookup, tagged_union
-from gridtally.operators.preparation import feeder_months
+from gridtally.operators.preparation import company_months, feeder_months
 from gridtally.operators.validation import IS_VALID, valid_only
 from gridtally.operators.versions import current_events, current_reports, current_submissions
 from gridtally.schemas import FEEDER_MONTH
@@ -125,13 +125,17 @@ def submission_coverage(
 
 
 def submission_timeliness(
-    feeders: DataFrame, closing_day: int = CLOSING_DAY, **feeds: DataFrame
+    feeders: DataFrame,
+    closing_day: int = CLOSING_DAY,
+    period: Period = REPORTING_PERIOD,
+    **feeds: DataFrame,
 ) -> DataFrame:
     """For each monthly feed, company and month, how many feeders met the close and stood after it.
 
-    A feeder is on time if its first delivery came before the close, and resubmitted if a further
-    one came at or after it. ``days_to_complete`` counts from the month's last day to the day on
-    which the last feeder was first delivered.
+    A company that sent nothing has its row too. A feeder is on time if its first delivery came
+    before the close, and resubmitted if a further one came at or after it. ``days_to_complete``
+    counts from the month's last day to the day on which the last feeder was first delivered, and
+    is null while any is missing.
     """
     month_end = F.last_day(month_start("month"))
     close = midnight(F.date_add(month_end, closing_day))
@@ -139,19 +143,26 @@ def submission_timeliness(
     arrivals = {feed: rows.select(*FEEDER_MONTH, "received_at") for feed, rows in feeds.items()}
     deliveries = (
         tagged_union(arrivals, "feed")
-        .where(is_month("month"))
+        .where(F.col("month").isin(period.months))
         .groupBy("feed", *FEEDER_MONTH)
         .agg(*named(first_received=F.min("received_at"), last_received=F.max("received_at")))
     )
-    return (
+    key = ["feed", "company_name", "month"]
+    counts = {
+        "feeders_delivered": F.count("*"),
+        "feeders_on_time": F.count_if(first < close),
+        "feeders_resubmitted": F.count_if((last > first) & (last >= close)),
+    }
+    delivered = (
         lookup(deliveries, feeders.select("feeder_id", "company_name"), "feeder_id", "inner")
-        .groupBy("feed", "company_name", "month")
-        .agg(
-            *named(
-                feeders_delivered=F.count("*"),
-                feeders_on_time=F.count_if(first < close),
-                feeders_resubmitted=F.count_if((last > first) & (last >= close)),
-                days_to_complete=F.max(F.date_diff(date_of(first), month_end)).cast("bigint"),
-            )
-        )
+        .groupBy(*key)
+        .agg(*named(**counts, days=F.max(F.date_diff(date_of(first), month_end)).cast("bigint")))
+    )
+    days_to_complete = F.when(F.expr("feeders_delivered = feeders_expected"), F.col("days"))
+    return (
+        company_months(feeders, period)
+        .withColumn("feed", F.explode(F.lit(list(feeds))))
+        .join(delivered, key, "left")
+        .fillna(0, subset=list(counts))
+        .select(*key, "feeders_expected", *counts, days_to_complete.alias("days_to_complete"))
     )

@@ -17,7 +17,7 @@ from gridtally.schemas import COMMERCIAL_FACT, COMPANY_REGION, FACT_GRAIN, OUTAG
 
 OWNED_FEEDER = ("feeder_id", "company_name")
 
-# An invalid report may hold any number in these, even one that would overflow a sum.
+# A report that does not count may hold any number in these, even one that would overflow a sum.
 _REPORTED_COUNTS = ("customers_interrupted", "planned_flag", "complaints_count")
 
 
@@ -58,11 +58,11 @@ def counted_reports(reports: DataFrame, feeders: DataFrame) -> DataFrame:
     return counted.withColumn("customer_minutes", customer_minutes())
 
 
-def outage_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum counted reports up to any grain."""
+def outage_totals(counted: DataFrame, by: Sequence[str], tally: Column | None = None) -> DataFrame:
+    """Sum counted reports up to any grain. ``tally`` counts the outages; by default, all rows."""
     return counted.groupBy(*by).agg(
         *named(
-            outage_events=F.count("*"),
+            outage_events=F.count("*") if tally is None else tally,
             interrupted_customers=F.sum("customers_interrupted"),
             customer_minutes_interrupted=F.sum("customer_minutes"),
             planned_events=total("planned_flag"),
@@ -71,16 +71,17 @@ def outage_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def report_totals(reports: DataFrame, feeders: DataFrame) -> DataFrame:
+def report_totals(reports: DataFrame, feeders: DataFrame, tally: Column | None = None) -> DataFrame:
     """All validated reports totalled by month, company, region and flag.
 
     The region is null where feeder and company do not match the register.
     """
     placed = on_registered_feeders(reports, feeders, how="left")
+    counts = f"{IS_VALID} AND region_type IS NOT NULL"
     measured = placed.withColumns(
-        {name: F.expr(f"if({IS_VALID}, {name}, NULL)") for name in _REPORTED_COUNTS}
+        {name: F.expr(f"if({counts}, {name}, NULL)") for name in _REPORTED_COUNTS}
     ).withColumn("customer_minutes", customer_minutes())
-    return outage_totals(measured, [*FACT_GRAIN, "validation_flag"])
+    return outage_totals(measured, [*FACT_GRAIN, "validation_flag"], tally)
 
 
 def outage_fact_from_totals(totals: DataFrame, feeders: DataFrame) -> DataFrame:

@@ -130,7 +130,9 @@ class KpiTables:
         if self._store is not _keep_lazy:
             return self.validity
         event_counts = validation.flag_counts(self.events)
-        report_counts = self._report_totals.withColumnRenamed("outage_events", "records")
+        report_counts = self._report_totals.selectExpr(
+            "*", "outage_events AS flagged", "outage_events AS records"
+        )
         return validation.source_validity(event_counts, report_counts)
 
     def _together(self, *names: str) -> Iterable[DataFrame]:

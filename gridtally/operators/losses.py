@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtally.config import DEFAULT_POLICY
+from gridtally.config import DEFAULT_POLICY, REPORTING_PERIOD, Period
 from gridtally.functions import named
 from gridtally.functions.clock import is_month, month_index, month_start
 from gridtally.functions.indicators import collection_efficiency, total_loss
 from gridtally.functions.numeric import finite, percent
 from gridtally.operators.joins import lookup
+from gridtally.operators.preparation import company_months
 from gridtally.schemas import COMPANY_MONTH, ENERGY_MEASURES, REVENUE_MEASURES
 
 UNEXPLAINED_MWH = "energy_injected_mwh - energy_billed_mwh - estimated_technical_loss_mwh"
@@ -120,12 +121,15 @@ def collection_arrears(billing: DataFrame) -> DataFrame:
     )
 
 
-def revenue_leakage(submissions: DataFrame, feeders: DataFrame, rates: DataFrame) -> DataFrame:
+def revenue_leakage(
+    submissions: DataFrame, feeders: DataFrame, rates: DataFrame, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """What each company loses in a month to unbilled energy and to unpaid bills, in millions.
 
     Non-technical loss is priced at the company's tariff. ``atc_loss_pct`` is the aggregate
     technical and commercial loss: the share of injected energy for which no money came in. Only
     feeder-months with all their energy and revenue figures count, so that like meets like.
+    Every company and month has a row, in which ``feeder_count`` shows how many feeders had them.
     """
     measures = [*ENERGY_MEASURES, *REVENUE_MEASURES]
     owners = feeders.select("feeder_id", "company_name")
@@ -135,10 +139,12 @@ def revenue_leakage(submissions: DataFrame, feeders: DataFrame, rates: DataFrame
         .agg(F.count("*").alias("feeder_count"), *(F.sum(name).alias(name) for name in measures))
     )
     paid_for = (100 - total_loss()) * collection_efficiency() / 100
-    return lookup(totals, rates, "company_name").select(
+    calendar = company_months(feeders, period).join(totals, list(COMPANY_MONTH), "left")
+    return lookup(calendar, rates, "company_name").select(
         *COMPANY_MONTH,
-        "feeder_count",
+        "feeders_expected",
         *named(
+            feeder_count=F.zeroifnull("feeder_count"),
             unbilled_egp_m=F.expr(UNEXPLAINED_MWH) * finite("tariff_egp_kwh") / 1000,
             uncollected_egp_m=F.expr("revenue_billed_egp_m - revenue_collected_egp_m"),
             atc_loss_pct=100 - paid_for,

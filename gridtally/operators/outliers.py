@@ -13,6 +13,9 @@ from gridtally.operators.joins import lookup, union_all
 from gridtally.operators.losses import non_technical_losses
 from gridtally.sources.workspace import materialize
 
+# A value counts as beyond the limit only if floating-point noise cannot explain it.
+_NOISE = 1e-12
+
 
 def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float = 3.0) -> DataFrame:
     """The rows that repeated clipping removes, with ``removed_in_round`` and ``direction``.
@@ -25,10 +28,9 @@ def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float = 3.0)
     values = materialize(rows, "clipped-values")
     remaining = values.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     inside = F.col(value).between(F.col("low"), F.col("high"))
-    mean, reach = F.avg(value), F.stddev_pop(value) * deviations
+    mean, limit = F.avg(value), F.stddev_pop(value) * deviations
+    reach = limit + (F.abs(mean) + limit) * _NOISE
     statistics = named(
-        was_low=F.max("low"),
-        was_high=F.min("high"),
         low=F.greatest(F.max("low"), mean - reach),
         high=F.least(F.min("high"), mean + reach),
         smallest=F.min(value),
@@ -47,12 +49,19 @@ def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float = 3.0)
             break
         remaining = lookup(values, intervals, group, "inner").where(inside)
 
-    was_inside = F.col(value).between(F.col("was_low"), F.col("was_high"))
+    rounds = F.sort_array(F.collect_list(F.struct("removed_in_round", "low", "high")))
+    outcomes = (
+        union_all(passes)
+        .groupBy(group)
+        .agg(*named(low=F.max("low"), high=F.min("high"), rounds=rounds))
+    )
+    fatal = F.filter("rounds", lambda each: ~F.col(value).between(each["low"], each["high"]))[0]
     direction = F.when(F.col(value) > F.col("high"), "high").otherwise("low")
     return (
-        values.join(union_all(passes), group)
-        .where(was_inside & ~inside)
-        .select(*rows.columns, "removed_in_round", direction.alias("direction"))
+        lookup(values, outcomes, group, "inner")
+        .where(~inside)
+        .withColumns({"removed_in_round": fatal["removed_in_round"], "direction": direction})
+        .select(*rows.columns, "removed_in_round", "direction")
     )
 
 

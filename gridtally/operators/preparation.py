@@ -29,6 +29,12 @@ def feeder_months(feeders: DataFrame, period: Period = REPORTING_PERIOD) -> Data
     return feeders.withColumn("month", F.explode(F.lit(period.months)))
 
 
+def company_months(feeders: DataFrame, period: Period) -> DataFrame:
+    """Every company in every month, with the number of ``feeders_expected`` to submit figures."""
+    companies = feeders.groupBy("company_name").agg(F.count("*").alias("feeders_expected"))
+    return feeder_months(companies, period)
+
+
 def estimate_energy(energy: DataFrame, feeders: DataFrame, rates: DataFrame) -> DataFrame:
     """Work injected energy and technical loss back from billed energy and assumed loss rates."""
     rate = finite("loss_rate")

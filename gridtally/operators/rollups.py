@@ -114,6 +114,7 @@ def running_kpis(monthly: DataFrame) -> DataFrame:
     """SAIDI, SAIFI and total loss from each January on, and over each month's last twelve months.
 
     ``monthly`` is the unsplit mart. Losses are weighted by energy; a missing month adds nothing.
+    ``months_covered`` tells how many of the last twelve months have figures.
     """
     number = month_index(month_start("month"))
     spans = {
@@ -129,4 +130,6 @@ def running_kpis(monthly: DataFrame) -> DataFrame:
             f"saifi_{label}": F.zeroifnull(F.sum("saifi_interruptions_per_customer").over(months)),
             f"loss_pct_{label}": indicators.total_loss(injected, billed),
         }
+    last_year = spans["last_12_months"].orderBy(number).rangeBetween(-11, 0)
+    figures["months_covered"] = F.count("*").over(last_year)
     return monthly.where(is_month("month")).select(*FACT_GRAIN, *named(**figures))

@@ -111,9 +111,14 @@ def valid_only(validated: DataFrame) -> DataFrame:
     return validated.where(IS_VALID)
 
 
-def flag_counts(validated: DataFrame) -> DataFrame:
-    """The number of ``records`` per month, company and validation flag."""
-    return validated.groupBy(*COMPANY_MONTH, "validation_flag").agg(F.count("*").alias("records"))
+def flag_counts(validated: DataFrame, tally: Column | None = None) -> DataFrame:
+    """The ``flagged`` rows per month, company and validation flag, and the ``records`` among them.
+
+    ``tally`` counts the records; by default, all rows.
+    """
+    records = F.count("*") if tally is None else tally
+    groups = validated.groupBy(*COMPANY_MONTH, "validation_flag")
+    return groups.agg(*named(flagged=F.count("*"), records=records))
 
 
 def source_validity(event_counts: DataFrame, report_counts: DataFrame) -> DataFrame:
@@ -126,7 +131,7 @@ def source_validity(event_counts: DataFrame, report_counts: DataFrame) -> DataFr
         rows.selectExpr(
             *COMPANY_MONTH,
             f"records AS {source}_records",
-            f"if({IS_VALID}, records, 0) AS valid_{source}_records",
+            f"if({IS_VALID}, flagged, 0) AS valid_{source}_records",
         )
         for source, rows in sources.items()
     )

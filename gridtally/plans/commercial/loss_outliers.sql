@@ -11,8 +11,10 @@ WITH RECURSIVE clipping AS (
         feeder_id, month, company_name, loss, pass + 1,
         CASE
             WHEN min(loss) OVER company = max(loss) OVER company THEN NULL
-            WHEN loss - avg(loss) OVER company > 3 * stddev_pop(loss) OVER company THEN 'high'
-            WHEN avg(loss) OVER company - loss > 3 * stddev_pop(loss) OVER company THEN 'low'
+            WHEN loss - avg(loss) OVER company > (3 + 1e-12) * stddev_pop(loss) OVER company
+                THEN 'high'
+            WHEN avg(loss) OVER company - loss > (3 + 1e-12) * stddev_pop(loss) OVER company
+                THEN 'low'
         END
     FROM (
         FROM clipping

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.config import REPORTING_PERIOD, Period
 from gridtally.operators.kpi_tables import KpiTables
 from gridtally.schemas import Table
 from gridtally.sources.feeds import Feeds
@@ -11,8 +12,10 @@ from gridtally.sources.parquet_tables import publish_table
 from gridtally.sources.workspace import work_folder
 
 
-def kpi_tables(spark: SparkSession, data_dir: str, unsplit: bool = False) -> KpiTables:
-    return KpiTables(Feeds.from_parquet(spark, data_dir), unsplit=unsplit)
+def kpi_tables(
+    spark: SparkSession, data_dir: str, unsplit: bool = False, period: Period = REPORTING_PERIOD
+) -> KpiTables:
+    return KpiTables(Feeds.from_parquet(spark, data_dir), period=period, unsplit=unsplit)
 
 
 def published(rows: DataFrame, table: Table) -> DataFrame:

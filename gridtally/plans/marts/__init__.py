@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally import schemas
+from gridtally.config import REPORTING_PERIOD, Period
 from gridtally.operators import benchmark, facts, frontier, rollups
 from gridtally.operators.versions import current_submissions
 from gridtally.plans.inputs import kpi_tables, published
@@ -72,20 +73,26 @@ def running_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.running_kpis(kpi_tables(spark, data_dir, unsplit=True).indicators)
 
 
-def feeder_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeder_monthly_kpis(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """The monthly KPIs of every feeder, from current reports and submissions."""
-    return published(kpi_tables(spark, data_dir).feeder_mart, schemas.FEEDER_MART)
+    return published(kpi_tables(spark, data_dir, period=period).feeder_mart, schemas.FEEDER_MART)
 
 
-def feeder_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeder_benchmark(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """All feeders ranked against each other, as the companies are."""
-    return benchmark.feeder_ranking(kpi_tables(spark, data_dir).feeder_mart)
+    return benchmark.feeder_ranking(kpi_tables(spark, data_dir, period=period).feeder_mart)
 
 
-def feeder_efficiency_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeder_efficiency_frontier(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """How near each feeder comes to its region type's best practice in reliability and losses."""
     tables = kpi_tables(spark, data_dir)
     energy = current_submissions(energy=tables.feeds.energy)
     return frontier.feeder_efficiency(
-        rollups.feeder_mart(tables.reports, energy, tables.feeds.feeders)
+        rollups.feeder_mart(tables.reports, energy, tables.feeds.feeders, period)
     )

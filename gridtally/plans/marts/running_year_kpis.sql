@@ -22,6 +22,7 @@ SELECT
         AS loss_pct_year_to_date,
     coalesce(sum(saidi), 0) AS saidi_last_12_months,
     coalesce(sum(saifi), 0) AS saifi_last_12_months,
-    sum(lost) / nullif(sum(injected), 0) * 100 AS loss_pct_last_12_months
+    sum(lost) / nullif(sum(injected), 0) * 100 AS loss_pct_last_12_months,
+    count(*) AS months_covered
 FROM spans
 GROUP BY ALL

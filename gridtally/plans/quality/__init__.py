@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally import schemas
+from gridtally.config import REPORTING_PERIOD, Period
 from gridtally.operators import consistency, integrity, sketches, validation
 from gridtally.plans.inputs import kpi_tables, published
 from gridtally.sources.feeds import Feeds
@@ -57,16 +58,20 @@ def commercial_records_validated(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def feeder_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeder_month_coverage(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """Every feeder in every month, showing which submissions are missing or repeated."""
     feeds = Feeds.from_parquet(spark, data_dir)
-    return consistency.submission_coverage(feeds.feeders, **feeds.monthly)
+    return consistency.submission_coverage(feeds.feeders, period=period, **feeds.monthly)
 
 
-def submission_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_timeliness(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """How much of each company's monthly submissions came before the close, and stood after it."""
     feeds = Feeds.from_parquet(spark, data_dir)
-    return consistency.submission_timeliness(feeds.feeders, **feeds.monthly)
+    return consistency.submission_timeliness(feeds.feeders, period=period, **feeds.monthly)
 
 
 def chattering_feeders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
