@@ -9,14 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally import schemas
-from gridtally.jobs import etl, mart, serving, staging
+from gridtally.config import Period
+from gridtally.jobs import etl, mart, releases, serving, staging
 from gridtally.jobs.incremental import IncrementalMart
+from gridtally.jobs.uploaded_mart import UploadedMart
 from gridtally.plans.catalog import all_queries
 from gridtally.session import start_session
-from gridtally.sources.commits import current_release, stale_folders
-from gridtally.sources.csv_files import CsvDialect, write_csv
-from gridtally.sources.feeds import Feeds, parquet_path
+from gridtally.sources.commits import stale_folders
+from gridtally.sources.csv_files import CsvDialect, MalformedFeed, naming_malformed_feeds, write_csv
+from gridtally.sources.feeds import FeedFolder, Feeds, parquet_path
 from gridtally.sources.json_records import write_json_records
+from gridtally.sources.outputs import archive_of
 from gridtally.streaming.confirmation import ReportConfirmation
 from gridtally.streaming.intake import EventRouter, ReportDeduplicator
 from gridtally.streaming.landing import read_landing
@@ -45,10 +48,10 @@ WRITERS = {
 
 
 def _dialect(options: Options) -> CsvDialect:
-    return CsvDialect(missing_tokens=not options.keep_tokens, line_breaks=not options.single_line)
+    return CsvDialect(missing_tokens=not options.keep_tokens, line_breaks=options.line_breaks)
 
 
-def _feeds(spark: SparkSession, options: Options) -> Feeds:
+def _feeds(spark: SparkSession, options: Options) -> FeedFolder:
     if options.csv:
         return Feeds.from_csv(spark, options.feeds, _dialect(options))
     return Feeds.from_parquet(spark, options.feeds)
@@ -56,15 +59,14 @@ def _feeds(spark: SparkSession, options: Options) -> Feeds:
 
 def _etl(spark: SparkSession, options: Options) -> DataFrame:
     """Turn six raw CSV feeds into validated records, facts, KPI mart and ranking, as CSV."""
-    release = etl.run_etl(spark, options.raw, options.processed, _dialect(options))
-    print(f"Published {release}")
-    return etl.control_totals(spark, release)
+    etl.run_etl(spark, options.raw, options.processed, _dialect(options))
+    return etl.control_totals(spark, options.processed)
 
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
     """Load raw and processed CSV into the mart as delivered; fail if any constraint is broken."""
-    processed = current_release(spark, options.processed)
-    report = mart.strict_load(spark, options.raw, processed, options.mart, _dialect(options))
+    folders = (options.raw, options.processed, options.mart)
+    report = mart.strict_load(spark, *folders, _dialect(options))
     if report.where("published").isEmpty():
         _deliver(report, options)
         raise SystemExit("Constraints are broken; nothing was published.")
@@ -88,6 +90,26 @@ def _update(spark: SparkSession, options: Options) -> DataFrame:
     return stored.read()
 
 
+def _upload(spark: SparkSession, options: Options) -> DataFrame:
+    """Take the hand-uploaded files into the monthly mart, and list the rejected records."""
+    feeds = Feeds.from_parquet(spark, options.feeds)
+    job = UploadedMart(feeds, options.location)
+    job.publish(feeds.uploads)
+    return job.quarantined()
+
+
+def _audit(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish what differs between two marts, or two releases of one."""
+    return releases.audit_releases(spark, options.old, options.new, options.table)
+
+
+def _report(spark: SparkSession, options: Options) -> DataFrame:
+    """Answer a fixed report from the published mart, without reading any feed."""
+    given = {"company": options.company, "month": options.month}
+    parameters = {name: value for name, value in given.items() if value is not None}
+    return mart.Mart.open(spark, options.mart).report(options.name, **parameters)
+
+
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run SQL over the mart's tables and views, binding each ? to the next parameter."""
     mart.Mart.open(spark, options.mart).register()
@@ -98,18 +120,25 @@ def _export(spark: SparkSession, options: Options) -> None:
     """Publish the mart's five dashboard reports as JSON records."""
     tables = mart.Mart.open(spark, options.mart)
     kpis, ranking = tables[schemas.KPI_MART], tables[schemas.RANKING]
-    print(f"Published {serving.export_reports(kpis, ranking, options.exports)}")
+    serving.export_reports(kpis, ranking, options.exports)
 
 
 def _stale(spark: SparkSession, options: Options) -> None:
     """List the superseded data at a published location, which is safe to delete."""
-    for path in stale_folders(spark, options.location):
+    archive = archive_of(spark, options.location)
+    replaced = [name for name in archive.names() if name[0].isdigit()] if archive.exists() else []
+    for path in stale_folders(spark, options.location) + [f"{archive.path}/{n}" for n in replaced]:
         print(path)
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query on Parquet feeds."""
-    return all_queries()[options.name](spark, options.feeds)
+    query = all_queries()[options.name]
+    if options.period is None:
+        return query(spark, options.feeds)
+    if "period" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} takes no period.")
+    return query(spark, options.feeds, period=Period(*options.period))
 
 
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
@@ -132,7 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--rows", type=int, default=50, help="rows to print without --output")
     dialect = argparse.ArgumentParser(add_help=False)
     dialect.add_argument("--keep-tokens", action="store_true", help="keep NA, NULL etc. as text")
-    dialect.add_argument("--single-line", action="store_true", help="no field has a line break")
+    dialect.add_argument(
+        "--line-breaks",
+        action=argparse.BooleanOptionalAction,
+        help="whether quoted fields hold line breaks; by default a first pass finds out",
+    )
     either = argparse.ArgumentParser(add_help=False, parents=[dialect])
     either.add_argument("--csv", action="store_true", help="the feeds are CSV, not Parquet")
 
@@ -154,10 +187,20 @@ def _parser() -> argparse.ArgumentParser:
     add("stage", _stage, "feeds", "staging", extra=[either])
     add("refresh", _refresh, "feeds", "mart", extra=[either])
     add("update", _update, "feeds", "table", extra=[either])
+    add("upload", _upload, "feeds", "location")
+    add("audit", _audit, "old", "new", "table")
+    report = add("report", _report, "mart")
+    report.add_argument("name", choices=serving.REPORTS)
+    report.add_argument("--company", help="for the lookup, lineage, summary and trend")
+    report.add_argument("--month", help="for the lineage")
     add("sql", _sql, "mart", "statement").add_argument("parameters", nargs="*")
     add("export", _export, "mart", "exports")
     add("stale", _stale, "location")
-    add("query", _query, "feeds").add_argument("name", choices=all_queries(), metavar="name")
+    query = add("query", _query, "feeds")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument(
+        "--period", nargs=2, metavar=("FIRST", "LAST"), help="the months to list, as yyyy-MM"
+    )
     stream = add("stream", _stream, "feeds", "location")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running with this trigger, such as '1 minute'")
@@ -176,5 +219,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{inspect.getdoc(query)}")
-    elif (result := options.run(start_session(), options)) is not None:
-        _deliver(result, options)
+        return
+    try:
+        with naming_malformed_feeds():
+            if (result := options.run(start_session(), options)) is not None:
+                _deliver(result, options)
+    except MalformedFeed as fault:
+        raise SystemExit(f"Nothing was published. {fault}") from fault
+    except serving.CompanyNotFound as company:
+        raise SystemExit(f"Company not found: {company}") from company

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from gridtally.config import REPORTING_PERIOD, Period
 from gridtally.functions import named
 from gridtally.functions.clock import date_of, midnight, month_key, month_start, seconds_between
+from gridtally.functions.numeric import total
+from gridtally.operators.facts import customer_base
 from gridtally.operators.intervals import merge_intervals
 from gridtally.operators.joins import lookup
 from gridtally.operators.preparation import feeder_months
 from gridtally.operators.validation import valid_only
 from gridtally.operators.versions import current_events
-from gridtally.schemas import FEEDER_MONTH
+from gridtally.schemas import COMPANY_REGION, FACT_GRAIN, FEEDER_MONTH
 
 LONGEST_TRIP = timedelta(hours=24)
+LONGEST_MOMENTARY = timedelta(minutes=5)
 SECONDS_PER_DAY = 86_400
 
 
@@ -41,6 +44,29 @@ def outage_episodes(events: DataFrame) -> DataFrame:
     )
 
 
+def momentary_interruptions(
+    episodes: DataFrame, feeders: DataFrame, longest: timedelta = LONGEST_MOMENTARY
+) -> DataFrame:
+    """Momentary interruptions per customer (MAIFI), in the month in which each episode starts."""
+    is_momentary = F.col("episode_end") <= F.col("episode_start") + longest
+    customers = F.col("connected_customers")
+    register = feeders.select("feeder_id", *COMPANY_REGION, customers)
+    counts = {
+        "momentary_episodes": F.count_if(is_momentary),
+        "sustained_episodes": F.count_if(~is_momentary),
+        "momentary_customer_interruptions": total(F.when(is_momentary, customers)),
+    }
+    maifi = F.try_divide("momentary_customer_interruptions", "total_customers")
+    return (
+        lookup(episodes, register, "feeder_id", "inner")
+        .groupBy(month_key("episode_start").alias("month"), *COMPANY_REGION)
+        .agg(*named(**counts))
+        .join(customer_base(feeders), list(COMPANY_REGION))
+        .select(*FACT_GRAIN, *counts, "total_customers")
+        .withColumn("maifi_interruptions_per_customer", maifi)
+    )
+
+
 def _daily_pieces(episodes: DataFrame) -> DataFrame:
     """Cut episodes at midnight into non-empty pieces with ``day``, ``start`` and ``end``."""
     first_day = date_of("episode_start")

@@ -151,3 +151,21 @@ def kpi_trend(mart: DataFrame, company: str | None = None) -> DataFrame:
     return narrow(mart, company_name=company).unpivot(
         [*COMPANY_REGION, "month"], CHARTED_MEASURES, "metric", "value"
     )
+
+
+def as_cells(report: DataFrame) -> DataFrame:
+    """An ordered report in long form, with one row for each cell and the ``position`` of its row.
+
+    Reports have at most a few rows per company and month, so one task can number them.
+    """
+
+    def cell(name: str, kind: str) -> str:
+        number, text = ("NULL", name) if kind == "string" else (name, "NULL")
+        return f"'{name}', double({number}), string({text})"
+
+    cells = ", ".join(cell(*column) for column in report.dtypes)
+    numbered = report.coalesce(1).withColumn("position", F.monotonically_increasing_id() + 1)
+    return numbered.selectExpr(
+        "position",
+        f"stack({len(report.columns)}, {cells}) AS (column_name, number_value, text_value)",
+    )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.operators import losses, outliers
+from gridtally.config import REPORTING_PERIOD, Period
+from gridtally.operators import commercial_audit, losses, outliers, settlement
 from gridtally.operators.versions import current_submissions
+from gridtally.plans.inputs import kpi_tables
 from gridtally.sources.feeds import Feeds
 
 
@@ -33,8 +35,26 @@ def collection_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.collection_arrears(current_submissions(billing=feeds.billing))
 
 
-def revenue_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_leakage(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """The money that each company loses in a month to unbilled energy and unpaid bills."""
     feeds = Feeds.from_parquet(spark, data_dir)
     submissions = current_submissions(energy=feeds.energy, billing=feeds.billing)
-    return losses.revenue_leakage(submissions, feeds.feeders, feeds.rates)
+    return losses.revenue_leakage(submissions, feeds.feeders, feeds.rates, period)
+
+
+def commercial_source_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each submitted row counted and what it added to a KPI, or why it was left out."""
+    tables = kpi_tables(spark, data_dir)
+    return commercial_audit.source_trace(
+        **tables.feeds.monthly, feeders=tables.feeds.feeders, fact=tables.commercial_fact
+    )
+
+
+def incentive_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's yearly reward or penalty against the regulator's SAIDI and loss targets."""
+    tables = kpi_tables(spark, data_dir)
+    return settlement.incentive_settlement(
+        tables.outage_fact, tables.commercial_fact, tables.feeds.feeders, tables.feeds.targets
+    )

@@ -7,29 +7,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally import schemas
-from gridtally.jobs import current_records, etl, mart, staging, uploads
+from gridtally.jobs import current_records, etl, mart, releases, staging, uploads
 from gridtally.jobs.incremental import IncrementalMart
+from gridtally.jobs.uploaded_mart import UploadedMart, headline_movements
+from gridtally.session import concurrently
 from gridtally.sources.arrivals import arrival_batches
 from gridtally.sources.csv_files import LOSSLESS
 from gridtally.sources.feeds import Feeds
 from gridtally.sources.uploads import audit_templates
 from gridtally.sources.workspace import scratch_folder, work_folder
 
+EARLIER_CLOSE = datetime(2025, 10, 6)
+
 
 def kpi_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feeds as CSV, run the batch from those files, and total each written output."""
+    processed = f"{work_folder(spark, 'etl')}/processed"
     with scratch_folder(spark, "raw") as raw:
         etl.export_feeds(Feeds.from_parquet(spark, data_dir), raw, schemas.KPI_INPUTS)
-        release = etl.run_etl(spark, raw, work_folder(spark, "processed"), LOSSLESS)
-    return etl.control_totals(spark, release)
+        etl.run_etl(spark, raw, processed, LOSSLESS)
+    return etl.control_totals(spark, processed)
 
 
 def mart_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer raw and processed CSV to the mart unrepaired, and report each table's violations."""
-    with scratch_folder(spark, "raw") as raw, scratch_folder(spark, "processed") as processed:
+    with scratch_folder(spark, "exchange") as exchange:
+        raw, processed = f"{exchange}/raw", f"{exchange}/processed"
         etl.export_feeds(Feeds.from_parquet(spark, data_dir), raw)
-        release = etl.run_etl(spark, raw, processed, LOSSLESS)
-        return mart.strict_load(spark, raw, release, work_folder(spark, "mart"), LOSSLESS)
+        etl.run_etl(spark, raw, processed, LOSSLESS)
+        return mart.strict_load(spark, raw, processed, work_folder(spark, "mart"), LOSSLESS)
 
 
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +50,18 @@ def mart_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.full_refresh(feeds, work_folder(spark, "mart")).smoke_counts()
 
 
+def mart_release_changes(
+    spark: SparkSession, data_dir: str, first_published: datetime = EARLIER_CLOSE
+) -> DataFrame:
+    """Publish the mart as of an earlier close and as of now, and list everything that differs."""
+    feeds, folder = Feeds.from_parquet(spark, data_dir), work_folder(spark, "releases")
+    marts = {f"{folder}/old": feeds.received_before(first_published), f"{folder}/new": feeds}
+    concurrently(spark, lambda location: mart.full_refresh(marts[location], location), marts)
+    return releases.audit_releases(spark, *marts, f"{folder}/audit")
+
+
 def kpi_incremental_refresh(
-    spark: SparkSession, data_dir: str, first_published: datetime = datetime(2025, 10, 6)
+    spark: SparkSession, data_dir: str, first_published: datetime = EARLIER_CLOSE
 ) -> DataFrame:
     """Publish the mart as of an earlier close, then bring it up to date with what landed since."""
     feeds = Feeds.from_parquet(spark, data_dir)
@@ -60,6 +76,7 @@ def scada_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = current_records.CurrentEvents(spark, work_folder(spark, "current-events"))
     for number, rows in enumerate(arrival_batches(Feeds.from_parquet(spark, data_dir).events)):
         table.merge(rows, f"backfill-{number}")
+    table.settle()
     return table.read()
 
 
@@ -68,6 +85,7 @@ def oms_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = current_records.CurrentReports(spark, work_folder(spark, "current-reports"))
     for rows in arrival_batches(Feeds.from_parquet(spark, data_dir).reports):
         table.merge(rows)
+    table.settle()
     return table.read()
 
 
@@ -107,3 +125,10 @@ def csv_energy_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     table.start_from(feeds.energy)
     table.ingest(feeds.uploads)
     return table.read()
+
+
+def uploads_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly KPIs with all uploaded files taken in, beside the headlines without them."""
+    feeds = Feeds.from_parquet(spark, data_dir)
+    job = UploadedMart(feeds, work_folder(spark, "uploaded-mart"))
+    return headline_movements(before=job.publish(), after=job.publish(feeds.uploads))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.config import REPORTING_PERIOD, Period
 from gridtally.operators import episodes, reconciliation, reliability, saidi_audit, sketches
 from gridtally.plans.inputs import kpi_tables
 from gridtally.sources.feeds import Feeds
@@ -50,10 +51,18 @@ def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.outage_episodes(kpi_tables(spark, data_dir).events)
 
 
-def feeder_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeder_availability(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """The share of each month in which each feeder was in service."""
     feeders = Feeds.from_parquet(spark, data_dir).feeders
-    return episodes.feeder_availability(outage_episodes(spark, data_dir), feeders)
+    return episodes.feeder_availability(outage_episodes(spark, data_dir), feeders, period)
+
+
+def momentary_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interruptions of five minutes or less per customer (MAIFI), by company and month."""
+    feeders = Feeds.from_parquet(spark, data_dir).feeders
+    return episodes.momentary_interruptions(outage_episodes(spark, data_dir), feeders)
 
 
 def peak_concurrent_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.jobs import serving
+from gridtally.jobs.mart import Mart, full_refresh
 from gridtally.operators import reports
 from gridtally.operators.benchmark import company_ranking
 from gridtally.operators.facts import outage_fact
-from gridtally.operators.joins import shared
+from gridtally.operators.joins import shared, tagged_union
 from gridtally.operators.kpis import monthly_indicators
 from gridtally.plans import marts
 from gridtally.plans.inputs import kpi_tables
+from gridtally.sources.feeds import Feeds
 from gridtally.sources.workspace import materialize, work_folder
 
 
@@ -86,7 +88,23 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export five reports as JSON records, and read the monthly KPIs back as a client would."""
-    location = work_folder(spark, "exports")
+    location = f"{work_folder(spark, 'reports')}/exports"
     mart = materialize(kpi_tables(spark, data_dir).mart, "mart")
     serving.export_reports(mart, company_ranking(mart), location)
     return serving.read_export(spark, location, "kpis", reports.MONTHLY_KPI_COLUMNS)
+
+
+def published_mart_reports(
+    spark: SparkSession, data_dir: str, company: str = "Kesh'tavar Plains"
+) -> DataFrame:
+    """Publish the mart, and list every cell of the ten fixed reports as a new session gets them."""
+    location = work_folder(spark, "mart")
+    full_refresh(Feeds.from_parquet(spark, data_dir), location)
+
+    mart = Mart.open(spark.newSession(), location)
+    parameters = {"company_kpi_lookup": {"company": company, "must_exist": False}}
+    answers = {name: mart.report(name, **parameters.get(name, {})) for name in serving.REPORTS}
+    cells = tagged_union({name: reports.as_cells(rows) for name, rows in answers.items()}, "report")
+    path = f"{work_folder(spark, 'reports')}/cells"
+    cells.write.parquet(path)
+    return spark.read.parquet(path)
