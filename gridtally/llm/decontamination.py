@@ -131,6 +131,8 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. A repeated item counts once, and an item
     without an id marks words but is not listed. A very long text is indexed as a shard of its own.
+    Every row stays, repeated or not; either table may be empty, and input columns of the new names
+    are replaced.
     """
     items = benchmark.select(F.col("item_id").cast("string"), as_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0

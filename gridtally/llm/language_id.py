@@ -210,7 +210,8 @@ def identify_languages(
 
     ``docs`` also has ``host`` and ``declared_lang``; a null or unknown one is no evidence. A text
     that has no letters, or fits no profile, is ``und`` and is not accepted. Ties go to the first
-    language in the alphabet. Whole texts are read, and only the evidence is shuffled.
+    language in the alphabet. Whole texts are read, and only the evidence is shuffled. Repeated rows
+    all stay and each votes; an empty table stays empty, and columns of the new names are replaced.
     """
     languages = F.lit(profiles.languages)
 

@@ -46,7 +46,7 @@ _PARTIAL_SCORE = """n_tokens long, n_known long, log_counts double, log_symbols
 class LanguageModelSettings:
     """The network's size and training.
 
-    Training reads every text once, in ``rounds`` disjoint slices. In each, all tasks go on from
+    Training reads every text once, in so many disjoint ``slices``. In each, all tasks go on from
     the same weights, and their results are averaged. Tasks carry the counts of at most
     ``cached_words`` short, frequent words; all other counts are joined in, with the same result.
     """
@@ -54,7 +54,7 @@ class LanguageModelSettings:
     hidden: int = 16
     classes: int = 32
     class_size: int = 32
-    rounds: int = 3
+    slices: int = 3
     lanes: int = 256
     truncation: int = 16
     learning_rate: float = 0.02
@@ -166,8 +166,8 @@ def fit_language_model(
     lexicon = Lexicon(counts.where("is_cached").toArrow(), census, n_symbols)
     frequencies = lexicon.masses.reshape(settings.classes, settings.class_size)
     network = GatedRecurrentNetwork(frequencies, settings.hidden, settings.seed)
-    for number in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), settings.rounds) == number)
+    for number in range(settings.slices):
+        share = texts.where(F.pmod(F.xxhash64("text"), settings.slices) == number)
         rate = settings.learning_rate / (number + 1)
         network.flat += _mean_update(share, lexicon, network, rate, settings)
     return LanguageModel(counts, lexicon, network)
@@ -202,7 +202,8 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
     that of a unigram model with the same smoothing. ``n_tokens`` counts the tokens, ``n_known``
-    those seen in training, and ``train_tokens`` all training tokens.
+    those seen in training, and ``train_tokens`` all training tokens. Repeated rows get equal
+    scores, an empty table stays empty, and input columns of these names are replaced.
     """
     lexicon, network = model.lexicon, model.network
     log_masses = np.log(np.maximum(lexicon.masses, _SMOOTHING))

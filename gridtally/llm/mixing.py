@@ -142,7 +142,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     A null source is the source named "". Sources without a positive weight are left out, and the
     weights of absent sources go to the others. An empty or null text still takes one character, a
-    long one spans many blocks, and each of several repeated rows is a document.
+    long one spans many blocks, and each of several repeated rows is a document. Equal deadlines go
+    to the first source by name. An empty table gives an empty mixture, and input columns of the
+    new names are replaced.
     """
     spark, size = docs.sparkSession, recipe.block_chars
     carried = {name: f"_column_{at}" for at, name in enumerate(docs.columns)}

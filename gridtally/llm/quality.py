@@ -194,6 +194,7 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text deserves label 1. Nothing is shuffled.
 
-    A text without words is scored as the zero vector.
+    A null or empty text is scored as the zero vector, and a long one from all its words. Equal
+    texts tie, repeated rows stay, an empty table stays empty, and an input ``score`` is replaced.
     """
     return with_fields(docs, F.struct(per_text(model.scores, "double").alias("score")))

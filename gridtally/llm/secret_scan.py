@@ -144,6 +144,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     Matches are leftmost and do not overlap within a kind. Null and empty texts have none. Of the
     strings dismissed as patterned, ``false_discovery_rate`` at most are expected to be random.
+    Texts of any length are scanned whole, and spans with the same start follow ``DETECTORS``. Every
+    row stays, repeated or not; an empty table stays empty, and an input ``secrets`` is replaced.
     """
     secrets = F.coalesce("_secrets", F.array().cast(_SECRETS))
     return _with_spans(docs, false_discovery_rate).withColumn("secrets", secrets).drop("_secrets")

@@ -167,7 +167,8 @@ def count_tokens(
     """Add ``n_bytes``, ``n_tokens``, and the ``n_chunks`` and ``n_widenings`` that it took.
 
     The count is the one the tokenizer's library gives for the whole text, without begin, end or
-    padding tokens. Null and empty texts have no bytes and no tokens. Nothing is shuffled.
+    padding tokens. Null and empty texts have no bytes and no tokens. Nothing is shuffled: every row
+    stays, repeated or not, an empty table stays empty, and columns of the new names are replaced.
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("the overlap must be positive and shorter than a chunk")

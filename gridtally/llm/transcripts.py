@@ -39,6 +39,7 @@ ROLE_NAMES = {
     "user": ("client", "customer", "human", "instruction", "me", "prompt", "q", "question", "user"),
     "assistant": ("a", "agent", "ai", "answer", "assistant", "bot", "model", "response", "support"),
 }
+_ROLE_OF = {name: role for role, names in ROLE_NAMES.items() for name in names}
 
 # What an unknown speaker is observed as, by the role that it probably fills.
 _STAND_INS = {"user": "first_voice", "assistant": "second_voice"}
@@ -118,11 +119,10 @@ def _speakers(markers: list[tuple[int, str]]) -> dict[tuple[int, str], str]:
     One style is in use throughout: that of the first role name, or else of the first marker. Each
     role goes by the first of its names, and the commonest other names fill the roles left over.
     """
-    roles = {name: role for role, names in ROLE_NAMES.items() for name in names}
-    style = next((style for style, name in markers if name in roles), markers[0][0])
+    style = next((style for style, name in markers if name in _ROLE_OF), markers[0][0])
     uses = Counter(marker for marker in markers if marker[0] == style)
-    named = {roles[name]: (style, name) for _, name in reversed(uses) if name in roles}
-    others = [marker for marker, _ in uses.most_common() if marker[1] not in roles]
+    named = {_ROLE_OF[name]: (style, name) for _, name in reversed(uses) if name in _ROLE_OF}
+    others = [marker for marker, _ in uses.most_common() if marker[1] not in _ROLE_OF]
     vacant = [voice for role, voice in _STAND_INS.items() if role not in named]
     named |= zip(vacant, sorted(others[: len(vacant)], key=markers.index))
     return {marker: observation for observation, marker in named.items()}
@@ -263,7 +263,9 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel = SEED_MODEL) ->
 
     Markers and the white space around a turn are removed, and nothing else. Text before the first
     marker is a turn too, with the role that fits what follows. A null or blank transcript has no
-    turns. A transcript of any length is decoded as a whole, and nothing is shuffled.
+    turns. A transcript of any length is decoded as a whole, and nothing is shuffled. Equally likely
+    roles go to the earlier in ``ROLES``. Every row stays, repeated or not; an empty table stays
+    empty, and input columns of the two new names are replaced.
     """
     turns = per_text(model.turns, "array<struct<role: string, text: string>>")
     parsed = with_fields(transcripts, F.struct(turns.alias("turns")))

@@ -90,7 +90,7 @@ def test_counts_beyond_the_cache_are_joined_in_for_odd_rows(spark, cached_words)
     rows = numbered([*(prose(n) for n in range(20)), *ODD_TEXTS])
     rows += [rows[0], document(None, prose(30), None, None), document(None, prose(31))]
     docs = with_extras(documents(spark, rows), "score", "word", "count", "_row", "_rest")
-    model = fit_language_model(docs, LanguageModelSettings(cached_words=cached_words, rounds=1))
+    model = fit_language_model(docs, LanguageModelSettings(cached_words=cached_words, slices=1))
     assert model.counts.where("is_cached").count() <= cached_words
 
     scored = score_likelihood(docs.withColumn("original", docs["text"]), model).collect()
@@ -103,7 +103,7 @@ def test_counts_beyond_the_cache_are_joined_in_for_odd_rows(spark, cached_words)
 
 
 def test_a_model_of_no_documents_knows_no_token(spark):
-    model = fit_language_model(documents(spark, []), LanguageModelSettings(rounds=1))
+    model = fit_language_model(documents(spark, []), LanguageModelSettings(slices=1))
     assert score_likelihood(documents(spark, []), model).collect() == []
     scored = score_likelihood(documents(spark, numbered(ODD_TEXTS)), model)
     for doc_id, row in by_id(scored).items():
