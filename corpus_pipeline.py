@@ -1,7 +1,11 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage is written as Parquet to the shared folder and read back, so a lost executor costs only
-tasks of the stage at hand. All but the last stage return the columns that they are given.
+tasks of the stage at hand. All but the last stage return the columns that they are given, extra
+ones included, whatever their names.
+
+Every stage reads whole texts, takes nulls in any column, and leaves an empty table empty.
+Repeated rows are treated alike, until near-deduplication leaves one of them.
 """
 
 from __future__ import annotations
