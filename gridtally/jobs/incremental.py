@@ -64,8 +64,12 @@ class IncrementalMart:
 
     def refresh(self, feeds: FeedFolder, until: datetime = datetime.max) -> None:
         """Apply the rows received before ``until``; by default, all that have landed."""
-        self._finish_increment(feeds)
-        self._plan_increment(feeds, until)
+        listings = {table.name: feeds.files(table) for table in schemas.KPI_INPUTS}
+        files = tagged_union(listings, "feed")
+        starts_over = self._must_start_over(files)
+        if not starts_over:
+            self._finish_increment(feeds)
+        self._plan_increment(files, until, starts_over)
         self._finish_increment(feeds)
 
     @property
@@ -73,13 +77,14 @@ class IncrementalMart:
         """The increment that was entered last."""
         return Batch(_INCREMENT, self._ledger.progress.get(_INCREMENT, -1))
 
-    def _plan_increment(self, feeds: FeedFolder, until: datetime) -> None:
-        listings = {table.name: feeds.files(table) for table in schemas.KPI_INPUTS}
-        files, known = tagged_union(listings, "feed"), self.ledger()
+    def _must_start_over(self, files: DataFrame) -> bool:
+        known = self.ledger()
         new_register = not_matching(files, known, *_FILE).where(F.col("feed") == FEEDERS.name)
-        starts_over = not union_all([not_matching(known, files, *_FILE), new_register]).isEmpty()
+        return not union_all([not_matching(known, files, *_FILE), new_register]).isEmpty()
 
-        covered = (known.limit(0) if starts_over else known).withColumnRenamed("until", "since")
+    def _plan_increment(self, files: DataFrame, until: datetime, starts_over: bool) -> None:
+        known = self.ledger().limit(0) if starts_over else self.ledger()
+        covered = known.withColumnRenamed("until", "since")
         entries = files.join(covered, list(_FILE), "left").withColumns(
             {
                 "since": F.coalesce("since", instant(datetime.min)),
