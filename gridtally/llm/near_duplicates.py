@@ -6,7 +6,7 @@
 3. A star misses links between members that are unlike its hub. Where those still lie in different
    components, they are bucketed anew by their rarest shared shingles, which is exact (Xiao et al.,
    "Efficient Similarity Joins for Near Duplicate Detection", 2008). Crowds that merely quote one
-   passage or vary one template drop out there. The few buckets left get stars until all are settled.
+   passage or vary one template drop out there. The few buckets left get further stars.
 
 No link between two documents that share a bucket is lost, and no bucket is gathered in one task.
 """
@@ -22,17 +22,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.llm.components import components_of
 from gridtally.llm.minhash import band_buckets, shingle_sets, signatures
 from gridtally.llm.tasks import lists, per_text, records, with_fields
-from gridtally.operators.components import connected_components
-from gridtally.operators.joins import lookup, matching
+from gridtally.operators.joins import lookup, shared
 from gridtally.sources.workspace import materialize
 
 _SKETCH = "n_shingles long, fingerprint binary, buckets array<long>"
 
-# Hubs per bucket and pass grow by this factor, up to the most that Spark picks before the shuffle.
-_HUB_GROWTH = 128
-_MOST_HUBS = 1000
+# How many further hubs a bucket gets in one pass.
+_HUBS_PER_PASS = 256
 
 
 @dataclass(frozen=True)
@@ -71,6 +70,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     Words lie between white space, with A-Z lower-cased. A component is named by its smallest
     ``doc_id``, and that document is the one kept. An id must stand for one text; repeated rows get
     the same result. Rows without words or without an id are linked with nothing and are kept.
+    Texts of any length count whole, other columns are ignored, and an empty table has no groups.
     """
     docs = docs.select("doc_id", "text")
     sketches = materialize(
@@ -83,7 +83,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
         .agg(F.min("doc_id").alias("doc_id")),
         "originals",
     )
-    groups = _with_component(originals.select("fingerprint", "doc_id"), _link(docs, originals, rule))
+    components = _link(_candidates(docs, originals, rule), rule)
+    groups = _with_component(originals.select("fingerprint", "doc_id"), components)
     keyed = sketches.withColumn("fingerprint", F.when(can_link, F.col("fingerprint")))
     return (
         lookup(keyed, groups.select("fingerprint", "component"), "fingerprint")
@@ -108,43 +109,50 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     return docs.limit(0).unionByName(single).unionByName(once_each)
 
 
-def _link(docs: DataFrame, originals: DataFrame, rule: Resemblance) -> DataFrame:
-    """The components of the distinct texts, as ``node`` and ``root``.
-
-    A member of a bucket has its ``component``, a ``turn`` at being the hub, and ``shared``, the
-    most shingles that it can have in common with a partner found there.
-    """
-    entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+def _candidates(docs: DataFrame, originals: DataFrame, rule: Resemblance) -> DataFrame:
+    """The distinct texts that share ``buckets``, with their ``shingles`` and ``centrality``."""
+    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     crowded = entries.groupBy("bucket").count().where("count > 1")
-    members = materialize(
+    placed = (
         lookup(entries, crowded, "bucket", "inner")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.collect_list("bucket").alias("buckets"), (-F.sum("count")).alias("turn"))
-        .selectExpr("*", "explode(buckets) AS bucket", "doc_id AS component", "n_shingles AS shared")
-        .drop("buckets"),
-        "members",
+        .groupBy("doc_id")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     )
-    sets = materialize(
-        matching(docs, members, "doc_id")
-        .select("doc_id", per_text(rule.full_sets, "array<long>").alias("shingles"))
-        .distinct(),
-        "shingle-sets",
+    texts = placed.join(docs, "doc_id").dropDuplicates(["doc_id"])
+    sets = with_fields(texts, F.struct(per_text(rule.full_sets, "array<long>").alias("shingles")))
+    size = F.size("shingles").cast("bigint")
+    return materialize(sets.withColumn("size", size).drop("text"), "candidates")
+
+
+def _link(candidates: DataFrame, rule: Resemblance) -> DataFrame:
+    """The components of the candidates, as ``node`` and ``root``.
+
+    A member of a bucket has its ``component``, its ``size``, and ``at_most``, the greatest overlap
+    that it can have with a partner found there.
+    """
+    sets = candidates.select("doc_id", "shingles")
+    members = candidates.selectExpr(
+        "*", "explode(buckets) AS bucket", "doc_id AS component", "size AS at_most"
     )
+    hubs = _first(members, 1, F.desc("centrality"))
+    components = components_of(_confirmed(_spokes(members, hubs, rule), sets, rule))
 
-    components = members.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
-    n_hubs = 1
-    while not members.isEmpty():
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn", "doc_id"))
-        hubs = members.withColumn("place", place).where(F.col("place") <= n_hubs)
+    members = _unsettled(_by_rarest_shingles(_left_apart(candidates, components), rule), rule)
+    while True:
+        hubs = _first(members.where("is_stray"), _HUBS_PER_PASS)
         links = _confirmed(_spokes(members, hubs, rule), sets, rule)
-        components = connected_components(links.union(components))
-
-        waiting = lookup(members, hubs.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
+        components = components_of(links.union(components))
+        crowded = members.where(F.col("strays") > _HUBS_PER_PASS)
+        if crowded.isEmpty():
+            return components
+        waiting = lookup(crowded, hubs, ["bucket", "doc_id"], "left_anti")
         members = _unsettled(_with_component(waiting, components), rule)
-        if n_hubs == 1 and not members.isEmpty():
-            members = _unsettled(_by_rarest_shingles(members, sets, rule), rule)
-        n_hubs = min(n_hubs * _HUB_GROWTH, _MOST_HUBS)
-    return components
+
+
+def _first(members: DataFrame, count: int, *order: Column) -> DataFrame:
+    """The first members of each bucket. Each task passes on only its own first ones."""
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order, "doc_id"))
+    return members.withColumn("place", place).where(F.col("place") <= count)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -161,13 +169,13 @@ def _suffices(overlap: Column, size: Column, other_size: Column, rule: Resemblan
 def _spokes(members: DataFrame, hubs: DataFrame, rule: Resemblance) -> DataFrame:
     """The pairs of a hub and a member of another component that might be linked."""
     centres = hubs.select(
-        "bucket", F.struct("doc_id", "component", "n_shingles", "shared").alias("hub")
+        "bucket", F.struct("doc_id", "component", "size", "at_most").alias("hub")
     )
-    at_best = F.least("shared", "hub.shared")
+    at_best = F.least("at_most", "hub.at_most")
     return (
         lookup(members, centres, "bucket", "inner")
         .where("component <> hub.component")
-        .where(_suffices(at_best, F.col("n_shingles"), F.col("hub.n_shingles"), rule))
+        .where(_suffices(at_best, F.col("size"), F.col("hub.size"), rule))
         .selectExpr("doc_id", "hub.doc_id AS hub", "component AS node", "hub.component AS root")
         .distinct()
     )
@@ -185,45 +193,66 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFram
     )
 
 
-def _unsettled(members: DataFrame, rule: Resemblance) -> DataFrame:
-    """The members that could still find a new link in their bucket.
+def _is_mixed() -> Column:
+    """Whether a group holds more than one component."""
+    return F.min("component") < F.max("component")
 
-    The bucket must hold two components. The smaller set of a linked pair shares enough for a set
-    of its own size, and its partner shares enough for the smallest set that does.
-    """
-    members = materialize(members, "members")
-    shared, size = F.col("shared"), F.col("n_shingles")
-    smallest = F.min(F.when(_suffices(shared, size, size, rule), size))
-    buckets = (
-        members.groupBy("bucket")
-        .agg(F.when(F.min("component") < F.max("component"), smallest).alias("smallest"))
-        .dropna()
-    )
-    hopeful = lookup(members, buckets, "bucket", "inner").where(
-        _suffices(shared, size, F.col("smallest"), rule)
+
+def _left_apart(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """The candidates in buckets that the stars did not settle, each with its ``component``."""
+    labelled = _with_component(candidates.select("doc_id", "buckets"), components)
+    members = shared(labelled).select("doc_id", "component", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg((_is_mixed() & (F.count("*") > 2)).alias("is_open"))
+    return (
+        lookup(members, buckets.where("is_open"), "bucket", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.min("component").alias("component"))
+        .join(candidates, "doc_id")
     )
-    return materialize(hopeful.drop("smallest"), "members")
 
 
-def _by_rarest_shingles(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """The same documents, in a bucket for each of their rarest shingles that others have too.
+def _by_rarest_shingles(candidates: DataFrame, rule: Resemblance) -> DataFrame:
+    """Put candidates in a bucket for each of their rarest shingles that other components have.
 
     With shingles in order of rarity, two linked sets have a first one in common, and their whole
     overlap lies from there on. So a document needs a bucket only while enough shingles follow.
-    Large components come last as hubs, and so rarely have to supply any.
     """
-    owners = members.select("doc_id", "component", "n_shingles").distinct()
-    sizes = owners.groupBy("component").agg(F.count("*").alias("turn"))
-    described = lookup(lookup(owners, sizes, "component"), sets, "doc_id", "inner")
-    uses = described.withColumn("bucket", F.explode("shingles")).drop("shingles")
-    is_common = F.min("component") < F.max("component")
-    common = uses.groupBy("bucket").agg(F.when(is_common, F.count("*")).alias("uses")).dropna()
+    document = ("doc_id", "component", "size")
+    sets = shared(candidates.select(*document, "shingles"))
+    uses = sets.select(*document, F.explode("shingles").alias("bucket"))
+    common = uses.groupBy("bucket").agg(F.when(_is_mixed(), F.count("*")).alias("uses")).dropna()
     return (
         lookup(uses, common, "bucket", "inner")
-        .groupBy("doc_id", "component", "n_shingles", "turn")
+        .groupBy(*document)
         .agg(F.sort_array(F.collect_list(F.struct("uses", "bucket")), asc=False).alias("order"))
-        .select("*", F.posexplode("order.bucket").alias("commoner", "bucket"))
-        .withColumn("shared", F.col("commoner").cast("bigint") + 1)
-        .where(100 * F.col("shared") >= rule.percent * F.col("n_shingles"))
-        .drop("order", "commoner")
+        .select(*document, F.posexplode("order.bucket").alias("commoner", "bucket"))
+        .withColumn("at_most", F.col("commoner").cast("bigint") + 1)
+        .where(100 * F.col("at_most") >= rule.percent * F.col("size"))
+    )
+
+
+def _unsettled(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members that could still find a new link in their bucket.
+
+    The smaller set of a linked pair can overlap enough with a set of its own size, and its partner
+    with the smallest set that can. Every new link involves one of the bucket's ``strays``, the
+    members outside its largest component, so only those need a turn as the hub.
+    """
+    members = shared(members.select("bucket", "doc_id", "component", "size", "at_most"))
+    at_most, size = F.col("at_most"), F.col("size")
+    smallest = F.min(F.when(_suffices(at_most, size, size, rule), size))
+    buckets = members.groupBy("bucket").agg(F.when(_is_mixed(), smallest).alias("smallest"))
+    hopeful = shared(
+        lookup(members, buckets.dropna(), "bucket", "inner").where(
+            _suffices(at_most, size, F.col("smallest"), rule)
+        )
+    )
+    majorities = (
+        hopeful.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("count"))
+        .selectExpr("bucket", "largest.component AS largest", "count - largest.count AS strays")
     )
+    contested = lookup(hopeful, majorities.where("strays > 0"), "bucket", "inner")
+    return materialize(contested.selectExpr("*", "component <> largest AS is_stray"), "members")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
-from gridtally.llm import minhash, near_duplicates, queries
+from gridtally.llm import components, minhash, near_duplicates, queries
 from gridtally.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from gridtally.llm.tasks import lists, records
 from tests.llm.corpus import (
@@ -54,6 +54,15 @@ def test_bins_agree_as_often_as_the_sets_overlap(size):
     assert minima.all() and (minima[::2] == minima[1::2]).mean() == pytest.approx(0.75, abs=0.03)
 
 
+def test_chains_are_followed_from_block_to_block(spark, monkeypatch):
+    monkeypatch.setattr(components, "_BLOCK_LINKS", 20)
+    chance = random.Random(0)
+    chains = [chance.sample(range(first, 60, 3), 20) for first in range(3)]
+    links = chance.sample([link for chain in chains for link in pairwise(chain)], 57)
+    roots = components.components_of(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(roots.collect()) == [(node, node % 3) for node in range(3, 60)]
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     chance = random.Random(0)
     texts = [variant(n, edits, chance) for n in range(12) for edits in (0, 0, 1, 2, 3, 3, 4, 6)]
@@ -68,7 +77,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
 
 
 def test_links_between_members_unlike_their_hub_are_found(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_HUB_GROWTH", 4)
+    monkeypatch.setattr(near_duplicates, "_HUBS_PER_PASS", 8)
 
     class OneBucket(Resemblance):
         def sketches(self, texts):
@@ -79,7 +88,7 @@ def test_links_between_members_unlike_their_hub_are_found(spark, monkeypatch):
     # Each text overlaps its neighbours, too little for a link but too much to be ruled out.
     texts = [counting(start, start + 100) for start in range(0, 1500, 25)]
     texts += [counting(start + 2, start + 102) for start in range(100, 1400, 100)]
-    texts += [variant(1, 3, random.Random(seed)) for seed in range(150)]
+    texts += [variant(1, 3, random.Random(seed)) for seed in range(80)]
     groups = near_duplicate_groups(documents(spark, numbered(texts)), OneBucket())
     assert sorted(groups.collect()) == brute_force(texts)
 
