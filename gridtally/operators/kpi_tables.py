@@ -7,6 +7,7 @@ from functools import wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridtally import schemas
 from gridtally.config import DEFAULT_POLICY, REPORTING_PERIOD, Period, Policy
@@ -38,7 +39,9 @@ class KpiTables:
     """The tables derived from a set of feeds, as lazy DataFrames that are planned on first use.
 
     ``period`` is the months that the feeder mart covers. With ``unsplit``, the company mart keeps
-    one row per company, region and month even where the energy feed is incomplete.
+    one row per company, region and month even where the energy feed is incomplete. With
+    ``count_ids``, a record without an id adds to the sums but is not counted; feeds that always
+    have ids do without, which saves reading their widest column.
 
     ``store`` is given each declared table's plan and returns the frame that later tables build on.
     A job passes a function that writes the table and reads it back, so that nothing is computed
@@ -52,12 +55,15 @@ class KpiTables:
         period: Period = REPORTING_PERIOD,
         unsplit: bool = False,
         store: Callable[[DataFrame, Table], DataFrame] = _keep_lazy,
+        count_ids: bool = False,
     ) -> None:
         self.feeds = feeds
         self._policy = policy
         self._period = period
         self._unsplit = unsplit
         self._store = store
+        self._event_tally = F.count("scada_event_id") if count_ids else None
+        self._report_tally = F.count("oms_report_id") if count_ids else None
         self._built: dict[Callable, DataFrame] = {}
         self._locks: dict[Callable, Lock] = {}
 
@@ -81,7 +87,8 @@ class KpiTables:
 
     @_built_once
     def validity(self) -> DataFrame:
-        counts = map(validation.flag_counts, self._together("events", "reports"))
+        tallies = (self._event_tally, self._report_tally)
+        counts = map(validation.flag_counts, self._together("events", "reports"), tallies)
         return validation.source_validity(*counts)
 
     @_built_once
@@ -122,12 +129,12 @@ class KpiTables:
 
     @_built_once
     def _report_totals(self) -> DataFrame:
-        return shared(facts.report_totals(self.reports, self.feeds.feeders))
+        return shared(facts.report_totals(self.reports, self.feeds.feeders, self._report_tally))
 
     @_built_once
     def _mart_validity(self) -> DataFrame:
         """Unless the reports are stored, take their validity from the outage fact's own pass."""
-        if self._store is not _keep_lazy:
+        if self._store is not _keep_lazy or self._report_tally is not None:
             return self.validity
         event_counts = validation.flag_counts(self.events)
         report_counts = self._report_totals.selectExpr(

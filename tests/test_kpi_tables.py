@@ -184,3 +184,13 @@ def test_repeated_submissions_multiply_without_being_paired(spark):
     monthly = KpiTables(feeds_of(spark, records)).indicators
     figures = ("total_customers", "energy_billed_mwh", "billing_error_count", "total_loss_pct")
     assert rows_of(monthly, *figures) == [(copies**3, copies**3, copies**3, None)]
+
+
+def test_a_report_without_an_id_can_be_left_out_of_the_counts(spark):
+    records = {
+        schemas.FEEDERS: [feeder()],
+        schemas.REPORTS: [report(), report(None), report("o3", minutes="0")],
+    }
+    mart = KpiTables(feeds_of(spark, records), count_ids=True).mart
+    figures = rows_of(mart, "outage_events", "interrupted_customers", "oms_validity_pct")
+    assert figures == [(1, 200, 100.0)]
