@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.centroids import CentroidGraph, balanced_centroids
 from gridtally.llm.numerics import bounds_of, unit_rows
-from gridtally.llm.tasks import Batches, lists, records
+from gridtally.llm.tasks import Batches, lists, records, with_fields
 from gridtally.operators.joins import lookup
 from gridtally.sources.workspace import materialize
 
@@ -110,7 +110,8 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     """Index every row of ``vec_id`` and ``embedding``; repeated rows count once.
 
     Rows take no part if the id or vector is null, the vector is zero or holds null or non-finite
-    components, or its length is not the commonest one.
+    components, or its length is not the commonest one. Other columns are ignored, and an empty
+    table gives an index in which nothing is found.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -179,15 +180,13 @@ def _merged(hits: DataFrame, count: int) -> DataFrame:
 
     The hits are first merged within groups of nearby tasks, which bounds what a query gathers.
     """
-    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits")))), 1, count)
-    return (
-        hits.withColumn("branch", F.floor(F.spark_partition_id() / 64))
-        .groupBy("query_id", "branch")
-        .agg(best.alias("hits"))
-        .groupBy("query_id")
-        .agg(best.alias("hits"))
-        .select("query_id", F.inline("hits"))
-    )
+    distinct = F.filter("hits", lambda hit, at: ~hit.eqNullSafe(F.get("hits", at - 1)))
+    hits = hits.withColumn("branch", F.floor(F.spark_partition_id() / 64))
+    for key in (["query_id", "branch"], ["query_id"]):
+        gathered = hits.groupBy(key).agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        ordered = with_fields(gathered, F.struct(F.sort_array("hits").alias("hits")))
+        hits = ordered.select(*key, F.slice(distinct, 1, count).alias("hits"))
+    return hits.select("query_id", F.inline("hits"))
 
 
 def _tuned(index: VectorIndex, sample: pa.Table, wanted: int, recall: float) -> ListSelector:
