@@ -40,8 +40,8 @@ class IndexSettings:
     """
 
     list_size: int = 256
-    max_lists: int = 1 << 15
-    sample_size: int = 1 << 18
+    max_lists: int = 1 << 14
+    sample_size: int = 1 << 17
     replicas: int = 4
     boundary_ratio: float = 1.15
     seed: int = 0
