@@ -17,7 +17,7 @@ SYLLABLES = {
     "fr": ("eau", "é", "que", "ment", "oi", "è", "aux", "ç", "vi", "elle"),
 }
 
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "x", "A a b É é", "nul\0 😀 ", "?! ...", "x")
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "x", "A a\u00a0b É é", "nul\0 😀 ", "?! ...", "x")
 
 DOCUMENTS = pa.schema(
     {

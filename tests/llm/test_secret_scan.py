@@ -33,7 +33,7 @@ PATTERNS = {
 }
 
 SCRAPS = (
-    *("PassWord", "token", "api_key", "apikey", "toKen", "=", "=", ": ", '"', "'", " ", "\n"),
+    *("PassWord", "token", "api_key", "apikey", "to\u212aen", "=", "=", ": ", '"', "'", " ", "\n"),
     *("abcde", "x", "é", "😀", "AKIA", "MADEUP00", "MADEUP0", "0123456789ab", "0123456789a"),
 )
 ORDINARY = (

@@ -28,7 +28,7 @@ FILES = (queries.TOKENIZER_FILE, "byte_bpe_50k.json", "word_bpe_49k.json")
 # Made-up scraps that are awkward to cut between.
 SCRAPS = (
     *(" ", " ", "   ", "\n", "\n\n", "\t", "the", "ing", "a" * 37, " " * 41, "=" * 50, "12345"),
-    *("'s", "é", "é", "▁", "😀", "𒀀", "漢字", "<s>", "<|endoftext|>", "\0", " word word"),
+    *("'s", "é", "e\u0301", "▁", "😀", "𒀀", "漢字", "<s>", "<|endoftext|>", "\0", " word word"),
 )
 
 
