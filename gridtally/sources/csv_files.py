@@ -23,7 +23,7 @@ _FILE_NAMES = MART_TABLES | {FEEDERS: "asset_feeder_master"}
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 # U+FFFF is reserved by Unicode for such internal use.
-_NO_TEXT = "￿"
+_NO_TEXT = "\uffff"
 
 _FILE_TIME = "convert_timezone('UTC', _metadata.file_modification_time)"
 

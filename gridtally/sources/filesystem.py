@@ -90,13 +90,18 @@ class NewFolder(Folder):
         if failure:
             self.remove()
 
-    def remove(self, name: str | None = None) -> None:
-        """Remove the whole folder, or one entry and then the folder if that was its last."""
-        if name:
-            self._files.delete(self._child(name), True)
-        if not name or not self.names():
-            self._files.delete(self._root, True)
-            self._files.cancelDeleteOnExit(self._root)
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one entry, and with the last one the folder itself."""
+        self._files.delete(self._child(name), True)
+        self.remove_if_empty()
+
+    def remove_if_empty(self) -> None:
+        if self.exists() and not self.names():
+            self.remove()
 
 
 class OwnFolder(NewFolder):

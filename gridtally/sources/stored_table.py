@@ -232,7 +232,7 @@ class StoredTable:
         self._superseded.append([path for path in removed if path in self._own])
         if len(self._superseded) > GRACE_COMMITS:
             for path in self._superseded.popleft():
-                self._own.pop(path).remove(path.partition("/")[2])
+                self._own.pop(path).remove_entry(path.partition("/")[2])
 
 
 def _receipt(batch: Batch) -> str:
