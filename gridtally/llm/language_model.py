@@ -107,6 +107,7 @@ class Lexicon:
         places = positions_in(words.vocabulary, self._words)
         has_own = (places >= 0) & (places < self._n_own)
         symbols = np.where(has_own, _SHAPES + 1 + places, _shapes(words.vocabulary))
+        symbols = symbols.astype(np.min_scalar_type(len(self.masses)))
         return np.insert(symbols[words.ids], words.bounds[1:], END), places[words.ids]
 
     def describe(self, texts: pa.Array) -> tuple[np.ndarray, pa.StructArray]:

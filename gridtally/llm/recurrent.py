@@ -8,27 +8,16 @@ from __future__ import annotations
 
 from itertools import pairwise
 from types import SimpleNamespace
-from typing import NamedTuple
 
 import numpy as np
 
-from gridtally.llm.numerics import Adam, bounds_of, named_weights, ranges, sigmoid, softmax
+from gridtally.llm.numerics import Adam, bounds_of, named_weights, ranges
 
 # Closes every sequence. It is also the input from which the next one starts, with a fresh state.
 END = 0
 
-
-class _Prediction(NamedTuple):
-    """A softmax over the members of class ``group``, or over the classes if that is None.
-
-    ``chances`` has a column for each of the ``inputs``, and ``correct`` indexes the true outcomes.
-    """
-
-    group: int | None
-    rows: slice
-    inputs: np.ndarray
-    chances: np.ndarray
-    correct: tuple[np.ndarray, np.ndarray]
+# Logits are kept within this range, so their exponentials can neither overflow nor all vanish.
+_LOGIT_LIMIT = 60
 
 
 class GatedRecurrentNetwork:
@@ -38,29 +27,28 @@ class GatedRecurrentNetwork:
     """
 
     def __init__(self, frequencies: np.ndarray, hidden: int, seed: int = 0) -> None:
-        classes, self._class_size = frequencies.shape
+        classes, class_size = frequencies.shape
         self.hidden = hidden
+        # The last row of each output matrix is its bias.
         self._shapes = {
             "input": (3, frequencies.size, hidden),
             "recurrent": (3, hidden, hidden),
-            "class_out": (classes, hidden),
-            "class_bias": (classes, 1),
-            "member_out": (classes, self._class_size, hidden),
-            "member_bias": (classes, self._class_size, 1),
+            "classes": (hidden + 1, classes),
+            "members": (classes, hidden + 1, class_size),
         }
         weights = named_weights(self._shapes)
         random = np.random.default_rng(seed)
         weights.input[:] = random.normal(0, 0.1, weights.input.shape)
-        # Update gates start out spread from short memories to long ones.
-        weights.input[0] += np.linspace(-2, 3, hidden)
+        # Update gates start out spread from long memories to short ones.
+        weights.input[0] += np.linspace(-3, 2, hidden)
         weights.recurrent[:] = random.normal(0, 0.5 / np.sqrt(hidden), weights.recurrent.shape)
         shares = frequencies / frequencies.sum() + 1e-12
-        weights.class_bias[:] = np.log(shares.sum(axis=1, keepdims=True))
-        weights.member_bias[..., 0] = np.log(shares) - weights.class_bias
+        weights.classes[-1] = np.log(shares.sum(axis=1))
+        weights.members[:, -1] = np.log(shares / shares.sum(axis=1, keepdims=True))
         self.flat = weights.flat
 
     def log_likelihoods(
-        self, symbols: np.ndarray, bounds: np.ndarray, window: int = 8192
+        self, symbols: np.ndarray, bounds: np.ndarray, window: int = 4096
     ) -> np.ndarray:
         """The natural log of the probability of each whole sequence, which must end in ``END``.
 
@@ -71,9 +59,8 @@ class GatedRecurrentNetwork:
         lengths = np.diff(bounds)
         order = np.argsort(-lengths, kind="stable")
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        step_bounds = bounds_of(running)
         cuts = np.arange(0, len(symbols), window)
-        firsts = np.unique(np.searchsorted(step_bounds, cuts, "right") - 1)
+        firsts = np.unique(np.searchsorted(bounds_of(running), cuts, "right") - 1)
 
         totals = np.zeros(len(lengths))
         state = np.zeros((len(lengths), self.hidden), self.flat.dtype)
@@ -81,16 +68,14 @@ class GatedRecurrentNetwork:
             sizes = running[first:last]
             sequences = order[ranges(np.zeros_like(sizes), sizes)]
             positions = bounds[sequences] + np.repeat(np.arange(first, last), sizes)
-            inputs = weights.input.take(symbols[positions - 1], axis=1)
-            states = np.empty_like(inputs[0])
+            inputs = symbols[positions - 1]
+            states = np.empty((len(inputs), self.hidden), state.dtype)
             for start, stop in pairwise(bounds_of(sizes).tolist()):
-                state = _advance(weights, inputs[:, start:stop], state[: stop - start])[0]
-                states[start:stop] = state
-            by_class, layers = self._predictions(weights, states, symbols[positions])
-            logs = np.zeros(len(states))
-            for _, rows, _, chances, correct in layers:
-                logs[rows] += np.log(np.maximum(chances[correct], 1e-37))
-            totals += np.bincount(sequences[by_class], logs, len(totals))
+                gates = weights.input.take(inputs[start:stop], axis=1)
+                _advance(weights, gates, state[: stop - start], states[start:stop])
+                state = states[start:stop]
+            output = _Output(weights, states, symbols[positions])
+            totals += np.bincount(sequences[output.order], output.log_chances(), len(totals))
         return totals
 
     def learn(self, symbols: np.ndarray, optimiser: Adam, lanes: int, steps: int) -> None:
@@ -100,8 +85,8 @@ class GatedRecurrentNetwork:
         reach back ``steps`` symbols at most, while the state is carried on.
         """
         length = -(-len(symbols) // lanes)
-        inputs = np.resize(np.roll(symbols, 1), (lanes, length)).T
-        targets = np.resize(symbols, (lanes, length)).T
+        inputs = np.resize(np.roll(symbols, 1), (lanes, length)).T.copy()
+        targets = np.resize(symbols, (lanes, length)).T.copy()
         state = np.zeros((lanes, self.hidden), self.flat.dtype)
         for at in range(0, length, steps):
             slopes, state = self.gradient(inputs[at : at + steps], targets[at : at + steps], state)
@@ -113,85 +98,116 @@ class GatedRecurrentNetwork:
         """The gradient of the mean loss over a window of steps by lanes, and the state after it."""
         weights = named_weights(self._shapes, self.flat)
         slopes = named_weights(self._shapes, np.zeros_like(self.flat))
-        carries = (inputs != END)[..., None].astype(state.dtype)
         states = np.empty((*inputs.shape, self.hidden), state.dtype)
         trace = []
-        for step, symbols in enumerate(inputs):
-            before = state * carries[step]
-            state, *gates = _advance(weights, weights.input.take(symbols, axis=1), before)
-            states[step] = state
-            trace.append((before, *gates))
-
-        blames = self._output_slopes(weights, slopes, states.reshape(inputs.size, -1), targets)
+        for symbols, after in zip(inputs, states):
+            restarts = np.flatnonzero(symbols == END)
+            before = state.copy()
+            before[restarts] = 0
+            gates = weights.input.take(symbols, axis=1)
+            trace.append((restarts, before, gates, _advance(weights, gates, before, after)))
+            state = after
+
+        output = _Output(weights, states.reshape(inputs.size, -1), targets.ravel())
+        blames = output.backpropagate(slopes).reshape(states.shape)
         input_slopes = np.empty((3, *states.shape), state.dtype)
         backwards = np.ascontiguousarray(weights.recurrent.transpose(0, 2, 1))
         blame = np.zeros_like(state)
-        for step, own_blame in reversed(list(enumerate(blames.reshape(states.shape)))):
-            before, update, reset, recalled, proposal = trace[step]
-            blame += own_blame
+        for step in reversed(range(len(inputs))):
+            restarts, before, (update, reset, proposal), recalled = trace[step]
+            blame += blames[step]
             passed = blame * update
             taken = blame - passed
-            gated = input_slopes[:, step]
-            gated[2] = taken * (1 - proposal * proposal)
-            recalling = gated[2] * reset
-            gated[1] = recalling * recalled * (1 - reset)
-            gated[0] = taken * update * (before - proposal)
-            recurrent = np.stack((gated[0], gated[1], recalling))
-            slopes.recurrent += before.T @ recurrent
-            blame = (passed + (recurrent @ backwards).sum(axis=0)) * carries[step]
+            # ``recalled`` is turned into its own slope, piece by piece.
+            proposing = np.multiply(taken, 1 - proposal * proposal, out=input_slopes[2, step])
+            recalling = proposing * reset
+            np.multiply(taken, proposal - states[step], out=recalled[0])
+            np.multiply(recalling * recalled[2], reset - 1, out=recalled[1])
+            recalled[2] = recalling
+            input_slopes[:2, step] = recalled[:2]
+            slopes.recurrent += before.T @ recalled
+            blame = sum(recalled @ backwards, passed)
+            blame[restarts] = 0
 
         cells = (inputs.reshape(-1, 1) * np.int64(self.hidden) + np.arange(self.hidden)).ravel()
         for table, values in zip(slopes.input, input_slopes):
             np.add.at(table.reshape(-1), cells, values.ravel())
         return slopes.flat / inputs.size, state
 
-    def _predictions(
-        self, weights: SimpleNamespace, states: np.ndarray, symbols: np.ndarray
-    ) -> tuple[np.ndarray, list[_Prediction]]:
-        """The order that sorts the states by their symbol's class, and each softmax over them."""
-        classes, members = np.divmod(symbols, self._class_size)
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        states, classes, members = states.take(order, axis=0), classes[order], members[order]
-
-        def predict(group: int | None, rows: slice, targets: np.ndarray) -> _Prediction:
-            out, bias = _output_layer(weights, group)
-            chances = softmax(out @ states[rows].T + bias)
-            correct = (targets[rows], np.arange(chances.shape[1]))
-            return _Prediction(group, rows, states[rows], chances, correct)
-
-        spans = enumerate(pairwise(bounds_of(np.bincount(classes)).tolist()))
-        within = (predict(group, slice(a, b), members) for group, (a, b) in spans if a < b)
-        return order, [predict(None, slice(None), classes), *within]
-
-    def _output_slopes(
-        self,
-        weights: SimpleNamespace,
-        slopes: SimpleNamespace,
-        states: np.ndarray,
-        symbols: np.ndarray,
-    ) -> np.ndarray:
-        """Fill in the slopes of the output layers; return the slopes of the states."""
-        order, layers = self._predictions(weights, states, symbols.ravel())
-        blames = np.zeros_like(states)
-        for group, rows, inputs, errors, correct in layers:
-            errors[correct] -= 1
-            out, bias = _output_layer(slopes, group)
-            out[:], bias[:, 0] = errors @ inputs, errors.sum(axis=1)
-            blames[rows] += errors.T @ _output_layer(weights, group)[0]
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return blames.take(places, axis=0)
-
-
-def _output_layer(weights: SimpleNamespace, group: int | None) -> tuple[np.ndarray, np.ndarray]:
-    if group is None:
-        return weights.class_out, weights.class_bias
-    return weights.member_out[group], weights.member_bias[group]
 
+def _advance(
+    weights: SimpleNamespace, gates: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> np.ndarray:
+    """Write the next state to ``after``, and return what the state ``before`` added to each gate.
 
-def _advance(weights: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> tuple:
-    """The next state, followed by the intermediate values that its gradient needs."""
-    recalled = state @ weights.recurrent
-    update, reset = sigmoid(inputs[:2] + recalled[:2])
-    proposal = np.tanh(inputs[2] + reset * recalled[2])
-    return proposal + update * (state - proposal), update, reset, recalled[2], proposal
+    ``gates`` comes in as the input's share of the update gate, the reset gate and the proposal, and
+    leaves as their values. A gate is ``1 / (1 + exp(x))``, so it closes as its input grows.
+    """
+    recalled = before @ weights.recurrent
+    switches, (update, reset, proposal) = gates[:2], gates
+    switches += recalled[:2]
+    with np.errstate(over="ignore"):
+        np.exp(switches, out=switches)
+    switches += 1
+    np.divide(1, switches, out=switches)
+    proposal += reset * recalled[2]
+    np.tanh(proposal, out=proposal)
+    np.subtract(before, proposal, out=after)
+    after *= update
+    after += proposal
+    return recalled
+
+
+class _Softmax:
+    """The distributions in the rows of ``logits``, which are overwritten, and their outcomes."""
+
+    def __init__(self, logits: np.ndarray, outcomes: np.ndarray) -> None:
+        self._odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        self._totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
+        self._cells = np.arange(0, logits.size, logits.shape[1]) + outcomes
+
+    def chances(self) -> np.ndarray:
+        return self._odds.take(self._cells).astype(np.float64) / self._totals
+
+    def errors(self) -> np.ndarray:
+        """The slope of the loss in each logit."""
+        errors = self._odds / self._totals[:, None]
+        errors.reshape(-1)[self._cells] -= 1
+        return errors
+
+
+class _Output:
+    """Both softmaxes for some states and the symbols that follow. ``order`` sorts them by class."""
+
+    def __init__(self, weights: SimpleNamespace, states: np.ndarray, symbols: np.ndarray) -> None:
+        self._weights = weights
+        class_size = weights.members.shape[2]
+        self.order = np.argsort((symbols // class_size).astype(np.uint16), kind="stable")
+        symbols = symbols[self.order]
+        classes = symbols // class_size
+        self._spans = [slice(*span) for span in pairwise(bounds_of(np.bincount(classes)).tolist())]
+        self._inputs = np.ones((len(states), states.shape[1] + 1), states.dtype)
+        self._inputs[:, :-1] = states.take(self.order, axis=0)
+
+        logits = np.empty((len(states), class_size), states.dtype)
+        for rows, matrix in zip(self._spans, weights.members):
+            np.dot(self._inputs[rows], matrix, out=logits[rows])
+        self._members = _Softmax(logits, symbols - classes * class_size)
+        self._classes = _Softmax(self._inputs @ weights.classes, classes)
+
+    def log_chances(self) -> np.ndarray:
+        """The log-probability of each symbol, in ``order``."""
+        return np.log(self._classes.chances() * self._members.chances())
+
+    def backpropagate(self, slopes: SimpleNamespace) -> np.ndarray:
+        """Fill in the slopes of the output matrices; return the slopes of the states."""
+        class_errors, member_errors = self._classes.errors(), self._members.errors()
+        np.dot(self._inputs.T, class_errors, out=slopes.classes)
+        blames = np.empty_like(self._inputs[:, :-1])
+        for rows, matrix, slope in zip(self._spans, self._weights.members, slopes.members):
+            np.dot(self._inputs[rows].T, member_errors[rows], out=slope)
+            np.dot(member_errors[rows], matrix[:-1].T, out=blames[rows])
+        blames += class_errors @ self._weights.classes[:-1].T
+        places = np.empty_like(self.order)
+        places[self.order] = np.arange(len(places))
+        return blames.take(places, axis=0)
