@@ -78,10 +78,13 @@ def test_a_restarted_job_ends_with_the_batch_result(
 @pytest.mark.parametrize("layout", [2, 12, "company"])
 def test_a_replay_does_not_depend_on_how_the_feed_is_filed(spark, tmp_path, whole_feeds, layout):
     land(tmp_path, schemas.FEEDERS, RECORDS[schemas.FEEDERS])
+    filed = dict(RECORDS)
     for table in (schemas.EVENTS, schemas.REPORTS):
         if layout == "company":
             delivered = spark.read.parquet(f"{whole_feeds}/{table.name}.parquet")
             delivered.write.partitionBy(layout).parquet(f"{tmp_path}/{table.name}.parquet")
+            # Spark files an empty partition value as null.
+            filed[table] = [r | {"company_name": r["company_name"] or None} for r in filed[table]]
         else:
             for part in range(layout):
                 land(tmp_path, table, RECORDS[table][part::layout])
@@ -89,10 +92,11 @@ def test_a_replay_does_not_depend_on_how_the_feed_is_filed(spark, tmp_path, whol
     def run(name: str):
         return all_queries()[name](spark.newSession(), str(tmp_path)).toArrow()
 
+    (tmp_path / "whole").mkdir()
+    database = open_database(write_data_folder(tmp_path / "whole", filed))
     with ThreadPoolExecutor(4) as pool:
         for name, result in zip(JOBS, pool.map(run, JOBS)):
-            expected = open_database(whole_feeds).sql(statement(name))
-            assert_same_table(result, expected.to_arrow_table())
+            assert_same_table(result, database.sql(statement(name)).to_arrow_table())
 
 
 def test_a_partitioned_landing_folder_is_streamed_where_it_lies(spark, tmp_path, whole_feeds):
