@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: int, end: int>>"
 
+# The decoder swallows a leading mark, so it is given one that is not the text's own.
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` a single time, even if ``use`` refers to it inside a loop."""
@@ -42,15 +46,31 @@ def covered(spans: Column) -> Column:
     return F.aggregate(merge_spans(spans), nothing, lambda n, span: n + span["end"] - span["start"])
 
 
+def fixed_width(text: Column) -> Column:
+    """A text with four bytes for each code point, for :func:`stretch` to cut.
+
+    ``substring`` has to count through UTF-8 from its start, so cutting a text into many pieces
+    with it takes time that grows with the square of the length.
+    """
+    return F.encode(text, "UTF-32")
+
+
+def stretch(wide: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` to ``end`` of a :func:`fixed_width` text, as a string."""
+    piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """Put ``replacement`` in place of each stretch of code points that spans cover."""
 
     def between(merged: Column) -> Column:
-        kept = F.zip_with(
-            F.array_prepend(merged["end"], 0),
-            F.array_append(merged["start"], F.length(text)),
-            lambda start, end: F.substring(text, start + 1, end - start),
+        starts = F.array_prepend(merged["end"], 0)
+        ends = F.array_append(merged["start"], F.length(text))
+        return _once(
+            fixed_width(text),
+            lambda wide: F.zip_with(starts, ends, lambda start, end: stretch(wide, start, end)),
         )
-        return F.array_join(kept, replacement)
 
-    return F.when(F.size(spans) > 0, _once(merge_spans(spans), between)).otherwise(text)
+    replaced = F.array_join(_once(merge_spans(spans), between), replacement)
+    return F.when(text.isNotNull() & (F.size(spans) > 0), replaced).otherwise(text)

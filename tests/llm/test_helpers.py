@@ -46,6 +46,23 @@ def test_spans_merge_where_they_overlap_or_touch(spark):
         assert replaced == "".join("#" if hit else "".join(text[i] for i in at) for hit, at in runs)
 
 
+def test_replacing_keeps_marks_and_nulls_at_the_edges_of_pieces(spark):
+    texts = ["\ufeffab\ufeffc", "\ufffeab\ufffe\0", "😀ab", None]
+    rows = spark.createDataFrame([(t, [(1, 3)]) for t in texts], f"text string, spans {SPANS}")
+    replaced = rows.select(replace_spans(F.col("text"), F.col("spans"), "#")).collect()
+    assert [row[0] for row in replaced] == [text and text.replace("ab", "#") for text in texts]
+
+
+def test_a_long_text_may_have_very_many_spans(spark):
+    count = 200_000
+    rows = spark.range(count, count + 1).selectExpr(
+        "repeat('é x😀 yz ', int(id)) AS text",
+        "transform(sequence(0, int(id) - 1), n -> struct(8 * n + 2 AS start, 8 * n + 4 AS end)) s",
+    )
+    replaced = rows.select(replace_spans(F.col("text"), F.col("s"), "#")).first()[0]
+    assert replaced == "é # yz " * count
+
+
 def test_arrays_of_all_tasks_add_up(spark):
     def tally(batches):
         numbers = [batch["id"].to_numpy() % 40_000 for batch in batches]
