@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.llm.spans import fixed_width, stretch
 from gridtally.sources.workspace import materialize
 
 # Bounds the quotas and the cycle, which are worked out in one place and broadcast.
@@ -31,6 +32,15 @@ MAX_SOURCES = 100_000
 # A source is shuffled in at least 2**8 buckets, and in more if they would exceed this size.
 _BUCKET_CHARS = 1 << 25
 
+# A source that is read more often than this has its repeats spread over further tasks, in laps of
+# about so many characters. A row counts as some characters itself, however short its text.
+_EPOCHS_IN_PLACE = 8
+_LAP_CHARS = 1 << 22
+_ROW_CHARS = 64
+
+# From this length on, a text is cut into blocks faster at a fixed width.
+_LONG_TEXT_CHARS = 1 << 15
+
 _CYCLE = "_source string, _turn long, _slot long, _release long, _deadline long"
 _DEMAND = "_source string, _quota long, _total long, _wanted long"
 
@@ -133,6 +143,30 @@ def _with_offsets(sized: DataFrame, largest: int, seed: int) -> DataFrame:
     return placed.withColumn("_offset", F.col("_offset") + within).drop("_key", "_bucket")
 
 
+def _with_epochs(
+    placed: DataFrame, totals: Mapping[str, int], wanted: Mapping[str, int]
+) -> DataFrame:
+    """Repeat each document for every ``epoch`` until its source has the ``wanted`` characters.
+
+    A few documents can make up much of a mixture. The epochs of such a source are dealt out in
+    laps, and each lap is unfolded in the task that receives it.
+    """
+    rows = placed.selectExpr("*", "(_wanted - 1 - _offset) DIV _total AS _last_epoch")
+    laps = rows.selectExpr("*", "0L AS _first_epoch")
+    spread = {name: n for name, n in wanted.items() if n > _EPOCHS_IN_PLACE * totals[name]}
+    if spread:
+        is_spread = F.col("_source").isin(*spread)
+        n_tasks = 1 + sum(spread.values()) // _BUCKET_CHARS
+        length = f"greatest({_LAP_CHARS} DIV (_size + {_ROW_CHARS}), 1)"
+        laps = laps.where(~is_spread).unionByName(
+            rows.where(is_spread)
+            .selectExpr("*", f"explode(sequence(0L, _last_epoch, {length})) AS _first_epoch")
+            .withColumn("_last_epoch", F.expr(f"least(_last_epoch, _first_epoch + {length} - 1)"))
+            .repartition(n_tasks, "_source", "_offset", "_first_epoch")
+        )
+    return laps.selectExpr("*", "explode(sequence(_first_epoch, _last_epoch)) AS epoch")
+
+
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """One row for each piece of a document in a block; ``slot, offset`` is the order of reading.
 
@@ -147,7 +181,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     new names are replaced.
     """
     spark, size = docs.sparkSession, recipe.block_chars
-    carried = {name: f"_column_{at}" for at, name in enumerate(docs.columns)}
+    carried = {
+        name: "_text" if name.lower() == "text" else f"_column_{at}"
+        for at, name in enumerate(docs.columns)
+    }
     sized = docs.select(
         *(F.struct("*")[name].alias(alias) for name, alias in carried.items()),
         "doc_id",
@@ -164,20 +201,24 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     quotas = quotas_for(present, recipe.resolution)
     cycle = pfair_cycle(quotas)
     period = sum(quotas.values())
-    wanted = _blocks_wanted(cycle, totals, recipe)
+    wanted = {name: n * size for name, n in _blocks_wanted(cycle, totals, recipe).items()}
 
     def small_table(rows: list[tuple], schema: str) -> DataFrame:
         names = [field.split()[0] for field in schema.split(",")]
         columns = {name: [row[at] for row in rows] for at, name in enumerate(names)}
         return F.broadcast(spark.createDataFrame(pa.table(columns), schema))
 
-    demand = [(name, quotas[name], totals[name], wanted[name] * size) for name in quotas]
+    demand = [(name, quotas[name], totals[name], wanted[name]) for name in quotas]
     turns = [(name, at, *turn) for name in cycle for at, turn in enumerate(cycle[name])]
-    pieces = (
+    placed = (
         _with_offsets(sized, max(totals.values(), default=0), recipe.seed)
         .join(small_table(demand, _DEMAND), "_source")
         .where("_offset < _wanted")
-        .selectExpr("*", "explode(sequence(0L, (_wanted - 1 - _offset) DIV _total)) AS epoch")
+    )
+    is_long = F.col("_size") >= _LONG_TEXT_CHARS
+    pieces = (
+        _with_epochs(placed, totals, wanted)
+        .withColumn("_wide", F.when(is_long, fixed_width(F.col("_text"))))
         .selectExpr("*", "epoch * _total + _offset AS _first")
         .selectExpr("*", "least(_first + _size, _wanted) - 1 AS _last")
         .selectExpr("*", f"explode(sequence(_first DIV {size}, _last DIV {size})) AS block")
@@ -195,8 +236,12 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         "end": f"least((block + 1) * {size} - _first, _size)",
         "target_weight": f"try_divide(_quota, {period})",
     }
+    cut = F.when(is_long, stretch(F.col("_wide"), F.col("start"), F.col("end"))).otherwise(
+        F.expr("substring(_text, int(start + 1), int(end - start))")
+    )
     own = (name for name in docs.columns if name.lower() not in placement)
-    return pieces.select(
-        *(F.col(carried[name]).alias(name) for name in own),
-        *(F.expr(formula).alias(name) for name, formula in placement.items()),
-    ).withColumn("text", F.expr("substring(text, int(start + 1), int(end - start))"))
+    return (
+        pieces.withColumns({name: F.expr(formula) for name, formula in placement.items()})
+        .withColumn("_text", cut)
+        .select(*(F.col(carried[name]).alias(name) for name in own), *placement)
+    )

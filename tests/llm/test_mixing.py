@@ -66,6 +66,28 @@ def test_the_order_depends_on_neither_partitions_nor_buckets(spark, monkeypatch)
     assert set(mix_sources(scattered, recipe).collect()) == set(pieces)
 
 
+def test_the_repeats_of_one_document_are_spread_over_tasks(spark, monkeypatch):
+    docs = documents(spark, [*ROWS, document(1000, prose(1000, 20), source="motto")])
+    recipe = Recipe({"web": 1, "motto": 9}, block_chars=200, n_blocks=2000)
+    monkeypatch.setattr(mixing, "_BUCKET_CHARS", 30_000)
+    monkeypatch.setattr(mixing, "_LAP_CHARS", 4000)
+    pieces = mix_sources(docs, recipe).selectExpr("*", "spark_partition_id() AS task").collect()
+    loads = Counter(piece.task for piece in pieces if piece.source == "motto")
+    assert max(loads.values()) < loads.total() / 5
+
+    monkeypatch.setattr(mixing, "_EPOCHS_IN_PLACE", 10**6)
+    in_place = mix_sources(docs, recipe).collect()
+    assert Counter(piece[:-1] for piece in pieces) == Counter(map(tuple, in_place))
+
+
+def test_the_pieces_of_a_very_long_text_spell_it(spark):
+    text = "".join(f"\ufeff{n} é😀" for n in range(200_000))
+    pieces = mix_sources(documents(spark, [document(1, text)]), Recipe(block_chars=1001))
+    pieces = sorted(pieces.select("slot", "offset", "start", "end", "text").collect())
+    assert [piece.text for piece in pieces] == [text[piece.start : piece.end] for piece in pieces]
+    assert "".join(piece.text for piece in pieces).startswith(text)
+
+
 def test_by_default_a_source_weighs_the_root_of_its_size(spark, tmp_path):
     rows = [document(n, "x" * 9999, source="large" if n % 10 else "small") for n in range(100)]
     pieces = queries.source_mixture(spark, write_tables(tmp_path, rows)).collect()
