@@ -28,6 +28,12 @@ ENCODINGS = {
 
 _CLASS_RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 
+# A symbol's distance from the middle of its alphabet, in half steps, is a character around this.
+_MIDDLE = 64
+
+# A string is taken apart in such stretches, so that a whole encoded file needs little memory.
+_STRETCH = "(?s).{1,4096}"
+
 # p-values are rounded up to a grid with so many steps for each factor of ten, down to 1e-30.
 _GRID_STEPS = 20
 _SMALLEST_P = 1e-30
@@ -37,14 +43,17 @@ def infer_encoding(value: Column) -> Column:
     """The narrowest encoding that can spell the value, or null.
 
     ``pairs`` and ``triples`` are the chances that two and three random characters share a class.
+    ``places`` has a character for the place of each symbol of the ``alphabet``.
     """
     options = []
     for name, classes in ENCODINGS.items():
         alphabet = "".join(classes)
         shares = [len(members) / len(alphabet) for members in classes]
+        places = range(_MIDDLE - len(alphabet) + 1, _MIDDLE + len(alphabet), 2)
         encoding = F.struct(
             F.lit(name).alias("name"),
             F.lit(alphabet).alias("alphabet"),
+            F.lit("".join(map(chr, places))).alias("places"),
             F.lit(sum(share**2 for share in shares)).alias("pairs"),
             F.lit(sum(share**3 for share in shares)).alias("triples"),
         )
@@ -84,16 +93,21 @@ def _runs_z(value: Column, encoding: Column) -> Column:
     return (changes - (n - 1) * (1 - same)) / F.sqrt(variance)
 
 
-def _serial_z(value: Column, alphabet: Column) -> Column:
+def _serial_z(value: Column, encoding: Column) -> Column:
     """The correlation of each character's place in the alphabet with that of the next."""
-    k = F.length(alphabet)
-    centred = F.transform(F.split(value, ""), lambda each: F.position(each, alphabet) - (k + 1) / 2)
-    products = F.aggregate(
-        centred,
-        F.array(F.lit(0.0), F.lit(0.0)),
-        lambda state, place: F.array(state[0] + state[1] * place, place),
-        lambda state: state[0],
-    )
+
+    def go_on(state: Column, stretch: Column) -> Column:
+        """The state is the sum of products so far, and the last place."""
+        places = F.call_function("translate", stretch, encoding["alphabet"], encoding["places"])
+        return F.aggregate(
+            F.transform(F.split(places, ""), lambda each: (F.ascii(each) - _MIDDLE) / 2),
+            state,
+            lambda before, place: F.array(before[0] + before[1] * place, place),
+        )
+
+    k = F.length(encoding["alphabet"])
+    stretches = F.regexp_extract_all(value, F.lit(_STRETCH), 0)
+    products = F.aggregate(stretches, F.array(F.lit(0.0), F.lit(0.0)), go_on)[0]
     return products / ((k * k - 1) / 12) / F.sqrt(F.length(value) - 1)
 
 
@@ -106,7 +120,7 @@ def with_p_value(strings: DataFrame) -> DataFrame:
     deviates = {
         "uniformity": _uniformity_z(value, encoding["alphabet"]),
         "runs": F.abs(_runs_z(value, encoding)),
-        "serial": F.abs(_serial_z(value, encoding["alphabet"])),
+        "serial": F.abs(_serial_z(value, encoding)),
     }
     # The runs and serial tests are two-sided, which doubles each of their tails.
     product = 4 * math.prod(_normal_tail(F.col(name)) for name in deviates)

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridtally.llm import queries, randomness, secret_scan
@@ -102,6 +103,18 @@ def test_p_values_of_random_strings_are_nearly_uniform(spark):
         assert abs((p_values <= level).mean() - level) < slack
 
 
+def test_serial_correlation_runs_through_all_stretches_of_a_long_string(spark):
+    chance, expected = random.Random(4), {}
+    for name, size in (("hex", 4096), ("base32", 4097), ("base62", 500), ("base64", 30_000)):
+        key, alphabet = made_up_key(chance, name, size), "".join(randomness.ENCODINGS[name])
+        places = np.array([*map(alphabet.index, key)]) - (len(alphabet) - 1) / 2
+        spread = np.arange(len(alphabet)).var() * np.sqrt(len(key) - 1)
+        expected[key] = places[1:] @ places[:-1] / spread
+    strings, value = spark.createDataFrame(zip(expected), "value string"), F.col("value")
+    found = strings.select(value, randomness._serial_z(value, randomness.infer_encoding(value)))
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
 def test_each_stratum_gets_the_step_up_cutoff_of_its_distinct_values(spark):
     p_values = {"mostly": [0.03, 0.03, 0.03, 0.5], "rarely": [0.001, 0.03, 0.6, 0.9]}
     rows = [(name, str(n), p) for name in p_values for n, p in enumerate(p_values[name])]
