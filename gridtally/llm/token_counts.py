@@ -27,8 +27,11 @@ _SPACE_MARK = "▁"
 
 
 def _is_spanned(before: str, after: str, pieces: Collection[str]) -> bool:
-    """Whether some piece consists of an end of ``before`` and a beginning of ``after``."""
-    ends = (before[at:] for at in range(len(before)))
+    """Whether some piece consists of an end of ``before`` and a beginning of ``after``.
+
+    Short pieces are the likeliest to fit, so they are tried first.
+    """
+    ends = (before[at:] for at in reversed(range(len(before))))
     return any(end + after[: at + 1] in pieces for end in ends for at in range(len(after)))
 
 
