@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, lengthened until it is that of no column of ``rows`` in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -26,9 +34,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Key types must be equal.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash, name = F.xxhash64(*keys), _KEY_HASH
-    while name in rows.columns:
-        name += "_"
+    key_hash, name = F.xxhash64(*keys), unused_name(rows, _KEY_HASH)
     hashed = rows.withColumn(name, key_hash)
     return hashed.join(table.withColumn(name, key_hash), [name, *keys], how).drop(name)
 
