@@ -17,6 +17,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,8 +51,9 @@ class Recipe:
     """What to mix. Sizes are in characters, with one more for the end of each document.
 
     Without ``weights``, a source weighs its size to the power ``exponent``, which lifts small
-    sources. Weights are rounded to parts in ``resolution``. The mixture is ``n_blocks`` long, or by
-    default just long enough to hold every document; sources that run out sooner start again.
+    sources. Weights are met exactly if a cycle of ``resolution`` blocks or fewer can hold them, and
+    are otherwise rounded that finely. The mixture is ``n_blocks`` long, or by default just long
+    enough to hold every document; sources that run out sooner start again.
     """
 
     weights: Mapping[str, float] | None = None
@@ -71,9 +73,18 @@ class Turn(NamedTuple):
 
 
 def quotas_for(weights: Mapping[str, float], resolution: int) -> dict[str, int]:
-    """The smallest whole numbers in proportion to the rounded weights; each is at least 1."""
+    """The smallest whole numbers in proportion to the weights; each is at least 1.
+
+    A rounding error recurs in every cycle and adds up. So shares such as thirds are put over their
+    common denominator, and only those that have none up to ``resolution`` are rounded.
+    """
     total = math.fsum(weights.values())
-    parts = {name: max(1, round(weight / total * resolution)) for name, weight in weights.items()}
+    shares = {name: float(weight) / total for name, weight in weights.items()}
+    fractions = [Fraction(share).limit_denominator(resolution) for share in shares.values()]
+    period = resolution
+    if all(map(math.isclose, fractions, shares.values())):
+        period = min(period, math.lcm(*{fraction.denominator for fraction in fractions}))
+    parts = {name: max(1, round(share * period)) for name, share in shares.items()}
     divisor = math.gcd(*parts.values())
     return {name: part // divisor for name, part in parts.items()}
 
@@ -172,7 +183,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     The input's columns stay, with ``text`` cut to the piece. ``block`` counts within the ``source``
     and has a ``release`` and a ``deadline``. The piece covers ``start`` to ``end`` of its document,
-    in pass ``epoch`` over the source. ``target_weight`` is the source's weight after rounding.
+    in pass ``epoch`` over the source. ``target_weight`` is the source's weight, rounded if need be.
 
     A null source is the source named "". Sources without a positive weight are left out, and the
     weights of absent sources go to the others. An empty or null text still takes one character, a

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridtally.llm import mixing, queries
-from gridtally.llm.mixing import Recipe, mix_sources, pfair_cycle
+from gridtally.llm.mixing import Recipe, mix_sources, pfair_cycle, quotas_for
 from tests.llm.corpus import ODD_TEXTS, document, documents, prose, with_extras, write_tables
 
 SOURCES = ("web", "web", "web", "books", "code", None)
@@ -42,6 +42,33 @@ def test_every_block_is_played_between_its_release_and_its_deadline(quotas):
     assert_fair([name for _, name in turns] * 2, weights)
 
 
+@given(st.dictionaries(st.text("abc", max_size=2), st.integers(1, 700), min_size=1))
+def test_quotas_keep_the_exact_proportions_that_a_cycle_can_hold(weights):
+    quotas = quotas_for({name: weight / 10 for name, weight in weights.items()}, 10_000)
+    period, total = sum(quotas.values()), sum(weights.values())
+    assert all(quotas[name] * total == weight * period for name, weight in weights.items())
+
+
+@pytest.mark.parametrize(
+    ("weights", "quotas"),
+    [
+        ({}, {}),
+        ({"a": 1, "b": 2}, {"a": 1, "b": 2}),
+        ({"a": 1, "b": 1, "tiny": 1e-9}, {"a": 50, "b": 50, "tiny": 1}),
+        ({"a": 0.1234, "b": 0.3456, "c": 0.531}, {"a": 12, "b": 35, "c": 53}),
+    ],
+)
+def test_only_proportions_finer_than_the_resolution_are_rounded(weights, quotas):
+    assert quotas_for(weights, 100) == quotas
+
+
+def test_a_long_mixture_does_not_drift_from_weights_in_sevenths(spark):
+    weights = {"web": 1, "books": 2, "code": 4}
+    recipe = Recipe(weights, block_chars=1, n_blocks=70_000)
+    pieces = mix_sources(documents(spark, ROWS[:60]), recipe).select("slot", "source").collect()
+    assert_fair(block_order(pieces), {name: weight / 7 for name, weight in weights.items()})
+
+
 def test_blocks_are_full_and_the_pieces_spell_every_document(spark):
     weights = {"web": 2, "books": 5, "code": 2, "": 1, "absent": 10}
     pieces = mix_sources(documents(spark, ROWS), Recipe(weights, block_chars=500)).collect()
