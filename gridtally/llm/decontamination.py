@@ -18,6 +18,7 @@ from gridtally.llm.numerics import bounds_of, owners_of, ranges
 from gridtally.llm.spans import SPANS, covered, merge_spans, replace_spans
 from gridtally.llm.tasks import as_bytes, lists, per_text, records, with_fields
 from gridtally.llm.text import ALPHANUMERIC, Words, joined, positions_in, split_words
+from gridtally.operators.joins import unused_name
 from gridtally.sources.workspace import materialize
 
 # In the index, this symbol follows each document, and words are numbered after it.
@@ -138,24 +139,25 @@ def find_contamination(
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = size // rule.block_bytes + 1
 
+    passes = unused_name(docs, "_found")
     searched, found = docs, F.array()
     for number in range(n_blocks):
         if number:
-            searched, found = materialize(searched, "searched"), F.col("_found")
+            searched, found = materialize(searched, "searched"), F.col(passes)
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number)
         windows = Windows(block.toArrow(), rule.window)
         found = F.concat(found, F.array(per_text(windows.find, _FOUND)))
-        searched = with_fields(searched, F.struct(found.alias("_found")))
+        searched = with_fields(searched, F.struct(found.alias(passes)))
 
-    item_ids = F.array_compact(F.array_distinct(F.flatten("_found.item_ids")))
+    item_ids = F.array_compact(F.array_distinct(F.flatten(f"{passes}.item_ids")))
     results = {
-        "n_words": F.col("_found.n_words")[0],
-        "n_hit": covered(F.flatten("_found.word_spans")),
+        "n_words": F.col(f"{passes}.n_words")[0],
+        "n_hit": covered(F.flatten(f"{passes}.word_spans")),
         "item_ids": F.sort_array(item_ids),
-        "removal_spans": merge_spans(F.flatten("_found.spans")),
+        "removal_spans": merge_spans(F.flatten(f"{passes}.spans")),
     }
     contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {rule.percent} * n_words")
-    return searched.withColumns(results).withColumn("contaminated", contaminated).drop("_found")
+    return searched.withColumns(results).withColumn("contaminated", contaminated).drop(passes)
 
 
 def decontaminate(

@@ -29,7 +29,7 @@ from gridtally.llm.text import (
     shards,
     split_words,
 )
-from gridtally.operators.joins import lookup
+from gridtally.operators.joins import lookup, unused_name
 from gridtally.sources.workspace import materialize
 
 _SMOOTHING = 0.5
@@ -223,21 +223,22 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     # The more texts advance together, the less each step of the longest one costs.
-    partial = per_text(partial_scores, _PARTIAL_SCORE, shard_bytes=8 * SHARD_BYTES)
-    numbered = docs.withColumns({"_row": F.monotonically_increasing_id(), "_partial": partial})
-    scored = materialize(numbered.drop("text", "_rest"), "partial-scores")
+    in_tasks = per_text(partial_scores, _PARTIAL_SCORE, shard_bytes=8 * SHARD_BYTES)
+    row, partial, rest = (unused_name(docs, name) for name in ("_row", "_partial", "_rest"))
+    numbered = docs.withColumns({row: F.monotonically_increasing_id(), partial: in_tasks})
+    scored = materialize(numbered.drop("text"), "partial-scores")
 
-    uncached = scored.select("_row", F.explode("_partial.uncached").alias("word"))
+    uncached = scored.select(row, F.explode(f"{partial}.uncached").alias("word"))
     rare_counts = model.counts.where("NOT is_cached").select("word", "count")
     found = F.struct(
         F.count("*").alias("n_known"),
         F.sum(F.log10(F.col("count") + _SMOOTHING)).alias("log_counts"),
     )
-    rest = lookup(uncached, rare_counts, "word", "inner").groupBy("_row").agg(found.alias("_rest"))
+    rare = lookup(uncached, rare_counts, "word", "inner").groupBy(row).agg(found.alias(rest))
 
-    n_tokens = F.col("_partial.n_tokens")
-    n_known = F.expr("_partial.n_known + nvl(_rest.n_known, 0)")
-    log_counts = F.expr("_partial.log_counts + nvl(_rest.log_counts, 0)")
+    n_tokens = F.col(f"{partial}.n_tokens")
+    n_known = F.expr(f"{partial}.n_known + nvl({rest}.n_known, 0)")
+    log_counts = F.expr(f"{partial}.log_counts + nvl({rest}.log_counts, 0)")
     log_counts += (n_tokens - n_known) * F.log10(F.lit(_SMOOTHING))
     log_total = float(np.log10(lexicon.n_tokens + _SMOOTHING * (lexicon.n_words + 1)))
     results = {
@@ -245,6 +246,6 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_known": n_known,
         "train_tokens": F.lit(lexicon.n_tokens).cast("bigint"),
         "base_score": log_counts - n_tokens * log_total,
-        "score": log_counts + F.col("_partial.log_symbols"),
+        "score": log_counts + F.col(f"{partial}.log_symbols"),
     }
-    return scored.join(rest, "_row", "left").withColumns(results).drop("_row", "_partial", "_rest")
+    return scored.join(rare, row, "left").withColumns(results).drop(row, partial, rest)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import named
 from gridtally.llm.randomness import infer_encoding, with_p_value, with_patterned
 from gridtally.llm.spans import replace_spans
-from gridtally.operators.joins import lookup
+from gridtally.operators.joins import lookup, unused_name
 from gridtally.sources.workspace import materialize
 
 
@@ -133,10 +133,11 @@ def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     )
 
 
-def _with_spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
-    spans = materialize(_spans(docs, false_discovery_rate), "secrets")
-    keyed = docs.drop("_secrets").withColumn("_document", _identity())
-    return lookup(keyed, spans, "_document").drop("_document")
+def _with_spans(docs: DataFrame, name: str, false_discovery_rate: float) -> DataFrame:
+    """Add each text's secrets as the column ``name``, which is null where there are none."""
+    key = unused_name(docs, "_document")
+    spans = materialize(_spans(docs, false_discovery_rate), "secrets").toDF(key, name)
+    return lookup(docs.withColumn(key, _identity()), spans, key).drop(key)
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
@@ -147,13 +148,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     Texts of any length are scanned whole, and spans with the same start follow ``DETECTORS``. Every
     row stays, repeated or not; an empty table stays empty, and an input ``secrets`` is replaced.
     """
-    secrets = F.coalesce("_secrets", F.array().cast(_SECRETS))
-    return _with_spans(docs, false_discovery_rate).withColumn("secrets", secrets).drop("_secrets")
+    found = _with_spans(docs.drop("secrets"), "secrets", false_discovery_rate)
+    return found.withColumn("secrets", F.coalesce("secrets", F.array().cast(_SECRETS)))
 
 
 def redact_secrets(
     docs: DataFrame, placeholder: str = "[SECRET]", false_discovery_rate: float = 0.01
 ) -> DataFrame:
     """Put a placeholder over every secret in ``text``. All else stays as given, null texts too."""
-    redacted = replace_spans(F.col("text"), F.col("_secrets"), placeholder)
-    return _with_spans(docs, false_discovery_rate).withColumn("text", redacted).drop("_secrets")
+    spans = unused_name(docs, "_secrets")
+    redacted = replace_spans(F.col("text"), F.col(spans), placeholder)
+    return _with_spans(docs, spans, false_discovery_rate).withColumn("text", redacted).drop(spans)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import ColumnOrName, as_column
 from gridtally.llm.text import SHARD_BYTES, shards
+from gridtally.operators.joins import unused_name
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -44,9 +45,10 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
     The struct passes through a generator, so it is computed once however its fields are used.
     """
-    holder = rows.withColumn("_record", F.explode(F.array(record)))
-    names = holder.schema["_record"].dataType.names
-    return holder.drop(*names).select("*", "_record.*").drop("_record")
+    whole = unused_name(rows, "_record")
+    holder = rows.withColumn(whole, F.explode(F.array(record)))
+    names = holder.schema[whole].dataType.names
+    return holder.drop(*names).select("*", f"{whole}.*").drop(whole)
 
 
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
