@@ -111,10 +111,21 @@ def _serial_z(value: Column, encoding: Column) -> Column:
     return products / ((k * k - 1) / 12) / F.sqrt(F.length(value) - 1)
 
 
+def _wording_z(value: Column) -> Column:
+    """How far the letters lean, as in words, to lower case and to the alphabet's commoner half."""
+    letters, lower, common = (
+        F.regexp_count(value, F.lit(members))
+        for members in ("[A-Za-z]", "[a-z]", "(?i)[acdehilnorstu]")
+    )
+    return (lower + common - letters) / F.sqrt(F.greatest(letters, F.lit(1)) / 2)
+
+
 def with_p_value(strings: DataFrame) -> DataFrame:
     """Add ``p_value`` to rows with a ``value`` and its ``encoding``; null without an encoding.
 
-    The chi-squared, runs and serial-correlation tests are combined by Fisher's method.
+    The chi-squared, runs and serial-correlation tests are combined by Fisher's method. They see
+    little in a short name in camel case, so a string without digits is also tested for wording,
+    and gets twice the smaller of the two p-values.
     """
     value, encoding = F.col("value"), F.col("encoding")
     deviates = {
@@ -124,10 +135,13 @@ def with_p_value(strings: DataFrame) -> DataFrame:
     }
     # The runs and serial tests are two-sided, which doubles each of their tails.
     product = 4 * math.prod(_normal_tail(F.col(name)) for name in deviates)
+    battery = F.expr("exp(-surprise) * (1 + surprise + surprise * surprise / 2)")
+    with_wording = F.least(2 * battery, 2 * _normal_tail(_wording_z(value)), F.lit(1.0))
+    lacks_digits = encoding.isNotNull() & ~value.rlike("[0-9]")
     return (
         strings.withColumns({name: F.when(encoding.isNotNull(), z) for name, z in deviates.items()})
         .withColumn("surprise", -F.log(product + 1e-300))
-        .withColumn("p_value", F.expr("exp(-surprise) * (1 + surprise + surprise * surprise / 2)"))
+        .withColumn("p_value", F.when(lacks_digits, with_wording).otherwise(battery))
         .drop("surprise", *deviates)
     )
 

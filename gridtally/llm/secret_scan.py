@@ -5,6 +5,9 @@ other form are found by what they have in common: they are random. Every long ru
 digits is put through a battery of randomness tests under the encoding it is written in, and is
 reported unless the tests show a pattern. Short strings can show less of one than long strings, so
 the rate of false findings is controlled separately for each encoding and doubling of length.
+
+A key may be joined to a path or a name. So a run that fits no encoding, or is patterned as a whole,
+is split at its separators, and its long pieces go through the battery in their turn.
 """
 
 from __future__ import annotations
@@ -32,6 +35,11 @@ class Detector(NamedTuple):
 
 RANDOM = "random"
 
+_SHORTEST_KEY = 20
+
+# What ends a key in base64, in its form for addresses, and in all narrower encodings.
+_SEPARATORS = ("[_-]", "[+/]", "[+/_-]")
+
 # Spans with the same start are listed in this order.
 DETECTORS = (
     Detector(
@@ -42,7 +50,7 @@ DETECTORS = (
     ),
     Detector("access", "", r"AKIA[A-Z0-9]+", 20),
     Detector("hex", "", r"[0-9a-f]{24,}+", 24),
-    Detector(RANDOM, "", r"[\w+/-]{20,}+={0,2}", 20),
+    Detector(RANDOM, "", rf"[\w+/-]{{{_SHORTEST_KEY},}}+={{0,2}}", _SHORTEST_KEY),
 )
 
 _SECRETS = "array<struct<kind: string, start: int, end: int>>"
@@ -90,8 +98,62 @@ def _matches(docs: DataFrame) -> DataFrame:
 
 
 def _is_key_like(value: Column) -> Column:
-    """Letters alone are a word and digits alone a number; a key has both."""
-    return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    """Letters of one case are a word and digits alone a number; a key mixes two of the three."""
+    digit, upper, lower = (value.rlike(members) for members in ("[0-9]", "[A-Z]", "[a-z]"))
+    return (digit & (upper | lower)) | (upper & lower)
+
+
+def _judged(candidates: DataFrame, false_discovery_rate: float) -> DataFrame:
+    """Add ``is_random``: whether a ``value`` fits an encoding and shows no pattern under it."""
+    value = F.col("value")
+    unpadded = candidates.withColumn("value", F.rtrim(value, F.lit("=")))
+    strata = {
+        "encoding": F.col("encoding.name"),
+        "length_class": F.floor(F.log2(F.length(value))),
+        "has_digits": value.rlike("[0-9]"),
+    }
+    tested = with_p_value(unpadded.withColumn("encoding", infer_encoding(value)))
+    tested = materialize(tested.withColumns(strata), "secret-matches")
+    return with_patterned(tested, list(strata), false_discovery_rate).select(
+        *candidates.columns, F.expr("encoding IS NOT NULL AND NOT patterned AS is_random")
+    )
+
+
+def _pieces(runs: DataFrame) -> DataFrame:
+    """The shorter stretches of each run that could be a key, with their own offsets."""
+    value, size = F.col("value"), F.length("value")
+    splits = F.array(*(F.split(value, separator) for separator in _SEPARATORS))
+    in_order = Window.partitionBy("_document", "run", "way").orderBy("position")
+    run = F.struct("start", "end", size.alias("size")).alias("run")
+    reached = F.sum(size + 1).over(in_order) - 1
+    return (
+        runs.select("_document", "detector", run, F.posexplode(splits).alias("way", "pieces"))
+        .where(F.size("pieces") > 1)
+        .where(F.exists("pieces", lambda piece: F.length(piece) >= _SHORTEST_KEY))
+        .select("*", F.posexplode("pieces").alias("position", "value"))
+        .withColumn("reached", reached.cast("int"))
+        .where((size >= _SHORTEST_KEY) & _is_key_like(value))
+        .selectExpr(
+            "_document",
+            "detector",
+            "value",
+            "run.start + reached - length(value) AS start",
+            # The last piece takes the run's padding with it.
+            "if(reached = run.size, run.end, run.start + reached) AS end",
+        )
+    )
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """Spans of one detector, with those that overlap made one."""
+    ordered = Window.partitionBy("_document").orderBy("start", "end")
+    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("is_apart", F.coalesce(reach <= F.col("start"), F.lit(True)))
+        .withColumn("first", F.max(F.when(F.col("is_apart"), F.col("start"))).over(ordered))
+        .groupBy("_document", "detector", F.col("first").alias("start"))
+        .agg(F.max("end").alias("end"))
+    )
 
 
 def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
@@ -103,20 +165,13 @@ def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     matches = (
         _matches(docs)
         .where(F.length(value) >= shortest[F.col("detector")])
-        .withColumn("value", F.when(is_candidate & _is_key_like(value), F.rtrim(value, F.lit("="))))
-        .withColumn("encoding", infer_encoding(value))
-        .where(~is_candidate | F.col("encoding").isNotNull())
-    )
-    tested = materialize(
-        with_p_value(matches).withColumns(
-            {"encoding": F.col("encoding.name"), "length_class": F.floor(F.log2(F.length(value)))}
-        ),
-        "secret-matches",
-    )
-    judged = with_patterned(
-        tested.where(is_candidate), ["encoding", "length_class"], false_discovery_rate
+        .where(~is_candidate | _is_key_like(value))
+        .withColumn("value", F.when(is_candidate, value))
     )
-    found = tested.where(~is_candidate).unionByName(judged.where("NOT patterned").drop("patterned"))
+    runs = _judged(matches, false_discovery_rate)
+    pieces = _judged(_pieces(runs.where(is_candidate & ~F.col("is_random"))), false_discovery_rate)
+    keys = _united(runs.unionByName(pieces).where("is_random"))
+    found = runs.where(~is_candidate).select(keys.columns).unionByName(keys)
 
     # A random string that a pattern has found as well is reported once, under the pattern's kind.
     ordered = Window.partitionBy("_document").orderBy("start", "detector")

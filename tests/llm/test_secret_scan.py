@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -92,6 +93,37 @@ def test_random_keys_are_found_and_ordinary_strings_are_not(spark):
     assert np.mean(found) > 0.98
 
 
+@pytest.mark.parametrize("encoding", ["base62", "base64", "base64_url"])
+def test_keys_joined_to_a_path_get_one_span(spark, encoding):
+    chance = random.Random(5)
+    places = ("é https://example.com/api-keys/{}", "/run/my_app/{}== b", "a_b/{}-old/c+d")
+    cases = [(place, made_up_key(chance, encoding, 40)) for place in places * 40]
+    texts = [place.format(key) for place, key in cases]
+    rows = by_id(secret_scan.find_secrets(documents(spark, numbered(texts))))
+    covered = [
+        [span.start <= place.index("{") <= span.end - len(key) for span in rows[n].secrets]
+        for n, (place, key) in enumerate(cases)
+    ]
+    assert covered.count([True]) > 0.98 * len(cases)
+
+
+def test_a_patterned_path_does_not_hide_its_keys(spark):
+    chance, path = random.Random(6), "/assets/releases/latest" * 8
+    one, other = (made_up_key(chance, "base62", 40) for _ in range(2))
+    docs = documents(spark, numbered([f"😀 {path}/{one}{path}/{other}== b"]))
+    assert secret_scan.redact_secrets(docs).first().text == f"😀 {path}/[SECRET]{path}/[SECRET] b"
+
+
+def test_keys_without_digits_are_found_and_names_are_not(spark):
+    chance = random.Random(7)
+    keys = ["".join(chance.choices(ascii_letters, k=n)) for n in (20, 24, 40) * 40]
+    names = ["getUserAccountByName", "Getting-Started-With-Spark", "Einschreibungsbestaetigung"]
+    rows = by_id(secret_scan.find_secrets(documents(spark, numbered([*keys, *names]))))
+    found = [rows[n].secrets == [("random", 0, len(key))] for n, key in enumerate(keys)]
+    assert sum(found) > 0.98 * len(keys)
+    assert not any(rows[len(keys) + n].secrets for n in range(len(names)))
+
+
 def test_p_values_of_random_strings_are_nearly_uniform(spark):
     chance = random.Random(2)
     sizes = [20, 40, 200] * 150
