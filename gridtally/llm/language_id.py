@@ -8,6 +8,7 @@ from the other documents of the host, and smoothed towards those of ever wider p
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +55,14 @@ _LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byt
 # A host's prior leans on the names made of its last three, two and one labels.
 _NAME_LEVELS = (1, 2, 3)
 
+# A text is foreign if its trigrams are on average so many standard deviations less likely than
+# every language's own, and so many standard errors besides, which spares short texts.
+_FOREIGN_DEVIATIONS = 2
+_FOREIGN_ERRORS = 3
+
+# Keys, numbers and addresses are in no language.
+_NOT_PROSE = re.compile(rb"(?<![!-~])[!-~]*?[0-9@/=_][!-~]*")
+
 _TEXT_EVIDENCE = "has_letters boolean, likelihoods array<double>"
 
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*[^/?#:.])"
@@ -102,18 +111,42 @@ class TrigramProfiles:
         mixed = 0.85 * own + 0.1 * own.sum(axis=0) / max(len(own), 1) + 0.05 * even
         self._logs = np.log(np.vstack((mixed, even))).astype(np.float32)
 
-    def evidence(self, texts: pa.Array) -> pa.Array:
-        """Each text's likelihoods, scaled to a sum of 1; every letter is in three trigrams."""
+        # Each trigram is scored without its own count, as it would be in a text not yet seen.
+        totals = counts.sum(axis=1, keepdims=True)
+        unseen = np.log(mixed - (counts > 0) * (0.85 + 0.1 / max(len(own), 1)) / (totals + 1))
+        self._usual = (own * unseen).sum(axis=1, keepdims=True)
+        self._spread = np.sqrt((own * np.square(unseen - self._usual)).sum(axis=1, keepdims=True))
+
+    def _scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' log-likelihoods under each profile, and their numbers of trigrams."""
         trigrams, bounds = _trigrams(texts)
         has_letters = np.diff(bounds) > 0
         logs = np.zeros((len(self.languages), len(texts)))
         for sums, table in zip(logs, self._logs):
             firsts = bounds[:-1][has_letters]
             sums[has_letters] = np.add.reduceat(table[trigrams], firsts, dtype=np.float64)
-        likelihoods = softmax(logs / 3).T.ravel()
+        return logs, np.diff(bounds)
+
+    def _fits_none(self, logs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        leeway = _FOREIGN_DEVIATIONS * sizes + _FOREIGN_ERRORS * np.sqrt(3 * sizes)
+        return (logs[:-1] < self._usual * sizes - self._spread * leeway).all(axis=0)
+
+    def _foreign(self, texts: pa.Array, logs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The positions of the texts that fit no language, even when only their prose counts."""
+        doubtful = np.flatnonzero(self._fits_none(logs, sizes))
+        if not len(doubtful):
+            return doubtful
+        prose = [_NOT_PROSE.sub(b" ", text) for text in texts.take(doubtful).to_pylist()]
+        return doubtful[self._fits_none(*self._scores(pa.array(prose, texts.type)))]
+
+    def evidence(self, texts: pa.Array) -> pa.Array:
+        """Each text's likelihoods, scaled to a sum of 1; every letter is in three trigrams."""
+        logs, sizes = self._scores(texts)
+        likelihoods = softmax(logs / 3).T
+        likelihoods[self._foreign(texts, logs, sizes)] = np.eye(len(logs))[-1]
         return records(
-            has_letters=has_letters,
-            likelihoods=lists(likelihoods, np.arange(len(texts) + 1) * len(logs)),
+            has_letters=sizes > 0,
+            likelihoods=lists(likelihoods.ravel(), np.arange(len(texts) + 1) * len(logs)),
         )
 
 

@@ -76,6 +76,22 @@ def test_other_evidence_decides_only_where_the_text_does_not(spark, profiles):
     assert identified.count() == len(rows) and found[0].votes == "extra"
 
 
+def test_foreign_prose_in_the_same_script_is_undetermined(spark, data_root):
+    # The sentences and the key are made up for the test.
+    foreign = [
+        "Il consiglio comunale ha approvato ieri sera il nuovo progetto per la biblioteca.",
+        "A câmara municipal aprovou ontem à noite o novo projeto para a biblioteca da cidade.",
+        "De gemeenteraad heeft gisteravond het nieuwe plan voor de bibliotheek goedgekeurd.",
+    ]
+    corpus = queries.read_table(spark, f"{data_root}/sf0.01", "documents")
+    with_key = f"{corpus.where('n_chars > 500').first().text[:60]} {'x7Qz0kVj9' * 12}"
+    added = spark.createDataFrame(enumerate([*foreign, with_key], -4), "doc_id long, text string")
+    clues = corpus.selectExpr("doc_id", "text", "source AS host", "lang AS declared_lang")
+    clues = clues.union(added.selectExpr("*", "'made-up.example'", "'es'"))
+    rejected = identify_languages(clues, fit_profiles(corpus)).where("NOT accepted").collect()
+    assert {row.doc_id: row.language for row in rejected} == dict.fromkeys((-4, -3, -2), "und")
+
+
 def test_a_document_does_not_vote_for_itself(spark, profiles):
     rows = [(0, NEUTRAL, "alone.example", "de"), (1, NEUTRAL, None, "de")]
     found = by_id(identify_languages(spark.createDataFrame(rows, CLUES), profiles))
