@@ -91,7 +91,7 @@ def document_tokens(
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out all documents in a training order that keeps each source at its target weight."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs).drop("text")
+    return mix_sources(docs)
 
 
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:

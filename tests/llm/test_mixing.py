@@ -123,6 +123,15 @@ def test_by_default_a_source_weighs_the_root_of_its_size(spark, tmp_path):
     assert {piece.doc_id for piece in pieces} == set(range(100))
 
 
+def test_the_mixture_of_a_folder_carries_the_text_of_each_piece(spark, tmp_path):
+    rows = [document(n, prose(n, 10 + 2000 * n, "fr"), source=SOURCES[n]) for n in range(5)]
+    pieces = queries.source_mixture(spark, write_tables(tmp_path, rows)).where("epoch = 0")
+    texts = defaultdict(str)
+    for piece in pieces.orderBy("start").collect():
+        texts[piece.doc_id] += piece.text
+    assert texts == {row["doc_id"]: row["text"] for row in rows}
+
+
 def test_repeated_rows_each_take_their_place(spark):
     rows = documents(spark, [document(None, "abc", None, None)] * 3)
     docs = with_extras(rows, "SLOT", "_offset", "document")
