@@ -189,8 +189,13 @@ def _merged(hits: DataFrame, count: int) -> DataFrame:
     return hits.select("query_id", F.inline("hits"))
 
 
-def _tuned(index: VectorIndex, sample: pa.Table, wanted: int, recall: float) -> ListSelector:
-    """The narrowest selection that finds ``recall`` of the sample's true neighbours."""
+def _tuned(
+    index: VectorIndex, sample: pa.Table, n_tuning: int, wanted: int, recall: float
+) -> ListSelector:
+    """The narrowest selection that finds ``recall`` of the first ``n_tuning`` queries' neighbours.
+
+    Its own recall is measured on the rest of the sample, or on all of it if there is no rest.
+    """
     selector = ListSelector(index.graph, index.own_sizes, wanted, width=wanted)
     if not len(sample) or not index.sizes.any():
         return selector
@@ -203,15 +208,21 @@ def _tuned(index: VectorIndex, sample: pa.Table, wanted: int, recall: float) ->
     truth = _merged(index.points.mapInArrow(brute_force, _HITS), wanted)
     homes = index.postings.select("point_id", "list_id").join(F.broadcast(truth), "point_id")
     homes = homes.groupBy("query_id", "point_id").agg(F.collect_list("list_id")).collect()
+    numbers, point_ids = np.array([row[:2] for row in homes], np.int64).T
+    is_tuning = numbers < n_tuning
+    is_measured = point_ids != sample["query_id"].to_numpy()[numbers]
+    if not is_tuning.all():
+        is_measured &= ~is_tuning
 
     while True:
         nearest, ratios = selector.ratios(_matrix(sample["embedding"]))
         prices = [dict(zip(*row)) for row in zip(nearest.tolist(), ratios.tolist())]
         needed = np.array([min(prices[q].get(at, np.inf) for at in own) for q, _, own in homes])
         # Half of the allowed misses may lie outside the beam, and pruning gets the other half.
-        if np.isfinite(needed).mean() >= (1 + recall) / 2:
-            ratio = np.quantile(needed, recall, method="higher")
-            return replace(selector, ratio=ratio, recall=float((needed <= ratio).mean()))
+        if np.isfinite(needed[is_tuning]).mean() >= (1 + recall) / 2:
+            ratio = np.quantile(needed[is_tuning], recall, method="higher")
+            found = (np.isfinite(needed) & (needed <= ratio))[is_measured]
+            return replace(selector, ratio=ratio, recall=float(found.mean()) if len(found) else 1.0)
         selector = replace(selector, width=selector.width * 3 // 2 + 1)
 
 
@@ -265,15 +276,16 @@ def nearest_neighbours(
     ``queries`` are rows like the indexed ones, under the same conditions, and never find their own
     id. The score is the inner product in double precision, and ties go to the smaller id. A query
     gets fewer than ``k`` rows only if there are no more candidates. The search is tuned to
-    ``recall`` on up to ``sample_size`` queries, and ``sampled_recall`` is what it reached on them.
+    ``recall`` on up to ``sample_size`` queries. ``sampled_recall`` is what it reaches on up to as
+    many others, which took no part in the tuning, or on all queries if the tuning left none.
     """
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1")
     wanted = k + 1
     asked = _usable(queries).where(F.size("embedding") == index.dimensions)
     asked = materialize(asked.withColumnRenamed("vec_id", "query_id").distinct(), "queries")
-    sample = asked.orderBy(F.xxhash64("query_id")).limit(sample_size).toArrow()
-    selector = _tuned(index, sample, wanted, recall)
+    sample = asked.orderBy(F.xxhash64("query_id")).limit(2 * sample_size).toArrow()
+    selector = _tuned(index, sample, sample_size, wanted, recall)
 
     @F.arrow_udf("array<int>")
     def chosen_lists(embeddings: pa.Array) -> pa.Array:

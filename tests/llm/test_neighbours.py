@@ -62,6 +62,19 @@ def test_recall_holds_for_vectors_without_structure_and_of_any_length(spark, tmp
     assert recall_of(rows.collect(), vectors, 20) > 0.92
 
 
+def test_the_reported_recall_is_that_of_queries_outside_the_tuning(spark):
+    vectors = np.random.default_rng(2).normal(size=(2000, 16))
+    vectors = np.float32(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    rows = spark.createDataFrame(table_of(vectors))
+    asked, index = rows.where("vec_id < 16"), build_index(rows, IndexSettings(list_size=32))
+    found = nearest_neighbours(index, asked, 10, recall=0.7, sample_size=8).collect()
+
+    drawn = sorted(asked.selectExpr("xxhash64(vec_id)", "vec_id").collect())
+    truth = {(q, n) for _, q in drawn[8:] for n in np.argsort(-vectors @ vectors[q])[1:11]}
+    reached = len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
+    assert found[0].sampled_recall == pytest.approx(reached)
+
+
 def test_a_flood_of_copies_is_one_posting_and_crowded_lists_are_cut(spark, monkeypatch):
     vectors = clustered(6000)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
