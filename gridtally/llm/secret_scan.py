@@ -61,7 +61,7 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("content"))
 
 
-def _matches(docs: DataFrame) -> DataFrame:
+def _matches(docs: DataFrame, with_leads: bool) -> DataFrame:
     """One row per match: ``_document``, ``detector`` (its position), ``value``, ``start``, ``end``.
 
     Spark's regular expressions give no offsets, so they are the running sum of the lengths of the
@@ -74,7 +74,9 @@ def _matches(docs: DataFrame) -> DataFrame:
         def describe(matches: Column) -> Column:
             def piece(match: Column, gap: Column) -> Column:
                 value = F.regexp_extract(match, pattern, 1)
-                return F.struct(*named(value=value, step=F.length(gap) + F.length(match)))
+                size = F.length(match if with_leads else value)
+                step = F.length(gap) + F.length(match)
+                return F.struct(*named(value=value, size=size, step=step))
 
             wanted = F.exists(matches, _is_key_like if detector.kind == RANDOM else F.isnotnull)
             pieces = F.zip_with(matches, F.split("text", pattern), piece)
@@ -92,7 +94,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         .distinct()
         .select("_document", "detector", F.posexplode("pieces").alias("position", "piece"))
         .withColumn("end", F.sum("piece.step").over(in_order).cast("int"))
-        .withColumn("start", F.col("end") - F.length("piece.value"))
+        .withColumn("start", F.col("end") - F.col("piece.size"))
         .select("_document", "detector", "piece.value", "start", "end")
     )
 
@@ -156,14 +158,14 @@ def _united(spans: DataFrame) -> DataFrame:
     )
 
 
-def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
+def _spans(docs: DataFrame, false_discovery_rate: float, with_leads: bool) -> DataFrame:
     """The ``_secrets`` of each ``_document`` that has any."""
     kinds = F.lit([detector.kind for detector in DETECTORS])
     shortest = F.lit([detector.shortest for detector in DETECTORS])
     is_candidate = kinds[F.col("detector")] == RANDOM
     value = F.col("value")
     matches = (
-        _matches(docs)
+        _matches(docs, with_leads)
         .where(F.length(value) >= shortest[F.col("detector")])
         .where(~is_candidate | _is_key_like(value))
         .withColumn("value", F.when(is_candidate, value))
@@ -188,22 +190,28 @@ def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     )
 
 
-def _with_spans(docs: DataFrame, name: str, false_discovery_rate: float) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, name: str, false_discovery_rate: float, with_leads: bool = False
+) -> DataFrame:
     """Add each text's secrets as the column ``name``, which is null where there are none."""
     key = unused_name(docs, "_document")
-    spans = materialize(_spans(docs, false_discovery_rate), "secrets").toDF(key, name)
+    spans = materialize(_spans(docs, false_discovery_rate, with_leads), "secrets").toDF(key, name)
     return lookup(docs.withColumn(key, _identity()), spans, key).drop(key)
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, with_leads: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points and by start.
 
     Matches are leftmost and do not overlap within a kind. Null and empty texts have none. Of the
     strings dismissed as patterned, ``false_discovery_rate`` at most are expected to be random.
     Texts of any length are scanned whole, and spans with the same start follow ``DETECTORS``. Every
     row stays, repeated or not; an empty table stays empty, and an input ``secrets`` is replaced.
+
+    The span of an assignment is its value or, ``with_leads``, the whole match from the keyword on.
     """
-    found = _with_spans(docs.drop("secrets"), "secrets", false_discovery_rate)
+    found = _with_spans(docs.drop("secrets"), "secrets", false_discovery_rate, with_leads)
     return found.withColumn("secrets", F.coalesce("secrets", F.array().cast(_SECRETS)))
 
 

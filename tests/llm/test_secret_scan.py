@@ -56,7 +56,7 @@ def made_up_key(chance: random.Random, encoding: str, length: int) -> str:
 
 def base_spans(text: str | None) -> list[str]:
     spans = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -79,6 +79,13 @@ def test_pattern_spans_are_those_of_python(spark, tmp_path):
     assert np.sum([row[1:4] for row in rows.values()], axis=0).min() > 20
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'0f' * 12}' passwd=short"]
+    (row,) = queries.secret_findings(spark, write_tables(tmp_path, numbered(texts))).collect()
+    spans = "assign:2:35,hex:11:35"
+    assert row[1:6] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_random_keys_are_found_and_ordinary_strings_are_not(spark):
     chance = random.Random(1)
     keys = [made_up_key(chance, name, n) for name in randomness.ENCODINGS for n in range(32, 72)]
