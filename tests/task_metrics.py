@@ -14,10 +14,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows read from and written to files, and the shuffled rows that each stage's tasks took."""
+    """Rows and bytes moved, and the shuffled rows that each stage's tasks took."""
 
     rows_read: int = 0
     rows_written: int = 0
+    bytes_written: int = 0
+    bytes_shuffled: int = 0
     fetched: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     @property
@@ -41,4 +43,6 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         metrics = task["Task Metrics"]
         work.rows_read += metrics["Input Metrics"]["Records Read"]
         work.rows_written += metrics["Output Metrics"]["Records Written"]
+        work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
+        work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         work.fetched[task["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
