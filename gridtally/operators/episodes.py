@@ -111,6 +111,7 @@ def peak_concurrent_outages(episodes: DataFrame, feeders: DataFrame) -> DataFram
 
     Starts and ends are netted per instant and then summed in time order. Since pieces stop at
     midnight, each day starts from zero, and a window holds at most one row per second of a day.
+    Few switches share an instant, so they are netted by sorting rather than in a hash table.
     """
 
     def switch(moment: str, sign: int) -> Column:
@@ -118,7 +119,10 @@ def peak_concurrent_outages(episodes: DataFrame, feeders: DataFrame) -> DataFram
         return F.struct(*named(moment=F.col(moment), feeders=F.lit(sign), customers=customers))
 
     register = feeders.select("feeder_id", "company_name", "connected_customers")
-    so_far = Window.partitionBy("company_name", "day").orderBy("moment")
+    instant = Window.partitionBy("moment", "company_name", "day").orderBy("moment")
+    netted = {name: F.sum(name).over(instant) for name in ("feeders", "customers")}
+    whole_day = Window.partitionBy("day", "company_name")
+    so_far = whole_day.orderBy("moment")
     state = named(
         peak_feeders_out=F.sum("feeders").over(so_far),
         peak_at=F.col("moment"),
@@ -127,9 +131,11 @@ def peak_concurrent_outages(episodes: DataFrame, feeders: DataFrame) -> DataFram
     return (
         _daily_pieces(lookup(episodes, register, "feeder_id", "inner"))
         .select("company_name", "day", F.inline(F.array(switch("start", 1), switch("end", -1))))
-        .groupBy("company_name", "day", "moment")
-        .agg(F.sum("feeders").alias("feeders"), F.sum("customers").alias("customers"))
+        .withColumns({**netted, "place": F.row_number().over(instant)})
+        .where("place = 1")
         .withColumn("state", F.struct(*state))
+        .withColumn("daily_peak", F.max("state.peak_feeders_out").over(whole_day))
+        .where("state.peak_feeders_out = daily_peak")
         .groupBy("company_name", month_key("day").alias("month"))
         .agg(F.expr("min_by(state, struct(-state.peak_feeders_out, moment)) AS peak"))
         .select("company_name", "month", "peak.*")

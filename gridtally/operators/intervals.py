@@ -59,29 +59,42 @@ def merge_intervals(
 
 
 def _sweep(intervals: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Merge within each key and block: a run opens where nothing earlier reaches the start."""
-    group = ["group_hash", key, "block"]
-    in_order = Window.partitionBy(*group).orderBy("start")
+    """Merge within each key and block: a run opens where nothing earlier reaches the start.
+
+    A run's figures are carried along the sorted rows and read off its last one. Grouping by run
+    instead would hold all of a task's runs in memory, on top of the sort.
+    """
+    in_order = Window.partitionBy("group_hash", key, "block").orderBy("start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("reach").isNull() | (F.col("start") > F.col("reach") + gap)
-    run = F.count_if(opens).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    def at_opening(value: Column) -> Column:
+        return F.last(F.when(F.col("opens"), value), ignorenulls=True).over(so_far)
+
     return (
         intervals.withColumn("group_hash", F.xxhash64(key, "block"))
         .withColumns(
-            {
-                "reach": F.greatest(reach, "previous_end"),
-                "ends_block": F.lead("start").over(in_order).isNull(),
-            }
+            {"reach": F.greatest(reach, "previous_end"), "total": F.sum("weight").over(so_far)}
         )
-        .withColumn("run", run)
-        .groupBy(*group, "run")
-        .agg(
+        .withColumn("opens", opens)
+        .select(
+            key,
+            "block",
             *named(
-                start=F.min("start"),
-                end=F.max("end"),
-                weight=F.sum("weight"),
-                previous_end=F.max(F.when(opens, F.col("reach"))),
-                ends_block=F.bool_or("ends_block"),
-            )
+                run_start=at_opening(F.col("start")),
+                run_end=F.greatest("end", "reach"),
+                run_weight=F.col("total") - at_opening(F.col("total") - F.col("weight")),
+                previous_end=at_opening(F.col("reach")),
+                next_opens=F.lead("opens").over(in_order),
+            ),
+        )
+        .where("next_opens IS NOT FALSE")
+        .selectExpr(
+            key,
+            "block",
+            *(f"run_{name} AS {name}" for name in ("start", "end", "weight")),
+            "previous_end",
+            "next_opens IS NULL AS ends_block",
         )
     )

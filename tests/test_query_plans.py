@@ -102,6 +102,11 @@ def test_top_rows_are_picked_before_the_shuffle(spark, folder, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, folder)))
 
 
+def test_runs_and_switches_are_not_gathered_in_hash_tables(spark, folder):
+    plan = plan_of(outages.peak_concurrent_outages(spark, folder))
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*\b(run|moment)#", plan)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
