@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import named
-from gridtally.functions.clock import add_minutes, floor_to_minutes, month_key
+from gridtally.functions.clock import add_minutes, date_of, floor_to_minutes, month_key
 from gridtally.functions.parsing import parse_time
 from gridtally.operators.intervals import merge_intervals
-from gridtally.operators.joins import lookup
+from gridtally.operators.joins import lookup, union_all
+from gridtally.operators.sieve import mark_keys, sifted
 from gridtally.operators.validation import valid_only, validate_events
 from gridtally.operators.versions import latest
 from gridtally.schemas import EVENTS, FEEDERS, columns
 from gridtally.sources.folded_table import FoldedTable
+from gridtally.sources.stored_table import Batch, StoredTable
 from gridtally.streaming.job import KeyedStreamJob, first_sightings
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 30
@@ -28,10 +30,19 @@ _BOARD = columns(
 )
 _WINDOW = columns("company_name string, window_start timestamp_ntz")
 _WINDOW_COUNTS = _WINDOW | columns("window_end timestamp_ntz, trips bigint, feeders_tripped bigint")
+_TRIPS = columns(
+    "company_name string, slot timestamp_ntz, scada_event_id string, feeder_id string, day int"
+)
 _RUNS = columns("feeder_id string, start timestamp_ntz, end timestamp_ntz, weight bigint")
 
-# A stream is not replanned for skew, so each feeder's events meet the register in so many parts.
-_REGISTER_SALTS = 8
+_DAYS_PER_PARTITION = 32
+
+# A task holds four entries for each trip it counts, so its share is set in rows, not in file sizes.
+_TRIPS_PER_TASK = 100_000
+
+
+def _day(moment: str) -> Column:
+    return F.unix_date(date_of(moment))
 
 
 class FeederStatusBoard(KeyedStreamJob):
@@ -62,8 +73,9 @@ class FeederStatusBoard(KeyedStreamJob):
 class TripWindows(KeyedStreamJob):
     """Exact counts of each company's trips and tripped feeders in sliding windows.
 
-    The state knows the trips and feeders that each window has seen. Only those new to a window get
-    through, so a batch's counts can simply be added to the stored ones.
+    Trips are stored by day. A batch is set against the stored trips that share a window with it,
+    and only the trips and feeders new to a window are added to its counts. Spark's own state would
+    need four entries for every trip, each looked up by itself and kept for ever.
     """
 
     stream_inputs = (EVENTS,)
@@ -74,26 +86,52 @@ class TripWindows(KeyedStreamJob):
         path = f"{location}/counts"
         counts = FoldedTable(spark, path, _WINDOW_COUNTS, list(_WINDOW), self._changes, month)
         super().__init__(spark, location, counts)
-        salts = F.explode(F.sequence(F.lit(0), F.lit(_REGISTER_SALTS - 1)))
-        self._owners = feeders.select("feeder_id", "company_name", salts.alias("salt"))
+        period = F.floor(F.col("day") / _DAYS_PER_PARTITION)
+        self._trips = StoredTable(spark, f"{location}/trips", _TRIPS, period, ["day"])
+        self._owners = feeders.select("feeder_id", "company_name")
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        trips = valid_only(validate_events(events)).select(
-            "scada_event_id",
-            "feeder_id",
-            floor_to_minutes("event_start", SLIDE_MINUTES).alias("slot"),
-            (F.spark_partition_id() % _REGISTER_SALTS).alias("salt"),
-        )
+        slot = floor_to_minutes("event_start", SLIDE_MINUTES).alias("slot")
+        return valid_only(validate_events(events)).select("scada_event_id", "feeder_id", slot)
+
+    def _apply(self, rows: DataFrame, batch: Batch) -> None:
+        owned = lookup(rows, self._owners, "feeder_id", "inner")
+        self._trips.append(owned.withColumn("day", _day("slot")), batch)
+        if self._trips.last_partitions and not self._table.has_applied(batch):
+            self._table.add(self._changes(self._newcomers()), batch)
+
+    def _last_trips_in_context(self) -> DataFrame:
+        """The last batch's trips, flagged ``arrived``, and all earlier ones in their windows."""
+        arrived, place = self._trips.last_rows(), ["company_name", "slot"]
+        shifts = range(SLIDE_MINUTES - WINDOW_MINUTES, WINDOW_MINUTES, SLIDE_MINUTES)
+        around = F.explode(F.array(*(add_minutes("slot", shift) for shift in shifts)))
+        near = arrived.select(place).distinct().withColumn("slot", around)
+        days = [day for (day,) in near.select(_day("slot")).distinct().collect()]
+        stored = self._trips.rows_before_last({str(day // _DAYS_PER_PARTITION) for day in days})
+        stored = stored.where(F.col("day").isin(days))
+
+        sides = {True: arrived, False: sifted(stored, mark_keys(near, place), place)}
+        trips = union_all(rows.withColumn("arrived", F.lit(flag)) for flag, rows in sides.items())
+        tasks = arrived.union(stored).count() // _TRIPS_PER_TASK + 1
+        return trips.repartition(max(tasks, self._spark.sparkContext.defaultParallelism))
+
+    def _newcomers(self) -> DataFrame:
+        """One row for each trip and each feeder that the last batch first brought to a window."""
         starts = (add_minutes("slot", -back) for back in range(0, WINDOW_MINUTES, SLIDE_MINUTES))
-        return first_sightings(
-            lookup(trips, self._owners, ["feeder_id", "salt"], "inner")
+        return (
+            self._last_trips_in_context()
             .withColumn("window_start", F.explode(F.array(*starts)))
             .selectExpr(
                 *_WINDOW,
-                """stack(2, scada_event_id, 1, 0, feeder_id, 0, 1)
-                    AS (member, trips, feeders_tripped)""",
+                "arrived",
+                "inline(array((scada_event_id AS member, true AS is_trip),"
+                " (feeder_id AS member, false AS is_trip)))",
             )
             .dropna(subset="member")
+            .groupBy(*_WINDOW, "member", "is_trip")
+            .agg(F.every("arrived").alias("is_new"))
+            .where("is_new")
+            .selectExpr(*_WINDOW, "int(is_trip) AS trips", "int(NOT is_trip) AS feeders_tripped")
         )
 
     def _changes(self, rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from gridtally.streaming.reliability import LiveReliability, SaidiAlerts
 from gridtally.streaming.trips import FeederStatusBoard, TripBursts, TripWindows
 from tests.comparison import assert_same_table, open_database
 from tests.hostile_feeds import hostile_feeds
-from tests.records import at, event, frame, land, rows_of, write_data_folder
+from tests.records import at, event, feeder, frame, land, rows_of, write_data_folder
 
 RECORDS = hostile_feeds(seed=3)
 
@@ -122,6 +122,25 @@ def test_a_late_trip_in_an_old_file_joins_two_runs_across_the_year_end(spark, tm
     assert joined == [("f1", at("2024-12-31 23:00"), at("2025-01-01 00:30"), 4)]
 
 
+def test_windows_count_late_resends_once_without_stream_state(spark, tmp_path):
+    register = frame(spark, schemas.FEEDERS, [feeder("f1"), feeder("f2")])
+    for rows in (
+        [event("s1", "f1", "2024-12-31 23:40:00")],
+        [event("s2", "unregistered")],
+        [event("s1", "f2", "2025-01-01 00:10:00"), event("s3", "f1", "2025-01-01 00:20:00")],
+    ):
+        landing = land(tmp_path, schemas.EVENTS, rows).parent
+        job = TripWindows(spark, f"{tmp_path}/job", register)
+        (query,) = job.start(read_landing(spark, schemas.EVENTS, str(landing)))
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    assert sorted(rows_of(job.read(), "window_start", "trips", "feeders_tripped")) == [
+        (at("2024-12-31 23:00"), 1, 1),
+        (at("2024-12-31 23:30"), 2, 2),
+        (at("2025-01-01 00:00"), 2, 2),
+    ]
+
+
 def test_a_running_job_can_be_read_while_files_keep_landing(spark, tmp_path):
     landing = land(tmp_path, schemas.EVENTS, [event("newer", start="2025-01-06")]).parent
     board = FeederStatusBoard(spark, f"{tmp_path}/job")
