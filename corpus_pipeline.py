@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm.decontamination import decontaminate
+from gridtally.llm.decontamination import batch_bytes_for, decontaminate
 from gridtally.llm.language_id import keep_identified
 from gridtally.llm.mixing import mix_sources
 from gridtally.llm.near_duplicates import drop_near_duplicates
 from gridtally.llm.queries import read_table
 from gridtally.llm.secret_scan import redact_secrets
 from gridtally.sources.workspace import materialize
+from gridtally.task_size import small_batches
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
@@ -37,8 +38,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents and cut benchmark passages from the rest. Null texts stay."""
-    return _remeasured(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop contaminated documents and cut benchmark passages from the rest. Null texts stay.
+
+    The search runs while its result is written, so this stage does the writing, in small batches.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    with small_batches(spark, batch_bytes_for(benchmark)):
+        return materialize(_remeasured(decontaminate(docs, benchmark)), "decontamination")
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. The order of reading is ``slot, offset``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = stage(spark, docs, sf_dir)
+        if stage is not decontamination:
+            docs = materialize(docs, name)
     return docs

@@ -17,9 +17,10 @@ from gridtally.llm.fm_index import FmIndex
 from gridtally.llm.numerics import bounds_of, owners_of, ranges
 from gridtally.llm.spans import SPANS, covered, merge_spans, replace_spans
 from gridtally.llm.tasks import as_bytes, lists, per_text, records, with_fields
-from gridtally.llm.text import ALPHANUMERIC, Words, joined, positions_in, split_words
+from gridtally.llm.text import ALPHANUMERIC, SHARD_BYTES, Words, joined, positions_in, split_words
 from gridtally.operators.joins import unused_name
 from gridtally.sources.workspace import materialize
+from gridtally.task_size import BATCH_BYTES
 
 # In the index, this symbol follows each document, and words are numbered after it.
 _SEPARATOR = 1
@@ -120,6 +121,16 @@ def _spans(
     }
 
 
+def batch_bytes_for(benchmark: DataFrame) -> int:
+    """How much text to search at a time, as a limit for ``small_batches``.
+
+    All windows are looked up in every batch, so it should be several times the benchmark's size.
+    The row that crosses the limit is still part of the batch, and should fit in the same shard.
+    """
+    size = benchmark.agg(F.sum(F.length(as_bytes()))).first()[0] or 0
+    return min(max(BATCH_BYTES, 8 * size), SHARD_BYTES * 7 // 8)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:

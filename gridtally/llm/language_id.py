@@ -29,6 +29,7 @@ from gridtally.llm.tasks import (
 from gridtally.llm.text import LOWER_CASE, joined, shards
 from gridtally.operators.joins import lookup
 from gridtally.sources.workspace import materialize
+from gridtally.task_size import small_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -169,11 +170,12 @@ def fit_profiles(examples: DataFrame) -> TrigramProfiles:
         for shard in (shard for batch in batches for shard in shards(batch)):
             trigrams, bounds = _trigrams(shard.column(0))
             trigrams += np.repeat(shard.column(1).to_numpy() << _BUCKET_BITS, np.diff(bounds))
-            counts += np.bincount(trigrams, minlength=n_cells)
+            np.add.at(counts, trigrams, 1)
         return counts
 
     number = F.array_position(F.lit([*sizes, UNDETERMINED]), F.col("lang")) - 1
-    counts = sum_over_tasks(labelled.select("text", number), count, n_cells, np.int64)
+    with small_batches(examples.sparkSession):
+        counts = sum_over_tasks(labelled.select("text", number), count, n_cells, np.int64)
     return TrigramProfiles(sizes, counts.reshape(len(sizes), 1 << _BUCKET_BITS))
 
 
@@ -261,12 +263,13 @@ def identify_languages(
         F.lower(F.col("host").cast("string")).alias("host"),
         _language_code("declared_lang").alias("declared"),
     )
-    evidence = materialize(
-        with_fields(clues, per_text(profiles.evidence, _TEXT_EVIDENCE))
-        .withColumn("vote", _normalised(_times(F.col("likelihoods"), declared)))
-        .select("document", "host", "has_letters", "vote"),
-        "language-evidence",
-    )
+    with small_batches(docs.sparkSession):
+        evidence = materialize(
+            with_fields(clues, per_text(profiles.evidence, _TEXT_EVIDENCE))
+            .withColumn("vote", _normalised(_times(F.col("likelihoods"), declared)))
+            .select("document", "host", "has_letters", "vote"),
+            "language-evidence",
+        )
 
     learned = _smoothed(F.col("votes"), F.col("vote"), F.col("inherited"), trust)
     prior = _times(F.coalesce(learned, F.lit(profiles.prior)), odds_for(country, trust.suffix_odds))

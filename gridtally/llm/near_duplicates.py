@@ -27,6 +27,7 @@ from gridtally.llm.minhash import band_buckets, shingle_sets, signatures
 from gridtally.llm.tasks import lists, per_text, records, with_fields
 from gridtally.operators.joins import lookup, shared
 from gridtally.sources.workspace import materialize
+from gridtally.task_size import small_batches
 
 _SKETCH = "n_shingles long, fingerprint binary, buckets array<long>"
 
@@ -73,9 +74,10 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     Texts of any length count whole, other columns are ignored, and an empty table has no groups.
     """
     docs = docs.select("doc_id", "text")
-    sketches = materialize(
-        with_fields(docs, per_text(rule.sketches, _SKETCH)).drop("text"), "sketches"
-    )
+    with small_batches(docs.sparkSession):
+        sketches = materialize(
+            with_fields(docs, per_text(rule.sketches, _SKETCH)).drop("text"), "sketches"
+        )
     can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = materialize(
         sketches.where(can_link)
@@ -121,7 +123,8 @@ def _candidates(docs: DataFrame, originals: DataFrame, rule: Resemblance) -> Dat
     texts = placed.join(docs, "doc_id").dropDuplicates(["doc_id"])
     sets = with_fields(texts, F.struct(per_text(rule.full_sets, "array<long>").alias("shingles")))
     size = F.size("shingles").cast("bigint")
-    return materialize(sets.withColumn("size", size).drop("text"), "candidates")
+    with small_batches(docs.sparkSession):
+        return materialize(sets.withColumn("size", size).drop("text"), "candidates")
 
 
 def _link(candidates: DataFrame, rule: Resemblance) -> DataFrame:

@@ -11,8 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridtally.llm import queries
-from gridtally.llm.decontamination import ContaminationRule, decontaminate, find_contamination
+from gridtally.llm.decontamination import (
+    ContaminationRule,
+    batch_bytes_for,
+    decontaminate,
+    find_contamination,
+)
 from gridtally.llm.fm_index import FmIndex, suffix_array
+from gridtally.llm.text import SHARD_BYTES
+from gridtally.task_size import BATCH_BYTES
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -113,6 +120,14 @@ def test_contaminated_documents_go_and_stray_passages_are_cut(spark):
     assert left == {1: start + end, 2: prose(7), 3: None}
 
 
+def test_batches_grow_with_the_benchmark_but_stay_within_a_shard(spark):
+    empty, small, medium, large = (
+        batch_bytes_for(spark.range(n_items).selectExpr("repeat('word ', 200) AS text"))
+        for n_items in (0, 10, 300, 10_000)
+    )
+    assert BATCH_BYTES == empty == small < medium < large < SHARD_BYTES
+
+
 def test_empty_tables_contaminate_nothing(spark):
     benchmark = spark.createDataFrame(BENCHMARK)
     assert find_contamination(documents(spark, []), benchmark).collect() == []

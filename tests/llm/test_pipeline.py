@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
+from gridtally.llm import language_id, tasks
+from gridtally.llm.text import shards
 from gridtally.sources.workspace import materialize
-from tests.llm.corpus import document, documents, prose, with_extras, write_tables
+from tests.llm.corpus import document, documents, numbered, prose, with_extras, write_tables
 
 BENCHMARK = pa.table({"item_id": [1], "text": [prose(500, 30)]})
 
@@ -43,5 +46,33 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sizes == {row["doc_id"]: row["n_chars"] for row in expected}
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"), [("language_id", 24), ("near_dedup", 12), ("decontamination", 24)]
+)
+def test_python_gets_about_a_megabyte_of_text_at_a_time(
+    spark, tmp_path, configure, monkeypatch, name, kept
+):
+    log = tmp_path / "batch-sizes"
+
+    def logged_shards(batch, *limit):
+        with log.open("a") as sizes:
+            print(batch.nbytes, file=sizes)
+        return shards(batch, *limit)
+
+    for module in (tasks, language_id):
+        monkeypatch.setattr(module, "shards", logged_shards)
+    configure({"spark.sql.shuffle.partitions": "1"})
+    texts = [f"{prose(n // 2, 20_000)} {n}" for n in range(24)]
+    folder = write_tables(tmp_path, numbered(texts), benchmark=BENCHMARK)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+
+    assert len({row.text for row in result.collect()} & set(texts)) == kept
+    sizes = list(map(int, log.read_text().split()))
+    assert sum(sizes) >= sum(map(len, texts)) > 3e6
+    assert max(sizes) < 1.25e6
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_an_empty_corpus_gives_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, benchmark=BENCHMARK)).collect() == []

@@ -6,10 +6,11 @@ from contextlib import ExitStack
 
 import pytest
 
-from gridtally.task_size import TASK_BYTES, small_tasks
+from gridtally.task_size import BATCH_BYTES, TASK_BYTES, small_batches, small_tasks
 
 SCAN = "spark.sql.files.maxPartitionBytes"
 SHUFFLE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 SMALL = str(TASK_BYTES)
 
 
@@ -32,3 +33,19 @@ def test_sizes_stay_low_until_the_last_of_two_overlapping_jobs_ends(spark):
             later.enter_context(small_tasks(spark))
         assert sizes(spark) == [SMALL, SMALL]
     assert sizes(spark) == [None, None]
+
+
+@pytest.mark.parametrize(("own", "within"), [("32m", str(BATCH_BYTES)), ("16k", "16k")])
+def test_batches_are_lowered_and_restored_apart_from_tasks(spark, configure, own, within):
+    configure({BATCH: own})
+    with small_tasks(spark):
+        with small_batches(spark):
+            assert spark.conf.get(BATCH) == within
+        assert [spark.conf.get(BATCH), *sizes(spark)] == [own, SMALL, SMALL]
+
+
+def test_a_row_larger_than_a_batch_stays_whole(spark):
+    rows = spark.range(4, numPartitions=1).selectExpr(f"repeat('x', int(id) * {BATCH_BYTES}) text")
+    with small_batches(spark):
+        passed = rows.mapInArrow(lambda batches: batches, rows.schema).collect()
+    assert [len(row.text) for row in passed] == [n * BATCH_BYTES for n in range(4)]
